@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in schemas.INPUTS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(connection.sql(sql))
 
 
