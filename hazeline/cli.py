@@ -198,6 +198,14 @@ def refresh_daily(run: Run) -> None:
     daily_model.load_and_refresh(run.inputs["pm25_staging"], run.warehouse, run.settings)
 
 
+@_command("--target")
+def compact_tables(run: Run) -> None:
+    """Join the small files in the raw tables' partitions from --start to --end."""
+    days = run.settings.days()
+    for spec in RAW_TABLES.values():
+        run.warehouse.table(spec).compact(days.start, days.end)
+
+
 @_command("--inputs", "--target")
 def migrate_flu(run: Run) -> None:
     """Add the legacy flu history to the raw flu table."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from hazeline.operators.frames import stack
 from hazeline.plans.flu_analysis import of_listed_regions, usable_wili, weekly_temperatures, weeks_around
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
+from hazeline.sources.files import Location
 from hazeline.sources.layout import ByTime, TableSpec
 from hazeline.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, columns
 from hazeline.sources.scratch import checkpointed
@@ -93,7 +93,8 @@ def train(
     def held_out(horizon: int) -> DataFrame:
         examples = _examples(origins, horizon).where(F.col("actual").isNotNull())
         is_past = F.col("target_epiweek") < cutoff_week
-        model = regression.fit(examples.where(is_past), _FEATURES, _model_path(model_folder, horizon))
+        model = regression.fit(examples.where(is_past), _FEATURES)
+        regression.save(model, _home(warehouse, model_folder, horizon))
         return regression.predict(model, examples.where(~is_past))
 
     forecasts = side_by_side(warehouse.spark, *(partial(held_out, horizon) for horizon in horizons))
@@ -112,7 +113,8 @@ def score(
     recent = origins.where(F.col("origin_epiweek") >= first_week)
 
     def forecasts(horizon: int) -> DataFrame:
-        return regression.predict(PipelineModel.load(_model_path(model_folder, horizon)), _examples(recent, horizon))
+        model = regression.load(_home(warehouse, model_folder, horizon))
+        return regression.predict(model, _examples(recent, horizon))
 
     table = warehouse.table(ILI_FORECASTS)
     table.overwrite(stack(side_by_side(warehouse.spark, *(partial(forecasts, horizon) for horizon in horizons))))
@@ -129,5 +131,5 @@ def _examples(origins: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _model_path(model_folder: str, horizon: int) -> str:
-    return f"{model_folder}/weeks_ahead_{horizon}"
+def _home(warehouse: Warehouse, model_folder: str, horizon: int) -> Location:
+    return Location(warehouse.spark, model_folder) / f"weeks_ahead_{horizon}"

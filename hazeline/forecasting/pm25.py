@@ -11,6 +11,7 @@ from hazeline.forecasting import regression
 from hazeline.jobs.reporting import Reporter
 from hazeline.plans.pm25_analysis import site_day_levels
 from hazeline.settings import Settings
+from hazeline.sources.files import Location
 from hazeline.sources.layout import ByTime, TableSpec
 from hazeline.sources.schemas import DATE, DOUBLE, LONG, columns
 from hazeline.sources.scratch import checkpointed
@@ -66,7 +67,8 @@ def train_and_forecast(
     """
     examples = checkpointed(examples)
     is_past = F.col("measurement_date") < cutoff
-    model = regression.fit(examples.where(is_past), _FEATURES, model_folder)
+    model = regression.fit(examples.where(is_past), _FEATURES)
+    regression.save(model, Location(warehouse.spark, model_folder))
     table = warehouse.table(PM25_FORECASTS)
     table.overwrite(regression.predict(model, examples.where(~is_past)))
     Reporter("forecast_pm25", warehouse, settings).write("held_out_errors", regression.errors(table.read()))

@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.sources.files import Location
+
 log = logging.getLogger(__name__)
 
 _RIDGE = 1e-3
@@ -31,19 +33,31 @@ def yearly_cycle(day: str) -> dict[str, Column]:
     return dict(zip(YEARLY_CYCLE, (wave(angle * harmonic) for harmonic in (1, 2, 3) for wave in (F.sin, F.cos))))
 
 
-def fit(examples: DataFrame, features: Sequence[str], folder: str) -> PipelineModel:
-    """Fit a model and save it in ``folder``, replacing an earlier one. Without examples it forecasts no change."""
+def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Fit a model. Without examples it forecasts no change."""
     training = examples.select(*features, (F.log1p("actual") - F.log1p("baseline")).alias("label"))
     if training.isEmpty():
-        log.warning("no history to fit %s on; it will repeat the last known value", folder)
+        log.warning("there is no history to fit on; the model will repeat the last known value")
         training = examples.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in training.columns))
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LinearRegression(solver="normal", regParam=_RIDGE, predictionCol="change"),
     ]
-    model = Pipeline(stages=stages).fit(training)
-    model.write().overwrite().save(folder)
-    return model
+    return Pipeline(stages=stages).fit(training)
+
+
+def save(model: PipelineModel, folder: Location) -> None:
+    """Save a model as a new version in ``folder``. It becomes the current one only once it is complete."""
+    version = folder.new_folder("version")
+    model.save(str(version))
+    (folder / "CURRENT").write_bytes(version.name.encode())
+
+
+def load(folder: Location) -> PipelineModel:
+    """The current model in ``folder``."""
+    if not (folder / "CURRENT").exists():
+        raise FileNotFoundError(f"there is no saved model in {folder}")
+    return PipelineModel.load(str(folder / (folder / "CURRENT").read_bytes().decode()))
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:

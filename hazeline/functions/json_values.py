@@ -9,50 +9,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import finite
 
+def json_at(value: Column | str, path: str) -> Column:
+    """The value at ``path``: null if there is none, and a JSON null if that is what it holds."""
+    return F.try_variant_get(value, path, "variant")
 
-def json_string(value: Column, path: str = "$") -> Column:
-    """The JSON string at ``path``. Every value casts to string, but only strings cast to binary."""
-    return F.try_variant_get(value, path, "binary").cast("string")
 
+def json_length(value: Column | str, path: str) -> Column:
+    """The length of the array at ``path``. Its elements are cast to empty structs, so none is copied."""
+    return F.array_size(F.try_variant_get(value, path, "array<struct<>>"))
 
-def json_text(value: Column, path: str = "$") -> Column:
-    """The value at ``path`` as text, whatever its type: 5 and "5" both give ``5``."""
-    return F.try_variant_get(value, path, "string")
 
+def is_present(value: Column) -> Column:
+    """Whether there is a value other than a JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
-def json_number(value: Column, path: str = "$") -> Column:
-    """The JSON number at ``path``. It is read through its text, as a direct cast turns true into 1."""
-    return F.when(json_string(value, path).isNull(), finite(json_text(value, path).try_cast("double")))
 
+def json_string(value: Column) -> Column:
+    """A JSON string. Every value casts to string, but only strings cast to binary."""
+    return value.try_cast("binary").cast("string")
 
-def json_integer(value: Column, path: str = "$") -> Column:
-    """The JSON integer at ``path``, if it fits in 64 bits; 5.0 is not an integer."""
-    is_integer = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(value, path, "long"))
 
+def json_number(value: Column) -> Column:
+    """A finite JSON number, known by its first character: a direct cast would also take "5" and true."""
+    source = F.to_json(value)
+    return F.when(F.ascii(source).isin(*map(ord, "-0123456789")), source.cast("double"))
 
-def json_array(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path``."""
-    return F.try_variant_get(value, path, "array<variant>")
 
+def json_integer(value: Column) -> Column:
+    """A JSON integer that fits in 64 bits; 5.0 is not an integer."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
 
-def has_key(value: Column, path: str) -> Column:
-    """Whether ``path`` exists, even if it holds a JSON null."""
-    return F.try_variant_get(value, path, "variant").isNotNull()
 
+def first_string(*values: Column) -> Column:
+    """The first non-empty JSON string among ``values``."""
+    return F.get(F.filter(F.array(*map(json_string, values)), lambda text: text != ""), 0)
 
-def has_value(value: Column, path: str) -> Column:
-    """Whether ``path`` exists and holds something other than a JSON null."""
-    return has_key(value, path) & ~F.is_variant_null(F.try_variant_get(value, path, "variant"))
 
-
-def first_string(value: Column, *paths: str) -> Column:
-    """The first non-empty JSON string among ``paths``."""
-    return F.coalesce(*(F.nullif(json_string(value, path), F.lit("")) for path in paths))
-
-
-def first_integer(value: Column, *paths: str) -> Column:
-    """The first non-zero JSON integer among ``paths``."""
-    return F.coalesce(*(F.nullifzero(json_integer(value, path)) for path in paths))
+def first_integer(*values: Column) -> Column:
+    """The first non-zero JSON integer among ``values``."""
+    return F.get(F.filter(F.array(*map(json_integer, values)), lambda number: number != 0), 0)

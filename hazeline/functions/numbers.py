@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 
 # A decimal number with an optional exponent. Spark's cast alone would also take "1f" and "0x1p3".
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})? *\z"
-
-
-def finite(number: Column) -> Column:
-    """The number, or null for NaN and infinity, which would spoil every mean they enter."""
-    return F.when(F.abs(number) < float("inf"), number)
+_SHORT_INTEGER = r"^-?\d{1,18}\z"
 
 
 def lenient_double(text: Column) -> Column:
-    """A finite decimal number; anything else gives null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    """A finite decimal number. Anything else gives null, as NaN or infinity would spoil every mean."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def lenient_long(text: Column) -> Column:
     """A whole number in any decimal spelling: "5.0" and "5e0" give 5, "5.5" gives null."""
-    number = lenient_double(text)
     exact = text.try_cast("decimal(38,19)")
-    return F.when(number == F.rint(number), F.when(exact == F.floor(exact), exact.try_cast("long")))
+    is_whole = (lenient_double(text) % 1 == 0) & (exact % 1 == 0)
+    return F.when(text.rlike(_SHORT_INTEGER), text.cast("long")).when(is_whole, exact.try_cast("long"))
 
 
 def varies(column: Column | str) -> Column:

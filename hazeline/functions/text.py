@@ -26,12 +26,11 @@ def sql_name(name: str) -> str:
 def title_case_sql(text: str) -> str:
     """Spark SQL that title-cases the expression ``text``: "o'ny-VEL 3RD" becomes "O'ny-Vel 3rd".
 
-    ``initcap`` starts words only after a space, so one is put behind every other word break and
-    taken out again afterwards.
+    ``initcap`` starts words only after a space, so ". " is put behind every other word break and taken
+    out again afterwards. The text's own dots get that mark too, so nothing else can be taken for it.
     """
-    breaks = "([" + "".join("\\" + mark for mark in WORD_BREAKS) + r"[\p{IsWhite_Space}&&[^ ]]])"
-    spaced = f"regexp_replace({text}, {sql_string(breaks)}, '$1 ')"
-    return f"regexp_replace(initcap({spaced}), {sql_string(breaks + ' ')}, '$1')"
+    breaks = "[" + "".join("\\" + mark for mark in WORD_BREAKS) + r"[\p{IsWhite_Space}&&[^ ]]]"
+    return f"replace(initcap(regexp_replace({text}, {sql_string(breaks)}, '$0. ')), '. ', '')"
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:

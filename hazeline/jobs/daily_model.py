@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.times import utc_date
 from hazeline.jobs.pm25_loads import merge_staged
+from hazeline.operators.frames import look_up
 from hazeline.plans.models import Models
 from hazeline.settings import Settings
 from hazeline.sources import staging
@@ -57,7 +58,7 @@ def load_and_refresh(staged: DataFrame, warehouse: Warehouse, settings: Settings
     loaded = staging.timed_readings(staged)
     site_days = loaded.select(utc_date("datetime_utc").alias("measurement_date"), "location_id").distinct()
     nearby = raw.read_partitions(raw.partitions_of(loaded)).withColumn("measurement_date", utc_date("datetime_utc"))
-    daily.merge(_daily(nearby.join(site_days, list(PM25_DAILY.key), "left_semi"), settings))
+    daily.merge(_daily(look_up(nearby, site_days, PM25_DAILY.key, "left_semi"), settings))
     return site_days
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hazeline.functions.text import sql_name, sql_string
 from hazeline.operators.frames import labelled, stack
-from hazeline.plans.models import GOLD, MODELS, SILVER, TABLE, parameters
+from hazeline.plans.models import GOLD, MODELS, SILVER, TABLE, Model, parameters
 from hazeline.plans.quality import row_count
+from hazeline.session import side_by_side
 from hazeline.settings import Settings
 from hazeline.sources.files import Location
 from hazeline.sources.warehouse import Warehouse
@@ -40,16 +42,21 @@ def publish(source_paths: dict[str, str], warehouse: Warehouse, settings: Settin
 
     terms = {name: sql_string(value) for name, value in parameters(settings).items()}
     terms |= {name: "parquet." + sql_name(str(Location(spark, source_paths[name]))) for name in MODEL_SOURCES}
-    for model in MODELS.values():
-        name = f"{sql_name(schemas[model.layer])}.{model.name}"
-        query = model.sql.format(**terms)
+    terms |= {name: f"{sql_name(schemas[model.layer])}.{name}" for name, model in MODELS.items()}
+
+    def create(model: Model) -> tuple[str, DataFrame]:
+        name, query = terms[model.name], model.sql.format(**terms)
         if model.materialization == TABLE:
             spark.sql(query).write.saveAsTable(name, "parquet", "overwrite", path=str(homes[model.layer] / model.name))
         else:
             spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        terms[model.name] = name
         log.info("published the %s %s", model.materialization, name)
-    return {model: spark.table(terms[model]) for model in MODELS}
+        return model.name, spark.table(name)
+
+    published = {}
+    for layer in (SILVER, GOLD):
+        published.update(side_by_side(spark, *(partial(create, m) for m in MODELS.values() if m.layer == layer)))
+    return published
 
 
 def model_sizes(published: dict[str, DataFrame]) -> DataFrame:

@@ -31,8 +31,10 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
         .withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
         .withColumns({"_x": _cell("longitude"), "_y": _cell("latitude")})
     )
+    # Spark estimates an exploded side at its size before the explosion, and might broadcast it unchecked.
     return (
-        box_cells.join(point_cells, ["_level", "_x", "_y"])
+        box_cells.hint("merge")
+        .join(point_cells, ["_level", "_x", "_y"])
         .where("longitude BETWEEN min_lon AND max_lon AND latitude BETWEEN min_lat AND max_lat")
         .drop("_level", "_x", "_y")
     )

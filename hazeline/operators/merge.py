@@ -7,6 +7,7 @@ and split a key that very many stored rows share.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,53 +16,56 @@ CHANGE = "_change"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def find_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str], null_keys_match: bool = False) -> DataFrame:
-    """The batch with a column ``CHANGE``: inserted, updated, or unchanged if every stored copy equals it."""
-    differs = ~_row("old", batch.columns).eqNullSafe(_row("new", batch.columns))
-    matched = (
-        stored.alias("old")
-        .join(batch.alias("new"), _same_key(key, null_keys_match))
-        .groupBy(*(f"new.{name}" for name in key))
-        .agg(F.bool_or(differs).alias("_differs"))
-    )
-    change = F.when(F.col("_differs"), UPDATED).when(~F.col("_differs"), UNCHANGED).otherwise(INSERTED)
-    return (
-        batch.alias("new")
-        .join(matched.alias("old"), _same_key(key, null_keys_match), "left")
-        .select("new.*", change.alias(CHANGE))
-    )
-
-
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], null_keys_match: bool = False
-) -> DataFrame:
-    """The stored rows after the merge.
-
-    Every stored row with an updated key takes the batch's values, nulls included, so stored repeats
-    stay repeated. Columns that only the table has keep their values. Nothing is deleted.
-    """
-    updates = changes.where(F.col(CHANGE) == UPDATED)
-    inserts = changes.where(F.col(CHANGE) == INSERTED).drop(CHANGE)
-    replaced = set(inserts.columns) - set(key)
-
-    def merged(name: str) -> Column:
-        old = F.col(f"old.{name}")
-        if name not in replaced:
-            return old
-        return F.when(F.col(CHANGE).isNull(), old).otherwise(F.col(f"new.{name}")).alias(name)
-
-    return (
-        stored.alias("old")
-        .join(updates.alias("new"), _same_key(key, null_keys_match), "left")
-        .select(*map(merged, stored.columns))
-        .unionByName(inserts, allowMissingColumns=True)
-    )
-
-
-def _same_key(key: Sequence[str], null_keys_match: bool) -> list[Column]:
-    pairs = [(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in key]
-    return [old.eqNullSafe(new) if null_keys_match else old == new for old, new in pairs]
+@dataclass(frozen=True)
+class KeyedMerge:
+    """A merge on ``key``, for batches that hold each key once.
 
+    Attributes:
+        null_keys_match: Whether null is a key value like any other, instead of matching nothing.
+        broadcast_batch: Spare the stored rows a shuffle. Only for a batch whose size has been checked.
+    """
 
-def _row(side: str, columns: Sequence[str]) -> Column:
-    return F.struct(*(f"{side}.{name}" for name in columns))
+    key: Sequence[str]
+    null_keys_match: bool = False
+    broadcast_batch: bool = False
+
+    def find_changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The batch with a column ``CHANGE``: inserted, updated, or unchanged if every stored copy equals it."""
+        old, new = (F.struct(*(f"{side}.{name}" for name in batch.columns)) for side in ("old", "new"))
+        matched = (
+            self._beside_stored(stored, batch, "inner")
+            # Grouping by the plain key would rely on the join's partitions, which Spark then can't split.
+            .groupBy(F.struct(*(f"new.{name}" for name in self.key)).alias("_key"))
+            .agg(F.bool_or(~old.eqNullSafe(new)).alias("_differs"))
+            .select("_key.*", "_differs")
+        )
+        change = F.when(F.col("_differs"), UPDATED).when(~F.col("_differs"), UNCHANGED).otherwise(INSERTED)
+        with_matches = batch.alias("new").join(matched.alias("old"), self._same_key(), "left")
+        return with_matches.select("new.*", change.alias(CHANGE))
+
+    def apply_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows after the merge.
+
+        Every stored row with an updated key takes the batch's values, nulls included, so stored repeats
+        stay repeated. Columns that only the table has keep their values. Nothing is deleted.
+        """
+        updates = changes.where(F.col(CHANGE) == UPDATED)
+        inserts = changes.where(F.col(CHANGE) == INSERTED).drop(CHANGE)
+        replaced = set(inserts.columns) - set(self.key)
+
+        def merged(name: str) -> Column:
+            old = F.col(f"old.{name}")
+            if name not in replaced:
+                return old
+            return F.when(F.col(CHANGE).isNull(), old).otherwise(F.col(f"new.{name}")).alias(name)
+
+        updated = self._beside_stored(stored, updates, "left").select(*map(merged, stored.columns))
+        return updated.unionByName(inserts, allowMissingColumns=True)
+
+    def _beside_stored(self, stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+        new = F.broadcast(batch) if self.broadcast_batch else batch
+        return stored.alias("old").join(new.alias("new"), self._same_key(), how)
+
+    def _same_key(self) -> list[Column]:
+        pairs = [(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in self.key]
+        return [old.eqNullSafe(new) if self.null_keys_match else old == new for old, new in pairs]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.geo import AXES, arc_km, chord_between, chord_between_boxes, chord_of
 from hazeline.operators.components import connected_components
-from hazeline.operators.frames import stack
+from hazeline.operators.frames import look_up, stack
 from hazeline.operators.ranking import first_per_key
 from hazeline.sources.scratch import checkpointed
 
@@ -75,7 +75,7 @@ def cluster_by_distance(rows: DataFrame, km: float, step: str | None = None, lea
     numbers = cells.select("_cell", "box")
 
     pairs = _neighbouring_cells(cells, steps_ahead=[0, 1] if step else [0])
-    links = _links(pairs, spots.join(numbers, "_cell").select("box", "point"), reach, leaf_size)
+    links = _links(pairs, look_up(spots, numbers, ["_cell"]).select("box", "point"), reach, leaf_size)
     clusters = numbers.join(connected_components(links).toDF("box", "component"), "box", "left")
     return placed.join(clusters.select("_cell", F.coalesce("component", "box").alias("cluster")), "_cell").drop("_cell")
 
@@ -142,7 +142,7 @@ def _box_tree(members: DataFrame, leaf_size: int) -> tuple[list[DataFrame], Data
     levels = []
     boxes = _bounding_boxes(members, "box")
     while not (crowded := boxes.where(F.col("size") > leaf_size)).isEmpty():
-        marked = members.join(crowded.select("box", "low", "high"), "box", "left")
+        marked = look_up(members, crowded.select("box", "low", "high"), ["box"], "left")
         new_box = F.when(low.isNull(), F.col("box")).otherwise(child)
         members = checkpointed(marked.select(F.col("box").alias("parent"), new_box.alias("box"), *others))
         boxes = checkpointed(_bounding_boxes(members, "parent", "box"))

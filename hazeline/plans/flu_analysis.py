@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import varies
 from hazeline.functions.weeks import monday_of, week_key, week_sunday
+from hazeline.operators.frames import stack
 from hazeline.plans.batches import last_landed, last_released, winners
 from hazeline.sources.flu import listed_regions
 
@@ -111,11 +112,13 @@ def lag_correlations(flu: DataFrame, weather: DataFrame, max_lag_weeks: int = 8)
 
     A lag needs three pairs. The correlation is null if either side is constant.
     """
+    # One window over both feeds finds all lags, so the rows are multiplied only after the last large shuffle.
+    weeks = stack([flu.select("region", "week_start", usable_wili().alias("wili")), weekly_temperatures(weather)])
+    by_lag = F.array(*(F.max("temperature").over(weeks_around(-lag, -lag)) for lag in range(max_lag_weeks + 1)))
     pairs = (
-        flu.where(usable_wili().isNotNull())
-        .withColumn("lag_weeks", F.explode(F.sequence(F.lit(0), F.lit(max_lag_weeks))))
-        .withColumn("week_start", F.date_sub("week_start", 7 * F.col("lag_weeks")))
-        .join(weekly_temperatures(weather), ["region", "week_start"])
+        weeks.withColumn("by_lag", by_lag)
+        .select("region", "wili", F.posexplode("by_lag").alias("lag_weeks", "temperature"))
+        .dropna()
     )
     # ``corr`` would raise on a constant side.
     pearson = F.try_divide(F.covar_pop("wili", "temperature"), F.stddev_pop("wili") * F.stddev_pop("temperature"))

@@ -37,7 +37,6 @@ class Model:
 
 _WEEK_KEY = "bigint(extract(YEAROFWEEK FROM date) * 100 + weekofyear(date))"
 _UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(datetime_utc) / 86400)))"
-_LISTED_REGIONS = "SELECT lower(trim(region)) FROM {flu_regions} WHERE trim(region) != '' GROUP BY ALL"
 
 
 def _title_case(text: str) -> str:
@@ -61,11 +60,13 @@ FROM {{weather_raw}}
 GROUP BY ALL
 """
 
-_FLU_REGION_SEMI = f"""
+# A join, not IN: Spark would copy an IN condition to the weather side of the gold model, below its aggregate.
+_FLU_REGION_SEMI = """
 SELECT region, epiweek, week_start, wili, ili, num_ili, num_patients, release_date,
        source_url, chunk_start, chunk_end, inserted_at
-FROM {{flu_raw}}
-WHERE lower(region) IN ({_LISTED_REGIONS})
+FROM {flu_raw} AS flu
+LEFT SEMI JOIN (SELECT DISTINCT lower(trim(region)) AS code FROM {flu_regions} WHERE trim(region) != '') AS listed
+  ON listed.code = lower(flu.region)
 """
 
 # The first and last week are clipped to the days that the calendar covers.
@@ -109,7 +110,7 @@ FROM {pm25_daily} AS air
 LEFT JOIN {weather_daily} AS weather ON weather.date = air.measurement_date
 """
 
-# In dependency order.
+# Silver models read raw tables only, and gold models read silver ones.
 MODELS = {
     model.name: model
     for model in (

@@ -9,6 +9,7 @@ from hazeline.functions.geo import point_in_space
 from hazeline.functions.numbers import varies
 from hazeline.functions.times import local_date
 from hazeline.functions.weeks import week_key
+from hazeline.operators.frames import look_up
 from hazeline.operators.proximity import cluster_by_distance, nearest_within
 from hazeline.operators.ranking import first_per_key
 from hazeline.plans.pm25_analysis import DAILY_LIMIT, exceeding_days, site_day_levels, usable_readings
@@ -36,7 +37,7 @@ def nearest_points(readings: DataFrame, points: DataFrame, km: float = 25.0) ->
     sites, listed = site_positions(readings), listed_points(points)
     nearest = nearest_within(sites, listed.withColumn("point", point_in_space("lat", "lon")), "point_id", km)
     regions = listed.select("point_id", F.lower("region_label").alias("region"))
-    linked = sites.join(nearest.join(regions, "point_id"), "point", "left")
+    linked = look_up(sites, look_up(nearest, regions, ["point_id"]), ["point"], "left")
     return linked.select("location_id", "latitude", "longitude", "point_id", "region", "distance_km")
 
 
@@ -103,7 +104,7 @@ def site_clusters(readings: DataFrame, km: float = 1.0) -> DataFrame:
     clusters = clustered.groupBy("cluster").agg(
         F.min("location_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return clustered.join(clusters, "cluster").select("location_id", "cluster_id", "cluster_size")
+    return look_up(clustered, clusters, ["cluster"]).select("location_id", "cluster_id", "cluster_size")
 
 
 def pollution_events(readings: DataFrame, limit: float = DAILY_LIMIT, km: float = 10.0) -> DataFrame:

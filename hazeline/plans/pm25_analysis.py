@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_start, steps_in, utc_date
-from hazeline.operators.frames import stack
+from hazeline.operators.frames import look_up, stack
 from hazeline.operators.numbering import number_rows
 from hazeline.operators.ranking import first_n_per_key
 from hazeline.operators.runs import present_runs
@@ -90,7 +90,7 @@ def sensor_bias(readings: DataFrame) -> DataFrame:
     totals = levels.groupBy("location_id", "day").agg(F.sum("level").alias("total"), F.count("*").alias("sensors"))
     difference = F.col("level") - (F.col("total") - F.col("level")) / (F.col("sensors") - 1)
     return (
-        levels.join(totals.where("sensors > 1"), ["location_id", "day"])
+        look_up(levels, totals.where("sensors > 1"), ["location_id", "day"])
         .groupBy("location_id", "sensor_id")
         .agg(
             F.count("*").alias("n_days"),

@@ -80,6 +80,8 @@ def attribute_conflicts(readings: DataFrame) -> DataFrame:
         readings.dropna(subset=["location_id", "datetime_utc"])
         .withColumn("measurement_date", utc_date("datetime_utc"))
         .select(*site_day, "location_name", "latitude", "longitude", "unit")
+        # Each distinct count copies its input, so the repeats are removed first.
+        .distinct()
     )
     return (
         variants.groupBy(*site_day)

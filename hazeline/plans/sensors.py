@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import contains_any
+from hazeline.operators.frames import look_up
 from hazeline.operators.ranking import first_n_per_key, first_per_key
 from hazeline.settings import Settings
 from hazeline.sources import schemas
@@ -34,7 +35,7 @@ def permanent_sites(sites: DataFrame, excluded_terms: Iterable[str]) -> DataFram
 def sensor_catalogue(decoded: DataFrame) -> DataFrame:
     """Every PM2.5 sensor with the site that listed it last. A site that no box lists has null attributes."""
     sensors = first_per_key(_pm25_listings(decoded), ["sensor_id"], _newest_first())
-    located = sensors.join(current_sites(decoded), "location_id", "left")
+    located = look_up(sensors, current_sites(decoded), ["location_id"], "left")
     return located.select("sensor_id", "location_id", *SITE_ATTRIBUTES, "unit_hint")
 
 
@@ -49,7 +50,7 @@ def pick_sensors(decoded: DataFrame, boxes: DataFrame, settings: Settings) -> Da
     sensors = _newest_lists(sensor_rows(decoded), "location_id").where("is_pm25")
     # A site's sensors beyond the quota can't get a slot in any box, so they needn't enter the join.
     sensors = first_n_per_key(sensors, ["location_id"], ["pos"], quota, "place_at_site")
-    offered = sites.join(sensors.select("location_id", "place_at_site", "sensor_id", "unit_hint"), "location_id")
+    offered = look_up(sites, sensors.select("location_id", "place_at_site", "sensor_id", "unit_hint"), ["location_id"])
     return (
         first_n_per_key(offered, ["box_id"], ["pos", "place_at_site"], quota, "slot")
         .where(F.col("sensor_id").isNotNull())
@@ -84,9 +85,9 @@ def latest_with_fallback(sensors: DataFrame, decoded: DataFrame, settings: Setti
         reading = F.struct(tier.alias("tier"), "value", "unit", "datetime_utc")
         return readings.dropna(subset=["value", "datetime_utc"]).select(key, reading.alias(name))
 
+    with_own = look_up(sensors, usable(own, "sensor_id", own_tier, "own"), ["sensor_id"], "left")
     return (
-        sensors.join(usable(own, "sensor_id", own_tier, "own"), "sensor_id", "left")
-        .join(usable(of_site, "location_id", F.lit(3), "of_site"), "location_id", "left")
+        look_up(with_own, usable(of_site, "location_id", F.lit(3), "of_site"), ["location_id"], "left")
         .withColumn("reading", F.coalesce("own", "of_site"))
         .where(F.col("reading").isNotNull())
         .select(*sensors.columns, "reading.*")
@@ -112,7 +113,7 @@ def complete_readings(decoded: DataFrame) -> DataFrame:
 def history(decoded: DataFrame) -> DataFrame:
     """The backfill batch: every catalogued sensor's readings, in the newest version of each."""
     newest = first_per_key(complete_readings(decoded), ["sensor_id", "datetime_utc"], _newest_first())
-    return _as_raw_rows(newest.drop("location_id").join(sensor_catalogue(decoded), "sensor_id"))
+    return _as_raw_rows(look_up(newest.drop("location_id"), sensor_catalogue(decoded), ["sensor_id"]))
 
 
 def unknown_sensors(decoded: DataFrame) -> DataFrame:

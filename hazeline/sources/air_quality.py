@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.json_values import (
-    first_integer,
-    first_string,
-    has_key,
-    json_integer,
-    json_number,
-    json_string,
-)
+from hazeline.functions.json_values import first_integer, first_string, json_at, json_integer, json_number, json_string
 from hazeline.functions.times import iso_timestamp
 from hazeline.operators.frames import with_costly_columns
-from hazeline.sources.responses import BODY, OK, each_record, parse_bodies, with_status
+from hazeline.sources.responses import BODY, OK, each_record, with_status
 
 SITES, SENSORS, SENSOR_READINGS, SITE_READINGS = "locations", "sensors", "measurements", "location_latest"
 
@@ -28,59 +21,63 @@ PM25_DEFAULT_UNIT = "µg/m³"
 
 # Where a reading may carry its time, in order of preference.
 TIME_PATHS = (
-    "$.datetime.utc",
-    "$.datetime.UTC",
-    "$.datetime",
-    "$.period.datetimeTo.utc",
-    "$.period.datetimeTo.UTC",
-    "$.period.datetimeFrom.utc",
-    "$.period.datetimeFrom.UTC",
-    "$.datetime_utc",
-    "$.date_utc",
-    "$.observed_at",
-    "$.observedAt",
-    "$.lastUpdated",
-    "$.last_updated",
-    "$.time",
-    "$.timestamp",
-    "$.date.utc",
-    "$.date.UTC",
-    "$.date.iso",
-    "$.period.to",
-    "$.period.end",
+    "datetime.utc",
+    "datetime.UTC",
+    "datetime",
+    "period.datetimeTo.utc",
+    "period.datetimeTo.UTC",
+    "period.datetimeFrom.utc",
+    "period.datetimeFrom.UTC",
+    "datetime_utc",
+    "date_utc",
+    "observed_at",
+    "observedAt",
+    "lastUpdated",
+    "last_updated",
+    "time",
+    "timestamp",
+    "date.utc",
+    "date.UTC",
+    "date.iso",
+    "period.to",
+    "period.end",
 )
 
+# The top-level keys that are read from an element of any kind.
+_KEYS = ("id", "name", "coordinates", "parameter", "parameter_id", "parameterId", "parameterCode", "value", "unit")
+_KEYS += tuple(dict.fromkeys(path.partition(".")[0] for path in TIME_PATHS))
+
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Each response with its status."""
-    return with_status(parse_bodies(payloads, records=_RECORDS), _RECORDS)
+    return with_status(payloads, _RECORDS)
 
 
 def decode(payloads: DataFrame) -> DataFrame:
     """One row per element of each response, with the fields of its kind; the other kinds' fields are null."""
-    record = F.col("record")
     is_site, is_sensor = F.col("kind") == SITES, F.col("kind") == SENSORS
     is_reading = F.col("kind").isin(SENSOR_READINGS, SITE_READINGS)
-
-    name = F.when(has_key(record, "$.name"), json_string(record, "$.name")).otherwise("")
     unit_hint = F.coalesce(
-        first_string(record, "$.unit", "$.parameter.preferredUnit", "$.parameter.unit"),
-        F.when(json_integer(record, "$.parameter_id") == PM25_PARAMETER_ID, PM25_DEFAULT_UNIT),
+        first_string(*map(_at, ("unit", "parameter.preferredUnit", "parameter.unit"))),
+        F.when(json_integer(_at("parameter_id")) == PM25_PARAMETER_ID, PM25_DEFAULT_UNIT),
     )
     fields = {
-        "listed_id": F.when(is_site | is_sensor, json_integer(record, "$.id")),
-        "location_name": F.when(is_site, name),
-        "latitude": F.when(is_site, json_number(record, "$.coordinates.latitude")),
-        "longitude": F.when(is_site, json_number(record, "$.coordinates.longitude")),
-        "parameter_id": first_integer(record, "$.parameter_id", "$.parameter.id", "$.parameterId"),
-        "parameter_code": first_string(record, "$.parameter.code", "$.parameterCode"),
+        "listed_id": F.when(is_site | is_sensor, json_integer(_at("id"))),
+        "location_name": F.when(is_site, F.when(_at("name").isNull(), "").otherwise(json_string(_at("name")))),
+        "latitude": F.when(is_site, json_number(_at("coordinates.latitude"))),
+        "longitude": F.when(is_site, json_number(_at("coordinates.longitude"))),
+        "parameter_id": first_integer(*map(_at, ("parameter_id", "parameter.id", "parameterId"))),
+        "parameter_code": first_string(*map(_at, ("parameter.code", "parameterCode"))),
         "unit_hint": F.when(is_sensor, unit_hint),
-        "value": F.when(is_reading, json_number(record, "$.value")),
-        "unit": F.when(is_reading, first_string(record, "$.unit", "$.parameter.units")),
-        "time_text": F.when(is_reading, first_string(record, *TIME_PATHS)),
+        "value": F.when(is_reading, json_number(_at("value"))),
+        "unit": F.when(is_reading, first_string(*map(_at, ("unit", "parameter.units")))),
+        "time_text": F.when(is_reading, first_string(*map(_at, TIME_PATHS))),
     }
-    elements = each_record(classify(payloads), F.col("records")).withColumns(fields).drop("record")
-    return with_costly_columns(elements, datetime_utc=iso_timestamp(F.col("time_text")))
+    # One cast finds all top-level keys, which is far cheaper than searching the element once per path.
+    keys = ", ".join(f"{key}: variant" for key in _KEYS)
+    elements = each_record(classify(payloads), F.try_variant_get("json", _RECORDS, f"array<struct<{keys}>>"))
+    typed = elements.withColumns(fields).drop("record")
+    return with_costly_columns(typed, datetime_utc=iso_timestamp(F.col("time_text")))
 
 
 def site_rows(decoded: DataFrame) -> DataFrame:
@@ -114,6 +111,11 @@ def reading_times(decoded: DataFrame) -> DataFrame:
     return _of_kind(decoded, SENSOR_READINGS, SITE_READINGS).select("payload_id", "pos", "time_text", "datetime_utc")
 
 
+def _at(path: str) -> Column:
+    key, _, rest = path.partition(".")
+    return json_at(F.col("record")[key], f"$.{rest}") if rest else F.col("record")[key]
+
+
 def _of_kind(decoded: DataFrame, *kinds: str) -> DataFrame:
     return decoded.where(F.col("kind").isin(*kinds) & (F.col("status") == OK))
 

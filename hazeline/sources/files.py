@@ -24,6 +24,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._fs.exists(self._path)

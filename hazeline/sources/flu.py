@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.json_values import json_number, json_text
+from hazeline.functions.json_values import json_at, json_number
 from hazeline.functions.numbers import lenient_double, lenient_long
 from hazeline.functions.times import iso_timestamp
 from hazeline.functions.weeks import week_monday
 from hazeline.operators.frames import with_costly_columns
-from hazeline.sources.responses import BODY, OK, each_record, parse_bodies, with_status
+from hazeline.sources.responses import BODY, OK, each_record, with_status
 
 _RECORDS = f"{BODY}.epidata"
 _RESULT = f"{BODY}.result"
@@ -33,8 +33,7 @@ def listed_regions(regions: DataFrame) -> DataFrame:
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Each response with its status. Any result code but success makes it a failure."""
-    refused = ~json_number(F.col("json"), _RESULT).eqNullSafe(_SUCCESS)
-    return with_status(parse_bodies(payloads, records=_RECORDS), _RECORDS, refused=refused)
+    return with_status(payloads, _RECORDS, refused=~json_number(json_at("json", _RESULT)).eqNullSafe(_SUCCESS))
 
 
 def decode(payloads: DataFrame) -> DataFrame:
@@ -42,14 +41,11 @@ def decode(payloads: DataFrame) -> DataFrame:
 
     ``region`` is the one that was asked for, whatever the record says.
     """
-    texts = {name: json_text(F.col("record"), f"$.{name}") for name in ("epiweek", *_FIGURES)}
-    records = each_record(classify(payloads), F.col("records")).withColumns(texts).withColumnRenamed("epiweek", "week")
-    return (
-        with_costly_columns(records, epiweek=lenient_long(F.col("week")))
-        .withColumns({name: read(F.col(name)) for name, read in _FIGURES.items()})
-        .withColumn("week_start", week_monday(F.col("epiweek")))
-        .drop("record", "week")
-    )
+    as_text = ", ".join(f"{name}: string" for name in ("epiweek", *_FIGURES))
+    records = each_record(classify(payloads), F.try_variant_get("json", _RECORDS, f"array<struct<{as_text}>>"))
+    numbered = with_costly_columns(records, epiweek=lenient_long(F.col("record.epiweek")))
+    dated = with_costly_columns(numbered, week_start=week_monday(F.col("epiweek")))
+    return dated.withColumns({name: read(F.col("record")[name]) for name, read in _FIGURES.items()}).drop("record")
 
 
 def typed_records(decoded: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.types import StructType, TimestampType
 
 from hazeline.functions.times import utc_date
 
-# What to divide the number yyyyMMdd by to get a partition of each unit.
-TIME_UNITS = {"day": 1, "month": 100, "year": 10_000}
+TIME_UNITS = ("day", "month", "year")
+
+Number = TypeVar("Number", int, Column)
 
 
 @dataclass(frozen=True)
@@ -26,14 +28,22 @@ class ByTime:
         if self.unit not in TIME_UNITS:
             raise ValueError(f"the partition unit must be one of {', '.join(TIME_UNITS)}")
 
+    def day(self, schema: StructType) -> Column:
+        """Each row's date."""
+        return utc_date(self.column) if schema[self.column].dataType == TimestampType() else F.col(self.column)
+
     def of_rows(self, schema: StructType) -> Column:
         """Each row's partition, null for a row without a time."""
-        day = utc_date(self.column) if schema[self.column].dataType == TimestampType() else F.col(self.column)
-        return F.floor((F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)) / TIME_UNITS[self.unit])
+        day = self.day(schema)
+        return self._number(F.year(day).cast("long"), F.month(day), F.day(day))
+
+    def of_days(self, start: date, end: date) -> range:
+        """The partitions that an inclusive range of days can touch."""
+        first, last = (self._number(day.year, day.month, day.day) for day in (start, end))
+        return range(first, last + 1)
 
-    def of_day(self, day: date) -> int:
-        """The partition that holds ``day``."""
-        return (day.year * 10_000 + day.month * 100 + day.day) // TIME_UNITS[self.unit]
+    def _number(self, year: Number, month: Number, day: Number) -> Number:
+        return {"year": year, "month": year * 100 + month, "day": year * 10_000 + month * 100 + day}[self.unit]
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.json_values import has_value, json_array
+from hazeline.functions.json_values import is_present, json_at, json_length
 from hazeline.operators.frames import with_costly_columns
 
 OK, EMPTY, FAILED, MALFORMED = "ok", "empty", "failed", "malformed"
@@ -19,51 +19,37 @@ OK, EMPTY, FAILED, MALFORMED = "ok", "empty", "failed", "malformed"
 BODY = "$[0]"
 
 
-def parse_bodies(payloads: DataFrame, **lists: str) -> DataFrame:
-    """Add the parsed body as ``json``, and for each name in ``lists`` the array at that path.
-
-    Spark's parser stops after the first value and so would accept text behind it. The body is therefore
-    parsed as the first element of an array, and counts as valid only if its checksum is the second.
-    """
-    # A repeated key is valid JSON, and its last value counts. Spark offers this only as a session setting.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    checksum = F.hash("body")
-    wrapped = F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = with_costly_columns(payloads, json=F.when(F.col("body").rlike(r"^\s*\{"), F.try_parse_json(wrapped)))
-    return with_costly_columns(
-        parsed,
-        is_object=F.try_variant_get("json", "$[1]", "int").eqNullSafe(checksum),
-        **{name: json_array(F.col("json"), path) for name, path in lists.items()},
-    )
-
-
 def with_status(
-    parsed: DataFrame, list_path: str, refused: Column | bool = False, defective: Column | bool = False
+    payloads: DataFrame, list_path: str, refused: Column | bool = False, defective: Column | bool = False
 ) -> DataFrame:
-    """Add ``status`` and ``n_records`` to parsed responses whose list is in the column ``records``.
+    """The responses with their ``status`` and ``n_records``, and the parsed ``json`` in place of the body.
 
     Args:
-        list_path: Where that list lies in the body.
-        refused: The service answered, but declined the request.
-        defective: The list has elements, but can't be used.
+        list_path: Where the list of records lies in ``json``.
+        refused: Whether the service answered, but declined the request.
+        defective: Whether a list with elements is unusable all the same. It may use the list's ``length``.
     """
     status = (
         F.when(F.col("body").isNull(), FAILED)
         .when(~F.col("is_object"), MALFORMED)
         .when(F.lit(refused), FAILED)
-        .when(F.col("records").isNull(), F.when(has_value(F.col("json"), list_path), MALFORMED).otherwise(EMPTY))
-        .when(F.array_size("records") == 0, EMPTY)
+        .when(F.col("length").isNull() & is_present(json_at("json", list_path)), MALFORMED)
+        .when(F.zeroifnull("length") == 0, EMPTY)
         .when(F.lit(defective), MALFORMED)
         .otherwise(OK)
     )
-    n_records = F.when(F.col("status") == OK, F.array_size("records")).otherwise(0).cast("long")
-    return with_costly_columns(parsed, status=status).withColumn("n_records", n_records).drop("body", "json", "is_object")
+    measured = _parsed(payloads).withColumn("length", json_length("json", list_path))
+    return (
+        with_costly_columns(measured, status=status)
+        .withColumn("n_records", F.when(F.col("status") == OK, F.col("length")).otherwise(0).cast("long"))
+        .drop("body", "is_object", "length")
+    )
 
 
 def each_record(classified: DataFrame, records: Column) -> DataFrame:
     """One row per element of an ok response, as ``pos`` and ``record``; other responses keep one row."""
     elements = F.posexplode_outer(F.when(F.col("status") == OK, records)).alias("pos", "record")
-    return classified.select("*", elements).drop("records")
+    return classified.select("*", elements).drop("json")
 
 
 def statuses(decoded: DataFrame) -> DataFrame:
@@ -79,3 +65,17 @@ def is_answer() -> Column:
 def bad_responses(decoded: DataFrame) -> DataFrame:
     """The failed and malformed responses of a decoded feed."""
     return decoded.where(~is_answer()).select("payload_id", "fetched_at", "status")
+
+
+def _parsed(payloads: DataFrame) -> DataFrame:
+    """Add ``json``, and ``is_object`` to tell whether the body is one valid JSON object.
+
+    Spark's parser stops after the first value and so would accept text behind it. The body is therefore
+    parsed as the first element of an array, and counts as valid only if its checksum is the second.
+    """
+    # A repeated key is valid JSON, and its last value counts. Spark offers this only as a session setting.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checksum = F.hash("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]"))
+    parsed = with_costly_columns(payloads, json=F.when(F.col("body").rlike(r"^\s*\{"), F.try_parse_json(wrapped)))
+    return parsed.withColumn("is_object", F.try_variant_get("json", "$[1]", "int").eqNullSafe(checksum))

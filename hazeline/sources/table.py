@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import io
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
@@ -21,9 +21,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from hazeline.operators.merge import CHANGE, INSERTED, UPDATED, apply_changes, find_changes
+from hazeline.operators.merge import CHANGE, INSERTED, UPDATED, KeyedMerge
 from hazeline.operators.schema import conform, widen
 from hazeline.sources.files import Location
 from hazeline.sources.layout import ByTime, TableSpec
@@ -31,6 +31,9 @@ from hazeline.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# A batch up to this size in memory is broadcast to the stored rows; a larger one is shuffled with them.
+BROADCAST_BYTES = 64 * 2**20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNIT_KEY = b"hazeline.partition_unit"
 
@@ -82,9 +85,8 @@ class Table:
         if start is None and end is None:
             return self._scan([self.path])
         start, end = start or date.min, end or date.max
-        rows = self.read_partitions(range(self.partitioning.of_day(start), self.partitioning.of_day(end) + 1))
-        by_day = replace(self.partitioning, unit="day")
-        return rows.where(by_day.of_rows(self.spec.schema).between(by_day.of_day(start), by_day.of_day(end)))
+        rows = self.read_partitions(self.partitioning.of_days(start, end))
+        return rows.where(self.partitioning.day(self.spec.schema).between(start.isoformat(), end.isoformat()))
 
     def read_partitions(self, partitions: Collection[int | None]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
@@ -107,26 +109,31 @@ class Table:
         schema = widen(stored, self.spec.schema)
         if any(not name.startswith(self._partition_column + "=") for name in self._folder.entries()):
             log.info("%s: laying the rows out by %s", self.spec.name, self.partitioning.unit)
-            self._replace(conform(self.read(), schema), "static")
+            self._replace(self._clustered(conform(self.read(), schema)), "static")
         elif self._recorded() != (schema, self.partitioning.unit):
             self._record(schema)
         return schema
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under the declared schema, matching columns by name. No rows, no files."""
-        self._write(self._fitted(rows, self.ensure()))
+        self._write(self._prepared(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
-        fitted = self._fitted(rows, self.ensure())
+        rows = self._prepared(rows)
         if self._folder.entries():
-            self._replace(fitted, "static")
+            self._replace(rows, "static")
         else:
-            self._write(fitted)
+            self._write(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
-        self._replace(self._fitted(rows, self.ensure()), "dynamic")
+        self._replace(self._prepared(rows), "dynamic")
+
+    def compact(self, start: date, end: date) -> None:
+        """Rewrite the partitions that a range of days touches, joining the small files that loads have added."""
+        self.ensure()
+        self.replace_partitions(self.read_partitions(self.partitioning.of_days(start, end)))
 
     def merge(self, batch: DataFrame) -> MergeCounts:
         """Overwrite the stored rows that share a key with a row of ``batch``, and insert the rest.
@@ -138,41 +145,49 @@ class Table:
             ValueError: if the batch holds a key twice.
         """
         schema = self.ensure()
-        key, null_keys_match = self.spec.key, self.spec.null_keys_match
         with Scratch(self.spark) as scratch:
             batch = scratch.keep(conform(batch, self.spec.schema))
-            touched = self._partitions_of_unique(batch)
-            if not touched:
-                return MergeCounts()
-            changes = scratch.keep(find_changes(self.read_partitions(touched), batch, key, null_keys_match))
-            tally = changes.groupBy(self._partition(), CHANGE).count().collect()
-            rewritten = {partition for partition, change, _ in tally if change == UPDATED}
-            extended = {partition for partition, change, _ in tally if change == INSERTED} - rewritten
-            if rewritten:
-                own_changes = changes.where(self._in_partitions(rewritten))
-                self._replace(apply_changes(self.read_partitions(rewritten), own_changes, key, null_keys_match), "dynamic")
-            if extended:
-                inserts = changes.where((F.col(CHANGE) == INSERTED) & self._in_partitions(extended))
-                self._write(conform(inserts, schema))
-        counts = Counter()
-        for _, change, count in tally:
-            counts[change] += count
-        return MergeCounts(**counts)
+            touched, n_rows, n_bytes = self._measure(batch)
+            if touched.isdisjoint(map(_value_of, self._folder.entries())):
+                if touched:
+                    self._write(self._clustered(conform(batch, schema)))
+                return MergeCounts(inserted=n_rows)
+
+            merge = KeyedMerge(self.spec.key, self.spec.null_keys_match, broadcast_batch=n_bytes <= BROADCAST_BYTES)
+            changes = scratch.keep(merge.find_changes(self.read_partitions(touched), batch))
+            counts, partitions = Counter(), defaultdict(set)
+            for partition, change, count in changes.groupBy(self._partition(), CHANGE).count().collect():
+                counts[change] += count
+                partitions[change].add(partition)
+
+            if rewritten := partitions[UPDATED]:
+                rows = merge.apply_changes(self.read_partitions(rewritten), changes.where(self._is_in(rewritten)))
+                # Beside a broadcast batch the stored rows stay clustered, so they need no shuffle at all.
+                self._replace(rows if merge.broadcast_batch else self._clustered(rows), "dynamic")
+            if extended := partitions[INSERTED] - rewritten:
+                inserts = changes.where((F.col(CHANGE) == INSERTED) & self._is_in(extended))
+                self._write(self._clustered(conform(inserts, schema)))
+            return MergeCounts(**counts)
+
+    def _measure(self, batch: DataFrame) -> tuple[set[int | None], int, int]:
+        """A batch's partitions, rows and bytes in memory. Refuses a batch that repeats a key."""
+        texts = (F.zeroifnull(F.octet_length(f.name)) for f in batch.schema if f.dataType == StringType())
+        row_bytes = sum(texts, F.lit(16 * len(batch.columns)))
+        per_key = batch.groupBy(self._partition(), *self.spec.key).agg(
+            F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")
+        )
+        sizes = per_key.groupBy(self._partition_column).agg(F.count("*"), F.sum("n_rows"), F.sum("n_bytes"))
+        parts = sizes.toDF("partition", "n_keys", "n_rows", "n_bytes").collect()
+        if any(part.n_keys < part.n_rows for part in parts):
+            raise ValueError(f"the batch for {self.spec.name} repeats a key of ({', '.join(self.spec.key)})")
+        return {p.partition for p in parts}, sum(p.n_rows for p in parts), sum(p.n_bytes for p in parts)
 
     def _partition(self) -> Column:
         return self.partitioning.of_rows(self.spec.schema).alias(self._partition_column)
 
-    def _in_partitions(self, partitions: set[int | None]) -> Column:
-        return F.coalesce(self._partition().isin(sorted(partitions - {None})), F.lit(False)) | (
-            self._partition().isNull() & F.lit(None in partitions)
-        )
-
-    def _partitions_of_unique(self, batch: DataFrame) -> set[int | None]:
-        per_key = batch.groupBy(self._partition(), *self.spec.key).count()
-        most_copies = dict(per_key.groupBy(self._partition_column).agg(F.max("count")).collect())
-        if any(copies > 1 for copies in most_copies.values()):
-            raise ValueError(f"the batch for {self.spec.name} repeats a key of ({', '.join(self.spec.key)})")
-        return set(most_copies)
+    def _is_in(self, partitions: set[int | None]) -> Column:
+        partition = self._partition()
+        return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(partitions - {None}))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = self.stored_schema()
@@ -180,18 +195,22 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _fitted(self, rows: DataFrame, schema: StructType) -> DataFrame:
+    def _prepared(self, rows: DataFrame) -> DataFrame:
         declared = self.spec.schema
-        return conform(rows, StructType([declared[f.name] if f.name in declared.names else f for f in schema]))
+        fields = [declared[field.name] if field.name in declared.names else field for field in self.ensure()]
+        return self._clustered(conform(rows, StructType(fields)))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows in even shares by time and entity, so that a large partition or entity is written by many tasks.
+
+        The input partition comes last in that order, to split even a huge group of identical rows.
+        """
+        tagged = rows.select("*", self._partition(), F.spark_partition_id().alias("_origin"))
+        return tagged.repartitionByRange(self._partition_column, *self.spec.cluster_by, "_origin").select(*rows.columns)
 
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
-        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        writer = (
-            rows.select("*", self._partition())
-            .hint("rebalance", self._partition_column)
-            .sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
-            .write.partitionBy(self._partition_column)
-        )
+        in_order = rows.select("*", self._partition()).sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
+        writer = in_order.write.partitionBy(self._partition_column)
         if overwrite_mode:
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
         else:

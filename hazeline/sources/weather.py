@@ -8,11 +8,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.json_values import has_value, json_number, json_text
+from hazeline.functions.json_values import is_present, json_at, json_length, json_number
 from hazeline.functions.times import strict_date
-from hazeline.operators.frames import with_costly_columns
+from hazeline.operators.frames import look_up
 from hazeline.operators.ranking import first_per_key
-from hazeline.sources.responses import BODY, OK, each_record, parse_bodies, with_status
+from hazeline.sources.responses import BODY, OK, each_record, with_status
 
 # Where the days and each temperature column lie in a body.
 _DAYS = f"{BODY}.daily.time"
@@ -31,33 +31,29 @@ def listed_points(points: DataFrame) -> DataFrame:
 def classify(payloads: DataFrame) -> DataFrame:
     """Each response with its status. An invalid day, or a list of another length, makes it malformed."""
 
-    def ragged(name: str) -> Column:
-        holds_something_else = has_value(F.col("json"), _TEMPERATURES[name])
-        return F.coalesce(F.array_size(name) != F.array_size("records"), holds_something_else)
+    def ragged(path: str) -> Column:
+        return F.coalesce(json_length("json", path) != F.col("length"), is_present(json_at("json", path)))
 
-    invalid_day = F.exists("records", lambda day: strict_date(json_text(day)).isNull())
-    defective = reduce(or_, map(ragged, _TEMPERATURES)) | invalid_day
-    return with_status(parse_bodies(payloads, records=_DAYS, **_TEMPERATURES), _DAYS, defective=defective)
+    invalid_day = F.exists(F.try_variant_get("json", _DAYS, "array<string>"), lambda day: strict_date(day).isNull())
+    return with_status(payloads, _DAYS, defective=reduce(or_, map(ragged, _TEMPERATURES.values())) | invalid_day)
 
 
 def decode(payloads: DataFrame) -> DataFrame:
     """One row per day of each response, with ``date`` and the three temperatures."""
-    # Zipping pads a short list with nulls, but a null list would make the whole result null.
-    lists = (F.coalesce(name, F.array()).alias(name) for name in _TEMPERATURES)
-    days = each_record(classify(payloads), F.arrays_zip(F.col("records").alias("day"), *lists))
-    temperatures = {name: json_number(F.col("record")[name]) for name in _TEMPERATURES}
-    dated = with_costly_columns(days, date=json_text(F.col("record.day")).try_cast("date"))
-    return dated.withColumns(temperatures).drop("record")
+    dates = F.try_variant_get("json", _DAYS, "array<date>").alias("date")
+    # Zipping pads an empty list with nulls, but a null list would make the whole result null.
+    lists = (
+        F.coalesce(F.try_variant_get("json", path, "array<variant>"), F.array()).alias(name)
+        for name, path in _TEMPERATURES.items()
+    )
+    fields = {"date": F.col("record.date")} | {name: json_number(F.col("record")[name]) for name in _TEMPERATURES}
+    return each_record(classify(payloads), F.arrays_zip(dates, *lists)).withColumns(fields).drop("record")
 
 
 def point_days(decoded: DataFrame, points: DataFrame) -> DataFrame:
     """The days of the ok responses for listed points, with the point's attributes and the request's lineage."""
-    return (
-        decoded.where(F.col("status") == OK)
-        .join(listed_points(points), "point_id")
-        .select(
-            *("payload_id", "pos", "date", "point_id", "region_label", "lat", "lon"),
-            *_TEMPERATURES,
-            *("source_url", "chunk_start", "chunk_end", "fetched_at"),
-        )
+    return look_up(decoded.where(F.col("status") == OK), listed_points(points), ["point_id"]).select(
+        *("payload_id", "pos", "date", "point_id", "region_label", "lat", "lon"),
+        *_TEMPERATURES,
+        *("source_url", "chunk_start", "chunk_end", "fetched_at"),
     )

@@ -72,6 +72,10 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row.values()) for row in dicts(rows))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def local(location: str | Path) -> Path:
     return Path(str(location).removeprefix("file:"))
 

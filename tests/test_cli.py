@@ -35,6 +35,7 @@ def test_the_other_jobs_run_one_after_another(run, warehouse, tmp_path):
         "refresh-daily IN OUT",
         "upsert-pm25 IN OUT",
         "dedupe-pm25 OUT",
+        "compact-tables OUT",
         "publish-models IN OUT",
         "stream fetch_health IN OUT",
         f"train-flu IN OUT --model {tmp_path}/flu --cutoff-week 202402",

@@ -6,7 +6,7 @@ import pytest
 
 from hazeline.queries import all_queries
 from hazeline.queries.expected import expected_sql, has_expected_sql
-from tests.builders import land
+from tests.builders import executed_plan, land
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
@@ -25,7 +25,7 @@ def data_dir(data_root):
 def test_result_and_plan(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, expected_sql(name), data_dir)
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    assert not UNSCALABLE.search(executed_plan(result))
 
 
 # The queries that report on a fixed set of things, and so have rows even without data.

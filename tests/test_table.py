@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from hazeline.operators.schema import SchemaConflict
-from hazeline.sources.table import MergeCounts, Table
+from hazeline.sources.table import BROADCAST_BYTES, MergeCounts, Table
 from hazeline.sources.warehouse import FLU, PM25, WEATHER, Warehouse
 from tests.builders import data_files, day, flu_row, local, reading, table, tuples, weather_row
 from tests.faults import Stopped, stop_in_overwrite
@@ -37,7 +37,9 @@ def test_a_new_table_is_empty_and_has_its_schema_for_any_reader(spark, warehouse
     assert spark.read.parquet(stored.path).schema == WEATHER.schema.toNullable()
 
 
-def test_a_merge_overwrites_every_copy_of_a_key_and_leaves_other_files_alone(readings):
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES], ids=["large batch", "small batch"])
+def test_a_merge_overwrites_every_copy_of_a_key_and_leaves_other_files_alone(readings, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", broadcast_bytes)
     before = data_files(readings.path)
     batch = [reading(1, 1, JANUARY, 9.0), reading(1, 1, FEBRUARY, 4.0), reading(2, 1, FEBRUARY, 7.0), reading(1, 1, MARCH, 8.0)]
     assert readings.merge(table("pm25_raw", *batch)) == MergeCounts(inserted=2, updated=1, unchanged=1)
@@ -99,6 +101,13 @@ def test_files_are_sorted_by_entity(warehouse):
     assert pq.read_table(local(stored.path) / file)["point_id"].to_pylist() == list("aabbcc")
 
 
+def test_compacting_joins_files_and_keeps_the_rest_of_a_partition(readings):
+    readings.append(table("pm25_raw", reading(2, 2, "2024-02-20", 6.0)))
+    readings.compact(day("2024-02-10"), day("2024-02-10"))
+    assert sum("=202402" in name for name in data_files(readings.path)) == 1
+    assert values(readings) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+
+
 def test_a_table_in_another_shape_gains_columns_and_layout_and_keeps_its_extras(warehouse):
     stored = warehouse.table(FLU)
     old = table("flu_raw", flu_row("ca", 202401), flu_row("ca", 202401)).drop("ili").selectExpr("*", "'kept' AS note")
