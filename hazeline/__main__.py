@@ -1,4 +1,4 @@
-"""Runs the command line, as ``python -m hazeline`` or through ``spark-submit``."""
+"""Runs the command line as ``python -m hazeline``."""
 
 import sys
 

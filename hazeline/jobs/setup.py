@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import utc_date
 from hazeline.operators.frames import labelled, stack
 from hazeline.operators.schema import SchemaConflict, column_actions
 from hazeline.plans.models import Relations
@@ -58,17 +57,11 @@ def import_tables(exports: Relations, warehouse: Warehouse, specs: Iterable[Tabl
 
 
 def daily_census(warehouse: Warehouse) -> DataFrame:
-    """The rows and distinct entities of each raw table per day, to verify an import against its source."""
-    day_and_entity = [(WEATHER, "date", "point_id"), (FLU, "week_start", "region"), (PM25, utc_date("datetime_utc"), "location_id")]
-    return stack(
-        labelled(
-            warehouse.table(spec)
-            .read()
-            .select(day, entity)
-            .toDF("day", "entity")
-            .groupBy("day")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("entity").alias("n_entities")),
-            table_name=spec.name,
-        )
-        for spec, day, entity in day_and_entity
-    )
+    """Each raw table's rows and distinct points, regions or sites per day, to verify an import."""
+
+    def census(spec: TableSpec) -> DataFrame:
+        per_day = warehouse.table(spec).read().groupBy(spec.partitioning.day(spec.schema).alias("day"))
+        counts = per_day.agg(F.count("*").alias("row_count"), F.count_distinct(spec.cluster_by[0]).alias("n_entities"))
+        return labelled(counts, table_name=spec.name)
+
+    return stack(map(census, RAW_TABLES.values()))

@@ -69,7 +69,8 @@ def cluster_by_distance(rows: DataFrame, km: float, step: str | None = None, lea
     reach = chord_of(km) + _SLACK_KM
     side = reach / math.sqrt(3)
     indices = [F.floor(F.col("point")[axis] / side).alias(axis) for axis in AXES]
-    placed = rows.withColumn("_cell", F.struct(*indices, (F.col(step) if step else F.lit(0)).cast("long").alias("step")))
+    moment = F.col(step) if step else F.lit(0)
+    placed = rows.withColumn("_cell", F.struct(*indices, moment.cast("long").alias("step")))
     spots = placed.select("_cell", "point").distinct()
     cells = checkpointed(_bounding_boxes(spots, "_cell").withColumn("box", F.monotonically_increasing_id()))
     numbers = cells.select("_cell", "box")

@@ -23,3 +23,9 @@ def first_n_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key, whole. The result is repeatable if ``order`` leaves no ties."""
     return first_n_per_key(rows, key, order, 1, "_place").drop("_place")
+
+
+def tied_first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """All rows that share the first place of their key."""
+    place = F.rank().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

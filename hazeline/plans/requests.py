@@ -100,7 +100,7 @@ def _stored_parts(requests: DataFrame, stored: DataFrame, entity: str, day: str,
     A request meets its entity's few runs, not its many rows.
     """
     runs = present_runs(stored, entity, day, step_days).toDF("run_entity", "run_start", "run_end")
-    overlap = [F.col("entity") == runs.run_entity, F.col("start_date") <= runs.run_end, F.col("end_date") >= runs.run_start]
+    overlap = F.expr("entity = run_entity AND start_date <= run_end AND end_date >= run_start")
     found = runs.run_entity.isNotNull()
     clipped = {
         "part_start": F.when(found, F.greatest("start_date", "run_start")),

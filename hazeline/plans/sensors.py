@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import contains_any
 from hazeline.operators.frames import look_up
-from hazeline.operators.ranking import first_n_per_key, first_per_key
+from hazeline.operators.ranking import first_n_per_key, first_per_key, tied_first_per_key
 from hazeline.settings import Settings
 from hazeline.sources import schemas
 from hazeline.sources.air_quality import SENSOR_READINGS, SITE_READINGS, reading_rows, sensor_rows, site_rows
@@ -127,9 +127,8 @@ def _newest_first() -> list[Column]:
 
 
 def _newest_lists(elements: DataFrame, owner: str) -> DataFrame:
-    """The elements of each owner's newest non-empty list. Each list's first element stands in for it."""
-    newest = first_per_key(elements.where(F.col("pos") == 0), [owner], _newest_first())
-    return elements.join(newest.select("payload_id"), "payload_id", "left_semi")
+    """The elements of each owner's newest non-empty list."""
+    return tied_first_per_key(elements, [owner], [F.desc("fetched_at"), F.desc("payload_id")])
 
 
 def _pm25_listings(decoded: DataFrame) -> DataFrame:

@@ -66,9 +66,10 @@ def ingest_summary(spark: SparkSession, data_dir: str, settings: Settings = SNAP
     """What the nightly weather and flu jobs would plan and load, per entity and in total."""
 
     def summary(feed: RangeFeed, ranges: DataFrame, payloads: DataFrame) -> DataFrame:
+        ranges = checkpointed(ranges)
         return feed.summary(ranges, feed.gap_fills(feed.decode(payloads), ranges))
 
-    return stack(summary(feed, checkpointed(ranges), payloads) for feed, ranges, payloads in _plans(spark, data_dir, settings))
+    return stack(summary(*plan) for plan in _plans(spark, data_dir, settings))
 
 
 def resolve_ranges(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:

@@ -2,7 +2,8 @@
 SELECT 'weather' AS feed, g.point_id AS entity, g.chunk_start AS range_start, g.chunk_end AS range_end,
        count(p.payload_id) AS attempts
 FROM weather_gap_ranges g
-LEFT JOIN weather_payloads p ON p.point_id = g.point_id AND p.chunk_start <= g.chunk_start AND p.chunk_end >= g.chunk_end
+LEFT JOIN weather_payloads p
+  ON p.point_id = g.point_id AND p.chunk_start <= g.chunk_start AND p.chunk_end >= g.chunk_end
 LEFT JOIN payload_status s ON s.feed = 'weather' AND s.payload_id = p.payload_id
 GROUP BY ALL
 HAVING count(*) FILTER (status IN ('ok', 'empty')) = 0

@@ -1,6 +1,7 @@
 -- uses: aq_measurement_rows, pm25_sensor_filter
 WITH placed AS (
-    SELECT DISTINCT sensor_id, location_id FROM pm25_sensor_filter WHERE sensor_id IS NOT NULL AND location_id IS NOT NULL
+    SELECT DISTINCT sensor_id, location_id FROM pm25_sensor_filter
+    WHERE sensor_id IS NOT NULL AND location_id IS NOT NULL
 ), own AS (
     SELECT sensor_id, tier, value, unit, datetime_utc
     FROM aq_measurement_rows

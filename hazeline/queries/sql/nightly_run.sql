@@ -1,10 +1,10 @@
 -- uses: ingest_weather, ingest_flu, ingest_pm25, listed_regions
 WITH timed AS (
-    SELECT * FROM ingest_pm25 WHERE datetime_utc IS NOT NULL
+    SELECT *, (datetime_utc AT TIME ZONE 'UTC')::DATE AS day FROM ingest_pm25 WHERE datetime_utc IS NOT NULL
 ), site_days AS (
     SELECT count(*) AS n, count(*) FILTER (location_id IS NULL) + count(*) FILTER (mean < 0) AS failures,
            count(*) FILTER (mean IS NULL) AS without_mean
-    FROM (SELECT location_id, avg(value) AS mean FROM timed GROUP BY location_id, (datetime_utc AT TIME ZONE 'UTC')::DATE)
+    FROM (SELECT location_id, avg(value) AS mean FROM timed GROUP BY location_id, day)
 )
 SELECT 'weather_raw' AS relation, 'raw' AS layer, count(*) AS row_count,
        count(*) - (SELECT count(*) FROM weather_raw) AS rows_added, NULL::BIGINT AS failures

@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.sources import schemas
 
 
+def on_all_cores(payloads: DataFrame) -> DataFrame:
+    """Freshly scanned responses, shuffled only if their files give fewer tasks than there are cores.
+
+    Spark sizes tasks by bytes, but bodies compress well and cost far more to parse than to move.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads if payloads.rdd.getNumPartitions() >= cores else payloads.repartition(cores, "payload_id")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads ``folder/NAME.parquet``, a file or a folder of files, under its declared schema."""
@@ -21,7 +30,8 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
+        return on_all_cores(rows) if "body" in rows.columns else rows
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The input as a file stream. The byte limit cuts a long backlog into batches of bounded size."""

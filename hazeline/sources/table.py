@@ -209,8 +209,8 @@ class Table:
         return tagged.repartitionByRange(self._partition_column, *self.spec.cluster_by, "_origin").select(*rows.columns)
 
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
-        in_order = rows.select("*", self._partition()).sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
-        writer = in_order.write.partitionBy(self._partition_column)
+        order = (self._partition_column, *self.spec.cluster_by)
+        writer = rows.select("*", self._partition()).sortWithinPartitions(*order).write.partitionBy(order[0])
         if overwrite_mode:
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
         else:

@@ -52,8 +52,8 @@ def track_outages(
 def outages_at(spells: DataFrame, now: datetime, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """The table's outages with their ``silent_hours``. One that still lasts at ``now`` has no ``next_seen``."""
     silence = _micros_between("last_seen", F.coalesce("next_seen", F.lit(now)))
-    hours = silence / _micros(timedelta(hours=1))
-    return spells.where(silence > _micros(tolerance)).select("sensor_id", "last_seen", "next_seen", hours.alias("silent_hours"))
+    hours = (silence / _micros(timedelta(hours=1))).alias("silent_hours")
+    return spells.where(silence > _micros(tolerance)).select("sensor_id", "last_seen", "next_seen", hours)
 
 
 def _short_spells(readings: DataFrame, tolerance: timedelta) -> DataFrame:

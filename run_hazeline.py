@@ -1,0 +1,8 @@
+"""The script to hand to ``spark-submit``. It takes the same arguments as ``python -m hazeline``."""
+
+import sys
+
+from hazeline.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -100,7 +100,9 @@ def flu_row(region: str, epiweek: int, wili: float | None = 1.0, **other) -> dic
     return {"region": region, "epiweek": epiweek, "week_start": monday, "wili": wili, "inserted_at": EARLIER} | other
 
 
-def reading(sensor: int | None, site: int | None, at: str | datetime | None, value: float | None = 5.0, **other) -> dict:
+def reading(
+    sensor: int | None, site: int | None, at: str | datetime | None, value: float | None = 5.0, **other
+) -> dict:
     instant = utc(at) if isinstance(at, str) else at
     return {"sensor_id": sensor, "location_id": site, "datetime_utc": instant, "value": value} | other
 

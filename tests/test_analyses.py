@@ -15,7 +15,9 @@ from tests.builders import day, flu_row, frame, point, reading, table, tuples, u
 
 def test_numbering_spreads_a_huge_group_of_ties_over_several_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(20_000, numPartitions=8).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("key"))
+    rows = spark.range(20_000, numPartitions=8).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("key")
+    )
     numbered = number_rows(rows, ["key"], "n")
     assert tuples(numbered) == list(enumerate(sorted(key for (key,) in tuples(rows)), start=1))
     assert max(size for _, size in tuples(numbered.groupBy(F.spark_partition_id()).count())) < 9_000
@@ -24,14 +26,20 @@ def test_numbering_spreads_a_huge_group_of_ties_over_several_tasks(spark, set_co
 def test_a_day_at_the_limit_or_without_a_level_ends_an_episode():
     levels = {1: [40.0, -999.0], 2: [50.0], 3: [34.9, 35.1, 35.0], 4: [36.0], 6: [37.0]}
     rows = table("pm25_raw", *(reading(1, 1, f"2024-01-0{n}", v) for n, values in levels.items() for v in values))
-    episodes = tuples(pm25_analysis.exceedance_episodes(rows), F.day("start_date"), "n_days", "peak_level", "mean_level")
+    episodes = tuples(
+        pm25_analysis.exceedance_episodes(rows), F.day("start_date"), "n_days", "peak_level", "mean_level"
+    )
     assert episodes == [(1, 2, 50.0, 45.0), (4, 1, 36.0, 36.0), (6, 1, 37.0, 37.0)]
 
 
 def test_the_rolling_mean_spans_24_clock_hours_and_weighs_them_equally():
     times = {"2024-01-01T00:10": 1.0, "2024-01-01T00:50": 3.0, "2024-01-01T23:59": 8.0, "2024-01-02T00:00": 10.0}
     rows = table("pm25_raw", *(reading(1, 1, at, value) for at, value in times.items()))
-    assert tuples(pm25_analysis.rolling_24h(rows), "pm25_hour", "n_hours", "pm25_24h") == [(2.0, 1, 2.0), (8.0, 2, 5.0), (10.0, 2, 9.0)]
+    assert tuples(pm25_analysis.rolling_24h(rows), "pm25_hour", "n_hours", "pm25_24h") == [
+        (2.0, 1, 2.0),
+        (8.0, 2, 5.0),
+        (10.0, 2, 9.0),
+    ]
 
 
 def test_a_sensor_is_compared_only_on_days_with_company():
@@ -74,7 +82,11 @@ def test_distinct_estimates_are_within_five_percent():
     assert [row[:2] for row in estimates] == [(date, len(found)) for date, found in by_day.items()]
     for date, _, *estimated in estimates:
         month = [row for other, found in by_day.items() if 0 <= (date - other).days < 30 for row in found]
-        exact = [len({row[id] for row in span} - {None}) for span in (by_day[date], month) for id in ("sensor_id", "location_id")]
+        exact = [
+            len({row[id] for row in span} - {None})
+            for span in (by_day[date], month)
+            for id in ("sensor_id", "location_id")
+        ]
         assert estimated == pytest.approx(exact, rel=0.05)
 
 
@@ -83,13 +95,21 @@ def test_a_site_stands_where_it_last_reported_a_possible_position():
     rows = [reading(1, 1, at, latitude=lat, longitude=lon) for at, lat, lon in reports]
     rows += [reading(2, 2, "2024-01-01", latitude=0.0, longitude=0.0), reading(3, 3, "2024-01-01")]
     nearest = places.nearest_points(table("pm25_raw", *rows), table("weather_points", point(1, "p")))
-    assert tuples(nearest) == [(1, 37.0, -122.1, "p", "ca", pytest.approx(8.880, abs=1e-3)), (2, 0.0, 0.0, None, None, None)]
+    assert tuples(nearest) == [
+        (1, 37.0, -122.1, "p", "ca", pytest.approx(8.880, abs=1e-3)),
+        (2, 0.0, 0.0, None, None, None),
+    ]
 
 
 def test_a_fit_needs_varying_temperatures_and_explains_nothing_of_a_constant():
     series = {1: [(1.0, 3.0), (2.0, 5.0), (3.0, 7.0)], 2: [(1.0, 0.1), (2.0, 0.1), (3.0, 0.3 / 3)], 3: [(1.0, 1.0)] * 3}
-    daily = frame("location_id long, temp_mean double, pm25_avg double", *((s, *xy) for s in series for xy in series[s]))
-    assert tuples(places.temperature_fits(daily)) == [pytest.approx((1, 3, 2.0, 1.0, 1.0)), pytest.approx((2, 3, 0.0, 0.1, None))]
+    daily = frame(
+        "location_id long, temp_mean double, pm25_avg double", *((s, *xy) for s in series for xy in series[s])
+    )
+    assert tuples(places.temperature_fits(daily)) == [
+        pytest.approx((1, 3, 2.0, 1.0, 1.0)),
+        pytest.approx((2, 3, 0.0, 0.1, None)),
+    ]
 
 
 def test_equal_or_lone_temperatures_have_no_z_score():
@@ -113,7 +133,9 @@ def test_lags_follow_the_calendar_and_not_the_neighbouring_row():
 
 def test_a_constant_side_has_no_correlation():
     flu = table("flu_raw", *(flu_row("ca", 202400 + week, 0.1) for week in (1, 2, 3)))
-    weather = table("weather_raw", *(weather_row("p", day("2024-01-01") + timedelta(weeks=n), float(n)) for n in range(3)))
+    weather = table(
+        "weather_raw", *(weather_row("p", day("2024-01-01") + timedelta(weeks=n), float(n)) for n in range(3))
+    )
     assert tuples(flu_analysis.lag_correlations(flu, weather)) == [("ca", 0, 3, None)]
 
 

@@ -22,7 +22,11 @@ def run(tmp_path, warehouse):
 
 
 def test_a_first_night_and_its_check(run, warehouse):
-    assert [run("setup-tables OUT --partition-unit day"), run("check-models IN OUT"), run("run-night IN OUT")] == [0, 0, 0]
+    assert [run("setup-tables OUT --partition-unit day"), run("check-models IN OUT"), run("run-night IN OUT")] == [
+        0,
+        0,
+        0,
+    ]
     assert [warehouse.table(spec).read().count() for spec in (WEATHER, FLU, PM25)] == [3, 2, 2]
     assert warehouse.table(WEATHER).partitioning.unit == "day"
     assert run("check-models IN OUT") == EXIT_FINDINGS

@@ -25,7 +25,9 @@ def checked_errors(result):
 
 
 def yearly(profiles):
-    rows = (weather_row(f"p{n}", f"2024-{m + 1:02d}-01", float(t)) for n, p in enumerate(profiles) for m, t in enumerate(p))
+    rows = (
+        weather_row(f"p{n}", f"2024-{m + 1:02d}-01", float(t)) for n, p in enumerate(profiles) for m, t in enumerate(p)
+    )
     return table("weather_raw", *rows)
 
 
@@ -53,19 +55,22 @@ def test_tomorrows_pm25_forecast_beats_repeating_today(spark, data_dir):
     result = forecasts.pm25_forecast(spark, data_dir)
     examples = f"""WITH levels AS ({expected_sql("site_day_levels")})
         SELECT a.location_id, a.day AS measurement_date, a.level AS actual, b.level AS baseline
-        FROM levels a JOIN levels b ON a.location_id = b.location_id AND a.day = b.day + 1 WHERE a.day >= '2026-07-01'"""
+        FROM levels a JOIN levels b ON a.location_id = b.location_id AND a.day = b.day + 1
+        WHERE a.day >= '2026-07-01'"""
     assert_matches_sql(result.drop("predicted"), examples, data_dir)
     errors = checked_errors(result)
     assert errors["predicted_mae"] < errors["baseline_mae"]
 
 
-def test_flu_forecasts_ignore_everything_after_their_origin_and_scoring_again_replaces_them(spark, data_root, warehouse):
+def test_flu_forecasts_ignore_later_weeks_and_scoring_again_replaces_them(spark, data_root, warehouse):
     inputs = Inputs(spark, str(data_root / "sf0.001"))
     model = warehouse.path("model")
 
     def scored(factor):
         flu = inputs["flu_raw"].withColumn("wili", F.expr(f"wili * if(epiweek > 202603, {factor}, 1)"))
-        weather = inputs["weather_raw"].withColumn("temp_mean", F.expr(f"temp_mean * if(date > '2026-01-18', {factor}, 1)"))
+        weather = inputs["weather_raw"].withColumn(
+            "temp_mean", F.expr(f"temp_mean * if(date > '2026-01-18', {factor}, 1)")
+        )
         origins = ili.build_origins(flu, inputs["flu_regions"], weather)
         ili.train(origins, 202601, model, warehouse, SETTINGS, horizons=[4])
         return tuples(ili.score(origins, 202601, model, warehouse, [4]).where("origin_epiweek <= 202603"), "predicted")
@@ -80,7 +85,9 @@ def test_pm25_forecasts_ignore_their_own_day_and_all_later_ones(spark, data_root
     def forecast(factor):
         later = f"if(datetime_utc >= '2026-07-01T00:00:00Z', {factor}, 1)"
         readings = inputs["pm25_raw"].withColumn("value", F.expr(f"value * {later}"))
-        weather = inputs["weather_raw"].withColumn("temp_mean", F.expr(f"temp_mean * if(date >= '2026-07-01', {factor}, 1)"))
+        weather = inputs["weather_raw"].withColumn(
+            "temp_mean", F.expr(f"temp_mean * if(date >= '2026-07-01', {factor}, 1)")
+        )
         examples = pm25.build_examples(readings, weather)
         result = pm25.train_and_forecast(examples, day("2026-07-01"), warehouse.path("model"), warehouse, SETTINGS)
         return tuples(result.where("measurement_date = '2026-07-01'"), "predicted")
@@ -99,7 +106,10 @@ def test_without_history_the_forecast_repeats_the_last_value(warehouse):
 def test_smoothing_follows_a_trend_closely_and_takes_the_least_weight_on_a_tie():
     series = {"flat": [2.0, 2.0, 2.0], "rising": [1.0, None, 2.0, -1.0, 3.0], "short": [1.0, 2.0]}
     flu = table("flu_raw", *(flu_row(r, 202401 + n, wili) for r in series for n, wili in enumerate(series[r])))
-    assert tuples(smoothing.smoothed_forecasts(flu)) == [("flat", 3, 202403, 0.1, 0.0, 2.0), ("rising", 3, 202405, 1.0, 1.0, 3.0)]
+    assert tuples(smoothing.smoothed_forecasts(flu)) == [
+        ("flat", 3, 202403, 0.1, 0.0, 2.0),
+        ("rising", 3, 202405, 1.0, 1.0, 3.0),
+    ]
 
 
 def test_zones_are_settled_and_fit_better_than_bands_of_annual_mean():
@@ -109,7 +119,9 @@ def test_zones_are_settled_and_fit_better_than_bands_of_annual_mean():
     weather = yearly(profiles).unionByName(table("weather_raw", weather_row("incomplete", "2024-01-01")))
     result = {row["point_id"]: row for row in dicts(zones.climate_zones(weather))}
     assert len(result) == 200
-    zone, distance, mean = (np.array([result[f"p{n}"][c] for n in range(200)]) for c in ("zone", "distance", "annual_mean"))
+    zone, distance, mean = (
+        np.array([result[f"p{n}"][c] for n in range(200)]) for c in ("zone", "distance", "annual_mean")
+    )
 
     centres = np.array([profiles[zone == number].mean(axis=0) for number in range(6)])
     to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)

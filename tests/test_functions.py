@@ -11,7 +11,9 @@ from tests.builders import RUN_TIME, day, dicts, frame, utc
 
 
 def evaluated(function, kind, inputs):
-    rows = frame(f"given {kind}", *((value,) for value in inputs)).select("given", function(F.col("given")).alias("got"))
+    rows = frame(f"given {kind}", *((value,) for value in inputs)).select(
+        "given", function(F.col("given")).alias("got")
+    )
     return {row["given"]: row["got"] for row in dicts(rows)}
 
 
@@ -41,7 +43,13 @@ def test_only_real_iso_weeks_have_a_monday(either_sql_mode):
 
 
 def test_sunday_weeks_have_their_own_long_years():
-    cases = {202601: day("2026-01-04"), 202553: day("2025-12-28"), 202653: None, 202401: day("2023-12-31"), 202400: None}
+    cases = {
+        202601: day("2026-01-04"),
+        202553: day("2025-12-28"),
+        202653: None,
+        202401: day("2023-12-31"),
+        202400: None,
+    }
     check(weeks.week_sunday, "long", cases)
 
 
@@ -59,7 +67,9 @@ def test_iso_times_are_utc_unless_they_have_an_offset(either_sql_mode):
     ten += ["2024-01-05T10:00Z", "2024-01-05T15:30:00+05:30", "2024-01-05T15:30+0530", "2024-01-05T02:00:00-08"]
     unreadable = ["", "unknown", "2024", "10:00:00", "now", "1704448800", "2024-02-30T10:00:00Z", "2024-01-05T25:00:00"]
     others = {"2024-01-05": utc("2024-01-05"), "2024-01-05T10:00:00.25Z": utc("2024-01-05T10:00:00.25")}
-    check(times.iso_timestamp, "string", dict.fromkeys(ten, utc("2024-01-05T10:00")) | dict.fromkeys(unreadable) | others)
+    check(
+        times.iso_timestamp, "string", dict.fromkeys(ten, utc("2024-01-05T10:00")) | dict.fromkeys(unreadable) | others
+    )
 
 
 def test_days_and_hours_of_instants_before_and_after_the_epoch():
@@ -128,7 +138,9 @@ def test_a_range_reversed_within_one_week_is_valid_only_for_weeks():
         settings.days()
 
 
-@pytest.mark.parametrize("bad", [{"weeks_per_chunk": 0}, {"lookback_hours": -1}, {"run_time": RUN_TIME.replace(tzinfo=None)}])
+@pytest.mark.parametrize(
+    "bad", [{"weeks_per_chunk": 0}, {"lookback_hours": -1}, {"run_time": RUN_TIME.replace(tzinfo=None)}]
+)
 def test_unusable_settings_are_refused(bad):
     with pytest.raises(ValueError, match=next(iter(bad))):
         Settings(**bad)

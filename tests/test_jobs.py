@@ -54,7 +54,11 @@ def test_the_weather_job_fills_gaps_only_and_reports_the_rest(inputs, filled):
     assert (result.counts, result.row_count) == (MergeCounts(inserted=2), 3)
     assert tuples(result.reports["bad_responses"], "payload_id", "status") == [(3, "failed")]
     assert tuples(result.reports["failed_ranges"], "entity", "attempts") == [("b", 1)]
-    assert tuples(result.reports["summary"].drop("feed")) == [(None, 2, 19, 2, 17), ("a", 1, 9, 2, 7), ("b", 1, 10, 0, 10)]
+    assert tuples(result.reports["summary"].drop("feed")) == [
+        (None, 2, 19, 2, 17),
+        ("a", 1, 9, 2, 7),
+        ("b", 1, 10, 0, 10),
+    ]
 
     files = data_files(filled.table(WEATHER).path)
     assert nightly.ingest_weather(inputs, filled, SETTINGS).counts == MergeCounts()
@@ -146,7 +150,9 @@ def test_a_refresh_equals_a_rebuild_even_after_a_stop_and_keeps_other_months(spa
     daily = warehouse.table(daily_model.PM25_DAILY)
     june = {name: time for name, time in data_files(daily.path).items() if "=202306" in name}
 
-    correction = table("pm25_staging", staged(1, 1, 1, "2024-01-05T01:00:00Z", 20.0), staged(2, 1, 2, "2024-02-01", 1.0))
+    correction = table(
+        "pm25_staging", staged(1, 1, 1, "2024-01-05T01:00:00Z", 20.0), staged(2, 1, 2, "2024-02-01", 1.0)
+    )
     with stop_in_write(3), pytest.raises(Stopped):
         daily_model.load_and_refresh(correction, warehouse, SETTINGS)
     daily_model.load_and_refresh(correction, warehouse, SETTINGS)
@@ -163,7 +169,12 @@ def test_a_refresh_needs_a_daily_table(warehouse):
 
 def test_migration_keeps_the_last_release_and_never_displaces_a_stored_week(warehouse):
     warehouse.table(FLU).append(table("flu_raw", flu_row("ca", 202401, 7.0)))
-    releases = [(202401, None, 1.0), (202402, day("2024-02-01"), 2.0), (202402, day("2024-01-20"), 3.0), (202553, None, 4.0)]
+    releases = [
+        (202401, None, 1.0),
+        (202402, day("2024-02-01"), 2.0),
+        (202402, day("2024-01-20"), 3.0),
+        (202553, None, 4.0),
+    ]
     common = {"region": "ca", "inserted_at": EARLIER}
     legacy = table("flu_legacy", *(common | dict(zip(("epiweek", "release_date", "wili"), row)) for row in releases))
     for _ in range(2):
@@ -176,7 +187,9 @@ def test_migration_keeps_the_last_release_and_never_displaces_a_stored_week(ware
 
 
 def test_the_repair_keeps_one_whole_row_per_key_and_quarantines_incomplete_keys(spark, warehouse):
-    copies = [reading(1, 1, "2024-01-01", value, unit=unit) for value, unit in ((None, "z"), (5.0, None), (-999.0, "y"))]
+    copies = [
+        reading(1, 1, "2024-01-01", value, unit=unit) for value, unit in ((None, "z"), (5.0, None), (-999.0, "y"))
+    ]
     rows = table("pm25_raw", *copies, reading(None, 1, "2024-01-01"), reading(1, 1, None))
     assert tuples(repairs.remove_repeats(rows, warehouse, SETTINGS), "value", "unit", "n_copies") == [(5.0, None, 3)]
     assert spark.read.parquet(warehouse.path("reports", "dedupe_pm25", "quarantine")).count() == 2

@@ -34,7 +34,10 @@ def test_daily_pm25_counts_every_timed_reading_and_keeps_days_without_weather(sp
         reading(2, None, "2024-01-02T00:00", None),
         reading(1, 1, None, 99.0),
     ]
-    raw = {"pm25_raw": table("pm25_raw", *readings), "weather_raw": table("weather_raw", weather_row("a", "2024-01-01"))}
+    raw = {
+        "pm25_raw": table("pm25_raw", *readings),
+        "weather_raw": table("weather_raw", weather_row("a", "2024-01-01")),
+    }
     gold = Models(spark, raw, SETTINGS)["pm25_weather"]
     assert tuples(gold, "measurement_date", "location_id", "location_name", "pm25_avg", "pm25_min", "temp_mean") == [
         (day("2024-01-01"), 1, "Old-Mill", 3.0, -2.0, 10.0),

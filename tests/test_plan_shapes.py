@@ -22,7 +22,9 @@ def as_if_large(set_conf):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(50_000, numPartitions=8).select(F.expr("if(id % 10 = 0, id, 7)").alias("key"), F.xxhash64("id").alias("value"))
+    return spark.range(50_000, numPartitions=8).select(
+        F.expr("if(id % 10 = 0, id, 7)").alias("key"), F.xxhash64("id").alias("value")
+    )
 
 
 @pytest.fixture
@@ -48,20 +50,24 @@ def test_a_hot_stored_key_is_split_in_both_steps_of_a_merge(spark, skewed, as_if
 
 
 def test_first_rows_are_chosen_before_the_shuffle(skewed):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", executed_plan(first_per_key(skewed, ["key"], ["value"])))
+    assert re.search(
+        r"Exchange .*\n.*WindowGroupLimit .* Partial", executed_plan(first_per_key(skewed, ["key"], ["value"]))
+    )
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["flu_weather", "pm25_weather", "dq_suite", "weather_gap_ranges", "day_islands", "colocated_sensor_bias", "pm25_rolling_24h"],
-)
+AGGREGATING = "flu_weather pm25_weather dq_suite weather_gap_ranges day_islands colocated_sensor_bias pm25_rolling_24h"
+
+
+@pytest.mark.parametrize("name", AGGREGATING.split())
 def test_the_large_tables_are_aggregated_before_they_are_shuffled(plan_of, as_if_large, name):
     steps = re.findall(r"Exchange|Aggregate|(?:weather|pm25)_raw\.parquet", plan_of(name))
     consumers = [consumer for consumer, step in zip(steps, steps[1:]) if step.endswith(".parquet")]
     assert set(consumers) == {"Aggregate"}
 
 
-@pytest.mark.parametrize("name", ["weather_payload_rows", "flu_payload_rows", "flu_rejected_records", "latest_per_sensor"])
+@pytest.mark.parametrize(
+    "name", ["weather_payload_rows", "flu_payload_rows", "flu_rejected_records", "latest_per_sensor"]
+)
 def test_a_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 

@@ -82,7 +82,11 @@ def test_a_range_has_failed_unless_a_covering_response_answered_it():
         weather_payload(5, "c", {}, chunk_end=january(8)),
     )
     feed = WeatherFeed(table("weather_points"))
-    assert tuples(feed.failed_ranges(planned, feed.classify(payloads)), "entity", "attempts") == [("a", 2), ("c", 0), ("d", 0)]
+    assert tuples(feed.failed_ranges(planned, feed.classify(payloads)), "entity", "attempts") == [
+        ("a", 2),
+        ("c", 0),
+        ("d", 0),
+    ]
 
 
 def test_requests_resolve_or_name_their_first_error():

@@ -12,7 +12,9 @@ from tests.comparison import assert_matches_sql
 QUERIES = all_queries()
 
 # Row-at-a-time Python, joins without a key, and windows over the whole table.
-UNSCALABLE = re.compile(r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|windowspecdefinition\([^,]* (ASC|DESC) ")
+UNSCALABLE = re.compile(
+    r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|windowspecdefinition\([^,]* (ASC|DESC) "
+)
 
 
 @pytest.fixture(scope="module")

@@ -79,7 +79,12 @@ def test_any_flu_result_but_the_number_one_is_a_failure():
 
 
 def test_weather_days_take_their_attributes_from_the_first_entry_of_their_point():
-    daily = {"time": TWO_DAYS, "temperature_2m_max": [12, 14], "temperature_2m_min": [5, 7], "temperature_2m_mean": [8, 10]}
+    daily = {
+        "time": TWO_DAYS,
+        "temperature_2m_max": [12, 14],
+        "temperature_2m_min": [5, 7],
+        "temperature_2m_mean": [8, 10],
+    }
     payloads = table("weather_payloads", *(weather_payload(n, p, {"daily": daily}) for n, p in enumerate(["ap", "AP"])))
     points = table("weather_points", point(2, "ap", 1.0, 1.0, "NV"), point(1, "ap"))
     rows = weather.point_days(weather.decode(payloads), points)
@@ -120,9 +125,21 @@ def test_an_undated_release_wins_unless_told_otherwise(undated_wins, wili):
 
 
 def test_sites_tell_an_absent_name_from_a_null_one():
-    sites = [{"id": 1, "name": "A", "coordinates": {"latitude": 1, "longitude": "2"}}, {"id": "2", "name": None}, {"id": 3.0}, 4]
-    rows = tuples(air_quality.site_rows(air("locations", sites)), "pos", "location_id", "location_name", "latitude", "longitude")
-    assert rows == [(0, 1, "A", 1.0, None), (1, None, None, None, None), (2, None, "", None, None), (3, None, "", None, None)]
+    sites = [
+        {"id": 1, "name": "A", "coordinates": {"latitude": 1, "longitude": "2"}},
+        {"id": "2", "name": None},
+        {"id": 3.0},
+        4,
+    ]
+    rows = tuples(
+        air_quality.site_rows(air("locations", sites)), "pos", "location_id", "location_name", "latitude", "longitude"
+    )
+    assert rows == [
+        (0, 1, "A", 1.0, None),
+        (1, None, None, None, None),
+        (2, None, "", None, None),
+        (3, None, "", None, None),
+    ]
 
 
 def test_pm25_sensors_and_their_units_are_recognised_under_all_spellings():
@@ -134,7 +151,9 @@ def test_pm25_sensors_and_their_units_are_recognised_under_all_spellings():
         ({"parameter": {"code": ""}, "parameterCode": "PM2_5"}, (True, None)),
         ({"parameter": {"code": " pm25"}, "parameter_id": "2"}, (False, None)),
     ]
-    rows = tuples(air_quality.sensor_rows(air("sensors", [sensor for sensor, _ in cases])), "pos", "is_pm25", "unit_hint")
+    rows = tuples(
+        air_quality.sensor_rows(air("sensors", [sensor for sensor, _ in cases])), "pos", "is_pm25", "unit_hint"
+    )
     assert [row[1:] for row in rows] == [expected for _, expected in cases]
 
 
@@ -152,7 +171,9 @@ def test_a_reading_takes_its_first_time_string_even_if_that_is_unreadable():
 
 def test_json_lines_keep_every_character_and_replace_the_earlier_batch(spark, tmp_path):
     names = ['say "hi" \\ \t\n\r \x00 風 🌫', "", None, "2024-01-01", "NaN"]
-    rows = table("pm25_staging", *(staged(n, 2**63 - 1, 1, None, 0.1, locationname=name) for n, name in enumerate(names)))
+    rows = table(
+        "pm25_staging", *(staged(n, 2**63 - 1, 1, None, 0.1, locationname=name) for n, name in enumerate(names))
+    )
     staging.write_lines(table("pm25_staging", staged(99, 1, 1, "2024-01-01")), str(tmp_path))
     staging.write_lines(rows, str(tmp_path))
     loaded = staging.read_lines(spark, str(tmp_path))

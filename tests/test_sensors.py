@@ -28,7 +28,7 @@ def measured(value, at, **other):
 def test_the_quota_follows_list_order_and_counts_sensors_without_an_id():
     feed = decoded(
         ("locations", 1, [{"id": 30, "name": "Superseded"}]),
-        ("locations", 1, [{"id": 10, "name": "Community Center"}, {"name": "No id"}, {"id": 20, "name": None}, {"id": 30}]),
+        ("locations", 1, [{"id": 10, "name": "Community Center"}, {}, {"id": 20, "name": None}, {"id": 30}]),
         ("locations", 1, []),
         ("locations", 2, [{"id": 30}]),
         ("sensors", 10, [pm25(11)]),
@@ -52,7 +52,13 @@ def test_each_tier_tries_only_its_newest_candidate():
         ("location_latest", 20, [measured(9, RECENT, parameter_id=3), measured(9, RECENT)]),
     )
     latest = sensors.latest_with_fallback(sensors.sensor_placements(feed), feed, SETTINGS)
-    assert tuples(latest, "sensor_id", "tier", "value") == [(1, 1, 0.0), (2, 2, 2.0), (3, 3, 3.0), (4, 3, 3.0), (6, 1, 6.0)]
+    assert tuples(latest, "sensor_id", "tier", "value") == [
+        (1, 1, 0.0),
+        (2, 2, 2.0),
+        (3, 3, 3.0),
+        (4, 3, 3.0),
+        (6, 1, 6.0),
+    ]
 
 
 def test_a_sensor_in_two_boxes_is_swept_once_with_the_attributes_of_the_first():
@@ -62,7 +68,9 @@ def test_a_sensor_in_two_boxes_is_swept_once_with_the_attributes_of_the_first():
         ("sensors", 10, [pm25(1)]),
         ("measurements", 1, [measured(7, RECENT, unit="")]),
     )
-    assert tuples(sensors.sweep(feed, boxes(1, 2), SETTINGS)) == [(1, 10, "First", None, None, 7.0, "µg/m³", utc(RECENT))]
+    assert tuples(sensors.sweep(feed, boxes(1, 2), SETTINGS)) == [
+        (1, 10, "First", None, None, 7.0, "µg/m³", utc(RECENT))
+    ]
 
 
 def test_history_keeps_the_newest_version_of_each_reading_at_the_current_site():

@@ -41,7 +41,12 @@ def test_a_new_table_is_empty_and_has_its_schema_for_any_reader(spark, warehouse
 def test_a_merge_overwrites_every_copy_of_a_key_and_leaves_other_files_alone(readings, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", broadcast_bytes)
     before = data_files(readings.path)
-    batch = [reading(1, 1, JANUARY, 9.0), reading(1, 1, FEBRUARY, 4.0), reading(2, 1, FEBRUARY, 7.0), reading(1, 1, MARCH, 8.0)]
+    batch = [
+        reading(1, 1, JANUARY, 9.0),
+        reading(1, 1, FEBRUARY, 4.0),
+        reading(2, 1, FEBRUARY, 7.0),
+        reading(1, 1, MARCH, 8.0),
+    ]
     assert readings.merge(table("pm25_raw", *batch)) == MergeCounts(inserted=2, updated=1, unchanged=1)
     assert tuples(readings.read(), "value", "unit") == [(value, None) for value in (3.0, 4.0, 5.0, 7.0, 8.0, 9.0, 9.0)]
     replaced = before.items() - data_files(readings.path).items()
