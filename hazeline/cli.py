@@ -23,6 +23,7 @@ from hazeline.session import build_session
 from hazeline.settings import Settings
 from hazeline.sources.inputs import Inputs
 from hazeline.sources.layout import TIME_UNITS
+from hazeline.sources.table import TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 from hazeline.streaming.catalogue import STREAMS, run_streams
 from hazeline.streaming.runner import StreamRunner
@@ -286,6 +287,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = Settings(**{name: value for name, value in vars(args).items() if name in _SETTINGS})
         spark = SparkSession.getActiveSession() or build_session(f"hazeline {args.function.__name__}")
         return args.function(Run(spark, args, settings)) or 0
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, TableNotReady) as error:
         log.error("refused: %s", error)
         return EXIT_REFUSED

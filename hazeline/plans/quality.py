@@ -135,9 +135,9 @@ def weekly_row_counts(calendar: DataFrame, raw: Relations) -> DataFrame:
     """Each week of the calendar model with the rows that each raw table holds for it, to show silent weeks."""
     feeds = entity_days(raw)
     per_day = stack(labelled(rows.groupBy("day").count(), feed=feed) for feed, rows in feeds.items())
-    counts = [F.sum(F.when(F.col("feed") == feed, F.col("count"))).alias(f"{feed}_rows") for feed in feeds]
-    per_week = per_day.groupBy(week_key("day").alias("epiweek")).agg(*counts)
-    return calendar.join(per_week, "epiweek", "left").fillna(0, [f"{feed}_rows" for feed in feeds])
+    in_week = (week_key("day") == calendar.epiweek) & F.col("day").between(calendar.start_date, calendar.end_date)
+    counts = (F.sum(F.when(F.col("feed") == feed, F.col("count")).otherwise(0)).alias(f"{feed}_rows") for feed in feeds)
+    return calendar.join(per_day, in_week, "left").groupBy(*calendar.columns).agg(*counts)
 
 
 def row_count(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import logging
+import secrets
 from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, replace
@@ -38,6 +39,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNIT_KEY = b"hazeline.partition_unit"
 
 
+class TableNotReady(RuntimeError):
+    """The table can't be read as asked until ``Table.ensure`` has put it in order."""
+
+
 @dataclass(frozen=True)
 class MergeCounts:
     """What became of the rows of a merged batch."""
@@ -66,16 +71,17 @@ class Table:
         self.path = str(self._folder)
         self._schema_file = self._folder / "_common_metadata"
         self._pending = Location(spark, self.path + ".pending")
-        self.partitioning = spec.partitioning
-        if isinstance(spec.partitioning, ByTime):
-            unit = partition_unit or self._recorded()[1] or spec.partitioning.unit
-            self.partitioning = replace(spec.partitioning, unit=unit)
-        self._partition_column = f"part_{self.partitioning.unit}"
+        self._asked_unit = partition_unit
+        self._use_unit(partition_unit or self._recorded()[1])
+
+    def is_empty(self) -> bool:
+        """Whether the table has no data files."""
+        return not self._folder.entries()
 
     def stored_schema(self) -> StructType | None:
         """The columns that the table has now, or None if there is no table."""
         recorded, _ = self._recorded()
-        if recorded is not None or not self._folder.entries():
+        if recorded is not None or self.is_empty():
             return recorded
         files = self.spark.read.option("mergeSchema", True).parquet(self.path)
         return files.drop(self._partition_column).schema
@@ -90,7 +96,7 @@ class Table:
 
     def read_partitions(self, partitions: Collection[int | None]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        return self._scan([f"{self.path}/{name}" for name in self._folder.entries() if _value_of(name) in partitions])
+        return self._scan([path for partition, path in self._partition_paths().items() if partition in partitions])
 
     def partitions_of(self, rows: DataFrame) -> set[int | None]:
         """The partitions that ``rows`` would fall in. The calendar or the bucket count bounds their number."""
@@ -107,7 +113,7 @@ class Table:
         self._finish_interrupted_replacements()
         stored = self.stored_schema()
         schema = widen(stored, self.spec.schema)
-        if any(not name.startswith(self._partition_column + "=") for name in self._folder.entries()):
+        if not all(map(self._is_partition, self._folder.entries())):
             log.info("%s: laying the rows out by %s", self.spec.name, self.partitioning.unit)
             self._replace(self._clustered(conform(self.read(), schema)), "static")
         elif self._recorded() != (schema, self.partitioning.unit):
@@ -121,10 +127,10 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         rows = self._prepared(rows)
-        if self._folder.entries():
-            self._replace(rows, "static")
-        else:
+        if self.is_empty():
             self._write(rows)
+        else:
+            self._replace(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
@@ -148,7 +154,7 @@ class Table:
         with Scratch(self.spark) as scratch:
             batch = scratch.keep(conform(batch, self.spec.schema))
             touched, n_rows, n_bytes = self._measure(batch)
-            if touched.isdisjoint(map(_value_of, self._folder.entries())):
+            if touched.isdisjoint(self._partition_paths()):
                 if touched:
                     self._write(self._clustered(conform(batch, schema)))
                 return MergeCounts(inserted=n_rows)
@@ -182,6 +188,20 @@ class Table:
             raise ValueError(f"the batch for {self.spec.name} repeats a key of ({', '.join(self.spec.key)})")
         return {p.partition for p in parts}, sum(p.n_rows for p in parts), sum(p.n_bytes for p in parts)
 
+    def _use_unit(self, unit: str | None) -> None:
+        declared = self.spec.partitioning
+        self.partitioning = replace(declared, unit=unit) if unit and isinstance(declared, ByTime) else declared
+        self._partition_column = f"part_{self.partitioning.unit}"
+
+    def _is_partition(self, entry: str) -> bool:
+        return entry.startswith(self._partition_column + "=")
+
+    def _partition_paths(self) -> dict[int | None, str]:
+        entries = self._folder.entries()
+        if not all(map(self._is_partition, entries)):
+            raise TableNotReady(f"{self.path} isn't laid out by {self.partitioning.unit}; set the table up first")
+        return {_value_of(entry): f"{self.path}/{entry}" for entry in entries}
+
     def _partition(self) -> Column:
         return self.partitioning.of_rows(self.spec.schema).alias(self._partition_column)
 
@@ -190,6 +210,8 @@ class Table:
         return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(partitions - {None}))
 
     def _scan(self, paths: list[str]) -> DataFrame:
+        if self._unfinished_replacements():
+            raise TableNotReady(f"a write to {self.path} is unfinished; if its job has stopped, run it again")
         schema = self.stored_schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -211,6 +233,8 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
         order = (self._partition_column, *self.spec.cluster_by)
         writer = rows.select("*", self._partition()).sortWithinPartitions(*order).write.partitionBy(order[0])
+        # Hadoop commits all task output under its attempt number, also what a killed write left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         if overwrite_mode:
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
         else:
@@ -219,19 +243,24 @@ class Table:
     def _replace(self, rows: DataFrame, overwrite_mode: str) -> None:
         pending = self._pending.new_folder("rows")
         rows.write.parquet(str(pending))
-        (pending / "_READY").write_bytes(overwrite_mode.encode())
+        (pending / "_READY").write_bytes(f"{overwrite_mode} {self.partitioning.unit}".encode())
         self._publish(self.spark.read.schema(rows.schema).parquet(str(pending)), overwrite_mode)
         # The marker goes first, so that a half-removed folder is never taken for a complete one.
         pending.remove("_READY")
         pending.remove()
 
+    def _unfinished_replacements(self) -> list[Location]:
+        folders = (self._pending / name for name in self._pending.entries())
+        return [folder for folder in folders if (folder / "_READY").exists() and not (folder / "_DONE").exists()]
+
     def _finish_interrupted_replacements(self) -> None:
-        for name in self._pending.entries():
-            pending = self._pending / name
-            if (pending / "_READY").exists() and not (pending / "_DONE").exists():
-                log.warning("%s: finishing an interrupted write; %s can be removed afterwards", self.spec.name, pending)
-                self._publish(self.spark.read.parquet(str(pending)), (pending / "_READY").read_bytes().decode())
-                (pending / "_DONE").write_bytes(b"")
+        for pending in self._unfinished_replacements():
+            log.warning("%s: finishing an interrupted write; %s can be removed afterwards", self.spec.name, pending)
+            overwrite_mode, unit = (pending / "_READY").read_bytes().decode().split()
+            self._use_unit(unit)
+            self._publish(self.spark.read.parquet(str(pending)), overwrite_mode)
+            (pending / "_DONE").write_bytes(b"")
+            self._use_unit(self._asked_unit or unit)
 
     def _publish(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._write(rows, overwrite_mode)

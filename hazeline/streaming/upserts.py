@@ -74,17 +74,23 @@ class _Fold:
         side_by_side(scratch.spark, lambda: self._load(candidates, scratch), *reports)
 
     def _load(self, candidates: DataFrame, scratch: Scratch) -> None:
-        spec, key = self._spec, list(self._spec.key)
+        key = list(self._spec.key)
         best = scratch.keep(winners(candidates, key, self._precedence).withColumn("precedence", self._precedence))
-        entry = best.select(*dict.fromkeys([*key, spec.partitioning.column]), "precedence").schema
-        ledger = Table(scratch.spark, self._runner.path(spec.name, "ledger"), replace(spec, schema=entry))
-
-        if ledger.stored_schema() is not None:
+        ledger = self._ledger(best)
+        if not ledger.is_empty():
             loaded = ledger.read_partitions(ledger.partitions_of(best))
-            outranked = [best[name] == loaded[name] for name in key] + [best.precedence <= loaded.precedence]
-            stale = loaded.join(best, outranked, "left_semi").select(*key)
-            best = scratch.keep(best.join(stale, key, "left_anti"))
-
+            outranks = [loaded[name] == best[name] for name in key] + [loaded.precedence >= best.precedence]
+            # With the ledger on the left, a small batch can be broadcast to it.
+            best = scratch.keep(best.join(loaded.join(best, outranks, "left_semi").select(*key), key, "left_anti"))
         # The table goes first: a row that is in the ledger is never loaded again.
         self._table.merge(best)
         ledger.append(best)
+
+    def _ledger(self, best: DataFrame) -> Table:
+        """The ledger, laid out like the table. Its columns take their types from a batch."""
+        spec = self._spec
+        entry = best.select(*dict.fromkeys([*spec.key, spec.partitioning.column]), "precedence").schema
+        path, unit = self._runner.path(spec.name, "ledger"), self._table.partitioning.unit
+        ledger = Table(self._table.spark, path, replace(spec, schema=entry), unit)
+        ledger.ensure()
+        return ledger

@@ -1,34 +1,20 @@
-"""Every query against the DuckDB statement of its result, and the shape of its plan."""
+"""Every query on sample, awkward and empty inputs, against the DuckDB statement of its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hazeline.queries import all_queries
 from hazeline.queries.expected import expected_sql, has_expected_sql
+from tests.awkward_inputs import AwkwardInputs
 from tests.builders import executed_plan, land
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 
 # Row-at-a-time Python, joins without a key, and windows over the whole table.
-UNSCALABLE = re.compile(
-    r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|windowspecdefinition\([^,]* (ASC|DESC) "
-)
-
-
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    """The tables with added nulls and repeats if they are there, else the plain ones of the same size."""
-    return str(data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_result_and_plan(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, expected_sql(name), data_dir)
-    assert not UNSCALABLE.search(executed_plan(result))
-
+UNSCALABLE = re.compile(r"BatchEvalPython|CartesianProduct|NestedLoopJoin|windowspecdefinition\([^,]* (ASC|DESC) ")
 
 # The queries that report on a fixed set of things, and so have rows even without data.
 ROWS_WITHOUT_DATA = {
@@ -42,7 +28,34 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def check(spark, name, inputs, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if inputs == "empty":
+        assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    elif has_expected_sql(name):
+        assert_matches_sql(result, expected_sql(name), data_dir)
+    else:
+        # Estimates and forecasts have accuracy tests of their own.
+        assert result.toArrow().num_rows > 0
+    assert not UNSCALABLE.search(executed_plan(result))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, tmp_path_factory):
+    """The selected cases, run several at a time because each mostly waits for small Spark jobs."""
+    folders = {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": AwkwardInputs(seed=1).land(tmp_path_factory.mktemp("awkward")),
+        "empty": land(tmp_path_factory.mktemp("empty")).folder,
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["inputs"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(name, inputs): pool.submit(check, spark, name, inputs, folders[inputs]) for name, inputs in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_inputs(spark, tmp_path, name):
-    land(tmp_path)
-    assert len(QUERIES[name](spark, str(tmp_path)).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
+def test_query(outcomes, name, inputs):
+    outcomes[name, inputs].result()

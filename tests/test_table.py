@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from hazeline.operators.schema import SchemaConflict
-from hazeline.sources.table import BROADCAST_BYTES, MergeCounts, Table
+from hazeline.sources.table import BROADCAST_BYTES, MergeCounts, Table, TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, WEATHER, Warehouse
 from tests.builders import data_files, day, flu_row, local, reading, table, tuples, weather_row
 from tests.faults import Stopped, stop_in_overwrite
@@ -160,7 +160,9 @@ def test_a_merge_stopped_between_dropping_and_replacing_a_partition_loses_nothin
     batch = table("pm25_raw", reading(1, 1, JANUARY, 9.0), reading(1, 1, MARCH, 8.0))
     with stop_in_overwrite(), pytest.raises(Stopped):
         readings.merge(batch)
-    assert 3.0 not in values(readings)
+    assert (3.0,) not in tuples(warehouse.spark.read.parquet(readings.path), "value")
+    with pytest.raises(TableNotReady, match="unfinished"):
+        readings.read()
 
     restarted = warehouse.table(PM25)
     restarted.merge(batch)
@@ -176,7 +178,7 @@ def test_a_change_of_layout_stopped_halfway_loses_nothing(spark, warehouse, read
         Warehouse(spark, warehouse.root, partition_unit="year").table(PM25).ensure()
     restarted = warehouse.table(PM25)
     restarted.ensure()
-    assert values(restarted) == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert (restarted.partitioning.unit, values(restarted)) == ("year", [1.0, 2.0, 3.0, 4.0, 5.0])
 
 
 def test_a_finished_merge_leaves_no_intermediate_files(spark, readings):
@@ -184,3 +186,12 @@ def test_a_finished_merge_leaves_no_intermediate_files(spark, readings):
     before = data_files(shared)
     readings.merge(table("pm25_raw", reading(1, 1, JANUARY, 9.0)))
     assert (data_files(shared), data_files(readings.path + ".pending")) == (before, {})
+
+
+def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(readings):
+    # Where Hadoop's committer keeps a finished task's files until the whole write commits.
+    leftover = local(readings.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "part_month=202403"
+    batch = table("pm25_raw", reading(1, 1, MARCH, 8.0))
+    batch.write.parquet(str(leftover))
+    readings.merge(batch)
+    assert values(readings) == [1.0, 2.0, 3.0, 4.0, 5.0, 8.0]
