@@ -146,15 +146,13 @@ def ingest_pm25(run: Run) -> None:
 @_command("--inputs", "--target")
 def upsert_weather(run: Run) -> None:
     """Merge all landed weather responses, revisions included."""
-    feed = WeatherFeed(run.inputs["weather_points"])
-    range_loads.merge_responses(feed, run.inputs["weather_payloads"], run.warehouse, run.settings)
+    range_loads.merge_responses(WeatherFeed(run.inputs), run.inputs["weather_payloads"], run.warehouse, run.settings)
 
 
 @_command("--inputs", "--target")
 def upsert_flu(run: Run) -> None:
     """Merge all landed flu responses, revisions included."""
-    feed = FluFeed(run.inputs["flu_regions"])
-    range_loads.merge_responses(feed, run.inputs["flu_payloads"], run.warehouse, run.settings)
+    range_loads.merge_responses(FluFeed(run.inputs), run.inputs["flu_payloads"], run.warehouse, run.settings)
 
 
 @_command("--inputs", "--target")

@@ -44,7 +44,8 @@ _TRAILING_WEEKS = (2, 4, 8, 52)
 _FEATURES = (
     "level",
     *(f"above_mean{weeks}" for weeks in _TRAILING_WEEKS),
-    *("change_last_year", "has_weather", "warmth", "warming"),
+    "change_last_year",
+    "warming",
     *regression.YEARLY_CYCLE,
 )
 
@@ -60,8 +61,7 @@ def build_origins(flu: DataFrame, regions: DataFrame, weather: DataFrame) -> Dat
     features = {
         **{f"above_mean{weeks}": level - F.avg(level).over(weeks_around(1 - weeks, 0)) for weeks in _TRAILING_WEEKS},
         "change_last_year": change_last_year,
-        "has_weather": F.col("temperature").isNotNull().cast("double"),
-        "warmth": F.col("temperature"),
+        # A difference, because the temperature itself mostly tells regions apart.
         "warming": F.col("temperature") - F.avg("temperature").over(weeks_around(-3, 0)),
         **regression.yearly_cycle("week_start"),
     }

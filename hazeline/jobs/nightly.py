@@ -22,12 +22,12 @@ from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 
 def ingest_weather(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """Fill the listed points' missing days."""
-    return fill_gaps(WeatherFeed(inputs["weather_points"]), inputs["weather_payloads"], warehouse, settings)
+    return fill_gaps(WeatherFeed(inputs), inputs["weather_payloads"], warehouse, settings)
 
 
 def ingest_flu(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """Fill the listed regions' missing weeks."""
-    return fill_gaps(FluFeed(inputs["flu_regions"]), inputs["flu_payloads"], warehouse, settings)
+    return fill_gaps(FluFeed(inputs), inputs["flu_payloads"], warehouse, settings)
 
 
 def ingest_pm25(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LoadResult:

@@ -40,7 +40,7 @@ def publish(source_paths: dict[str, str], warehouse: Warehouse, settings: Settin
     for layer, schema in schemas.items():
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {sql_string(str(homes[layer]))}")
 
-    terms = {name: sql_string(value) for name, value in parameters(settings).items()}
+    terms = {name: sql_string(value) for name, value in parameters(spark, settings).items()}
     terms |= {name: "parquet." + sql_name(str(Location(spark, source_paths[name]))) for name in MODEL_SOURCES}
     terms |= {name: f"{sql_name(schemas[model.layer])}.{name}" for name, model in MODELS.items()}
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.frames import labelled, stack
 from hazeline.operators.schema import SchemaConflict, column_actions
-from hazeline.plans.models import Relations
 from hazeline.plans.quality import row_count
 from hazeline.session import side_by_side
+from hazeline.sources.inputs import Relations
 from hazeline.sources.layout import TableSpec
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 

@@ -77,23 +77,28 @@ def row_violations(rows: DataFrame, assertions: Sequence[RowAssertion]) -> DataF
 
 
 def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
-    """``(column_name, check_name, failures)`` for each assertion. All row assertions share one pass."""
-
-    def outcome(assertion: Assertion, failures: Column) -> Column:
-        return F.struct(
-            F.lit(assertion.column).alias("column_name"),
-            F.lit(assertion.name).alias("check_name"),
-            failures.alias("failures"),
-        )
-
-    by_row = [outcome(a, F.count_if(a.broken)) for a in assertions if isinstance(a, RowAssertion)]
-    passes = [rows.agg(F.array(*by_row).alias("outcomes"))] if by_row else []
-    passes += [
-        a.violations(rows).agg(F.array(outcome(a, F.count("*"))).alias("outcomes"))
-        for a in assertions
-        if not isinstance(a, RowAssertion)
-    ]
-    return stack(passes).select(F.inline("outcomes"))
+    """``(column_name, check_name, failures)`` for each assertion.
+
+    The row assertions and the first uniqueness assertion share one pass; any other takes its own.
+    """
+    by_row = [a for a in assertions if isinstance(a, RowAssertion)]
+    unique = next((a for a in assertions if isinstance(a, UniqueCombination)), None)
+    others = [a for a in assertions if a is not unique and not isinstance(a, RowAssertion)]
+
+    tallies = (F.count_if(a.broken).alias(f"broken{n}") for n, a in enumerate(by_row))
+    groups = rows.groupBy(*unique.columns if unique else ()).agg(F.count("*").alias("n_records"), *tallies)
+    shared = [_outcome(a, F.zeroifnull(F.sum(f"broken{n}"))) for n, a in enumerate(by_row)]
+    if unique:
+        shared.append(_outcome(unique, F.count_if(F.col("n_records") > 1)))
+
+    passes = [(groups, shared), *((a.violations(rows), [_outcome(a, F.count("*"))]) for a in others)]
+    counted = (source.agg(F.array(*outcomes).alias("outcomes")) for source, outcomes in passes if outcomes)
+    return stack(counted).select(F.inline("outcomes"))
+
+
+def _outcome(assertion: Assertion, failures: Column) -> Column:
+    names = F.lit(assertion.column).alias("column_name"), F.lit(assertion.name).alias("check_name")
+    return F.struct(*names, failures.alias("failures"))
 
 
 def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,13 +13,14 @@ from hazeline.plans import gaps
 from hazeline.plans.batches import last_landed, last_released, winners
 from hazeline.settings import Period, Settings
 from hazeline.sources import flu, weather
+from hazeline.sources.inputs import Relations
 from hazeline.sources.layout import TableSpec
 from hazeline.sources.responses import bad_responses, is_answer
 from hazeline.sources.warehouse import FLU, WEATHER
 
 
 class RangeFeed(ABC):
-    """A feed, for the entities of its settings list.
+    """A feed, for the entities that its settings list in ``inputs`` names.
 
     Attributes:
         name: The feed's name in reports.
@@ -35,8 +36,8 @@ class RangeFeed(ABC):
     step: str
     range_length: str
 
-    def __init__(self, settings_list: DataFrame):
-        self.settings_list = settings_list
+    def __init__(self, inputs: Relations):
+        self.inputs = inputs
 
     @abstractmethod
     def entities(self) -> DataFrame:
@@ -126,34 +127,42 @@ class RangeFeed(ABC):
 
 
 class WeatherFeed(RangeFeed):
-    """Daily temperatures, for the points of a settings list."""
+    """Daily temperatures, for the points in ``weather_points``."""
 
-    name, spec, entity, step, range_length = "weather", WEATHER, "point_id", "date", "n_days"
+    name = "weather"
+    spec = WEATHER
+    entity = "point_id"
+    step = "date"
+    range_length = "n_days"
 
     classify = staticmethod(weather.classify)
     decode = staticmethod(weather.decode)
     precedence = staticmethod(last_landed)
 
     def entities(self) -> DataFrame:
-        return self.settings_list.select("point_id").distinct()
+        return self.inputs["weather_points"].select("point_id").distinct()
 
     def period(self, settings: Settings) -> Period:
         return settings.days()
 
     def gap_ranges(self, stored: DataFrame, settings: Settings) -> DataFrame:
-        return gaps.weather_gap_ranges(self.settings_list, stored, settings.days())
+        return gaps.weather_gap_ranges(self.inputs["weather_points"], stored, settings.days())
 
     def candidates(self, decoded: DataFrame) -> DataFrame:
-        return weather.point_days(decoded, self.settings_list)
+        return weather.point_days(decoded, self.inputs["weather_points"])
 
     def date_of(self, step: Column) -> Column:
         return step
 
 
 class FluFeed(RangeFeed):
-    """Weekly flu figures, for the regions of a settings list."""
+    """Weekly flu figures, for the regions in ``flu_regions``."""
 
-    name, spec, entity, step, range_length = "flu", FLU, "region", "epiweek", "n_weeks"
+    name = "flu"
+    spec = FLU
+    entity = "region"
+    step = "epiweek"
+    range_length = "n_weeks"
 
     classify = staticmethod(flu.classify)
     decode = staticmethod(flu.decode)
@@ -162,13 +171,13 @@ class FluFeed(RangeFeed):
     date_of = staticmethod(week_monday)
 
     def entities(self) -> DataFrame:
-        return flu.listed_regions(self.settings_list)
+        return flu.listed_regions(self.inputs["flu_regions"])
 
     def period(self, settings: Settings) -> Period:
         return settings.weeks()
 
     def gap_ranges(self, stored: DataFrame, settings: Settings) -> DataFrame:
-        return gaps.flu_gap_ranges(self.settings_list, stored, settings.weeks(), settings.weeks_per_chunk)
+        return gaps.flu_gap_ranges(self.inputs["flu_regions"], stored, settings.weeks(), settings.weeks_per_chunk)
 
     def set_aside(self, decoded: DataFrame) -> dict[str, DataFrame]:
         return super().set_aside(decoded) | {"rejected_records": flu.rejected_records(decoded)}

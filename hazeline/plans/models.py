@@ -7,23 +7,17 @@ serves ``Models``, which gives DataFrames, and the job that publishes the models
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.text import title_case_sql
 from hazeline.settings import Settings
+from hazeline.sources.inputs import Relations
 
 SILVER, GOLD = "silver", "gold"
 VIEW, TABLE = "view", "table"
 
 
-class Relations(Protocol):
-    """Anything that gives a DataFrame for a name: a dict, ``Inputs`` or ``Models``."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 @dataclass(frozen=True)
 class Model:
     """A named query over raw tables and earlier models."""
@@ -36,7 +30,11 @@ class Model:
 
 
 _WEEK_KEY = "bigint(extract(YEAROFWEEK FROM date) * 100 + weekofyear(date))"
-_UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(datetime_utc) / 86400)))"
+
+# Spark pushes a filter on a cast down to Parquet's statistics, so that a query for a few dates skips the
+# other files. But a cast gives the UTC date only if the model was built in a UTC session.
+_UTC_DATE = """CASE WHEN {session_zone} IN ('UTC', 'Etc/UTC') THEN date(datetime_utc)
+                    ELSE date_from_unix_date(int(floor(unix_seconds(datetime_utc) / 86400))) END"""
 
 
 def _title_case(text: str) -> str:
@@ -126,10 +124,11 @@ MODELS = {
 }
 
 
-def parameters(settings: Settings) -> dict[str, str]:
+def parameters(spark: SparkSession, settings: Settings) -> dict[str, str]:
     """The settings that the models use. They enter the SQL as string literals."""
     return {
         "region_label": settings.region_label,
+        "session_zone": spark.conf.get("spark.sql.session.timeZone"),
         "today": settings.today.isoformat(),
         "calendar_weeks": str(settings.calendar_weeks),
     }
@@ -151,4 +150,4 @@ class Models:
             return self.raw[name]
         model = MODELS[name]
         inputs = {source: self[source] for source in model.inputs}
-        return self.spark.sql(model.sql, **inputs, **parameters(self.settings))
+        return self.spark.sql(model.sql, **inputs, **parameters(self.spark, self.settings))

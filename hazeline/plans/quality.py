@@ -19,8 +19,8 @@ from hazeline.operators.assertions import (
     row_violations,
 )
 from hazeline.operators.frames import labelled, stack
-from hazeline.plans.models import Relations
 from hazeline.sources import air_quality, flu, weather
+from hazeline.sources.inputs import Relations
 
 
 def declared_assertions(regions: DataFrame) -> dict[str, list[Assertion]]:

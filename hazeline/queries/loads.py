@@ -58,7 +58,7 @@ def upsert_weather(spark: SparkSession, data_dir: str, settings: Settings = SNAP
     """The raw weather table after all landed responses are merged, so that revisions replace stored days."""
     inputs = Inputs(spark, data_dir)
     warehouse = working_copy(inputs, WEATHER)
-    range_loads.merge_responses(WeatherFeed(inputs["weather_points"]), inputs["weather_payloads"], warehouse, settings)
+    range_loads.merge_responses(WeatherFeed(inputs), inputs["weather_payloads"], warehouse, settings)
     return warehouse.table(WEATHER).read()
 
 
@@ -66,7 +66,7 @@ def upsert_flu(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT
     """The raw flu table after all landed responses are merged, so that revisions replace stored weeks."""
     inputs = Inputs(spark, data_dir)
     warehouse = working_copy(inputs, FLU)
-    range_loads.merge_responses(FluFeed(inputs["flu_regions"]), inputs["flu_payloads"], warehouse, settings)
+    range_loads.merge_responses(FluFeed(inputs), inputs["flu_payloads"], warehouse, settings)
     return warehouse.table(FLU).read()
 
 
@@ -100,7 +100,7 @@ def refresh_pm25_daily(spark: SparkSession, data_dir: str, settings: Settings =
 def typed_load(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """A new raw flu table, loaded under its declared schema from the landed responses alone."""
     inputs = Inputs(spark, data_dir)
-    feed, table = FluFeed(inputs["flu_regions"]), working_copy(inputs).table(FLU)
+    feed, table = FluFeed(inputs), working_copy(inputs).table(FLU)
     table.append(stamped(feed.batch(feed.decode(inputs["flu_payloads"])), settings.run_time))
     return table.read()
 

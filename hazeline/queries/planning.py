@@ -45,13 +45,13 @@ def week_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_gap_ranges(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The weather fetches to make: each point's missing days, in ranges within a calendar month."""
     inputs = Inputs(spark, data_dir)
-    return WeatherFeed(inputs["weather_points"]).gap_ranges(inputs["weather_raw"], settings)
+    return WeatherFeed(inputs).gap_ranges(inputs["weather_raw"], settings)
 
 
 def flu_gap_ranges(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The flu fetches to make: each region's missing weeks, in chunks of bounded length."""
     inputs = Inputs(spark, data_dir)
-    return FluFeed(inputs["flu_regions"]).gap_ranges(inputs["flu_raw"], settings)
+    return FluFeed(inputs).gap_ranges(inputs["flu_raw"], settings)
 
 
 def failed_ranges(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
@@ -138,7 +138,7 @@ def _plans(spark: SparkSession, data_dir: str, settings: Settings) -> list[tuple
     inputs = Inputs(spark, data_dir)
     return [
         (feed, feed.gap_ranges(inputs[feed.spec.name], settings), inputs[f"{feed.name}_payloads"])
-        for feed in (WeatherFeed(inputs["weather_points"]), FluFeed(inputs["flu_regions"]))
+        for feed in (WeatherFeed(inputs), FluFeed(inputs))
     ]
 
 

@@ -52,6 +52,11 @@ def latest_with_fallback(spark: SparkSession, data_dir: str, settings: Settings
     return sensors.latest_with_fallback(sensors.sensor_placements(decoded), decoded, settings)
 
 
+def sweep_preview(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
+    """The readings that the nightly sweep would load, to try out boxes and settings without loading any."""
+    return sensors.sweep(_decoded(spark, data_dir), Inputs(spark, data_dir)["aq_boxes"], settings)
+
+
 def resolve_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known sensors' landed readings as raw rows, where a reading without a unit takes its sensor's."""
     return sensors.history(_decoded(spark, data_dir))

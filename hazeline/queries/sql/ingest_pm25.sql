@@ -1,10 +1,4 @@
--- uses: sensor_quota, latest_with_fallback
-WITH batch AS (
-    SELECT sensor_id, location_id, location_name, latitude, longitude,
-           value, coalesce(unit, unit_hint) AS unit, datetime_utc
-    FROM sensor_quota JOIN latest_with_fallback USING (sensor_id, location_id)
-    QUALIFY row_number() OVER (PARTITION BY sensor_id, location_id ORDER BY box_id, slot) = 1
-)
-SELECT * FROM pm25_raw ANTI JOIN batch USING (sensor_id, location_id, datetime_utc)
+-- uses: sweep_preview
+SELECT * FROM pm25_raw ANTI JOIN sweep_preview USING (sensor_id, location_id, datetime_utc)
 UNION ALL
-SELECT batch.* FROM batch LEFT JOIN pm25_raw USING (sensor_id, location_id, datetime_utc)
+SELECT sweep_preview.* FROM sweep_preview LEFT JOIN pm25_raw USING (sensor_id, location_id, datetime_utc)

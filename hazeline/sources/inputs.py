@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources import schemas
 
 
+class Relations(Protocol):
+    """Anything that gives a DataFrame for a name, such as a dict or ``Inputs``."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 def on_all_cores(payloads: DataFrame) -> DataFrame:
     """Freshly scanned responses, shuffled only if their files give fewer tasks than there are cores.
 

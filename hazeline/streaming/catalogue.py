@@ -17,11 +17,11 @@ from hazeline.streaming.runner import StreamRunner
 
 
 def _weather(inputs: Inputs, runner: StreamRunner, _: Settings) -> StreamingQuery:
-    return upserts.upsert_responses(WeatherFeed(inputs["weather_points"]), inputs.stream("weather_payloads"), runner)
+    return upserts.upsert_responses(WeatherFeed(inputs), inputs.stream("weather_payloads"), runner)
 
 
 def _flu(inputs: Inputs, runner: StreamRunner, _: Settings) -> StreamingQuery:
-    return upserts.upsert_responses(FluFeed(inputs["flu_regions"]), inputs.stream("flu_payloads"), runner)
+    return upserts.upsert_responses(FluFeed(inputs), inputs.stream("flu_payloads"), runner)
 
 
 def _pm25(inputs: Inputs, runner: StreamRunner, _: Settings) -> StreamingQuery:

@@ -17,6 +17,7 @@ from tests.builders import (
     bag,
     data_files,
     day,
+    executed_plan,
     flu_row,
     reading,
     small_night,
@@ -78,7 +79,7 @@ def test_a_reversed_range_is_refused_before_anything_is_written(inputs, warehous
 
 
 def test_merging_responses_lets_revisions_replace_stored_days(inputs, filled):
-    feed = WeatherFeed(inputs["weather_points"])
+    feed = WeatherFeed(inputs)
     result = range_loads.merge_responses(feed, inputs["weather_payloads"], filled, SETTINGS)
     assert result.counts == MergeCounts(inserted=3, updated=1)
     first = filled.table(WEATHER).read(day("2024-01-01"), day("2024-01-01"))
@@ -116,6 +117,18 @@ def test_published_views_equal_the_models_and_show_later_loads(spark, inputs, fi
     assert (99.0, 7.0) in tuples(spark.sql("SELECT pm25_avg, temp_mean FROM joined.pm25_weather"))
 
 
+def test_views_published_in_utc_push_date_filters_down_and_keep_utc_dates_in_any_zone(spark, inputs, filled, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    set_conf("spark.sql.session.timeZone", "UTC")
+    nightly.publish_warehouse(inputs, filled, SETTINGS)
+    set_conf("spark.sql.session.timeZone", "America/Los_Angeles")
+    one_day = spark.sql("SELECT sensor_id FROM silver.pm25_measurements WHERE measurement_date = '2023-12-20'")
+    assert tuples(one_day) == [(2,)]
+    gold = spark.sql("SELECT * FROM gold.pm25_weather WHERE measurement_date >= '2023-12-21'")
+    assert "GreaterThanOrEqual(datetime_utc," in executed_plan(gold)
+    assert tuples(gold, "measurement_date") == [(day("2023-12-21"),)]
+
+
 def test_set_up_goes_on_past_a_conflict_and_changes_nothing_the_second_time(warehouse):
     table("weather_raw", weather_row("a", "2024-01-01")).drop("source_url").write.parquet(warehouse.table(WEATHER).path)
     table("flu_legacy", {"region": "ca"}).write.parquet(warehouse.table(FLU).path)

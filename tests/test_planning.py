@@ -81,7 +81,7 @@ def test_a_range_has_failed_unless_a_covering_response_answered_it():
         weather_payload(4, "b", {}),
         weather_payload(5, "c", {}, chunk_end=january(8)),
     )
-    feed = WeatherFeed(table("weather_points"))
+    feed = WeatherFeed({})
     assert tuples(feed.failed_ranges(planned, feed.classify(payloads)), "entity", "attempts") == [
         ("a", 2),
         ("c", 0),
