@@ -61,21 +61,21 @@ def _terms(text: str) -> tuple[str, ...]:
     return tuple(term.strip() for term in text.split(",") if term.strip())
 
 
-# Every command takes these; see ``Settings`` for their meaning.
+# The fields of ``Settings``, which every command takes as options: how each is read, and its help text.
 _SETTINGS = {
-    "run_time": _instant,
-    "start": date.fromisoformat,
-    "end": date.fromisoformat,
-    "weeks_per_chunk": int,
-    "sensors_per_box": int,
-    "lookback_hours": int,
-    "fallback_days": int,
-    "excluded_site_terms": _terms,
-    "region_label": str,
-    "weather_zone": str,
-    "calendar_weeks": int,
-    "silver_schema": str,
-    "gold_schema": str,
+    "run_time": (_instant, "the instant that stands for now, in UTC unless it has an offset"),
+    "start": (date.fromisoformat, "first day that the weather and flu tables should cover"),
+    "end": (date.fromisoformat, "last such day; the run's date by default"),
+    "weeks_per_chunk": (int, "most weeks in one flu request"),
+    "sensors_per_box": (int, "how many sensors the sweep picks in each box"),
+    "lookback_hours": (int, "age up to which a reading counts as recent"),
+    "fallback_days": (int, "age up to which an older reading is still used"),
+    "excluded_site_terms": (_terms, "comma-separated words that exclude a site from the sweep"),
+    "region_label": (str, "weather label of the region that the daily models describe"),
+    "weather_zone": (str, "time zone of the weather feed's days"),
+    "calendar_weeks": (int, "how far back the week calendar reaches"),
+    "silver_schema": (str, "catalog schema of the silver models"),
+    "gold_schema": (str, "catalog schema of the gold models"),
 }
 
 _ARGUMENTS = {
@@ -88,7 +88,7 @@ _ARGUMENTS = {
     "--interval": {"help": 'keep running and look for new files this often, such as "5 minutes"'},
     "--output": {"help": "new folder to write the whole result to, instead of showing its first rows"},
     "tables": {"nargs": "+", "choices": list(STREAMS), "help": "the tables to keep current"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of the queries listed below"},
 }
 
 Command = Callable[[Run], int | None]
@@ -259,20 +259,31 @@ def _flu_origins(run: Run) -> DataFrame:
     return ili.build_origins(flu, run.inputs["flu_regions"], weather)
 
 
+def _query_list() -> str:
+    lines = (f"  {name:26}{function.__doc__.splitlines()[0]}" for name, function in all_queries().items())
+    return "\n".join(["queries:", *lines])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazeline", description="Weather, air-quality and flu data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, arguments in _COMMANDS.items():
         name = function.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command = commands.add_parser(
+            name,
+            help=function.__doc__,
+            description=function.__doc__,
+            epilog=_query_list() if function is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
         if "--target" in arguments:
             command.add_argument("--partition-unit", choices=list(TIME_UNITS), help="lay the tables out by this unit")
         settings = command.add_argument_group("settings")
-        for setting, kind in _SETTINGS.items():
-            settings.add_argument("--" + setting.replace("_", "-"), type=kind, default=argparse.SUPPRESS)
+        for setting, (kind, meaning) in _SETTINGS.items():
+            settings.add_argument("--" + setting.replace("_", "-"), type=kind, default=argparse.SUPPRESS, help=meaning)
     return parser
 
 

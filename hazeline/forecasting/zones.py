@@ -47,8 +47,9 @@ def climate_zones(weather: DataFrame, n_zones: int = 6, unsettled_share: float =
     while True:
         distance = _distances(centres)[zone]
         seeds = _with_empty_zone_seeded(centres, profiles, distance)
-        least = F.array_min(_distances(seeds))
-        nearest = (F.array_position(_distances(seeds), least) - 1).cast("int")
+        to_seeds = _distances(seeds)
+        least = F.array_min(to_seeds)
+        nearest = (F.array_position(to_seeds, least) - 1).cast("int")
         next_centres, unsettled = _tally(profiles, nearest, least < distance - _NEGLIGIBLE, n_zones)
         if seeds is centres and unsettled <= unsettled_share * n_points:
             return profiles.select("point_id", "annual_mean", zone.alias("zone"), distance.alias("distance"))

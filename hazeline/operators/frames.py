@@ -19,16 +19,18 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", condition: Column | bool = True
+) -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to a ``table`` with few rows per key.
 
     Spark splits an oversized join partition only if both sides come straight from the join's own shuffle
     and the next step doesn't rely on it. It would gladly reuse the partitioning of a ``table`` that was
     grouped by the key, and then leave the hot key to one task. Joining on the key as a struct prevents
-    that reuse. Null keys match nothing, as in a plain join.
+    that reuse. Null keys match nothing, as in a plain join, and a match must also meet ``condition``.
     """
     keyed = table.dropna(subset=list(key)).withColumn("_key", F.struct(*key)).drop(*key)
-    return rows.join(keyed, F.struct(*key) == F.col("_key"), how).drop("_key")
+    return rows.join(keyed, (F.struct(*key) == F.col("_key")) & condition, how).drop("_key")
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:

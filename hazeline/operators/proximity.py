@@ -78,7 +78,8 @@ def cluster_by_distance(rows: DataFrame, km: float, step: str | None = None, lea
     pairs = _neighbouring_cells(cells, steps_ahead=[0, 1] if step else [0])
     links = _links(pairs, look_up(spots, numbers, ["_cell"]).select("box", "point"), reach, leaf_size)
     clusters = numbers.join(connected_components(links).toDF("box", "component"), "box", "left")
-    return placed.join(clusters.select("_cell", F.coalesce("component", "box").alias("cluster")), "_cell").drop("_cell")
+    clusters = clusters.select("_cell", F.coalesce("component", "box").alias("cluster"))
+    return look_up(placed, clusters, ["_cell"]).drop("_cell")
 
 
 def _neighbouring_cells(cells: DataFrame, steps_ahead: list[int]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import steps_in, strict_date
 from hazeline.functions.weeks import monday_of
-from hazeline.operators.frames import with_costly_columns
+from hazeline.operators.frames import look_up, with_costly_columns
 from hazeline.operators.ranges import cut_at_months, cut_into_chunks, each_date
 from hazeline.operators.runs import present_runs
 from hazeline.plans.gaps import as_week_keys
@@ -99,11 +99,11 @@ def _stored_parts(requests: DataFrame, stored: DataFrame, entity: str, day: str,
 
     A request meets its entity's few runs, not its many rows.
     """
-    runs = present_runs(stored, entity, day, step_days).toDF("run_entity", "run_start", "run_end")
-    overlap = F.expr("entity = run_entity AND start_date <= run_end AND end_date >= run_start")
-    found = runs.run_entity.isNotNull()
+    runs = present_runs(stored, entity, day, step_days).toDF("entity", "run_start", "run_end")
+    overlap = F.expr("start_date <= run_end AND end_date >= run_start")
+    found = F.col("run_start").isNotNull()
     clipped = {
         "part_start": F.when(found, F.greatest("start_date", "run_start")),
         "part_end": F.when(found, F.least("end_date", "run_end")),
     }
-    return requests.join(runs, overlap, "left").withColumns(clipped)
+    return look_up(requests, runs, ["entity"], "left", overlap).withColumns(clipped)

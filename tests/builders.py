@@ -53,7 +53,9 @@ def land(folder: Path, **tables: list) -> Inputs:
         home = folder / f"{name}.parquet"
         if name in tables or not home.exists():
             home.mkdir(parents=True, exist_ok=True)
-            pq.write_table(_arrow(schema, tables.get(name, [])), home / f"{uuid4().hex}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(_arrow(schema, tables.get(name, [])), home / ".landing")
+            (home / ".landing").rename(home / f"{uuid4().hex}.parquet")
     return Inputs(SparkSession.active(), str(folder))
 
 

@@ -76,6 +76,7 @@ def test_a_range_has_failed_unless_a_covering_response_answered_it():
     payloads = table(
         "weather_payloads",
         weather_payload(1, "a", None),
+        # A made-up error page.
         weather_payload(2, "a", "<html>"),
         weather_payload(3, "b", None),
         weather_payload(4, "b", {}),

@@ -12,7 +12,7 @@ from hazeline.queries.expected import expected_sql
 from hazeline.queries.snapshot import SNAPSHOT
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 from hazeline.streaming.aggregates import CURRENT_CONDITIONS, FETCH_HEALTH, PM25_WEATHER
-from hazeline.streaming.catalogue import run_streams
+from hazeline.streaming.catalogue import STREAMS, run_streams
 from hazeline.streaming.outages import SENSOR_OUTAGES, outages_at
 from hazeline.streaming.runner import StreamRunner
 from tests.builders import RUN_TIME, SETTINGS, data_files, land, local, reading, staged, tuples
@@ -95,3 +95,15 @@ def test_late_readings_split_and_then_remove_an_outage(tmp_path, warehouse):
     assert silent_hours_after(200, 49, -1) == [(49.0, False), (151.0, True)]
     assert silent_hours_after(120, 48) == [(71.0, True), (80.0, True)]
     assert silent_hours_after(152, 97) == []
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_the_newest_reading(tmp_path, warehouse):
+    inputs = land(tmp_path, pm25_raw=[reading(1, 1, "2024-01-02", None)])
+    stream = STREAMS[CURRENT_CONDITIONS.name](inputs, StreamRunner(warehouse, interval="1 second"), SETTINGS)
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, pm25_raw=[reading(1, 1, "2024-01-01", 9.0), reading(2, None, "2024-01-01", -1.0)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(warehouse.table(CURRENT_CONDITIONS).read(), "sensor_id", "value") == [(1, None), (2, -1.0)]
