@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.jobs.pm25_loads import sweep_boxes
-from hazeline.jobs.publish import model_sizes, publish
+from hazeline.jobs.publish import publish
 from hazeline.jobs.range_loads import fill_gaps
 from hazeline.jobs.reporting import LoadResult, Reporter
-from hazeline.operators.frames import stack
+from hazeline.operators.frames import labelled, stack
 from hazeline.plans.feeds import FluFeed, WeatherFeed
-from hazeline.plans.quality import assertion_report
+from hazeline.plans.models import MODELS
+from hazeline.plans.quality import assertion_report, declared_assertions, row_count
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
 from hazeline.sources.inputs import Inputs
@@ -51,29 +52,37 @@ def run_night(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataF
         One row per raw table and model: its ``layer`` and ``row_count``, the ``rows_added`` to a raw
         table by this attempt, and the ``failures`` of a model that has assertions.
     """
-    spark = warehouse.spark
     # Refuse a reversed range before any feed has written.
     settings.days()
     jobs = {WEATHER.name: ingest_weather, FLU.name: ingest_flu, PM25.name: ingest_pm25}
-    loads = side_by_side(spark, *(partial(job, inputs, warehouse, settings) for job in jobs.values()))
+    loads = side_by_side(warehouse.spark, *(partial(job, inputs, warehouse, settings) for job in jobs.values()))
+    raw_tables = warehouse.spark.tvf.inline(F.array(*map(_describe_load, jobs, loads)))
 
     published = publish_warehouse(inputs, warehouse, settings)
-    reporter = Reporter("nightly", warehouse, settings)
-    assertions, sizes = side_by_side(
-        spark,
-        lambda: reporter.write("assertions", assertion_report(published, inputs["flu_regions"])),
-        lambda: reporter.write("models", model_sizes(published)),
+    models = _check_and_count(published, inputs["flu_regions"], Reporter("nightly", warehouse, settings))
+    return stack([raw_tables, models])
+
+
+def _describe_load(table: str, load: LoadResult) -> Column:
+    return F.struct(
+        F.lit(table).alias("relation"),
+        F.lit("raw").alias("layer"),
+        F.lit(load.row_count).cast("long").alias("row_count"),
+        F.lit(load.counts.inserted).cast("long").alias("rows_added"),
     )
 
-    raw_rows = [
-        F.struct(
-            F.lit(name).alias("relation"),
-            F.lit("raw").alias("layer"),
-            F.lit(load.row_count).cast("long").alias("row_count"),
-            F.lit(load.counts.inserted).cast("long").alias("rows_added"),
-        )
-        for name, load in zip(jobs, loads)
-    ]
-    failures = assertions.groupBy("model").agg(F.sum("failures").alias("failures"))
-    models = sizes.join(failures, "model", "left").withColumnRenamed("model", "relation").drop("materialization")
-    return stack([spark.tvf.inline(F.array(*raw_rows)), models])
+
+def _check_and_count(models: dict[str, DataFrame], regions: DataFrame, reporter: Reporter) -> DataFrame:
+    """Each model's size and failures. The assertions count their models, which spares those a second scan."""
+    assertions = reporter.write("assertions", assertion_report(models, regions))
+    checked = declared_assertions(regions)
+
+    def describe(name: str) -> DataFrame:
+        if name in checked:
+            outcomes = assertions.where(F.col("model") == name)
+            figures = outcomes.agg(F.max("rows_checked").alias("row_count"), F.sum("failures").alias("failures"))
+        else:
+            figures = row_count(models[name])
+        return labelled(figures, relation=name, layer=MODELS[name].layer)
+
+    return reporter.write("models", stack(map(describe, models)))

@@ -79,7 +79,8 @@ def row_violations(rows: DataFrame, assertions: Sequence[RowAssertion]) -> DataF
 def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
     """``(column_name, check_name, failures)`` for each assertion.
 
-    The row assertions and the first uniqueness assertion share one pass; any other takes its own.
+    The row assertions and the first uniqueness assertion share one pass, which also gives the number of
+    ``rows_checked``. Any other assertion takes a pass of its own and leaves that null.
     """
     by_row = [a for a in assertions if isinstance(a, RowAssertion)]
     unique = next((a for a in assertions if isinstance(a, UniqueCombination)), None)
@@ -91,9 +92,10 @@ def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFram
     if unique:
         shared.append(_outcome(unique, F.count_if(F.col("n_records") > 1)))
 
-    passes = [(groups, shared), *((a.violations(rows), [_outcome(a, F.count("*"))]) for a in others)]
-    counted = (source.agg(F.array(*outcomes).alias("outcomes")) for source, outcomes in passes if outcomes)
-    return stack(counted).select(F.inline("outcomes"))
+    passes = [a.violations(rows).agg(F.array(_outcome(a, F.count("*"))).alias("outcomes")) for a in others]
+    rows_checked = F.zeroifnull(F.sum("n_records")).alias("rows_checked")
+    passes.append(groups.agg(F.array(*shared).alias("outcomes"), rows_checked))
+    return stack(passes).select(F.inline("outcomes"), "rows_checked")
 
 
 def _outcome(assertion: Assertion, failures: Column) -> Column:

@@ -18,7 +18,7 @@ from hazeline.sources.warehouse import PM25, RAW_TABLES
 def dq_suite(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Every declared assertion on the models, with its number of failures."""
     inputs = Inputs(spark, data_dir)
-    return quality.assertion_report(Models(spark, inputs, settings), inputs["flu_regions"])
+    return quality.assertion_report(Models(spark, inputs, settings), inputs["flu_regions"]).drop("rows_checked")
 
 
 def dq_not_null(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:

@@ -27,7 +27,7 @@ def on_all_cores(payloads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``folder/NAME.parquet``, a file or a folder of files, under its declared schema."""
+    """Reads ``folder/NAME.parquet``, a file or a folder, partitioned or not, under its declared schema."""
 
     spark: SparkSession
     folder: str
@@ -37,7 +37,8 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
+        schema = schemas.INPUTS[name]
+        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
         return on_all_cores(rows) if "body" in rows.columns else rows
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:

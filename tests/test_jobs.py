@@ -8,6 +8,7 @@ import pytest
 from hazeline.jobs import daily_model, nightly, pm25_loads, range_loads, repairs, setup
 from hazeline.plans.feeds import WeatherFeed
 from hazeline.plans.models import MODELS, Models
+from hazeline.sources.inputs import Inputs
 from hazeline.sources.table import MergeCounts
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 from tests.builders import (
@@ -148,6 +149,10 @@ def test_importing_again_does_not_double_the_rows(inputs, filled):
     assert contents(filled) == [bag(inputs[spec.name]) for spec in RAW_TABLES.values()]
 
 
+def test_a_warehouse_can_be_read_as_an_input_folder(spark, filled):
+    assert [bag(Inputs(spark, filled.root)[spec.name]) for spec in RAW_TABLES.values()] == contents(filled)
+
+
 def test_the_last_staged_spelling_of_an_instant_wins_and_unreadable_times_are_reported(warehouse):
     rows = [staged(2, 1, 1, "2024-01-01T05:30:00+05:30", 2.0), staged(1, 1, 1, "2024-01-01T00:00:00Z", 1.0)]
     batch = table("pm25_staging", *rows, staged(3, 1, 1, "unknown"), staged(4, 1, 1, None))

@@ -54,15 +54,16 @@ def test_each_kind_of_assertion_counts_its_own_failures():
         assertions.UniqueCombination("code", "amount"),
     ]
     assert tuples(assertions.count_failures(rows, checks)) == [
-        ("amount", "non_negative", 3),
-        ("code", "accepted_values", 1),
-        ("code", "not_null", 2),
-        ("code,amount", "unique_combination", 1),
+        ("amount", "non_negative", 3, 5),
+        ("code", "accepted_values", 1, None),
+        ("code", "not_null", 2, 5),
+        ("code,amount", "unique_combination", 1, 5),
     ]
     assert tuples(checks[2].violations(rows)) == [("x", 2)]
     assert tuples(checks[3].violations(rows)) == [(None, -1.0, 2)]
     assert tuples(assertions.row_violations(rows, checks[:2]), "column_name") == [("amount",)] * 3 + [("code",)] * 2
-    assert {failures for *_, failures in tuples(assertions.count_failures(rows.limit(0), checks))} == {0}
+    assert tuples(assertions.count_failures(rows.limit(0), checks), "failures") == [(0,)] * 4
+    assert tuples(assertions.count_failures(rows, [checks[2]]), "failures") == [(1,)]
 
 
 def test_conflicts_compare_text_exactly_and_need_whole_positions():
