@@ -38,7 +38,7 @@ def merge_staged(staged: DataFrame, warehouse: Warehouse, settings: Settings) ->
     """Merge staged readings, the last of each sensor, site and instant. Reports ``unreadable_times``."""
     table = warehouse.table(PM25)
     batch = winners(staging.timed_readings(staged), PM25.key, last_staged())
-    reports = {"unreadable_times": staging.untimed_readings(staged)}
+    reports = staging.set_aside(staged)
     return Reporter("upsert_pm25", warehouse, settings).load(table, lambda: table.merge(batch), reports)
 
 

@@ -48,5 +48,10 @@ def untimed_readings(staged: DataFrame) -> DataFrame:
     return _with_instant(staged).where(F.col("datetime_utc").isNull()).drop("datetime_utc")
 
 
+def set_aside(staged: DataFrame) -> dict[str, DataFrame]:
+    """What can't be loaded, by the name of its report."""
+    return {"unreadable_times": untimed_readings(staged)}
+
+
 def _with_instant(staged: DataFrame) -> DataFrame:
     return with_costly_columns(staged, datetime_utc=iso_timestamp(F.col("datetimeutc")))

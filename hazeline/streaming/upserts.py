@@ -7,7 +7,8 @@ and not Spark state. A batch reads only the partitions it touches and only appen
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from hazeline.plans.batches import last_staged, winners
 from hazeline.plans.feeds import RangeFeed
 from hazeline.session import side_by_side
 from hazeline.sources import staging
-from hazeline.sources.layout import TableSpec
 from hazeline.sources.scratch import Scratch
 from hazeline.sources.table import Table
 from hazeline.sources.warehouse import PM25
@@ -30,67 +30,66 @@ def upsert_responses(feed: RangeFeed, payloads: DataFrame, runner: StreamRunner)
 
     ``inserted_at`` is the response's ``fetched_at``, so that a replay writes the very same rows.
     """
-    fold = _Fold(feed.spec, feed.precedence(), runner)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(runner.warehouse.spark) as scratch:
-            decoded = scratch.keep(batch)
-            candidates = feed.candidates(decoded).withColumn("inserted_at", F.col("fetched_at"))
-            fold.write(candidates, feed.set_aside(decoded), batch_id, scratch)
+    def candidates(decoded: DataFrame) -> DataFrame:
+        return feed.candidates(decoded).withColumn("inserted_at", F.col("fetched_at"))
 
-    return runner.start(feed.spec.name, feed.decode(payloads), write)
+    upsert = _Upsert(runner, runner.warehouse.table(feed.spec), candidates, feed.precedence(), feed.set_aside)
+    return upsert.start(feed.decode(payloads))
 
 
 def upsert_staged(staged: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Fold a stream of staged readings into the raw PM2.5 table."""
-    fold = _Fold(PM25, last_staged(), runner)
+    upsert = _Upsert(runner, runner.warehouse.table(PM25), staging.timed_readings, last_staged(), staging.set_aside)
+    return upsert.start(staged)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(runner.warehouse.spark) as scratch:
-            rows = scratch.keep(batch)
-            set_aside = {"unreadable_times": staging.untimed_readings(rows)}
-            fold.write(staging.timed_readings(rows), set_aside, batch_id, scratch)
 
-    return runner.start(PM25.name, staged, write)
+@dataclass(frozen=True)
+class _Upsert:
+    """A stream into one raw table.
 
+    Attributes:
+        candidates: Gives the rows of a batch that may be loaded.
+        precedence: Decides among the candidates of a key.
+        set_aside: Gives what can't be loaded, which is written as ``NAME/batch=ID`` in the stream's folder.
+    """
 
-class _Fold:
-    """Writes the batches of one stream into one raw table."""
-
-    def __init__(self, spec: TableSpec, precedence: Column, runner: StreamRunner):
-        self._spec = spec
-        self._precedence = precedence
-        self._runner = runner
-        self._table = runner.warehouse.table(spec)
-        self._table.ensure()
+    runner: StreamRunner
+    table: Table
+    candidates: Callable[[DataFrame], DataFrame]
+    precedence: Column
+    set_aside: Callable[[DataFrame], dict[str, DataFrame]]
 
-    def write(self, candidates: DataFrame, set_aside: dict[str, DataFrame], batch_id: int, scratch: Scratch) -> None:
-        """Load a batch's candidates, and write what it set aside as ``NAME/batch=ID`` in the stream's folder."""
+    def start(self, rows: DataFrame) -> StreamingQuery:
+        self.table.ensure()
+        return self.runner.start(self.table.spec.name, rows, self._write)
 
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         def report(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(self._runner.path(self._spec.name, name, f"batch={batch_id}"), mode="overwrite")
+            rows.write.parquet(self.runner.path(self.table.spec.name, name, f"batch={batch_id}"), mode="overwrite")
 
-        reports = (partial(report, name, rows) for name, rows in set_aside.items())
-        side_by_side(scratch.spark, lambda: self._load(candidates, scratch), *reports)
+        with Scratch(self.table.spark) as scratch:
+            batch = scratch.keep(batch)
+            reports = (partial(report, name, rows) for name, rows in self.set_aside(batch).items())
+            side_by_side(scratch.spark, partial(self._load, self.candidates(batch), scratch), *reports)
 
     def _load(self, candidates: DataFrame, scratch: Scratch) -> None:
-        key = list(self._spec.key)
-        best = scratch.keep(winners(candidates, key, self._precedence).withColumn("precedence", self._precedence))
+        key = list(self.table.spec.key)
+        best = scratch.keep(winners(candidates, key, self.precedence).withColumn("precedence", self.precedence))
         ledger = self._ledger(best)
         if not ledger.is_empty():
             loaded = ledger.read_partitions(ledger.partitions_of(best))
-            outranks = [loaded[name] == best[name] for name in key] + [loaded.precedence >= best.precedence]
+            outranks = [loaded[name] == best[name] for name in key] + [loaded.precedence > best.precedence]
             # With the ledger on the left, a small batch can be broadcast to it.
             best = scratch.keep(best.join(loaded.join(best, outranks, "left_semi").select(*key), key, "left_anti"))
-        # The table goes first: a row that is in the ledger is never loaded again.
-        self._table.merge(best)
-        ledger.append(best)
+        # A row doesn't outrank itself, so a replay completes both writes, whichever a stop cut short.
+        side_by_side(scratch.spark, partial(self.table.merge, best), partial(ledger.append, best))
 
     def _ledger(self, best: DataFrame) -> Table:
         """The ledger, laid out like the table. Its columns take their types from a batch."""
-        spec = self._spec
+        spec = self.table.spec
         entry = best.select(*dict.fromkeys([*spec.key, spec.partitioning.column]), "precedence").schema
-        path, unit = self._runner.path(spec.name, "ledger"), self._table.partitioning.unit
-        ledger = Table(self._table.spark, path, replace(spec, schema=entry), unit)
+        path, unit = self.runner.path(spec.name, "ledger"), self.table.partitioning.unit
+        ledger = Table(self.table.spark, path, replace(spec, schema=entry), unit)
         ledger.ensure()
         return ledger

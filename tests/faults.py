@@ -18,7 +18,7 @@ def _stop_in_write(is_chosen):
     write = Table._write
 
     def cut_short(table, rows, overwrite_mode=None):
-        if not is_chosen(overwrite_mode):
+        if not is_chosen(table, overwrite_mode):
             return write(table, rows, overwrite_mode)
         before = data_files(table.path)
         write(table, rows, overwrite_mode)
@@ -32,10 +32,15 @@ def _stop_in_write(is_chosen):
 
 def stop_in_overwrite():
     """Stop in the first write that replaces stored rows."""
-    return _stop_in_write(lambda overwrite_mode: overwrite_mode is not None)
+    return _stop_in_write(lambda _, overwrite_mode: overwrite_mode is not None)
 
 
 def stop_in_write(number):
     """Stop in the table write with the given number, counted from 1."""
     numbers = count(1)
-    return _stop_in_write(lambda _: next(numbers) == number)
+    return _stop_in_write(lambda *_: next(numbers) == number)
+
+
+def stop_in_write_to(folder_name):
+    """Stop in the first write to the table in the folder of that name."""
+    return _stop_in_write(lambda table, _: local(table.path).name == folder_name)

@@ -17,7 +17,7 @@ from hazeline.streaming.outages import SENSOR_OUTAGES, outages_at
 from hazeline.streaming.runner import StreamRunner
 from tests.builders import RUN_TIME, SETTINGS, data_files, land, local, reading, staged, tuples
 from tests.comparison import assert_matches_sql
-from tests.faults import stop_in_write
+from tests.faults import stop_in_write_to
 
 STREAMED = {
     "stream_upsert_weather": (WEATHER, ["weather_payloads"]),
@@ -47,7 +47,7 @@ def test_shuffled_batches_with_a_stop_give_the_result_of_the_whole_input(spark,
     for part in range(3):
         land(tmp_path / "inputs", **{table: rows[table][part::3] for table in streamed})
         if part == 1:
-            with stop_in_write(1), pytest.raises(StreamingQueryException, match="Stopped"):
+            with stop_in_write_to(f"{spec.name}.parquet"), pytest.raises(StreamingQueryException, match="Stopped"):
                 run_streams([spec.name], inputs, StreamRunner(warehouse), SNAPSHOT)
         else:
             run_streams([spec.name], inputs, StreamRunner(warehouse), SNAPSHOT)
@@ -74,11 +74,12 @@ def test_a_replayed_or_outranked_batch_writes_nothing(tmp_path, warehouse):
     assert tuples(warehouse.spark.read.parquet(runner.path(PM25.name, "unreadable_times")), "row_id") == [(6,)]
 
 
-def test_a_stop_while_the_ledger_is_written_forgets_no_winner(tmp_path, warehouse):
+@pytest.mark.parametrize("stopped", ["pm25_raw.parquet", "ledger"])
+def test_a_stop_in_either_write_of_a_batch_forgets_no_winner(tmp_path, warehouse, stopped):
     runner = StreamRunner(warehouse)
     months = ["2024-01-01", "2024-02-01"]
     inputs = land(tmp_path, pm25_staging=[staged(10 + n, 1, 1, at, 5.0) for n, at in enumerate(months)])
-    with stop_in_write(2), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_in_write_to(stopped), pytest.raises(StreamingQueryException, match="Stopped"):
         run_streams([PM25.name], inputs, runner, SETTINGS)
     land(tmp_path, pm25_staging=[staged(n, 1, 1, at, 4.0) for n, at in enumerate(months)])
     run_streams([PM25.name], inputs, runner, SETTINGS)
