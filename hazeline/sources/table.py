@@ -115,26 +115,26 @@ class Table:
         schema = widen(stored, self.spec.schema)
         if not all(map(self._is_partition, self._folder.entries())):
             log.info("%s: laying the rows out by %s", self.spec.name, self.partitioning.unit)
-            self._replace(self._clustered(conform(self.read(), schema)), "static")
+            self._replace(conform(self.read(), schema), "static")
         elif self._recorded() != (schema, self.partitioning.unit):
             self._record(schema)
         return schema
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under the declared schema, matching columns by name. No rows, no files."""
-        self._write(self._prepared(rows))
+        self._write(self._clustered(self._fitted(rows)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
-        rows = self._prepared(rows)
+        rows = self._fitted(rows)
         if self.is_empty():
-            self._write(rows)
+            self._write(self._clustered(rows))
         else:
             self._replace(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
-        self._replace(self._prepared(rows), "dynamic")
+        self._replace(self._fitted(rows), "dynamic")
 
     def compact(self, start: date, end: date) -> None:
         """Rewrite the partitions that a range of days touches, joining the small files that loads have added."""
@@ -169,7 +169,7 @@ class Table:
             if rewritten := partitions[UPDATED]:
                 rows = merge.apply_changes(self.read_partitions(rewritten), changes.where(self._is_in(rewritten)))
                 # Beside a broadcast batch the stored rows stay clustered, so they need no shuffle at all.
-                self._replace(rows if merge.broadcast_batch else self._clustered(rows), "dynamic")
+                self._replace(rows, "dynamic", is_clustered=merge.broadcast_batch)
             if extended := partitions[INSERTED] - rewritten:
                 inserts = changes.where((F.col(CHANGE) == INSERTED) & self._is_in(extended))
                 self._write(self._clustered(conform(inserts, schema)))
@@ -217,10 +217,11 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _prepared(self, rows: DataFrame) -> DataFrame:
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """Rows under the table's schema, extra columns included, after putting the table in order."""
         declared = self.spec.schema
         fields = [declared[field.name] if field.name in declared.names else field for field in self.ensure()]
-        return self._clustered(conform(rows, StructType(fields)))
+        return conform(rows, StructType(fields))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows in even shares by time and entity, so that a large partition or entity is written by many tasks.
@@ -240,11 +241,13 @@ class Table:
         else:
             writer.parquet(self.path, mode="append")
 
-    def _replace(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _replace(self, rows: DataFrame, overwrite_mode: str, is_clustered: bool = False) -> None:
+        """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing."""
         pending = self._pending.new_folder("rows")
         rows.write.parquet(str(pending))
         (pending / "_READY").write_bytes(f"{overwrite_mode} {self.partitioning.unit}".encode())
-        self._publish(self.spark.read.schema(rows.schema).parquet(str(pending)), overwrite_mode)
+        written = self.spark.read.schema(rows.schema).parquet(str(pending))
+        self._publish(written if is_clustered else self._clustered(written), overwrite_mode)
         # The marker goes first, so that a half-removed folder is never taken for a complete one.
         pending.remove("_READY")
         pending.remove()
@@ -258,7 +261,7 @@ class Table:
             log.warning("%s: finishing an interrupted write; %s can be removed afterwards", self.spec.name, pending)
             overwrite_mode, unit = (pending / "_READY").read_bytes().decode().split()
             self._use_unit(unit)
-            self._publish(self.spark.read.parquet(str(pending)), overwrite_mode)
+            self._publish(self._clustered(self.spark.read.parquet(str(pending))), overwrite_mode)
             (pending / "_DONE").write_bytes(b"")
             self._use_unit(self._asked_unit or unit)
 
