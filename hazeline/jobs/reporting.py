@@ -57,8 +57,6 @@ class Reporter:
 
         writers = (partial(self.write, name, rows) for name, rows in reports.items())
         (counts, row_count), *written = side_by_side(self.warehouse.spark, write_and_count, *writers)
-        log.info(
-            "%s: %d rows affected (%d inserted, %d updated); %s now has %d rows",
-            *(self.job, counts.affected, counts.inserted, counts.updated, table.spec.name, row_count),
-        )
+        log.info("%s: %d rows affected, of which %d are new", self.job, counts.affected, counts.inserted)
+        log.info("%s: %s now has %d rows", self.job, table.spec.name, row_count)
         return LoadResult(counts, row_count, dict(zip(reports, written)))

@@ -49,10 +49,13 @@ def revision_history(records: DataFrame) -> DataFrame:
     dated = records.where(F.col("release_date").isNotNull())
     in_time = Window.partitionBy("region", "epiweek").orderBy("release_date")
     return winners(dated, ["region", "epiweek", "release_date"], last_landed()).select(
-        *("region", "epiweek", "release_date"),
+        "region",
+        "epiweek",
+        "release_date",
         F.row_number().over(in_time).alias("version"),
         F.lead("release_date").over(in_time).alias("valid_to"),
-        *("wili", "num_ili"),
+        "wili",
+        "num_ili",
         (F.col("wili") - F.lag("wili").over(in_time)).alias("wili_change"),
     )
 
@@ -97,7 +100,9 @@ def forecast_features(flu: DataFrame, weather: DataFrame) -> DataFrame:
         flu.select("region", "epiweek", "week_start", usable_wili().alias("wili"))
         .join(last_week, ["region", "week_start"], "left")
         .select(
-            *("region", "epiweek", "wili"),
+            "region",
+            "epiweek",
+            "wili",
             *(wili(-lag, -lag).alias(f"wili_lag{lag}") for lag in (1, 2, 52)),
             wili(-3, 0).alias("wili_mean4"),
             F.col("temperature").alias("temp_lag1"),

@@ -83,16 +83,24 @@ def decode(payloads: DataFrame) -> DataFrame:
 def site_rows(decoded: DataFrame) -> DataFrame:
     """Every element of the boxes' site lists. A site without a name key is named ''."""
     return _of_kind(decoded, SITES).select(
-        *("payload_id", "pos", "box_id", "fetched_at"),
+        "payload_id",
+        "pos",
+        "box_id",
+        "fetched_at",
         F.col("listed_id").alias("location_id"),
-        *("location_name", "latitude", "longitude"),
+        "location_name",
+        "latitude",
+        "longitude",
     )
 
 
 def sensor_rows(decoded: DataFrame) -> DataFrame:
     """Every element of the sites' sensor lists, of all pollutants."""
     return _of_kind(decoded, SENSORS).select(
-        *("payload_id", "pos", "location_id", "fetched_at"),
+        "payload_id",
+        "pos",
+        "location_id",
+        "fetched_at",
         F.col("listed_id").alias("sensor_id"),
         *("parameter_id", "parameter_code", _is_pm25(), "unit_hint"),
     )
@@ -101,7 +109,12 @@ def sensor_rows(decoded: DataFrame) -> DataFrame:
 def reading_rows(decoded: DataFrame) -> DataFrame:
     """Every reading, whether it was asked for by sensor or by site."""
     return _of_kind(decoded, SENSOR_READINGS, SITE_READINGS).select(
-        *("payload_id", "pos", "kind", "sensor_id", "location_id", "fetched_at"),
+        "payload_id",
+        "pos",
+        "kind",
+        "sensor_id",
+        "location_id",
+        "fetched_at",
         *("value", "unit", _is_pm25(), "datetime_utc"),
     )
 

@@ -35,10 +35,13 @@ class Location:
 
     def entries(self) -> list[str]:
         """The names in this folder, without those that Spark's readers skip. An absent folder has none."""
-        listed = self._fs.listStatus(self._path) if self.exists() else []
-        names = (status.getPath().getName() for status in listed)
+        names = (status.getPath().getName() for status in self._listing())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self) -> list[str]:
+        """The names of all folders in this one, hidden or not."""
+        return sorted(status.getPath().getName() for status in self._listing() if status.isDirectory())
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path)
@@ -64,6 +67,9 @@ class Location:
         """A folder inside this one that nothing else uses."""
         return OwnFolder(self._spark, f"{self}/{prefix}-{uuid4().hex}")
 
+    def _listing(self) -> list:
+        return list(self._fs.listStatus(self._path)) if self.exists() else []
+
 
 class OwnFolder(Location):
     """A folder that this run made with ``Location.new_folder``. Nothing else can be removed."""

@@ -51,9 +51,16 @@ def decode(payloads: DataFrame) -> DataFrame:
 def typed_records(decoded: DataFrame) -> DataFrame:
     """Every record of the ok responses, valid or not."""
     return decoded.where(F.col("status") == OK).select(
-        *("payload_id", "pos", "region", "epiweek", "week_start"),
+        "payload_id",
+        "pos",
+        "region",
+        "epiweek",
+        "week_start",
         *_FIGURES,
-        *("source_url", "chunk_start", "chunk_end", "fetched_at"),
+        "source_url",
+        "chunk_start",
+        "chunk_end",
+        "fetched_at",
     )
 
 

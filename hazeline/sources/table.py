@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 BROADCAST_BYTES = 64 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WORK_FOLDERS = ("_temporary", ".spark-staging-")
 _UNIT_KEY = b"hazeline.partition_unit"
 
 
@@ -115,7 +116,7 @@ class Table:
         schema = widen(stored, self.spec.schema)
         if not all(map(self._is_partition, self._folder.entries())):
             log.info("%s: laying the rows out by %s", self.spec.name, self.partitioning.unit)
-            self._replace(conform(self.read(), schema), "static")
+            self._replace_all(conform(self.read(), schema))
         elif self._recorded() != (schema, self.partitioning.unit):
             self._record(schema)
         return schema
@@ -130,7 +131,7 @@ class Table:
         if self.is_empty():
             self._write(self._clustered(rows))
         else:
-            self._replace(rows, "static")
+            self._replace_all(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
@@ -241,6 +242,13 @@ class Table:
         else:
             writer.parquet(self.path, mode="append")
 
+    def _replace_all(self, rows: DataFrame) -> None:
+        """Spark clears the whole folder for this, so it must hold no folders but partitions and Spark's own."""
+        foreign = [name for name in self._folder.subfolders() if "=" not in name and not name.startswith(_WORK_FOLDERS)]
+        if foreign:
+            raise ValueError(f"{self.path} can't be rewritten, as it also holds {', '.join(foreign)}")
+        self._replace(rows, "static")
+
     def _replace(self, rows: DataFrame, overwrite_mode: str, is_clustered: bool = False) -> None:
         """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing."""
         pending = self._pending.new_folder("rows")

@@ -53,7 +53,16 @@ def decode(payloads: DataFrame) -> DataFrame:
 def point_days(decoded: DataFrame, points: DataFrame) -> DataFrame:
     """The days of the ok responses for listed points, with the point's attributes and the request's lineage."""
     return look_up(decoded.where(F.col("status") == OK), listed_points(points), ["point_id"]).select(
-        *("payload_id", "pos", "date", "point_id", "region_label", "lat", "lon"),
+        "payload_id",
+        "pos",
+        "date",
+        "point_id",
+        "region_label",
+        "lat",
+        "lon",
         *_TEMPERATURES,
-        *("source_url", "chunk_start", "chunk_end", "fetched_at"),
+        "source_url",
+        "chunk_start",
+        "chunk_end",
+        "fetched_at",
     )

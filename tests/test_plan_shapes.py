@@ -14,8 +14,9 @@ from tests.builders import bag, executed_plan
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Settings under which small tables are planned like large ones."""
+    """Settings under which small tables are planned like large ones in a session that nobody has tuned."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from hazeline.operators.schema import SchemaConflict
+from hazeline.sources.scratch import shared_folder
 from hazeline.sources.table import BROADCAST_BYTES, MergeCounts, Table, TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, WEATHER, Warehouse
 from tests.builders import data_files, day, flu_row, local, reading, table, tuples, weather_row
@@ -146,6 +148,17 @@ def test_a_type_conflict_names_its_column_and_changes_nothing(warehouse):
     assert data_files(stored.path) == files
 
 
+def test_a_folder_that_holds_something_else_is_never_cleared(warehouse):
+    stored = warehouse.table(FLU)
+    rows = table("flu_raw", flu_row("ca", 202401))
+    rows.write.parquet(stored.path)
+    rows.write.parquet(f"{stored.path}/archive")
+    files = data_files(stored.path)
+    with pytest.raises(ValueError, match="also holds archive"):
+        stored.ensure()
+    assert data_files(stored.path) == files
+
+
 def test_a_chosen_partition_unit_is_applied_once_and_then_remembered(spark, warehouse, readings):
     Warehouse(spark, warehouse.root, partition_unit="day").table(PM25).ensure()
     files = data_files(readings.path)
@@ -195,3 +208,9 @@ def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(readin
     batch.write.parquet(str(leftover))
     readings.merge(batch)
     assert values(readings) == [1.0, 2.0, 3.0, 4.0, 5.0, 8.0]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
