@@ -1,4 +1,4 @@
-"""Runs the command line as ``python -m hazeline``."""
+"""Runs the command line, as ``python -m hazeline`` or as the script given to ``spark-submit``."""
 
 import sys
 

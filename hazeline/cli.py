@@ -44,7 +44,7 @@ class Run:
     @property
     def inputs(self) -> Inputs:
         """The folder given as ``--inputs``."""
-        return Inputs(self.spark, self.args.inputs)
+        return Inputs(self.spark, self.args.inputs, self.args.landed_since)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -279,6 +279,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if "--inputs" in arguments:
+            command.add_argument("--landed-since", type=_instant, help="ignore responses fetched before this instant")
         if "--target" in arguments:
             command.add_argument("--partition-unit", choices=list(TIME_UNITS), help="lay the tables out by this unit")
         settings = command.add_argument_group("settings")

@@ -18,7 +18,7 @@ from hazeline.functions.geo import AXES, arc_km, chord_between, chord_between_bo
 from hazeline.operators.components import connected_components
 from hazeline.operators.frames import look_up, stack
 from hazeline.operators.ranking import first_per_key
-from hazeline.sources.scratch import checkpointed
+from hazeline.sources.scratch import Scratch, checkpointed
 
 # Distances are compared to the micrometre, so that floating-point noise breaks no tie.
 _SLACK_KM = 1e-9
@@ -135,18 +135,19 @@ def _box_tree(members: DataFrame, leaf_size: int) -> tuple[list[DataFrame], Data
 
     Returns each level's boxes with their ``parent``, and the members with their box on the last level.
     A crowded box is cut in four along each axis, by its longest edge; any other is its own only child.
+    Nothing is cut finer than a micrometre, which bounds the depth.
     """
     others = [name for name in members.columns if name != "box"]
     low, high, point = F.col("low"), F.col("high"), F.col("point")
     quarter = F.greatest(*(high[axis] - low[axis] for axis in AXES)) / 4
     child = F.xxhash64("box", *(F.least(F.floor((point[axis] - low[axis]) / quarter), F.lit(3)) for axis in AXES))
 
-    levels = []
+    levels, scratch = [], Scratch(members.sparkSession)
     boxes = _bounding_boxes(members, "box")
-    while not (crowded := boxes.where(F.col("size") > leaf_size)).isEmpty():
+    while not (crowded := boxes.where((F.col("size") > leaf_size) & (quarter > _SLACK_KM))).isEmpty():
         marked = look_up(members, crowded.select("box", "low", "high"), ["box"], "left")
         new_box = F.when(low.isNull(), F.col("box")).otherwise(child)
-        members = checkpointed(marked.select(F.col("box").alias("parent"), new_box.alias("box"), *others))
+        members = scratch.keep(marked.select(F.col("box").alias("parent"), new_box.alias("box"), *others))
         boxes = checkpointed(_bounding_boxes(members, "parent", "box"))
         levels.append(boxes)
     return levels, members.select("box", *others)

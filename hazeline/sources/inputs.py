@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,16 @@ def on_all_cores(payloads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``folder/NAME.parquet``, a file or a folder, partitioned or not, under its declared schema."""
+    """Reads ``folder/NAME.parquet``, a file or a folder, partitioned or not, under its declared schema.
+
+    Attributes:
+        landed_since: Leave out the responses fetched before this instant, so that a nightly job needn't
+            parse years of them again. Streams ignore it, as they read each file only once.
+    """
 
     spark: SparkSession
     folder: str
+    landed_since: datetime | None = None
 
     def path(self, name: str) -> str:
         """Where the input ``name`` lies."""
@@ -39,7 +46,9 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         schema = schemas.INPUTS[name]
         rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
-        return on_all_cores(rows) if "body" in rows.columns else rows
+        if "body" not in schema.names:
+            return rows
+        return on_all_cores(rows.where(rows.fetched_at >= self.landed_since) if self.landed_since else rows)
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The input as a file stream. The byte limit cuts a long backlog into batches of bounded size."""
