@@ -24,9 +24,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The outcome of a load: what it changed, the table's final size, and its written reports by name."""
+    """The outcome of a load: what it changed, the table's rows and their number afterwards, and its reports."""
 
     counts: MergeCounts
+    rows: DataFrame
     row_count: int
     reports: dict[str, DataFrame]
 
@@ -52,11 +53,12 @@ class Reporter:
     def load(self, table: Table, write: Callable[[], MergeCounts], reports: dict[str, DataFrame]) -> LoadResult:
         """Run ``write``, which changes ``table``, beside the writing of ``reports``, and log the outcome."""
 
-        def write_and_count() -> tuple[MergeCounts, int]:
-            return write(), table.read().count()
+        def write_and_count() -> tuple[MergeCounts, DataFrame, int]:
+            counts, rows = write(), table.read()
+            return counts, rows, rows.count()
 
-        writers = (partial(self.write, name, rows) for name, rows in reports.items())
-        (counts, row_count), *written = side_by_side(self.warehouse.spark, write_and_count, *writers)
+        writers = (partial(self.write, name, report) for name, report in reports.items())
+        (counts, rows, row_count), *written = side_by_side(self.warehouse.spark, write_and_count, *writers)
         log.info("%s: %d rows affected, of which %d are new", self.job, counts.affected, counts.inserted)
         log.info("%s: %s now has %d rows", self.job, table.spec.name, row_count)
-        return LoadResult(counts, row_count, dict(zip(reports, written)))
+        return LoadResult(counts, rows, row_count, dict(zip(reports, written)))

@@ -22,25 +22,19 @@ from hazeline.sources.warehouse import FLU, PM25, WEATHER
 def ingest_weather(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The raw weather table after the nightly job has filled its gaps from the landed responses."""
     inputs = Inputs(spark, data_dir)
-    warehouse = working_copy(inputs, WEATHER)
-    nightly.ingest_weather(inputs, warehouse, settings)
-    return warehouse.table(WEATHER).read()
+    return nightly.ingest_weather(inputs, working_copy(inputs, WEATHER), settings).rows
 
 
 def ingest_flu(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The raw flu table after the nightly job has filled its gaps with the last landed releases."""
     inputs = Inputs(spark, data_dir)
-    warehouse = working_copy(inputs, FLU)
-    nightly.ingest_flu(inputs, warehouse, settings)
-    return warehouse.table(FLU).read()
+    return nightly.ingest_flu(inputs, working_copy(inputs, FLU), settings).rows
 
 
 def ingest_pm25(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The raw PM2.5 table after the nightly sweep has merged each picked sensor's latest reading."""
     inputs = Inputs(spark, data_dir)
-    warehouse = working_copy(inputs, PM25)
-    nightly.ingest_pm25(inputs, warehouse, settings)
-    return warehouse.table(PM25).read()
+    return nightly.ingest_pm25(inputs, working_copy(inputs, PM25), settings).rows
 
 
 def nightly_run(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
@@ -58,32 +52,28 @@ def upsert_weather(spark: SparkSession, data_dir: str, settings: Settings = SNAP
     """The raw weather table after all landed responses are merged, so that revisions replace stored days."""
     inputs = Inputs(spark, data_dir)
     warehouse = working_copy(inputs, WEATHER)
-    range_loads.merge_responses(WeatherFeed(inputs), inputs["weather_payloads"], warehouse, settings)
-    return warehouse.table(WEATHER).read()
+    return range_loads.merge_responses(WeatherFeed(inputs), inputs["weather_payloads"], warehouse, settings).rows
 
 
 def upsert_flu(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The raw flu table after all landed responses are merged, so that revisions replace stored weeks."""
     inputs = Inputs(spark, data_dir)
     warehouse = working_copy(inputs, FLU)
-    range_loads.merge_responses(FluFeed(inputs), inputs["flu_payloads"], warehouse, settings)
-    return warehouse.table(FLU).read()
+    return range_loads.merge_responses(FluFeed(inputs), inputs["flu_payloads"], warehouse, settings).rows
 
 
 def upsert_pm25(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The raw PM2.5 table after the staged readings are typed, freed of repeats and merged."""
     inputs = Inputs(spark, data_dir)
     warehouse = working_copy(inputs, PM25)
-    pm25_loads.merge_staged(pm25_loads.through_lines(inputs["pm25_staging"], warehouse), warehouse, settings)
-    return warehouse.table(PM25).read()
+    staged = pm25_loads.through_lines(inputs["pm25_staging"], warehouse)
+    return pm25_loads.merge_staged(staged, warehouse, settings).rows
 
 
 def backfill_pm25(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The raw PM2.5 table after the full landed history of all known sensors is merged."""
     inputs = Inputs(spark, data_dir)
-    warehouse = working_copy(inputs, PM25)
-    pm25_loads.backfill_history(inputs["aq_payloads"], warehouse, settings)
-    return warehouse.table(PM25).read()
+    return pm25_loads.backfill_history(inputs["aq_payloads"], working_copy(inputs, PM25), settings).rows
 
 
 def refresh_pm25_daily(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
@@ -122,9 +112,7 @@ def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_legacy_flu(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The legacy flu history, moved into a new table with the raw schema and one row per region and week."""
     inputs = Inputs(spark, data_dir)
-    warehouse = working_copy(inputs)
-    repairs.migrate_legacy(inputs["flu_legacy"], warehouse, settings)
-    return warehouse.table(FLU).read()
+    return repairs.migrate_legacy(inputs["flu_legacy"], working_copy(inputs), settings).rows
 
 
 def dedupe_pm25_raw(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:

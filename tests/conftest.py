@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         # Tests run the same small plans many times, so compiling them is most of the work.
         "spark.sql.codegen.cache.maxEntries": "5000",
         # Far from UTC on purpose: no result may depend on the session's zone.
