@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 # A batch up to this size in memory is broadcast to the stored rows; a larger one is shuffled with them.
 BROADCAST_BYTES = 64 * 2**20
 
+# Spark sizes reading tasks by bytes, and repeated rows compress to almost nothing, so files are bounded in rows.
+_ROWS_PER_FILE = 10_000_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WORK_FOLDERS = ("_temporary", ".spark-staging-")
 _UNIT_KEY = b"hazeline.partition_unit"
@@ -235,6 +238,7 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
         order = (self._partition_column, *self.spec.cluster_by)
         writer = rows.select("*", self._partition()).sortWithinPartitions(*order).write.partitionBy(order[0])
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
         # Hadoop commits all task output under its attempt number, also what a killed write left there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         if overwrite_mode:
@@ -252,7 +256,7 @@ class Table:
     def _replace(self, rows: DataFrame, overwrite_mode: str, is_clustered: bool = False) -> None:
         """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing."""
         pending = self._pending.new_folder("rows")
-        rows.write.parquet(str(pending))
+        rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(str(pending))
         (pending / "_READY").write_bytes(f"{overwrite_mode} {self.partitioning.unit}".encode())
         written = self.spark.read.schema(rows.schema).parquet(str(pending))
         self._publish(written if is_clustered else self._clustered(written), overwrite_mode)
