@@ -28,16 +28,10 @@ def on_all_cores(payloads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``folder/NAME.parquet``, a file or a folder, partitioned or not, under its declared schema.
-
-    Attributes:
-        landed_since: Leave out the responses fetched before this instant, so that a nightly job needn't
-            parse years of them again. Streams ignore it, as they read each file only once.
-    """
+    """Reads ``folder/NAME.parquet``, a file or a folder, partitioned or not, under its declared schema."""
 
     spark: SparkSession
     folder: str
-    landed_since: datetime | None = None
 
     def path(self, name: str) -> str:
         """Where the input ``name`` lies."""
@@ -46,12 +40,15 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         schema = schemas.INPUTS[name]
         rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
-        if "body" not in schema.names:
-            return rows
-        return on_all_cores(rows.where(rows.fetched_at >= self.landed_since) if self.landed_since else rows)
+        return on_all_cores(rows) if "body" in schema.names else rows
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """The input as a file stream. The byte limit cuts a long backlog into batches of bounded size."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+        """The input as a file stream. The byte limit cuts a long backlog into batches of bounded size.
+
+        Spark would skip a file dated a week before the newest one, such as a backfill that was moved in.
+        With the age limit lifted, the stream remembers the name of every file that it has read.
+        """
+        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="365000d")
         # A file stream takes a folder or a pattern; this pattern matches a single file too.
         return reader.parquet(self.path("{" + name + "}"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
@@ -47,14 +49,15 @@ def table(name: str, *rows: dict | tuple) -> DataFrame:
     return frame(schemas.INPUTS[name], *rows)
 
 
-def land(folder: Path, **tables: list) -> Inputs:
-    """Add one file to each named input of ``folder``. The other inputs exist too, but may be empty."""
+def land(folder: Path, days_old: int = 0, **tables: list) -> Inputs:
+    """Add one file of that age to each named input of ``folder``. The other inputs exist too, but may be empty."""
     for name, schema in schemas.INPUTS.items():
         home = folder / f"{name}.parquet"
         if name in tables or not home.exists():
             home.mkdir(parents=True, exist_ok=True)
             # A running stream must never see half a file.
             pq.write_table(_arrow(schema, tables.get(name, [])), home / ".landing")
+            os.utime(home / ".landing", (time.time() - days_old * 86400,) * 2)
             (home / ".landing").rename(home / f"{uuid4().hex}.parquet")
     return Inputs(SparkSession.active(), str(folder))
 

@@ -56,12 +56,6 @@ def test_a_query_takes_its_settings_from_the_command_line(run, spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [("ca", 202402, 202404, 3), ("ca", 202405, 202405, 1)]
 
 
-def test_older_responses_can_be_left_out(run, warehouse):
-    for since, n_rows in (("2023-12-01T00:00:01", 0), ("2023-12-01", 2)):
-        assert run(f"ingest-flu IN OUT --landed-since {since}") == 0
-        assert warehouse.table(FLU).read().count() == n_rows
-
-
 def test_bad_ranges_and_type_conflicts_end_with_an_error_code(run, warehouse):
     assert run("ingest-weather IN OUT --end 2023-01-01") == EXIT_REFUSED
     table("flu_legacy", {"region": "ca"}).write.parquet(warehouse.table(FLU).path)

@@ -31,7 +31,7 @@ STREAMED = {
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_shuffled_batches_with_a_stop_give_the_result_of_the_whole_input(spark, data_root, tmp_path, name):
+def test_shuffled_and_backdated_batches_with_a_stop_give_the_result_of_the_whole_input(spark, data_root, tmp_path, name):
     spec, streamed = STREAMED[name]
     source = data_root / "sf0.001"
     rows = {
@@ -45,7 +45,8 @@ def test_shuffled_batches_with_a_stop_give_the_result_of_the_whole_input(spark,
     import_tables(inputs, warehouse, [spec] if spec in RAW_TABLES.values() else [])
 
     for part in range(3):
-        land(tmp_path / "inputs", **{table: rows[table][part::3] for table in streamed})
+        # Each file is dated a year before the one that landed ahead of it.
+        land(tmp_path / "inputs", days_old=366 * part, **{table: rows[table][part::3] for table in streamed})
         if part == 1:
             with stop_in_write_to(f"{spec.name}.parquet"), pytest.raises(StreamingQueryException, match="Stopped"):
                 run_streams([spec.name], inputs, StreamRunner(warehouse), SNAPSHOT)
