@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The parts of an ISO-8601 time in extended format.
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-_MINUTE = _DATE + r"[T ]\d\d:\d\d"
-_SECOND = _MINUTE + r":\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _END = r"\z"
 
+# The one form of ISO-8601 time that Spark casts as it should: extended format, with seconds and a zone.
+_COMPLETE_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE}){_END}"
+# A calendar date in basic or extended format, alone or with a time that may end after any of its parts.
+_ANY_TIME = (
+    r"^(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?:[T ](?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    rf"(?<zone>{_ZONE})?)?{_END}"
+)
+
 
 def strict_date(text: Column) -> Column:
     """A real calendar day written exactly as ``yyyy-MM-dd``; anything else gives null."""
@@ -19,19 +25,14 @@ def strict_date(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """An ISO-8601 date or date-time, in UTC unless it has an offset; anything else gives null.
+    """An ISO-8601 calendar date or date-time, in UTC unless it has an offset; anything else gives null.
 
     A plain cast would also accept a lone year or a time of day, and would read text without an
     offset in the session's zone. So each valid form is first completed to seconds and a zone.
     """
-    complete = (
-        F.when(text.rlike(_SECOND + _ZONE + _END), text)
-        .when(text.rlike(_DATE + _END), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(_SECOND + _END), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_MINUTE + _END), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(_MINUTE + _ZONE + _END), F.regexp_replace(text, _MINUTE, "$0:00"))
-    )
-    return complete.try_cast("timestamp")
+    parts = F.regexp_replace(text, _ANY_TIME, "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}")
+    completed = F.regexp_replace(F.regexp_replace(parts, "(?<=[T:])(?=[:.])", "00"), r"\.\d+" + _END, "$0Z")
+    return F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ANY_TIME), completed).try_cast("timestamp")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -72,6 +72,9 @@ def _parsed(payloads: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and so would accept text behind it. The body is therefore
     parsed as the first element of an array, and counts as valid only if its checksum is the second.
+
+    The parser also refuses a string of over 20 million characters and nesting 1,000 deep. A body beyond
+    those limits counts as malformed, and so is reported.
     """
     # A repeated key is valid JSON, and its last value counts. Spark offers this only as a session setting.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -72,6 +72,15 @@ def test_iso_times_are_utc_unless_they_have_an_offset(either_sql_mode):
     )
 
 
+def test_basic_format_lone_hours_and_comma_fractions_are_iso_times_too(either_sql_mode):
+    noon = ["20240115T120000Z", "20240115T1200", "20240115T173000+0530", "2024-01-15T12Z", "2024-01-15T04-08:00"]
+    others = {"20240115": utc("2024-01-15"), "2024-01-15T12:00:00,5Z": utc("2024-01-15T12:00:00.5")}
+    others["20240115T120000,123456789"] = utc("2024-01-15T12:00:00.123456")
+    unreadable = ["202401", "2024-0115", "20240115T12:0000", "20241315", "20240115Z", "2024-01-15T", "2024-01-15T1"]
+    cases = dict.fromkeys(noon, utc("2024-01-15T12:00")) | others | dict.fromkeys(unreadable)
+    check(times.iso_timestamp, "string", cases)
+
+
 def test_days_and_hours_of_instants_before_and_after_the_epoch():
     late, old = utc("2024-03-10T23:59:59.999999"), utc("1969-12-31T23:59:59.5")
     check(times.utc_date, "timestamp", {late: day("2024-03-10"), old: day("1969-12-31")})

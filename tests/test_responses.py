@@ -57,6 +57,13 @@ def test_only_a_whole_json_object_is_a_body():
     assert statuses(responses.statuses(air_quality.decode(payloads))) == list(cases.values())
 
 
+def test_bodies_beyond_the_parsers_limits_are_reported_and_those_within_are_read():
+    extras = ["[" * 990 + "]" * 990, "[" * 1001 + "]" * 1001, f'"{"x" * 15_000_000}"', f'"{"x" * 20_000_001}"']
+    bodies = (f'{{"meta": {extra}, "results": [1]}}' for extra in extras)
+    payloads = table("aq_payloads", *(aq_payload(n, "sensors", 1, body) for n, body in enumerate(bodies)))
+    assert tuples(responses.bad_responses(air_quality.decode(payloads)), "payload_id") == [(1,), (3,)]
+
+
 def test_weather_lists_must_hold_real_days_and_be_equally_long():
     cases = [
         ({"time": TWO_DAYS, "temperature_2m_max": [1, "n/a"], "temperature_2m_min": None}, ("ok", 2)),
