@@ -36,7 +36,7 @@ ILI_FORECASTS = TableSpec(
         origin_week_start=DATE,
     ),
     key=("region", "origin_epiweek", "horizon"),
-    partitioning=ByTime("origin_week_start", "year"),
+    partitioning=ByTime("origin_week_start", "year", "year"),
     cluster_by=("region", "origin_epiweek", "horizon"),
 )
 

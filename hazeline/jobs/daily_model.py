@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.times import utc_date
 from hazeline.jobs.pm25_loads import merge_staged
-from hazeline.operators.frames import look_up
 from hazeline.plans.models import Models
 from hazeline.settings import Settings
 from hazeline.sources import staging
@@ -29,7 +28,7 @@ PM25_DAILY = TableSpec(
         required=("measurement_date",),
     ),
     key=("measurement_date", "location_id"),
-    partitioning=ByTime("measurement_date", "month"),
+    partitioning=ByTime("measurement_date"),
     cluster_by=("location_id", "measurement_date"),
     null_keys_match=True,
 )
@@ -57,8 +56,9 @@ def load_and_refresh(staged: DataFrame, warehouse: Warehouse, settings: Settings
 
     loaded = staging.timed_readings(staged)
     site_days = loaded.select(utc_date("datetime_utc").alias("measurement_date"), "location_id").distinct()
-    nearby = raw.read_partitions(raw.partitions_of(loaded)).withColumn("measurement_date", utc_date("datetime_utc"))
-    daily.merge(_daily(look_up(nearby, site_days, PM25_DAILY.key, "left_semi"), settings))
+    # Aggregating first leaves even the busiest site one row per task and day to shuffle.
+    recomputed = _daily(raw.read_partitions(raw.partitions_of(loaded)), settings)
+    daily.merge(recomputed.join(site_days, list(PM25_DAILY.key), "left_semi"))
     return site_days
 
 

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from hazeline.jobs.setup import import_tables
 from hazeline.settings import Settings
 from hazeline.sources.inputs import Inputs
-from hazeline.sources.layout import TableSpec
+from hazeline.sources.layout import COARSE, TableSpec
 from hazeline.sources.scratch import shared_folder
 from hazeline.sources.warehouse import Warehouse
 
@@ -15,8 +15,11 @@ from hazeline.sources.warehouse import Warehouse
 SNAPSHOT = Settings(run_time=datetime(2027, 1, 6, 9, tzinfo=timezone.utc))
 
 
-def working_copy(inputs: Inputs, *tables: TableSpec) -> Warehouse:
-    """A new warehouse in the shared checkpoint folder that holds copies of the given raw tables."""
-    warehouse = Warehouse(inputs.spark, str(shared_folder(inputs.spark).new_folder("warehouse")))
+def working_copy(inputs: Inputs, *tables: TableSpec, partition_unit: str = COARSE) -> Warehouse:
+    """A new warehouse in the shared checkpoint folder that holds copies of the given raw tables.
+
+    Day partitions pay off over many nights. A copy serves one job, so it is laid out by months or years.
+    """
+    warehouse = Warehouse(inputs.spark, str(shared_folder(inputs.spark).new_folder("warehouse")), partition_unit)
     import_tables(inputs, warehouse, tables)
     return warehouse

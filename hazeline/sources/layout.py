@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import TypeVar
 
@@ -13,24 +13,43 @@ from pyspark.sql.types import StructType, TimestampType
 from hazeline.functions.times import utc_date
 
 TIME_UNITS = ("day", "month", "year")
+# Asks for few partitions, as suits a copy that is written once and then thrown away.
+COARSE = "coarse"
 
 Number = TypeVar("Number", int, Column)
 
 
 @dataclass(frozen=True)
 class ByTime:
-    """One partition per day, month or year of a date or UTC instant, such as ``part_month=202401``."""
+    """One partition per day, month or year of a date or UTC instant, such as ``part_day=20240131``.
+
+    ``coarse_unit`` is the unit of a table laid out as ``COARSE``.
+    """
 
     column: str
-    unit: str
+    unit: str = "day"
+    coarse_unit: str = "month"
 
     def __post_init__(self) -> None:
         if self.unit not in TIME_UNITS:
             raise ValueError(f"the partition unit must be one of {', '.join(TIME_UNITS)}")
 
+    def by(self, unit: str) -> ByTime:
+        """The same layout by another unit, which may be ``COARSE``."""
+        return replace(self, unit=self.coarse_unit if unit == COARSE else unit)
+
     def day(self, schema: StructType) -> Column:
         """Each row's date."""
-        return utc_date(self.column) if schema[self.column].dataType == TimestampType() else F.col(self.column)
+        return utc_date(self.column) if self._has_instants(schema) else F.col(self.column)
+
+    def ticks(self, schema: StructType) -> Column:
+        """Each row's time as a number, which is the same in every time zone."""
+        return (F.unix_micros if self._has_instants(schema) else F.unix_date)(self.column)
+
+    def not_outside(self, schema: StructType, first_tick: int, last_tick: int) -> Column:
+        """Whether a row's time is null or in that range, in a form that Parquet's statistics can answer."""
+        time = F.timestamp_micros if self._has_instants(schema) else F.date_from_unix_date
+        return F.col(self.column).between(time(F.lit(first_tick)), time(F.lit(last_tick))) | F.isnull(self.column)
 
     def of_rows(self, schema: StructType) -> Column:
         """Each row's partition, null for a row without a time."""
@@ -42,17 +61,24 @@ class ByTime:
         first, last = (self._number(day.year, day.month, day.day) for day in (start, end))
         return range(first, last + 1)
 
+    def _has_instants(self, schema: StructType) -> bool:
+        return schema[self.column].dataType == TimestampType()
+
     def _number(self, year: Number, month: Number, day: Number) -> Number:
         return {"year": year, "month": year * 100 + month, "day": year * 10_000 + month * 100 + day}[self.unit]
 
 
 @dataclass(frozen=True)
 class ByHash:
-    """A fixed number of partitions by the hash of an id, for tables whose key holds no time."""
+    """A number of partitions by the hash of an id, for tables whose key holds no time."""
 
     column: str
     buckets: int
-    unit = "bucket"
+
+    @property
+    def unit(self) -> str:
+        """The folders name their number, so that a table with another one is seen to need laying out again."""
+        return f"of_{self.buckets}"
 
     def of_rows(self, schema: StructType) -> Column:
         """Each row's partition."""

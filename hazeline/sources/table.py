@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import io
 import logging
+import math
 import secrets
 from collections import Counter, defaultdict
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +37,9 @@ log = logging.getLogger(__name__)
 # A batch up to this size in memory is broadcast to the stored rows; a larger one is shuffled with them.
 BROADCAST_BYTES = 64 * 2**20
 
+# The size that compaction aims at.
+FILE_BYTES = 128 * 2**20
+
 # Spark sizes reading tasks by bytes, and repeated rows compress to almost nothing, so files are bounded in rows.
 _ROWS_PER_FILE = 10_000_000
 
@@ -61,6 +66,20 @@ class MergeCounts:
         return self.inserted + self.updated
 
 
+@dataclass(frozen=True)
+class PartitionSize:
+    """What one partition's data files add up to."""
+
+    n_files: int
+    n_bytes: int
+    n_rows: int
+
+    def files_needed(self, file_bytes: int) -> int | None:
+        """How many files of that size would hold the partition, or None if it has no more than that."""
+        needed = math.ceil(max(self.n_bytes / file_bytes, self.n_rows / _ROWS_PER_FILE))
+        return needed if needed < self.n_files else None
+
+
 class Table:
     """The table declared by ``spec``, in the folder ``path``.
 
@@ -95,13 +114,21 @@ class Table:
         if start is None and end is None:
             return self._scan([self.path])
         start, end = start or date.min, end or date.max
-        rows = self.read_partitions(self.partitioning.of_days(start, end))
+        rows = self.read_partitions(self.partitions(start, end))
         return rows.where(self.partitioning.day(self.spec.schema).between(start.isoformat(), end.isoformat()))
 
     def read_partitions(self, partitions: Collection[int | None]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         return self._scan([path for partition, path in self._partition_paths().items() if partition in partitions])
 
+    def partitions(self, start: date | None = None, end: date | None = None) -> set[int | None]:
+        """The partitions that the table has: all of them, or those that an inclusive range of days touches."""
+        present = set(self._partition_paths())
+        if start is None and end is None:
+            return present
+        days = self.partitioning.of_days(start or date.min, end or date.max)
+        return {partition for partition in present - {None} if partition in days}
+
     def partitions_of(self, rows: DataFrame) -> set[int | None]:
         """The partitions that ``rows`` would fall in. The calendar or the bucket count bounds their number."""
         return {row[0] for row in rows.select(self._partition()).distinct().collect()}
@@ -140,31 +167,53 @@ class Table:
         """Make ``rows`` the whole content of the partitions they fall in."""
         self._replace(self._fitted(rows), "dynamic")
 
-    def compact(self, start: date, end: date) -> None:
-        """Rewrite the partitions that a range of days touches, joining the small files that loads have added."""
-        self.ensure()
-        self.replace_partitions(self.read_partitions(self.partitioning.of_days(start, end)))
+    def file_sizes(self, start: date | None = None, end: date | None = None) -> dict[int | None, PartitionSize]:
+        """The size of every partition, or of those that a range of days touches. Only file footers are read."""
+        paths = list(map(self._partition_paths().get, self.partitions(start, end)))
+        if not paths:
+            return {}
+        rows = self.spark.read.schema(self.stored_schema()).option("basePath", self.path).parquet(*paths)
+        files = rows.groupBy(self._partition_column, "_metadata.file_name", "_metadata.file_size").count()
+        sizes = files.groupBy(self._partition_column).agg(F.count("*"), F.sum("file_size"), F.sum("count"))
+        return {partition: PartitionSize(*size) for partition, *size in sizes.collect()}
+
+    def compact(self, start: date | None = None, end: date | None = None, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the partitions that have more files than their size calls for, in all days or a range of them.
 
-    def merge(self, batch: DataFrame) -> MergeCounts:
+        Joined files are smaller than their parts were, so this goes on until nothing more is to be gained.
+        """
+        self.ensure()
+        tried: dict[int | None, int] = {}
+        while True:
+            needed = {part: size.files_needed(file_bytes) for part, size in self.file_sizes(start, end).items()}
+            needed = {part: n for part, n in needed.items() if n and n < tried.get(part, n + 1)}
+            if not needed:
+                return
+            self._replace(self.read_partitions(needed), "dynamic", partial(self._in_files, n_files=needed))
+            tried |= needed
+
+    def merge(self, batch: DataFrame, is_stored: bool = False) -> MergeCounts:
         """Overwrite the stored rows that share a key with a row of ``batch``, and insert the rest.
 
         Only partitions in which a stored row really changes are rewritten. Those that merely gain
-        rows get new files, so merging the same batch again writes nothing.
+        rows get new files, so merging the same batch again writes nothing. The batch is read several
+        times, so it is first written down, unless it ``is_stored`` somewhere outside the table already.
 
         Raises:
             ValueError: if the batch holds a key twice.
         """
         schema = self.ensure()
         with Scratch(self.spark) as scratch:
-            batch = scratch.keep(conform(batch, self.spec.schema))
-            touched, n_rows, n_bytes = self._measure(batch)
+            batch = conform(batch, self.spec.schema)
+            batch = batch if is_stored else scratch.keep(batch)
+            touched, n_rows, n_bytes, in_span = self._measure(batch)
             if touched.isdisjoint(self._partition_paths()):
                 if touched:
                     self._write(self._clustered(conform(batch, schema)))
                 return MergeCounts(inserted=n_rows)
 
             merge = KeyedMerge(self.spec.key, self.spec.null_keys_match, broadcast_batch=n_bytes <= BROADCAST_BYTES)
-            changes = scratch.keep(merge.find_changes(self.read_partitions(touched), batch))
+            changes = scratch.keep(merge.find_changes(self.read_partitions(touched).where(in_span), batch))
             counts, partitions = Counter(), defaultdict(set)
             for partition, change, count in changes.groupBy(self._partition(), CHANGE).count().collect():
                 counts[change] += count
@@ -172,29 +221,33 @@ class Table:
 
             if rewritten := partitions[UPDATED]:
                 rows = merge.apply_changes(self.read_partitions(rewritten), changes.where(self._is_in(rewritten)))
-                # Beside a broadcast batch the stored rows stay clustered, so they need no shuffle at all.
-                self._replace(rows, "dynamic", is_clustered=merge.broadcast_batch)
+                self._replace(rows, "dynamic")
             if extended := partitions[INSERTED] - rewritten:
                 inserts = changes.where((F.col(CHANGE) == INSERTED) & self._is_in(extended))
                 self._write(self._clustered(conform(inserts, schema)))
             return MergeCounts(**counts)
 
-    def _measure(self, batch: DataFrame) -> tuple[set[int | None], int, int]:
-        """A batch's partitions, rows and bytes in memory. Refuses a batch that repeats a key."""
+    def _measure(self, batch: DataFrame) -> tuple[set[int | None], int, int, Column]:
+        """A batch's partitions, rows, bytes in memory and span of time. Refuses a batch that repeats a key."""
+        by_time = isinstance(self.partitioning, ByTime)
+        tick = self.partitioning.ticks(self.spec.schema) if by_time else F.lit(None).cast("long")
         texts = (F.zeroifnull(F.octet_length(f.name)) for f in batch.schema if f.dataType == StringType())
         row_bytes = sum(texts, F.lit(16 * len(batch.columns)))
         per_key = batch.groupBy(self._partition(), *self.spec.key).agg(
-            F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")
+            F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes"), F.min(tick).alias("tick")
         )
-        sizes = per_key.groupBy(self._partition_column).agg(F.count("*"), F.sum("n_rows"), F.sum("n_bytes"))
-        parts = sizes.toDF("partition", "n_keys", "n_rows", "n_bytes").collect()
+        figures = F.count("*"), F.sum("n_rows"), F.sum("n_bytes"), F.array(F.min("tick"), F.max("tick"))
+        sizes = per_key.groupBy(self._partition_column).agg(*figures)
+        parts = sizes.toDF("partition", "n_keys", "n_rows", "n_bytes", "ticks").collect()
         if any(part.n_keys < part.n_rows for part in parts):
             raise ValueError(f"the batch for {self.spec.name} repeats a key of ({', '.join(self.spec.key)})")
-        return {p.partition for p in parts}, sum(p.n_rows for p in parts), sum(p.n_bytes for p in parts)
+        ticks = [tick for part in parts for tick in part.ticks if tick is not None]
+        in_span = self.partitioning.not_outside(self.spec.schema, min(ticks), max(ticks)) if ticks else F.lit(True)
+        return {p.partition for p in parts}, sum(p.n_rows for p in parts), sum(p.n_bytes for p in parts), in_span
 
     def _use_unit(self, unit: str | None) -> None:
         declared = self.spec.partitioning
-        self.partitioning = replace(declared, unit=unit) if unit and isinstance(declared, ByTime) else declared
+        self.partitioning = declared.by(unit) if unit and isinstance(declared, ByTime) else declared
         self._partition_column = f"part_{self.partitioning.unit}"
 
     def _is_partition(self, entry: str) -> bool:
@@ -235,6 +288,15 @@ class Table:
         tagged = rows.select("*", self._partition(), F.spark_partition_id().alias("_origin"))
         return tagged.repartitionByRange(self._partition_column, *self.spec.cluster_by, "_origin").select(*rows.columns)
 
+    def _in_files(self, rows: DataFrame, n_files: dict[int | None, int]) -> DataFrame:
+        """Rows dealt out so that each partition is written by at most its number of tasks."""
+        several = ", ".join(f"'{partition}', {n}" for partition, n in n_files.items() if n > 1) or "'', 1"
+        of_partition = F.try_element_at(F.expr(f"map({several})"), F.nvl(self._partition().cast("string"), F.lit("None")))
+        file = F.pmod(F.xxhash64(*self.spec.cluster_by, F.spark_partition_id()), F.nvl(of_partition, F.lit(1)))
+        n_tasks = min(sum(n_files.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        tagged = rows.select("*", self._partition(), file.alias("_file"))
+        return tagged.repartition(max(n_tasks, *n_files.values()), self._partition_column, "_file").select(*rows.columns)
+
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
         order = (self._partition_column, *self.spec.cluster_by)
         writer = rows.select("*", self._partition()).sortWithinPartitions(*order).write.partitionBy(order[0])
@@ -253,13 +315,13 @@ class Table:
             raise ValueError(f"{self.path} can't be rewritten, as it also holds {', '.join(foreign)}")
         self._replace(rows, "static")
 
-    def _replace(self, rows: DataFrame, overwrite_mode: str, is_clustered: bool = False) -> None:
+    def _replace(self, rows: DataFrame, overwrite_mode: str, deal: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing."""
         pending = self._pending.new_folder("rows")
         rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(str(pending))
         (pending / "_READY").write_bytes(f"{overwrite_mode} {self.partitioning.unit}".encode())
         written = self.spark.read.schema(rows.schema).parquet(str(pending))
-        self._publish(written if is_clustered else self._clustered(written), overwrite_mode)
+        self._publish((deal or self._clustered)(written), overwrite_mode)
         # The marker goes first, so that a half-removed folder is never taken for a complete one.
         pending.remove("_READY")
         pending.remove()

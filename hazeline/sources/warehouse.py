@@ -14,7 +14,7 @@ WEATHER = TableSpec(
     name="weather_raw",
     schema=schemas.WEATHER_RAW,
     key=("date", "point_id"),
-    partitioning=ByTime("date", "month"),
+    partitioning=ByTime("date"),
     cluster_by=("point_id", "date"),
 )
 
@@ -22,7 +22,7 @@ FLU = TableSpec(
     name="flu_raw",
     schema=schemas.FLU_RAW,
     key=("region", "epiweek"),
-    partitioning=ByTime("week_start", "year"),
+    partitioning=ByTime("week_start", coarse_unit="year"),
     cluster_by=("region", "epiweek"),
 )
 
@@ -30,7 +30,7 @@ PM25 = TableSpec(
     name="pm25_raw",
     schema=schemas.PM25_RAW,
     key=("sensor_id", "location_id", "datetime_utc"),
-    partitioning=ByTime("datetime_utc", "month"),
+    partitioning=ByTime("datetime_utc"),
     cluster_by=("location_id", "sensor_id", "datetime_utc"),
 )
 
@@ -42,7 +42,8 @@ class Warehouse:
     """A folder of tables. Each lies in ``root/NAME.parquet``, so the folder can also be read as ``Inputs``.
 
     Attributes:
-        partition_unit: "day", "month" or "year" to lay all time-partitioned tables out by that unit.
+        partition_unit: "day", "month", "year" or "coarse" to lay all time-partitioned tables out that way.
+            Without it, the raw tables are created with a partition per day.
     """
 
     spark: SparkSession

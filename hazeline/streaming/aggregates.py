@@ -26,7 +26,7 @@ PM25_WEATHER = TableSpec(
         temp_min=DOUBLE,
     ),
     key=("measurement_date", "location_id"),
-    partitioning=ByTime("measurement_date", "month"),
+    partitioning=ByTime("measurement_date"),
     cluster_by=("location_id", "measurement_date"),
     null_keys_match=True,
 )
@@ -45,7 +45,7 @@ FETCH_HEALTH = TableSpec(
         feed=STRING, hour_start=TIMESTAMP, n_ok=LONG, n_empty=LONG, n_failed=LONG, n_malformed=LONG, n_records=LONG
     ),
     key=("feed", "hour_start"),
-    partitioning=ByTime("hour_start", "year"),
+    partitioning=ByTime("hour_start", "year", "year"),
     cluster_by=("feed", "hour_start"),
 )
 

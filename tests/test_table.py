@@ -52,7 +52,7 @@ def test_a_merge_overwrites_every_copy_of_a_key_and_leaves_other_files_alone(rea
     assert readings.merge(table("pm25_raw", *batch)) == MergeCounts(inserted=2, updated=1, unchanged=1)
     assert tuples(readings.read(), "value", "unit") == [(value, None) for value in (3.0, 4.0, 5.0, 7.0, 8.0, 9.0, 9.0)]
     replaced = before.items() - data_files(readings.path).items()
-    assert {Path(name).parent.name for name, _ in replaced} == {"part_month=202401"}
+    assert {Path(name).parent.name for name, _ in replaced} == {"part_day=20240131"}
 
 
 def test_merging_again_or_merging_nothing_writes_nothing(readings):
@@ -97,22 +97,55 @@ def test_overwriting_replaces_all_rows_even_with_rows_of_the_table_itself(readin
 def test_reading_a_range_opens_only_its_partitions(readings):
     rows = readings.read(day("2024-02-01"), day("2024-02-01"))
     assert tuples(rows, "value") == [(4.0,)]
-    assert {Path(name).parent.name for name in rows.inputFiles()} == {"part_month=202402"}
+    assert {Path(name).parent.name for name in rows.inputFiles()} == {"part_day=20240201"}
     assert readings.read(start=day("2024-02-02")).count() == 0
 
 
 def test_files_are_sorted_by_entity(warehouse):
-    stored = warehouse.table(WEATHER)
+    stored = replace(warehouse, partition_unit="month").table(WEATHER)
     stored.append(table("weather_raw", *(weather_row(p, f"2024-01-0{n}") for n in (1, 2) for p in "cab")))
     (file,) = data_files(stored.path)
     assert pq.read_table(local(stored.path) / file)["point_id"].to_pylist() == list("aabbcc")
 
 
-def test_compacting_joins_files_and_keeps_the_rest_of_a_partition(readings):
-    readings.append(table("pm25_raw", reading(2, 2, "2024-02-20", 6.0)))
-    readings.compact(day("2024-02-10"), day("2024-02-10"))
-    assert sum("=202402" in name for name in data_files(readings.path)) == 1
-    assert values(readings) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+def test_one_correction_rewrites_one_day_and_merges_do_not_multiply_its_files(warehouse):
+    stored = warehouse.table(PM25)
+    stored.append(table("pm25_raw", *(reading(n, n, f"2024-01-0{1 + n % 3}") for n in range(300))))
+    before = data_files(stored.path)
+    for night in (1, 2):
+        inserts = (reading(1000 * night + n, n, "2024-01-02") for n in range(100))
+        stored.merge(table("pm25_raw", reading(1, 1, "2024-01-02", float(night)), *inserts).repartition(4))
+    after = data_files(stored.path)
+    assert {Path(name).parent.name for name, _ in before.items() ^ after.items()} == {"part_day=20240102"}
+    assert len(after) == len(before) == 3
+
+
+def test_compacting_joins_the_files_of_its_range_and_leaves_compact_partitions_alone(readings):
+    def files_per_day():
+        return {partition: size.n_files for partition, size in readings.file_sizes().items()}
+
+    readings.append(table("pm25_raw", reading(2, 2, FEBRUARY, 6.0), reading(2, 2, None, 7.0)))
+    january = {name: time for name, time in data_files(readings.path).items() if "=20240131" in name}
+    readings.compact(day("2024-01-01"), day("2024-02-10"))
+    assert files_per_day() == {20240131: 1, 20240201: 1, None: 2}
+    with stop_in_overwrite(), pytest.raises(Stopped):
+        readings.compact()
+    readings.compact()
+    assert files_per_day() == {20240131: 1, 20240201: 1, None: 1}
+    assert january.items() < data_files(readings.path).items()
+    assert values(readings) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+
+
+def test_a_large_partition_is_compacted_to_several_files_and_only_once(warehouse):
+    stored = warehouse.table(PM25)
+    for part in range(8):
+        stored.append(table("pm25_raw", *(reading(n, n, MARCH, n / 7) for n in range(part, 16_000, 8))))
+    file_bytes = stored.file_sizes()[20240315].n_bytes // 4
+    stored.compact(file_bytes=file_bytes)
+    files = data_files(stored.path)
+    stored.compact(file_bytes=file_bytes)
+    assert 1 < len(files) <= 5 and data_files(stored.path) == files
+    assert stored.read().count() == 16_000
 
 
 def test_a_table_in_another_shape_gains_columns_and_layout_and_keeps_its_extras(warehouse):
@@ -121,7 +154,7 @@ def test_a_table_in_another_shape_gains_columns_and_layout_and_keeps_its_extras(
     old.write.parquet(stored.path)
     stored.ensure()
     files = data_files(stored.path)
-    assert {Path(name).parent.name for name in files} == {"part_year=2024"}
+    assert {Path(name).parent.name for name in files} == {"part_day=20240101"}
     assert stored.ensure().names == [*old.columns, "ili"]
     assert data_files(stored.path) == files
 
@@ -160,9 +193,9 @@ def test_a_folder_that_holds_something_else_is_never_cleared(warehouse):
 
 
 def test_a_chosen_partition_unit_is_applied_once_and_then_remembered(spark, warehouse, readings):
-    Warehouse(spark, warehouse.root, partition_unit="day").table(PM25).ensure()
+    Warehouse(spark, warehouse.root, partition_unit="month").table(PM25).ensure()
     files = data_files(readings.path)
-    assert {"part_day=20240131", "part_day=20240201"} < {Path(name).parent.name for name in files}
+    assert {"part_month=202401", "part_month=202402"} < {Path(name).parent.name for name in files}
     again = warehouse.table(PM25)
     again.ensure()
     assert data_files(readings.path) == files
@@ -203,7 +236,7 @@ def test_a_finished_merge_leaves_no_intermediate_files(spark, readings):
 
 def test_files_that_a_killed_append_left_uncommitted_never_join_the_table(readings):
     # Where Hadoop's committer keeps a finished task's files until the whole write commits.
-    leftover = local(readings.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "part_month=202403"
+    leftover = local(readings.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "part_day=20240315"
     batch = table("pm25_raw", reading(1, 1, MARCH, 8.0))
     batch.write.parquet(str(leftover))
     readings.merge(batch)
