@@ -76,6 +76,7 @@ _SETTINGS = {
     "calendar_weeks": (int, "how far back the week calendar reaches"),
     "silver_schema": (str, "catalog schema of the silver models"),
     "gold_schema": (str, "catalog schema of the gold models"),
+    "sensor_buckets": (int, "partitions of the table of current conditions"),
 }
 
 _ARGUMENTS = {

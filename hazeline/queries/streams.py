@@ -10,7 +10,7 @@ from hazeline.settings import Settings
 from hazeline.sources.inputs import Inputs
 from hazeline.sources.layout import TableSpec
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
-from hazeline.streaming.aggregates import CURRENT_CONDITIONS, FETCH_HEALTH, PM25_WEATHER
+from hazeline.streaming.aggregates import CURRENT_CONDITIONS, FETCH_HEALTH, PM25_WEATHER, daily_figures
 from hazeline.streaming.catalogue import run_streams
 from hazeline.streaming.outages import SENSOR_OUTAGES, outages_at
 from hazeline.streaming.runner import StreamRunner
@@ -38,7 +38,7 @@ def stream_upsert(spark: SparkSession, data_dir: str, settings: Settings = SNAPS
 
 def stream_pm25_weather(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Each site's daily PM2.5 and that date's temperatures, kept current from a stream of readings."""
-    return _streamed(spark, data_dir, settings, PM25_WEATHER).table(PM25_WEATHER).read()
+    return daily_figures(_streamed(spark, data_dir, settings, PM25_WEATHER).table(PM25_WEATHER).read())
 
 
 def stream_latest_per_sensor(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:

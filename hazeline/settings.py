@@ -45,6 +45,7 @@ class Settings:
         calendar_weeks: How far back the week calendar reaches.
         silver_schema: Catalog schema of the cleaned and rolled-up models.
         gold_schema: Catalog schema of the joined models.
+        sensor_buckets: Partitions of the table of current conditions. A batch rewrites those of its sensors.
     """
 
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(microsecond=0))
@@ -60,11 +61,12 @@ class Settings:
     calendar_weeks: int = 312
     silver_schema: str = "silver"
     gold_schema: str = "gold"
+    sensor_buckets: int = 64
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:
             raise ValueError("run_time needs a time zone")
-        for name in ("weeks_per_chunk", "sensors_per_box"):
+        for name in ("weeks_per_chunk", "sensors_per_box", "sensor_buckets"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
         for name in ("lookback_hours", "fallback_days", "calendar_weeks"):

@@ -1,15 +1,19 @@
-"""Tables kept current by streaming aggregates. Spark's state holds one small row per row of the table."""
+"""Aggregate tables kept current from streams. Spark's state holds at most a row per sensor, or per feed and hour."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.times import hour_start, utc_date
+from hazeline.settings import Settings
 from hazeline.sources.layout import ByHash, ByTime, TableSpec
 from hazeline.sources.responses import EMPTY, FAILED, MALFORMED, OK
 from hazeline.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, columns
+from hazeline.sources.scratch import Scratch, checkpointed
 from hazeline.streaming.runner import StreamRunner
 
 PM25_WEATHER = TableSpec(
@@ -24,6 +28,8 @@ PM25_WEATHER = TableSpec(
         temp_mean=DOUBLE,
         temp_max=DOUBLE,
         temp_min=DOUBLE,
+        pm25_total=DOUBLE,
+        last_batch=LONG,
     ),
     key=("measurement_date", "location_id"),
     partitioning=ByTime("measurement_date"),
@@ -35,7 +41,7 @@ CURRENT_CONDITIONS = TableSpec(
     name="current_conditions",
     schema=columns(sensor_id=LONG, location_id=LONG, datetime_utc=TIMESTAMP, value=DOUBLE, unit=STRING),
     key=("sensor_id",),
-    partitioning=ByHash("sensor_id", buckets=8),
+    partitioning=ByHash("sensor_id", Settings.sensor_buckets),
     cluster_by=("sensor_id",),
 )
 
@@ -51,30 +57,52 @@ FETCH_HEALTH = TableSpec(
 
 
 def track_pm25_weather(readings: DataFrame, weather_daily: DataFrame, runner: StreamRunner) -> StreamingQuery:
-    """Keep each site's daily PM2.5, beside that date's temperatures from the static daily weather model."""
-    daily = (
-        readings.where(F.col("datetime_utc").isNotNull())
-        .groupBy(utc_date("datetime_utc").alias("measurement_date"), "location_id")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.avg("value").alias("pm25_avg"),
-            F.max("value").alias("pm25_max"),
-            F.min("value").alias("pm25_min"),
-        )
-    )
+    """Keep each site's daily PM2.5, beside that date's temperatures from the static daily weather model.
+
+    The table is the only state. Each row carries its running total and the last batch added to it, so
+    a batch touches just its own days, and a replay skips the rows that it has already reached.
+    """
+    table = runner.warehouse.table(PM25_WEATHER)
+    table.ensure()
     # One row per calendar day at any data size, so it is safe to broadcast.
-    temperatures = F.broadcast(weather_daily.withColumnRenamed("date", "measurement_date"))
-    return runner.keep_current(PM25_WEATHER, daily.join(temperatures, "measurement_date", "left"))
+    temperatures = F.broadcast(checkpointed(weather_daily.withColumnRenamed("date", "measurement_date")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(table.spark) as scratch:
+            site_days = batch.groupBy(utc_date("datetime_utc"), "location_id")
+            figures = site_days.agg(F.count("value"), F.sum("value"), F.max("value"), F.min("value"))
+            new = scratch.keep(figures.toDF(*PM25_WEATHER.key, "n", "total", "high", "low"))
+            old = table.read_partitions(table.partitions_of(new))
+            both = new.join(old, [new[name].eqNullSafe(old[name]) for name in PM25_WEATHER.key], "left")
+            added = both.where(~F.col("last_batch").eqNullSafe(batch_id)).select(
+                *(new[name] for name in PM25_WEATHER.key),
+                (F.zeroifnull("n_values") + F.col("n")).alias("n_values"),
+                (F.zeroifnull("pm25_total") + F.zeroifnull("total")).alias("pm25_total"),
+                F.greatest("pm25_max", "high").alias("pm25_max"),
+                F.least("pm25_min", "low").alias("pm25_min"),
+                F.lit(batch_id).alias("last_batch"),
+            )
+            daily = added.withColumn("pm25_avg", F.try_divide("pm25_total", "n_values"))
+            table.merge(daily.join(temperatures, "measurement_date", "left"))
+
+    timed = readings.select("location_id", "datetime_utc", "value").dropna(subset="datetime_utc")
+    return runner.start(PM25_WEATHER.name, timed, write)
+
+
+def daily_figures(live_rows: DataFrame) -> DataFrame:
+    """The rows that ``track_pm25_weather`` keeps, without its bookkeeping."""
+    return live_rows.drop("pm25_total", "last_batch")
 
 
-def track_current_conditions(readings: DataFrame, runner: StreamRunner) -> StreamingQuery:
+def track_current_conditions(readings: DataFrame, runner: StreamRunner, buckets: int) -> StreamingQuery:
     """Keep each sensor's newest reading. Ties go to the greatest value, then site, then unit."""
     newest = (
         readings.dropna(subset=["sensor_id", "datetime_utc"])
         .groupBy("sensor_id")
         .agg(F.max(F.struct("datetime_utc", "value", "location_id", "unit")).alias("reading"))
     )
-    return runner.keep_current(CURRENT_CONDITIONS, newest.select("sensor_id", "reading.*"))
+    spec = replace(CURRENT_CONDITIONS, partitioning=ByHash("sensor_id", buckets))
+    return runner.keep_current(spec, newest.select("sensor_id", "reading.*"))
 
 
 def track_fetch_health(statuses: DataFrame, runner: StreamRunner) -> StreamingQuery:

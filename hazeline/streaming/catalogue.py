@@ -33,14 +33,12 @@ def _pm25_weather(inputs: Inputs, runner: StreamRunner, settings: Settings) -> S
     return aggregates.track_pm25_weather(inputs.stream("pm25_raw"), weather_daily, runner)
 
 
-def _current_conditions(inputs: Inputs, runner: StreamRunner, _: Settings) -> StreamingQuery:
-    return aggregates.track_current_conditions(inputs.stream("pm25_raw"), runner)
+def _current_conditions(inputs: Inputs, runner: StreamRunner, settings: Settings) -> StreamingQuery:
+    return aggregates.track_current_conditions(inputs.stream("pm25_raw"), runner, settings.sensor_buckets)
 
 
-def _outages(inputs: Inputs, runner: StreamRunner, settings: Settings) -> StreamingQuery:
-    # A stream that keeps running outlives its start time, so only a single pass is cut off there.
-    until = None if runner.interval else settings.run_time
-    return outages.track_outages(inputs.stream("pm25_raw"), runner, until)
+def _outages(inputs: Inputs, runner: StreamRunner, _: Settings) -> StreamingQuery:
+    return outages.track_outages(inputs.stream("pm25_raw"), runner)
 
 
 def _fetch_health(inputs: Inputs, runner: StreamRunner, _: Settings) -> StreamingQuery:

@@ -1,9 +1,12 @@
 """Tracking when sensors fall silent.
 
-The table holds each sensor's spells of service, in which no two consecutive readings are further apart
-than the tolerance, each with the start of the next spell. The time between two spells is an outage.
-Spells can be joined in any order and any number of times with the same result, so they are all the
-state there is: a late reading extends, adds or bridges spells, and a replay changes nothing.
+The table holds each sensor's *silences*: the times between consecutive readings that are longer than the
+tolerance, and the endless ones before its first reading and after its last. The silences of two sets of
+readings together are the overlaps of their own, whatever the order and however often a set is added. So
+silences are all the state there is: a late reading shortens, splits or removes one, and a replay changes nothing.
+
+A silence is stored under the day on which it ends, and the open ones lie apart. A batch can only change
+those that end after its first reading, so older partitions are neither read nor written.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.sources.layout import ByHash, TableSpec
+from hazeline.functions.times import utc_date
+from hazeline.operators.frames import stack
+from hazeline.operators.ranking import first_per_key
+from hazeline.sources.layout import ByTime, TableSpec
 from hazeline.sources.schemas import LONG, TIMESTAMP, columns
 from hazeline.sources.scratch import Scratch
 from hazeline.streaming.runner import StreamRunner
@@ -23,59 +29,79 @@ TOLERANCE = timedelta(hours=48)
 
 SENSOR_OUTAGES = TableSpec(
     name="sensor_outages",
-    schema=columns(sensor_id=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP, next_seen=TIMESTAMP),
-    key=("sensor_id", "first_seen"),
-    partitioning=ByHash("sensor_id", buckets=8),
-    cluster_by=("sensor_id", "first_seen"),
+    schema=columns(sensor_id=LONG, last_seen=TIMESTAMP, next_seen=TIMESTAMP),
+    key=("sensor_id", "next_seen"),
+    partitioning=ByTime("next_seen", coarse_unit="year"),
+    cluster_by=("sensor_id", "next_seen"),
+    null_keys_match=True,
 )
 
 
-def track_outages(
-    readings: DataFrame, runner: StreamRunner, until: datetime | None = None, tolerance: timedelta = TOLERANCE
-) -> StreamingQuery:
-    """Keep the outage table current from a stream of readings, ignoring those after ``until`` if it is given."""
+def track_outages(readings: DataFrame, runner: StreamRunner, tolerance: timedelta = TOLERANCE) -> StreamingQuery:
+    """Keep the table of silences current from a stream of readings. Every reading with a sensor and a time counts."""
     table = runner.warehouse.table(SENSOR_OUTAGES)
     table.ensure()
-    timed = readings.select("sensor_id", "datetime_utc").dropna()
-    if until:
-        timed = timed.where(F.col("datetime_utc") <= until)
 
     def write(batch: DataFrame, _: int) -> None:
         with Scratch(table.spark) as scratch:
-            new = scratch.keep(_short_spells(batch, tolerance))
-            known = table.read_partitions(table.partitions_of(new)).drop("next_seen")
-            table.replace_partitions(_joined(known.unionByName(new), tolerance))
+            own = scratch.keep(_silences(batch, tolerance))
+            first_day = own.agg(utc_date(F.min("next_seen"))).first()[0]
+            if first_day is None:
+                return
+            stored = table.read_partitions(table.partitions(start=first_day) | {None})
+            changed = scratch.keep(_changes(stored, own, tolerance))
+            if partitions := table.partitions_of(changed):
+                old = table.read_partitions(partitions)
+                same_key = [old[name].eqNullSafe(changed[name]) for name in SENSOR_OUTAGES.key]
+                # One write for all partitions, so that a stop can't keep one half of a split silence.
+                table.replace_partitions(old.join(changed, same_key, "left_anti").unionByName(changed))
+
+    return runner.start(SENSOR_OUTAGES.name, readings.select("sensor_id", "datetime_utc").dropna(), write)
 
-    return runner.start(SENSOR_OUTAGES.name, timed, write)
 
+def outages_at(silences: DataFrame, now: datetime, tolerance: timedelta = TOLERANCE) -> DataFrame:
+    """The outages, with their ``silent_hours``, as if no reading after ``now`` were known.
 
-def outages_at(spells: DataFrame, now: datetime, tolerance: timedelta = TOLERANCE) -> DataFrame:
-    """The table's outages with their ``silent_hours``. One that still lasts at ``now`` has no ``next_seen``."""
-    silence = _micros_between("last_seen", F.coalesce("next_seen", F.lit(now)))
-    hours = (silence / _micros(timedelta(hours=1))).alias("silent_hours")
-    return spells.where(silence > _micros(tolerance)).select("sensor_id", "last_seen", "next_seen", hours)
+    One that still lasts at ``now`` has no ``next_seen``.
+    """
+    ended = F.when(F.col("next_seen") <= now, F.col("next_seen"))
+    length = _micros_between("last_seen", F.coalesce(ended, F.lit(now)))
+    hours = (length / _micros(timedelta(hours=1))).alias("silent_hours")
+    return silences.where(length > _micros(tolerance)).select("sensor_id", "last_seen", ended.alias("next_seen"), hours)
 
 
-def _short_spells(readings: DataFrame, tolerance: timedelta) -> DataFrame:
-    """One spell per sensor and time slot as long as the tolerance, which no outage can lie within.
+def _silences(readings: DataFrame, tolerance: timedelta) -> DataFrame:
+    """No silence fits in a time slot as long as the tolerance, so only each slot's first and last reading matter.
 
-    So a sensor is left with a row every two days at most, however often it reports.
+    That leaves a sensor a row every two days at most, however often it reports.
     """
     slot = F.expr(f"unix_micros(datetime_utc) - pmod(unix_micros(datetime_utc), {_micros(tolerance)})")
-    bounds = F.min("datetime_utc").alias("first_seen"), F.max("datetime_utc").alias("last_seen")
-    return readings.groupBy("sensor_id", slot.alias("slot")).agg(*bounds).drop("slot")
-
-
-def _joined(spells: DataFrame, tolerance: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("sensor_id").orderBy("first_seen")
-    seen_so_far = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.withColumn("resumes", _micros_between(seen_so_far, "first_seen") > _micros(tolerance))
-        .withColumn("spell", F.count_if("resumes").over(in_time))
-        .groupBy("sensor_id", "spell")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .withColumn("next_seen", F.lead("first_seen").over(in_time))
+    bounds = F.min("datetime_utc").alias("first"), F.max("datetime_utc").alias("last")
+    in_time = Window.partitionBy("sensor_id").orderBy("slot")
+    slots = readings.groupBy("sensor_id", slot.alias("slot")).agg(*bounds)
+    slots = slots.withColumns({"before": F.lag("last").over(in_time), "is_last": F.lead("slot").over(in_time).isNull()})
+    around = F.expr("array(struct(before AS a, first AS b), if(is_last, struct(last AS a, timestamp(NULL) AS b), NULL))")
+    silences = slots.select("sensor_id", F.inline(F.array_compact(around))).toDF(*SENSOR_OUTAGES.schema.names)
+    return silences.where(_is_long(tolerance))
+
+
+def _changes(stored: DataFrame, own: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The rows that a batch's ``own`` silences add or alter. A silence that is gone stays, with no length."""
+    sensors = own.where("next_seen IS NULL").select("sensor_id")
+    known = stored.join(sensors, "sensor_id", "left_semi")
+    silent_so_far = sensors.join(stored.where("next_seen IS NULL"), "sensor_id", "left_anti")
+    overlaps = (
+        stack([known, silent_so_far])
+        .join(own.toDF("sensor_id", "since", "until"), "sensor_id")
+        .selectExpr("sensor_id", "greatest(last_seen, since) AS last_seen", "least(next_seen, until) AS next_seen")
+        .where(_is_long(tolerance))
     )
+    emptied = known.dropna(subset="next_seen").withColumn("last_seen", F.col("next_seen"))
+    return first_per_key(stack([overlaps, emptied]), SENSOR_OUTAGES.key, ["last_seen"]).subtract(known)
+
+
+def _is_long(tolerance: timedelta) -> Column:
+    return F.coalesce(_micros_between("last_seen", "next_seen") > _micros(tolerance), F.lit(True))
 
 
 def _micros(span: timedelta) -> int:

@@ -2,18 +2,21 @@
 
 A raw table doesn't record how its rows ranked, so each stream keeps a ledger: the key and precedence of
 every row it has loaded. The ledger grows like the table, which is why it is a time-partitioned table
-and not Spark state. A batch reads only the partitions it touches and only appends to them.
+and not Spark state. A batch reads only the partitions it touches and only appends to them;
+``compact_ledger`` removes the entries that later ones have outranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hazeline.plans.batches import last_staged, winners
 from hazeline.plans.feeds import RangeFeed
@@ -44,6 +47,19 @@ def upsert_staged(staged: DataFrame, runner: StreamRunner) -> StreamingQuery:
     return upsert.start(staged)
 
 
+def compact_ledger(runner: StreamRunner, table: Table, start: date | None = None, end: date | None = None) -> None:
+    """Leave one entry per key in a raw table's ledger, in all days or a range. Its stream must not be running."""
+    entry = _ledger(runner, table, table.spec.schema).stored_schema()
+    if entry is None:
+        return
+    ledger = _ledger(runner, table, entry)
+    ledger.ensure()
+    repeated = ledger.read(start, end).groupBy(*entry.names[:-1]).count().where("count > 1")
+    if partitions := ledger.partitions_of(repeated):
+        ledger.replace_partitions(winners(ledger.read_partitions(partitions), table.spec.key, F.col("precedence")))
+    ledger.compact(start, end)
+
+
 @dataclass(frozen=True)
 class _Upsert:
     """A stream into one raw table.
@@ -75,21 +91,22 @@ class _Upsert:
 
     def _load(self, candidates: DataFrame, scratch: Scratch) -> None:
         key = list(self.table.spec.key)
-        best = scratch.keep(winners(candidates, key, self.precedence).withColumn("precedence", self.precedence))
-        ledger = self._ledger(best)
+        best = winners(candidates, key, self.precedence).withColumn("precedence", self.precedence)
+        # The ledger's columns take their types from a batch.
+        entry = best.select(*dict.fromkeys([*key, self.table.partitioning.column]), "precedence").schema
+        ledger = _ledger(self.runner, self.table, entry)
+        ledger.ensure()
         if not ledger.is_empty():
-            loaded = ledger.read_partitions(ledger.partitions_of(best))
+            loaded = ledger.read_partitions(ledger.partitions_of(candidates))
             outranks = [loaded[name] == best[name] for name in key] + [loaded.precedence > best.precedence]
             # With the ledger on the left, a small batch can be broadcast to it.
-            best = scratch.keep(best.join(loaded.join(best, outranks, "left_semi").select(*key), key, "left_anti"))
+            best = best.join(loaded.join(best, outranks, "left_semi").select(*key), key, "left_anti")
+        best = scratch.keep(best)
         # A row doesn't outrank itself, so a replay completes both writes, whichever a stop cut short.
-        side_by_side(scratch.spark, partial(self.table.merge, best), partial(ledger.append, best))
-
-    def _ledger(self, best: DataFrame) -> Table:
-        """The ledger, laid out like the table. Its columns take their types from a batch."""
-        spec = self.table.spec
-        entry = best.select(*dict.fromkeys([*spec.key, spec.partitioning.column]), "precedence").schema
-        path, unit = self.runner.path(spec.name, "ledger"), self.table.partitioning.unit
-        ledger = Table(self.table.spark, path, replace(spec, schema=entry), unit)
-        ledger.ensure()
-        return ledger
+        side_by_side(scratch.spark, partial(self.table.merge, best, is_stored=True), partial(ledger.append, best))
+
+
+def _ledger(runner: StreamRunner, table: Table, entry: StructType) -> Table:
+    """The ledger of a raw table, laid out like it."""
+    spec = replace(table.spec, schema=entry)
+    return Table(table.spark, runner.path(spec.name, "ledger"), spec, table.partitioning.unit)

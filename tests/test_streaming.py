@@ -1,7 +1,9 @@
 """Streams must end with the same table however their input is ordered, cut, stopped or replayed."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +13,11 @@ from hazeline.jobs.setup import import_tables
 from hazeline.queries.expected import expected_sql
 from hazeline.queries.snapshot import SNAPSHOT
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
-from hazeline.streaming.aggregates import CURRENT_CONDITIONS, FETCH_HEALTH, PM25_WEATHER
+from hazeline.streaming.aggregates import CURRENT_CONDITIONS, FETCH_HEALTH, PM25_WEATHER, daily_figures
 from hazeline.streaming.catalogue import STREAMS, run_streams
 from hazeline.streaming.outages import SENSOR_OUTAGES, outages_at
 from hazeline.streaming.runner import StreamRunner
+from hazeline.streaming.upserts import compact_ledger
 from tests.builders import RUN_TIME, SETTINGS, data_files, land, local, reading, staged, tuples
 from tests.comparison import assert_matches_sql
 from tests.faults import stop_in_write_to
@@ -55,6 +58,7 @@ def test_shuffled_and_backdated_batches_with_a_stop_give_the_result_of_the_whole
 
     result = warehouse.table(spec).read()
     result = outages_at(result, SNAPSHOT.run_time) if spec is SENSOR_OUTAGES else result
+    result = daily_figures(result) if spec is PM25_WEATHER else result
     assert_matches_sql(result, expected_sql(name), str(source))
 
 
@@ -99,6 +103,45 @@ def test_late_readings_split_and_then_remove_an_outage(tmp_path, warehouse):
     assert silent_hours_after(152, 97) == []
 
 
+def test_a_reading_later_than_one_run_counts_in_the_next(tmp_path, warehouse):
+    def outages_after(hours_on, *reading_hours):
+        now = RUN_TIME + timedelta(hours=hours_on)
+        inputs = land(tmp_path, pm25_raw=[reading(1, 1, RUN_TIME + timedelta(hours=hours)) for hours in reading_hours])
+        run_streams([SENSOR_OUTAGES.name], inputs, StreamRunner(warehouse), replace(SETTINGS, run_time=now))
+        return tuples(outages_at(warehouse.table(SENSOR_OUTAGES).read(), now), "silent_hours")
+
+    assert outages_after(0, -90, -30, 1) == [(60.0,)]
+    assert outages_after(24, 23) == [(60.0,)]
+
+
+@pytest.mark.parametrize(("spec", "n_rewritten"), [(SENSOR_OUTAGES, 1), (PM25_WEATHER, 1), (CURRENT_CONDITIONS, 2)])
+def test_a_small_recent_batch_leaves_the_other_partitions_their_files(tmp_path, warehouse, spec, n_rewritten):
+    history = [reading(n, n, RUN_TIME - timedelta(days=days)) for n in range(30) for days in (0, 5, 10, 15)]
+    run_streams([spec.name], land(tmp_path, pm25_raw=history), StreamRunner(warehouse), SETTINGS)
+    before = data_files(warehouse.table(spec).path)
+    recent = [reading(n, n, RUN_TIME + timedelta(hours=1)) for n in (1, 2)]
+    run_streams([spec.name], land(tmp_path, pm25_raw=recent), StreamRunner(warehouse), SETTINGS)
+    changed = {Path(name).parent for name, _ in before.items() ^ data_files(warehouse.table(spec).path).items()}
+    assert len(changed) == n_rewritten < len(before) - 2
+
+
+def test_another_number_of_buckets_keeps_one_row_per_sensor(tmp_path, warehouse):
+    for buckets in (2, 5):
+        inputs = land(tmp_path, pm25_raw=[reading(n, n, f"2024-01-0{buckets}", float(buckets)) for n in range(20)])
+        run_streams([CURRENT_CONDITIONS.name], inputs, StreamRunner(warehouse), replace(SETTINGS, sensor_buckets=buckets))
+    assert tuples(warehouse.table(CURRENT_CONDITIONS).read(), "value") == [(5.0,)] * 20
+
+
+def test_a_compacted_ledger_has_one_entry_per_key_and_still_outranks_older_rows(spark, tmp_path, warehouse):
+    runner = StreamRunner(warehouse)
+    for row_id in (1, 9, 5):
+        compact_ledger(runner, warehouse.table(PM25))
+        inputs = land(tmp_path, pm25_staging=[staged(row_id, 1, 1, "2024-01-01", float(row_id))])
+        run_streams([PM25.name], inputs, runner, SETTINGS)
+    assert tuples(spark.read.parquet(runner.path(PM25.name, "ledger")), "precedence.row_id") == [(9,)]
+    assert tuples(warehouse.table(PM25).read(), "value") == [(9.0,)]
+
+
 def test_a_running_stream_picks_up_new_files_and_keeps_the_newest_reading(tmp_path, warehouse):
     inputs = land(tmp_path, pm25_raw=[reading(1, 1, "2024-01-02", None)])
     stream = STREAMS[CURRENT_CONDITIONS.name](inputs, StreamRunner(warehouse, interval="1 second"), SETTINGS)
