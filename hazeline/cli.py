@@ -121,9 +121,11 @@ def import_tables(run: Run) -> None:
 
 
 @_command("--inputs", "--target")
-def run_night(run: Run) -> None:
-    """Load the three feeds, publish the models and check them."""
-    nightly.run_night(run.inputs, run.warehouse, run.settings).show(truncate=False)
+def run_night(run: Run) -> int:
+    """Load the three feeds, publish the models and check them. Exits with 1 if an assertion fails."""
+    report = nightly.run_night(run.inputs, run.warehouse, run.settings)
+    report.show(truncate=False)
+    return 0 if report.where("failures > 0").isEmpty() else EXIT_FINDINGS
 
 
 @_command("--inputs", "--target")
@@ -169,6 +171,12 @@ def backfill_pm25(run: Run) -> None:
     pm25_loads.backfill_history(run.inputs["aq_payloads"], run.warehouse, run.settings)
 
 
+@_command("--inputs", "--target")
+def run_requests(run: Run) -> None:
+    """Fill the missing days and weeks of the operators' backfill requests from landed responses."""
+    range_loads.fill_requests(run.inputs, run.warehouse, run.settings)
+
+
 @_command("--inputs", "--target")
 def publish_models(run: Run) -> None:
     """Publish the silver and gold models over the raw tables."""

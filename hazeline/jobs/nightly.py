@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.jobs.pm25_loads import sweep_boxes
@@ -17,21 +18,22 @@ from hazeline.plans.models import MODELS
 from hazeline.plans.quality import assertion_report, declared_assertions, row_count
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
-from hazeline.sources.inputs import Inputs
-from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
+from hazeline.sources.decoded import DecodedResponses
+from hazeline.sources.inputs import Inputs, Relations
+from hazeline.sources.warehouse import RAW_TABLES, Warehouse
 
 
-def ingest_weather(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LoadResult:
+def ingest_weather(inputs: Relations, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """Fill the listed points' missing days."""
     return fill_gaps(WeatherFeed(inputs), inputs["weather_payloads"], warehouse, settings)
 
 
-def ingest_flu(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LoadResult:
+def ingest_flu(inputs: Relations, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """Fill the listed regions' missing weeks."""
     return fill_gaps(FluFeed(inputs), inputs["flu_payloads"], warehouse, settings)
 
 
-def ingest_pm25(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> LoadResult:
+def ingest_pm25(inputs: Relations, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """Sweep the listed boxes for their sensors' latest readings."""
     return sweep_boxes(inputs["aq_payloads"], inputs["aq_boxes"], warehouse, settings)
 
@@ -42,34 +44,44 @@ def publish_warehouse(inputs: Inputs, warehouse: Warehouse, settings: Settings)
     return publish(paths | {"flu_regions": inputs.path("flu_regions")}, warehouse, settings)
 
 
-def run_night(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Load the three feeds side by side, publish the models and check them.
-
-    Every step can be repeated, so a stopped run is resumed by running it again. A failed assertion is
-    written to the report ``assertions`` and doesn't stop the run.
+def load_night(inputs: Relations, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Load the three feeds side by side, parsing only the responses that no earlier night has.
 
     Returns:
-        One row per raw table and model: its ``layer`` and ``row_count``, the ``rows_added`` to a raw
-        table by this attempt, and the ``failures`` of a model that has assertions.
+        The report ``loads``: per ``feed``, the ``responses_read`` and the ``rows_added`` to its raw table
+        ``relation``, and that table's ``row_count``. The figures cover all attempts at this night.
     """
     # Refuse a reversed range before any feed has written.
     settings.days()
-    jobs = {WEATHER.name: ingest_weather, FLU.name: ingest_flu, PM25.name: ingest_pm25}
-    loads = side_by_side(warehouse.spark, *(partial(job, inputs, warehouse, settings) for job in jobs.values()))
-    raw_tables = warehouse.spark.tvf.inline(F.array(*map(_describe_load, jobs, loads)))
+    spark, reporter = warehouse.spark, Reporter("nightly", warehouse, settings)
+
+    def load(feed: str, job: Callable[[Relations, Warehouse, Settings], LoadResult]) -> DataFrame:
+        table = warehouse.table(RAW_TABLES[feed])
+        table.ensure()
+        rows_before = reporter.first_figure(f"{feed}_rows", lambda: table.read().count())
+        rows_after = F.lit(job(inputs, warehouse, settings).row_count).cast("long")
+        responses = DecodedResponses(warehouse, feed).payload_ids(settings.run_name)
+        figures = responses.agg(F.count("*"), rows_after, rows_after - rows_before)
+        return labelled(figures.toDF("responses_read", "row_count", "rows_added"), feed=feed, relation=table.spec.name)
+
+    jobs = {"weather": ingest_weather, "flu": ingest_flu, "pm25": ingest_pm25}
+    return reporter.write("loads", stack(side_by_side(spark, *(partial(load, *job) for job in jobs.items()))))
 
-    published = publish_warehouse(inputs, warehouse, settings)
-    models = _check_and_count(published, inputs["flu_regions"], Reporter("nightly", warehouse, settings))
-    return stack([raw_tables, models])
 
+def run_night(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Load the three feeds, publish the models and check them.
+
+    Every step can be repeated, so a stopped run is resumed by running it again with the same run time.
+    A failed assertion is written to the report ``assertions`` and doesn't stop the run.
 
-def _describe_load(table: str, load: LoadResult) -> Column:
-    return F.struct(
-        F.lit(table).alias("relation"),
-        F.lit("raw").alias("layer"),
-        F.lit(load.row_count).cast("long").alias("row_count"),
-        F.lit(load.counts.inserted).cast("long").alias("rows_added"),
-    )
+    Returns:
+        One row per raw table and model: its ``layer`` and ``row_count``, the ``rows_added`` to a raw
+        table this night, and the ``failures`` of a model that has assertions.
+    """
+    loads = load_night(inputs, warehouse, settings)
+    published = publish_warehouse(inputs, warehouse, settings)
+    models = _check_and_count(published, inputs["flu_regions"], Reporter("nightly", warehouse, settings))
+    return stack([loads.select("relation", F.lit("raw").alias("layer"), "row_count", "rows_added"), models])
 
 
 def _check_and_count(models: dict[str, DataFrame], regions: DataFrame, reporter: Reporter) -> DataFrame:

@@ -9,29 +9,25 @@ from hazeline.plans import sensors
 from hazeline.plans.batches import last_staged, winners
 from hazeline.settings import Settings
 from hazeline.sources import air_quality, staging
+from hazeline.sources.decoded import DecodedResponses
 from hazeline.sources.responses import bad_responses
-from hazeline.sources.scratch import Scratch
 from hazeline.sources.warehouse import PM25, Warehouse
 
 
 def sweep_boxes(payloads: DataFrame, boxes: DataFrame, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """The nightly load: merge the latest reading of each sensor picked for a box. Reports ``bad_responses``."""
-    table = warehouse.table(PM25)
-    with Scratch(warehouse.spark) as scratch:
-        decoded = scratch.keep(air_quality.decode(payloads))
-        batch = sensors.sweep(decoded, boxes, settings)
-        reports = {"bad_responses": bad_responses(decoded)}
-        return Reporter("ingest_pm25", warehouse, settings).load(table, lambda: table.merge(batch), reports)
+    table, decoded = warehouse.table(PM25), _decoded(payloads, warehouse, settings)
+    batch = sensors.sweep(decoded, boxes, settings)
+    reports = {"bad_responses": bad_responses(decoded)}
+    return Reporter("ingest_pm25", warehouse, settings).load(table, lambda: table.merge(batch), reports)
 
 
 def backfill_history(payloads: DataFrame, warehouse: Warehouse, settings: Settings) -> LoadResult:
     """Merge every landed reading of every known sensor. Reports ``bad_responses`` and ``unknown_sensors``."""
-    table = warehouse.table(PM25)
-    with Scratch(warehouse.spark) as scratch:
-        decoded = scratch.keep(air_quality.decode(payloads))
-        batch = sensors.history(decoded)
-        reports = {"bad_responses": bad_responses(decoded), "unknown_sensors": sensors.unknown_sensors(decoded)}
-        return Reporter("backfill_pm25", warehouse, settings).load(table, lambda: table.merge(batch), reports)
+    table, decoded = warehouse.table(PM25), _decoded(payloads, warehouse, settings)
+    batch = sensors.history(decoded)
+    reports = {"bad_responses": bad_responses(decoded), "unknown_sensors": sensors.unknown_sensors(decoded)}
+    return Reporter("backfill_pm25", warehouse, settings).load(table, lambda: table.merge(batch), reports)
 
 
 def merge_staged(staged: DataFrame, warehouse: Warehouse, settings: Settings) -> LoadResult:
@@ -47,3 +43,7 @@ def through_lines(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     folder = warehouse.path("staging", "pm25")
     staging.write_lines(staged, folder)
     return staging.read_lines(warehouse.spark, folder)
+
+
+def _decoded(payloads: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    return DecodedResponses(warehouse, "pm25").catch_up(payloads, air_quality.decode, settings.run_name)

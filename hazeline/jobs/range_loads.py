@@ -1,17 +1,24 @@
-"""Loading the weather and flu feeds from landed responses."""
+"""Loading the weather and flu feeds from landed responses. No load parses a body that another has parsed."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.jobs.reporting import LoadResult, Reporter
+from hazeline.operators.frames import stack
+from hazeline.plans import requests
 from hazeline.plans.batches import stamped
-from hazeline.plans.feeds import RangeFeed
+from hazeline.plans.feeds import FluFeed, RangeFeed, WeatherFeed
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
+from hazeline.sources.decoded import DecodedResponses
+from hazeline.sources.inputs import Relations
 from hazeline.sources.responses import statuses
 from hazeline.sources.scratch import Scratch
-from hazeline.sources.table import MergeCounts
+from hazeline.sources.table import MergeCounts, Table
 from hazeline.sources.warehouse import Warehouse
 
 
@@ -33,29 +40,72 @@ def fill_gaps(feed: RangeFeed, payloads: DataFrame, warehouse: Warehouse, settin
         ranges, decoded = side_by_side(
             warehouse.spark,
             lambda: scratch.keep(feed.gap_ranges(table.read(period.start, period.end), settings)),
-            lambda: scratch.keep(feed.decode(payloads)),
+            lambda: _decoded(feed, payloads, warehouse, settings),
         )
         new_rows = scratch.keep(stamped(feed.gap_fills(decoded, ranges), settings.run_time))
-
-        def append() -> MergeCounts:
-            inserted = new_rows.count()
-            if inserted:
-                table.append(new_rows)
-            return MergeCounts(inserted=inserted)
-
         reports = {
             "failed_ranges": feed.failed_ranges(ranges, statuses(decoded)),
             "summary": feed.summary(ranges, new_rows),
             **feed.set_aside(decoded),
         }
-        return Reporter(f"ingest_{feed.name}", warehouse, settings).load(table, append, reports)
+        reporter = Reporter(f"ingest_{feed.name}", warehouse, settings)
+        return reporter.load(table, partial(_append, table, new_rows), reports)
 
 
 def merge_responses(feed: RangeFeed, payloads: DataFrame, warehouse: Warehouse, settings: Settings) -> LoadResult:
-    """Merge everything that has landed, so that revisions replace stored rows. Reports what is set aside."""
-    table = warehouse.table(feed.spec)
-    with Scratch(warehouse.spark) as scratch:
-        decoded = scratch.keep(feed.decode(payloads))
-        batch = stamped(feed.batch(decoded), settings.run_time)
-        reporter = Reporter(f"upsert_{feed.name}", warehouse, settings)
-        return reporter.load(table, lambda: table.merge(batch), feed.set_aside(decoded))
+    """Merge everything that has landed, so that revisions replace stored rows. Reports what is set aside.
+
+    Every landed key gets this run's ``inserted_at``, so all their partitions are rewritten. To apply
+    revisions night by night, run the feed's stream, which merges only the newly landed files.
+    """
+    table, decoded = warehouse.table(feed.spec), _decoded(feed, payloads, warehouse, settings)
+    batch = stamped(feed.batch(decoded), settings.run_time)
+    reporter = Reporter(f"upsert_{feed.name}", warehouse, settings)
+    return reporter.load(table, lambda: table.merge(batch), feed.set_aside(decoded))
+
+
+def fill_requests(inputs: Relations, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Carry out the ``backfill_requests``: add the landed days and weeks that they cover and the tables lack.
+
+    Stored rows stay as they are, so running it again loads nothing.
+
+    Returns:
+        The report ``outcomes``: per request its ``error``, or else how many of its days or weeks were
+        stored, have been loaded and are still missing. A row counts for each request that covers it.
+    """
+    spark, feeds = warehouse.spark, (WeatherFeed(inputs), FluFeed(inputs))
+
+    def fill(feed: RangeFeed) -> DataFrame:
+        table, asked = warehouse.table(feed.spec), requests.valid_for(resolved, feed.name)
+        table.ensure()
+        decoded = _decoded(feed, inputs[f"{feed.name}_payloads"], warehouse, settings)
+        ranges = asked.select("entity", feed.step_of(asked.start_date), feed.step_of(asked.end_date)).distinct()
+        landed = feed.gap_fills(decoded, ranges.toDF(feed.entity, "chunk_start", "chunk_end"))
+        new_rows = scratch.keep(stamped(landed, settings.run_time).join(table.read(), list(feed.spec.key), "left_anti"))
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return requests.coverage(asked, rows, feed.entity, table.partitioning.column, feed.step_days)
+
+        before = scratch.keep(counted(table.read()).select("request_id", "n_expected", "n_stored"))
+        reporter = Reporter(f"backfill_{feed.name}", warehouse, settings)
+        reporter.load(table, partial(_append, table, new_rows), feed.set_aside(decoded))
+        return before.join(counted(new_rows).select("request_id", F.col("n_stored").alias("n_loaded")), "request_id")
+
+    with Scratch(spark) as scratch:
+        of_feeds = inputs["backfill_requests"].where(F.col("feed").isin([feed.name for feed in feeds]))
+        resolved = scratch.keep(requests.resolve(of_feeds, settings.today))
+        figures = stack(side_by_side(spark, *(partial(fill, feed) for feed in feeds)))
+        outcomes = resolved.select("request_id", "feed", "entity", "error").join(figures, "request_id", "left")
+        outcomes = outcomes.withColumn("still_missing", F.expr("n_expected - n_stored - n_loaded"))
+        return Reporter("backfill_requests", warehouse, settings).write("outcomes", outcomes)
+
+
+def _decoded(feed: RangeFeed, payloads: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    return DecodedResponses(warehouse, feed.name).catch_up(payloads, feed.decode, settings.run_name)
+
+
+def _append(table: Table, new_rows: DataFrame) -> MergeCounts:
+    inserted = new_rows.count()
+    if inserted:
+        table.append(new_rows)
+    return MergeCounts(inserted=inserted)

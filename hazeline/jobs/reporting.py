@@ -1,7 +1,7 @@
 """What jobs tell their operators.
 
 Lists that grow with the data, such as failed ranges, are written as tables under
-``reports/JOB/REPORT/run=TIME``. Only their sizes go to the log.
+``reports/JOB/REPORT/run=TIME/attempt=N``. Only their sizes go to the log.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
+from hazeline.sources.files import Location
 from hazeline.sources.table import MergeCounts, Table
 from hazeline.sources.warehouse import Warehouse
 
@@ -41,15 +41,22 @@ class Reporter:
     settings: Settings
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a report, replacing that of an earlier attempt at the same run, and return it as written."""
-        run = self.settings.run_time.astimezone(timezone.utc).strftime("run=%Y%m%dT%H%M%SZ")
-        path = self.warehouse.path("reports", self.job, name, run)
-        rows.write.parquet(path, mode="overwrite")
+        """Write a report beside those of earlier attempts at the same run, and return it as written."""
+        folder = self._folder(name)
+        path = str(folder / f"attempt={len(folder.entries()) + 1}")
+        rows.write.parquet(path)
         written = self.warehouse.spark.read.schema(rows.schema).parquet(path)
         if log.isEnabledFor(logging.INFO):
             log.info("%s: report %s has %d rows, in %s", self.job, name, written.count(), path)
         return written
 
+    def first_figure(self, name: str, measure: Callable[[], int]) -> int:
+        """What ``measure`` gave in the first attempt at this run. Only that attempt calls it."""
+        note = self._folder("first_figures") / name
+        if not note.exists():
+            note.write_bytes(str(measure()).encode())
+        return int(note.read_bytes())
+
     def load(self, table: Table, write: Callable[[], MergeCounts], reports: dict[str, DataFrame]) -> LoadResult:
         """Run ``write``, which changes ``table``, beside the writing of ``reports``, and log the outcome."""
 
@@ -62,3 +69,7 @@ class Reporter:
         log.info("%s: %d rows affected, of which %d are new", self.job, counts.affected, counts.inserted)
         log.info("%s: %s now has %d rows", self.job, table.spec.name, row_count)
         return LoadResult(counts, rows, row_count, dict(zip(reports, written)))
+
+    def _folder(self, name: str) -> Location:
+        path = self.warehouse.path("reports", self.job, name, f"run={self.settings.run_name}")
+        return Location(self.warehouse.spark, path)

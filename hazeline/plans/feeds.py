@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.weeks import week_monday
+from hazeline.functions.weeks import week_key, week_monday
 from hazeline.operators.frames import labelled, stack
 from hazeline.plans import gaps
 from hazeline.plans.batches import last_landed, last_released, winners
@@ -28,6 +28,8 @@ class RangeFeed(ABC):
         entity: The column that names a point or region.
         step: The column that a request's ``chunk_start`` and ``chunk_end`` bound.
         range_length: The column in which a planned range counts its steps.
+        step_days: The days in a step.
+        measures: The raw table's columns that hold figures.
     """
 
     name: str
@@ -35,6 +37,8 @@ class RangeFeed(ABC):
     entity: str
     step: str
     range_length: str
+    step_days: int
+    measures: tuple[str, ...]
 
     def __init__(self, inputs: Relations):
         self.inputs = inputs
@@ -71,6 +75,10 @@ class RangeFeed(ABC):
     def date_of(self, step: Column) -> Column:
         """The date that stands for a step."""
 
+    @abstractmethod
+    def step_of(self, day: Column) -> Column:
+        """The step that holds a date."""
+
     def set_aside(self, decoded: DataFrame) -> dict[str, DataFrame]:
         """What can't be loaded, by the name of its report."""
         return {"bad_responses": bad_responses(decoded)}
@@ -80,10 +88,10 @@ class RangeFeed(ABC):
         return winners(self.candidates(decoded), self.spec.key, self.precedence())
 
     def gap_fills(self, decoded: DataFrame, ranges: DataFrame) -> DataFrame:
-        """The rows of ``batch`` that lie in one of the planned ``ranges``."""
+        """The rows of ``batch`` that lie in one of the planned ``ranges``. Only candidates for those are ranked."""
         gap = ranges.select(self.entity, "chunk_start", "chunk_end").toDF("gap_entity", "gap_start", "gap_end")
         inside = (F.col(self.entity) == gap.gap_entity) & F.col(self.step).between(gap.gap_start, gap.gap_end)
-        return self.batch(decoded).join(gap, inside, "left_semi")
+        return winners(self.candidates(decoded).join(gap, inside, "left_semi"), self.spec.key, self.precedence())
 
     def failed_ranges(self, ranges: DataFrame, classified: DataFrame) -> DataFrame:
         """The planned ranges that no response has answered, with the number of failed attempts to cover them."""
@@ -134,6 +142,8 @@ class WeatherFeed(RangeFeed):
     entity = "point_id"
     step = "date"
     range_length = "n_days"
+    step_days = 1
+    measures = ("temp_min", "temp_max", "temp_mean")
 
     classify = staticmethod(weather.classify)
     decode = staticmethod(weather.decode)
@@ -154,6 +164,9 @@ class WeatherFeed(RangeFeed):
     def date_of(self, step: Column) -> Column:
         return step
 
+    def step_of(self, day: Column) -> Column:
+        return day
+
 
 class FluFeed(RangeFeed):
     """Weekly flu figures, for the regions in ``flu_regions``."""
@@ -163,12 +176,15 @@ class FluFeed(RangeFeed):
     entity = "region"
     step = "epiweek"
     range_length = "n_weeks"
+    step_days = 7
+    measures = ("wili", "ili", "num_ili", "num_patients")
 
     classify = staticmethod(flu.classify)
     decode = staticmethod(flu.decode)
     candidates = staticmethod(flu.valid_records)
     precedence = staticmethod(last_released)
     date_of = staticmethod(week_monday)
+    step_of = staticmethod(week_key)
 
     def entities(self) -> DataFrame:
         return flu.listed_regions(self.inputs["flu_regions"])

@@ -76,6 +76,12 @@ def backfill_pm25(spark: SparkSession, data_dir: str, settings: Settings = SNAPS
     return pm25_loads.backfill_history(inputs["aq_payloads"], working_copy(inputs, PM25), settings).rows
 
 
+def run_backfill_requests(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
+    """Each backfill request's outcome, after its missing days or weeks have been filled from landed responses."""
+    inputs = Inputs(spark, data_dir)
+    return range_loads.fill_requests(inputs, working_copy(inputs, WEATHER, FLU), settings)
+
+
 def refresh_pm25_daily(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """The stored daily PM2.5 model after a load of staged readings; ``refreshed`` marks the recomputed rows."""
     inputs = Inputs(spark, data_dir)

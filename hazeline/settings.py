@@ -78,6 +78,11 @@ class Settings:
         """The UTC date of the run."""
         return self.run_time.astimezone(timezone.utc).date()
 
+    @property
+    def run_name(self) -> str:
+        """The run time as it appears in the names of folders."""
+        return self.run_time.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
     def days(self) -> Period:
         """The days that the weather table should cover. A reversed range raises ``ValueError``."""
         return Period(self.start, self.end or self.today)

@@ -42,6 +42,10 @@ class Location:
         """The names of all folders in this one, hidden or not."""
         return sorted(status.getPath().getName() for status in self._listing() if status.isDirectory())
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus((self / pattern)._path) or []]
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path)

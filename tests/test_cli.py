@@ -21,20 +21,18 @@ def run(tmp_path, warehouse):
     return command
 
 
-def test_a_first_night_and_its_check(run, warehouse):
-    assert [run("setup-tables OUT --partition-unit day"), run("check-models IN OUT"), run("run-night IN OUT")] == [
-        0,
-        0,
-        0,
-    ]
+def test_a_night_exits_with_findings_exactly_when_an_assertion_fails(run, warehouse):
+    lines = ["setup-tables OUT --partition-unit month", "check-models IN OUT", "run-night IN OUT --end 2024-01-07"]
+    assert list(map(run, lines)) == [0, 0, 0]
+    assert [run("run-night IN OUT"), run("check-models IN OUT")] == [EXIT_FINDINGS, EXIT_FINDINGS]
     assert [warehouse.table(spec).read().count() for spec in (WEATHER, FLU, PM25)] == [3, 2, 2]
-    assert warehouse.table(WEATHER).partitioning.unit == "day"
-    assert run("check-models IN OUT") == EXIT_FINDINGS
+    assert warehouse.table(WEATHER).partitioning.unit == "month"
 
 
 def test_the_other_jobs_run_one_after_another(run, warehouse, tmp_path):
     loads = "import-tables ingest-weather ingest-flu ingest-pm25 upsert-weather upsert-flu backfill-pm25 migrate-flu"
     lines = [f"{command} IN OUT" for command in loads.split()] + [
+        "run-requests IN OUT",
         "rebuild-daily OUT",
         "refresh-daily IN OUT",
         "upsert-pm25 IN OUT",

@@ -1,13 +1,16 @@
 """The batch jobs, end to end on a few landed responses."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazeline.jobs import daily_model, nightly, pm25_loads, range_loads, repairs, setup
 from hazeline.plans.feeds import WeatherFeed
 from hazeline.plans.models import MODELS, Models
+from hazeline.sources import weather
 from hazeline.sources.inputs import Inputs
 from hazeline.sources.table import MergeCounts
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
@@ -20,12 +23,16 @@ from tests.builders import (
     day,
     executed_plan,
     flu_row,
+    land,
+    local,
+    mean_temperatures,
     reading,
     small_night,
     staged,
     table,
     tuples,
     utc,
+    weather_payload,
     weather_row,
 )
 from tests.faults import Stopped, stop_in_write
@@ -101,10 +108,51 @@ def test_a_night_stopped_in_any_table_write_ends_like_an_unbroken_one(spark, inp
         setup.import_tables(inputs, broken)
         with stop_in_write(write), pytest.raises(Stopped):
             nightly.run_night(inputs, broken, SETTINGS)
-        nightly.run_night(inputs, broken, SETTINGS)
+        assert bag(nightly.run_night(inputs, broken, SETTINGS)) == bag(report)
         assert contents(broken) == contents(filled)
 
 
+def test_a_later_night_parses_only_new_bodies_loads_late_ones_and_keeps_its_counts(spark, inputs, filled):
+    def night(settings):
+        return tuples(nightly.load_night(inputs, filled, settings), "feed", "responses_read", "rows_added")
+
+    assert night(SETTINGS) == [("flu", 1, 1), ("pm25", 5, 1), ("weather", 3, 2)]
+    # Blank the bodies that have been read: a night that parsed them again would not find 31 December.
+    for file in Path(inputs.path("weather_payloads")).iterdir():
+        pq.write_table(pq.read_table(file).drop_columns("body"), file)
+    bodies = {0: mean_temperatures({"2024-01-01": 9.0}), 4: mean_temperatures({"2024-01-05": 9.0})}
+    late = [weather_payload(n, "b", body, fetched_at=utc("2020-01-01")) for n, body in bodies.items()]
+    land(Path(inputs.folder), weather_payloads=late)
+
+    next_night = replace(SETTINGS, run_time=RUN_TIME + timedelta(days=1), start=day("2023-12-31"))
+    assert night(next_night) == night(next_night) == [("flu", 0, 0), ("pm25", 0, 0), ("weather", 2, 3)]
+    summaries = spark.read.parquet(filled.path("reports", "ingest_weather", "summary", f"run={next_night.run_name}"))
+    assert tuples(summaries.where("entity IS NULL"), "attempt", "rows_loaded") == [(1, 3), (2, 0)]
+
+
+def test_responses_whose_decoding_was_cut_short_are_decoded_again(inputs, filled):
+    decoded = weather.decode(inputs["weather_payloads"])
+    unfinished = local(filled.path("decoded", "weather", f"{SETTINGS.run_name}-stopped"))
+    decoded.where("pos = 0").write.parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
+    assert nightly.ingest_weather(inputs, filled, SETTINGS).counts == MergeCounts(inserted=2)
+
+
+def test_backfill_requests_load_a_shared_day_once_and_nothing_the_second_time(inputs, filled):
+    asked = [(1, "weather", "a", "2023-12-30", "2024-01-02"), (2, "weather", "a", "2024-01-02", "2024-01-02")]
+    land(Path(inputs.folder), backfill_requests=[*asked, (3, "flu", "ca", "2024-01-03", ""), (4, "flu", "ca", "soon")])
+    figures = "request_id", "error", "n_stored", "n_loaded", "still_missing"
+    assert tuples(range_loads.fill_requests(inputs, filled, SETTINGS), *figures) == [
+        (1, None, 1, 2, 1),
+        (2, None, 0, 1, 0),
+        (3, None, 1, 1, 0),
+        (4, "bad_start", None, None, None),
+    ]
+    files = data_files(filled.table(WEATHER).path)
+    assert range_loads.fill_requests(inputs, filled, SETTINGS).where("n_loaded > 0").isEmpty()
+    assert data_files(filled.table(WEATHER).path) == files and filled.table(WEATHER).read().count() == 3
+
+
 def test_published_views_equal_the_models_and_show_later_loads(spark, inputs, filled):
     settings = replace(SETTINGS, silver_schema="clean", gold_schema="joined", region_label="it's \\ {x}")
     nightly.publish_warehouse(inputs, filled, settings)
