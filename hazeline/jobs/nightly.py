@@ -39,9 +39,17 @@ def ingest_pm25(inputs: Relations, warehouse: Warehouse, settings: Settings) ->
 
 
 def publish_warehouse(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> dict[str, DataFrame]:
-    """Publish the models over the warehouse's raw tables."""
-    paths = {spec.name: warehouse.table(spec).path for spec in RAW_TABLES.values()}
-    return publish(paths | {"flu_regions": inputs.path("flu_regions")}, warehouse, settings)
+    """Publish the models over the warehouse's raw tables.
+
+    Raises:
+        TableNotReady: if a write to one of them is unfinished, since the views would then lack rows.
+    """
+    tables = {spec.name: warehouse.table(spec) for spec in RAW_TABLES.values()}
+    for table in tables.values():
+        table.check_ready()
+    paths = {name: table.path for name, table in tables.items()} | {"flu_regions": inputs.path("flu_regions")}
+    by_day = [name for name, table in tables.items() if table.partitioning.unit == "day" and table.partitions()]
+    return publish(paths, warehouse, settings, by_day)
 
 
 def load_night(inputs: Relations, warehouse: Warehouse, settings: Settings) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.functions.text import sql_name, sql_string
+from hazeline.functions.weeks import week_key
 from hazeline.operators.frames import labelled, stack
-from hazeline.plans.models import GOLD, MODELS, SILVER, TABLE, Model, parameters
+from hazeline.plans.models import GOLD, MODELS, SILVER, TABLE, UTC_DATE, Model, parameters, week_key_sql
 from hazeline.plans.quality import row_count
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
@@ -21,8 +25,18 @@ log = logging.getLogger(__name__)
 # What the models read besides each other.
 MODEL_SOURCES = ("weather_raw", "flu_raw", "pm25_raw", "flu_regions")
 
+_OWNER = "Models published from "
+_PARTITION_DAY = "make_date(int(part_day / 10000), int(part_day / 100) % 100, int(part_day) % 100)"
+_DATED_BY_PARTITION = {
+    "weather_raw": f"(SELECT * EXCEPT (date), {_PARTITION_DAY} AS date FROM {{}})",
+    "flu_raw": f"""(SELECT * EXCEPT (week_start, epiweek),
+                           {_PARTITION_DAY} AS week_start, {week_key_sql(_PARTITION_DAY)} AS epiweek FROM {{}})""",
+}
 
-def publish(source_paths: dict[str, str], warehouse: Warehouse, settings: Settings) -> dict[str, DataFrame]:
+
+def publish(
+    source_paths: dict[str, str], warehouse: Warehouse, settings: Settings, by_day: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Create or replace every model as ``SCHEMA.MODEL``, silver before the gold that reads it.
 
     Views name their sources by path, so each query lists the files anew and sees later loads. Stored
@@ -30,6 +44,8 @@ def publish(source_paths: dict[str, str], warehouse: Warehouse, settings: Settin
 
     Args:
         source_paths: Where each of ``MODEL_SOURCES`` lies.
+        by_day: The raw tables that have day partitions. The views take those tables' dates and weeks from
+            the partition, so that any filter on them prunes. Publish again after changing their layout.
 
     Returns:
         Each model, read through its published name.
@@ -39,9 +55,12 @@ def publish(source_paths: dict[str, str], warehouse: Warehouse, settings: Settin
     homes = {layer: Location(spark, warehouse.path("models", schema)) for layer, schema in schemas.items()}
     for layer, schema in schemas.items():
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} LOCATION {sql_string(str(homes[layer]))}")
+        spark.sql(f"COMMENT ON SCHEMA {sql_name(schema)} IS {sql_string(_OWNER + str(homes[layer]))}")
 
     terms = {name: sql_string(value) for name, value in parameters(spark, settings).items()}
     terms |= {name: "parquet." + sql_name(str(Location(spark, source_paths[name]))) for name in MODEL_SOURCES}
+    terms |= {name: _DATED_BY_PARTITION[name].format(terms[name]) for name in _DATED_BY_PARTITION if name in by_day}
+    terms["reading_date"] = _PARTITION_DAY if "pm25_raw" in by_day else UTC_DATE.format(**terms)
     terms |= {name: f"{sql_name(schemas[model.layer])}.{name}" for name, model in MODELS.items()}
 
     def create(model: Model) -> tuple[str, DataFrame]:
@@ -59,6 +78,23 @@ def publish(source_paths: dict[str, str], warehouse: Warehouse, settings: Settin
     return published
 
 
+def published_from(spark: SparkSession, schema: str) -> str | None:
+    """The folder in the warehouse whose models a schema holds: None without the schema, "" if it is another's."""
+    if not spark.catalog.databaseExists(sql_name(schema)):
+        return None
+    return (spark.catalog.getDatabase(sql_name(schema)).description or "").partition(_OWNER)[2]
+
+
+def gold_between(spark: SparkSession, start: date, end: date, settings: Settings) -> dict[str, DataFrame]:
+    """The published gold models' rows of the days, and of the weeks that start, in an inclusive range.
+
+    The weeks are named by their keys, because that filter reaches the weather side of the join.
+    """
+    pm25, flu = (spark.table(f"{sql_name(settings.gold_schema)}.{name}") for name in ("pm25_weather", "flu_weather"))
+    weeks = flu.epiweek.between(week_key(F.date_add(F.lit(start), 6)), week_key(F.lit(end)))
+    return {"pm25_weather": pm25.where(pm25.measurement_date.between(start, end)), "flu_weather": flu.where(weeks)}
+
+
 def model_sizes(published: dict[str, DataFrame]) -> DataFrame:
     """One row per published model, with its layer, materialization and row count."""
     return stack(

@@ -29,12 +29,18 @@ class Model:
     materialization: str = VIEW
 
 
-_WEEK_KEY = "bigint(extract(YEAROFWEEK FROM date) * 100 + weekofyear(date))"
+def week_key_sql(day: str) -> str:
+    """The key of the ISO week that holds a day."""
+    return f"bigint(extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day}))"
 
-# Spark pushes a filter on a cast down to Parquet's statistics, so that a query for a few dates skips the
-# other files. But a cast gives the UTC date only if the model was built in a UTC session.
-_UTC_DATE = """CASE WHEN {session_zone} IN ('UTC', 'Etc/UTC') THEN date(datetime_utc)
-                    ELSE date_from_unix_date(int(floor(unix_seconds(datetime_utc) / 86400))) END"""
+
+_WEEK_KEY = week_key_sql("date")
+
+# What {reading_date} stands for unless a partition tells it. Spark pushes a filter on a cast down to Parquet's
+# statistics, so that a query for a few dates skips the other files. But a cast gives the UTC date only if the
+# model was built in a UTC session.
+UTC_DATE = """CASE WHEN {session_zone} IN ('UTC', 'Etc/UTC') THEN date(datetime_utc)
+                   ELSE date_from_unix_date(int(floor(unix_seconds(datetime_utc) / 86400))) END"""
 
 
 def _title_case(text: str) -> str:
@@ -76,7 +82,7 @@ GROUP BY ALL
 
 _PM25_MEASUREMENTS = f"""
 SELECT sensor_id, location_id, {_title_case("location_name")} AS location_name, latitude, longitude,
-       value AS pm25_value, unit, datetime_utc, {_UTC_DATE} AS measurement_date
+       value AS pm25_value, unit, datetime_utc, {{reading_date}} AS measurement_date
 FROM {{pm25_raw}}
 WHERE datetime_utc IS NOT NULL
 """
@@ -84,7 +90,7 @@ WHERE datetime_utc IS NOT NULL
 # Reads the raw table, so that a name is title-cased once per site-day and not once per reading.
 # Where a day's readings disagree on an attribute, the least value keeps the result repeatable.
 _PM25_DAILY = f"""
-SELECT {_UTC_DATE} AS measurement_date, location_id, {_title_case("min(location_name)")} AS location_name,
+SELECT {{reading_date}} AS measurement_date, location_id, {_title_case("min(location_name)")} AS location_name,
        min(latitude) AS latitude, min(longitude) AS longitude,
        avg(value) AS pm25_avg, max(value) AS pm25_max, min(value) AS pm25_min, min(unit) AS unit
 FROM {{pm25_raw}}
@@ -150,4 +156,5 @@ class Models:
             return self.raw[name]
         model = MODELS[name]
         inputs = {source: self[source] for source in model.inputs}
-        return self.spark.sql(model.sql, **inputs, **parameters(self.spark, self.settings))
+        sql = model.sql.replace("{reading_date}", UTC_DATE)
+        return self.spark.sql(sql, **inputs, **parameters(self.spark, self.settings))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ from hazeline.jobs import daily_model, nightly, pm25_loads, range_loads, repairs
 from hazeline.jobs.reporting import Reporter
 from hazeline.plans.batches import stamped
 from hazeline.plans.feeds import FluFeed, WeatherFeed
-from hazeline.queries.snapshot import SNAPSHOT, working_copy
+from hazeline.queries.snapshot import SNAPSHOT, trial_schemas, working_copy
 from hazeline.settings import Settings
 from hazeline.sources import staging
 from hazeline.sources.inputs import Inputs
@@ -43,9 +40,8 @@ def nightly_run(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHO
     The copy's models are published in schemas of their own, so that they replace no real ones.
     """
     inputs = Inputs(spark, data_dir)
-    suffix = f"_trial_{uuid4().hex[:8]}"
-    trial = replace(settings, silver_schema=settings.silver_schema + suffix, gold_schema=settings.gold_schema + suffix)
-    return nightly.run_night(inputs, working_copy(inputs, WEATHER, FLU, PM25), trial)
+    with trial_schemas(spark, settings) as trial:
+        return nightly.run_night(inputs, working_copy(inputs, WEATHER, FLU, PM25), trial)
 
 
 def upsert_weather(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:

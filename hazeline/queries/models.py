@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazeline.jobs.publish import MODEL_SOURCES, model_sizes, publish
+from hazeline.jobs.nightly import publish_warehouse
+from hazeline.jobs.pm25_loads import merge_staged
+from hazeline.jobs.publish import MODEL_SOURCES, gold_between, model_sizes, publish
+from hazeline.operators.frames import labelled, stack
 from hazeline.plans import weather_analysis
 from hazeline.plans.models import Models
-from hazeline.queries.snapshot import SNAPSHOT, working_copy
-from hazeline.settings import Settings
+from hazeline.queries.snapshot import SNAPSHOT, schemas_are_in_use, trial_schemas, working_copy
+from hazeline.settings import Period, Settings
 from hazeline.sources.inputs import Inputs
+from hazeline.sources.scratch import checkpointed
+from hazeline.sources.warehouse import RAW_TABLES
+
+RECENT_WEEKS = Period(date(2026, 12, 2), date(2026, 12, 29))
 
 
 def flu_weather(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
@@ -53,6 +63,29 @@ def region_label_filter(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def publish_models(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
-    """Publish the eight models over the tables of ``data_dir``, and count the rows under each published name."""
+    """Publish the eight models over the tables of ``data_dir``, and count the rows under each published name.
+
+    If the settings' schemas belong to a real warehouse, the models are only tried out in schemas of their own.
+    """
+    inputs = Inputs(spark, data_dir)
+    paths, warehouse = {name: inputs.path(name) for name in MODEL_SOURCES}, working_copy(inputs)
+    if not schemas_are_in_use(spark, settings):
+        return model_sizes(publish(paths, warehouse, settings))
+    with trial_schemas(spark, settings) as trial:
+        return checkpointed(model_sizes(publish(paths, warehouse, trial)))
+
+
+def gold_range_read(
+    spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT, days: Period = RECENT_WEEKS
+) -> DataFrame:
+    """A range of days of both gold models, read from day partitions after a load that followed their publishing."""
     inputs = Inputs(spark, data_dir)
-    return model_sizes(publish({name: inputs.path(name) for name in MODEL_SOURCES}, working_copy(inputs), settings))
+    warehouse = working_copy(inputs, *RAW_TABLES.values(), partition_unit="day")
+    with trial_schemas(spark, settings) as trial:
+        publish_warehouse(inputs, warehouse, trial)
+        merge_staged(inputs["pm25_staging"], warehouse, trial)
+        gold = gold_between(spark, days.start, days.end, trial)
+    both = stack(labelled(rows, model=name) for name, rows in gold.items())
+    figures = ("location_id", "region", "epiweek", "pm25_avg", "wili")
+    temperatures = (F.coalesce(name, f"{name}_epiwk").alias(name) for name in ("temp_mean", "temp_max", "temp_min"))
+    return both.select("model", F.coalesce("measurement_date", "week_start").alias("day"), *figures, *temperatures)

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timezone
+from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
+from hazeline.functions.text import sql_name
+from hazeline.jobs.publish import published_from
 from hazeline.jobs.setup import import_tables
 from hazeline.settings import Settings
 from hazeline.sources.inputs import Inputs
@@ -23,3 +31,21 @@ def working_copy(inputs: Inputs, *tables: TableSpec, partition_unit: str = COARS
     warehouse = Warehouse(inputs.spark, str(shared_folder(inputs.spark).new_folder("warehouse")), partition_unit)
     import_tables(inputs, warehouse, tables)
     return warehouse
+
+
+@contextmanager
+def trial_schemas(spark: SparkSession, settings: Settings) -> Iterator[Settings]:
+    """Settings that publish into new catalog schemas, which are dropped at the end of the block."""
+    suffix = f"_trial_{uuid4().hex}"
+    trial = replace(settings, silver_schema=settings.silver_schema + suffix, gold_schema=settings.gold_schema + suffix)
+    try:
+        yield trial
+    finally:
+        for schema in (trial.gold_schema, trial.silver_schema):
+            spark.sql(f"DROP SCHEMA IF EXISTS {sql_name(schema)} CASCADE")
+
+
+def schemas_are_in_use(spark: SparkSession, settings: Settings) -> bool:
+    """Whether the settings' schemas hold anything but the models of a working copy."""
+    homes = (published_from(spark, schema) for schema in (settings.silver_schema, settings.gold_schema))
+    return any(home is not None and not home.startswith(f"{shared_folder(spark)}/warehouse-") for home in homes)

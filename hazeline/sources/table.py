@@ -109,6 +109,15 @@ class Table:
         files = self.spark.read.option("mergeSchema", True).parquet(self.path)
         return files.drop(self._partition_column).schema
 
+    def check_ready(self) -> StructType:
+        """The table's schema, provided that it exists and that no replacement of its rows is unfinished."""
+        if self._unfinished_replacements():
+            raise TableNotReady(f"a write to {self.path} is unfinished; if its job has stopped, run it again")
+        schema = self.stored_schema()
+        if schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return schema
+
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All rows, or those of an inclusive range of days, for which only its partitions are opened."""
         if start is None and end is None:
@@ -267,11 +276,7 @@ class Table:
         return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(partitions - {None}))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if self._unfinished_replacements():
-            raise TableNotReady(f"a write to {self.path} is unfinished; if its job has stopped, run it again")
-        schema = self.stored_schema()
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = self.check_ready()
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:

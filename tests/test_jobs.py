@@ -1,5 +1,6 @@
 """The batch jobs, end to end on a few landed responses."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -8,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazeline.jobs import daily_model, nightly, pm25_loads, range_loads, repairs, setup
+from hazeline.jobs.publish import gold_between
 from hazeline.plans.feeds import WeatherFeed
 from hazeline.plans.models import MODELS, Models
+from hazeline.queries.models import publish_models
 from hazeline.sources import weather
 from hazeline.sources.inputs import Inputs
-from hazeline.sources.table import MergeCounts
+from hazeline.sources.table import MergeCounts, TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 from tests.builders import (
     EARLIER,
@@ -35,7 +38,7 @@ from tests.builders import (
     weather_payload,
     weather_row,
 )
-from tests.faults import Stopped, stop_in_write
+from tests.faults import Stopped, stop_in_overwrite, stop_in_write
 
 
 @pytest.fixture
@@ -166,7 +169,40 @@ def test_published_views_equal_the_models_and_show_later_loads(spark, inputs, fi
     assert (99.0, 7.0) in tuples(spark.sql("SELECT pm25_avg, temp_mean FROM joined.pm25_weather"))
 
 
-def test_views_published_in_utc_push_date_filters_down_and_keep_utc_dates_in_any_zone(spark, inputs, filled, set_conf):
+def test_a_gold_read_of_one_day_or_week_opens_only_its_partitions(spark, inputs, filled):
+    more_days = table("weather_raw", weather_row("a", "2023-12-21"), weather_row("a", "2024-01-07", 0.0))
+    filled.table(WEATHER).append(more_days)
+    filled.table(FLU).append(table("flu_raw", flu_row("ca", 202351)))
+    nightly.publish_warehouse(inputs, filled, SETTINGS)
+
+    one_day = gold_between(spark, day("2023-12-21"), day("2023-12-21"), SETTINGS)["pm25_weather"]
+    one_week = gold_between(spark, day("2023-12-19"), day("2024-01-01"), SETTINGS)["flu_weather"]
+    for rows in (one_day, one_week):
+        assert len(re.findall(r"PartitionFilters: \[[^]]*part_day", executed_plan(rows))) == 2
+    assert tuples(one_day, "measurement_date", "temp_mean") == [(day("2023-12-21"), 10.0)]
+    assert tuples(one_week, "epiweek", "week_start", "temp_mean_epiwk") == [(202401, day("2024-01-01"), 5.0)]
+
+
+def test_publishing_is_refused_while_a_write_is_unfinished(inputs, filled):
+    with stop_in_overwrite(), pytest.raises(Stopped):
+        pm25_loads.merge_staged(inputs["pm25_staging"], filled, SETTINGS)
+    with pytest.raises(TableNotReady, match="unfinished"):
+        nightly.publish_warehouse(inputs, filled, SETTINGS)
+
+
+def test_a_trial_leaves_a_real_warehouses_views_alone_and_no_schema_behind(spark, inputs, filled, tmp_path):
+    settings = replace(SETTINGS, silver_schema="real_silver", gold_schema="real_gold")
+    empty = land(tmp_path / "empty").folder
+    publish_models(spark, empty, settings)
+    nightly.publish_warehouse(inputs, filled, settings)
+    assert tuples(publish_models(spark, empty, settings).where("layer = 'gold'"), "row_count") == [(0,), (0,)]
+    assert spark.table("real_gold.flu_weather").count() == 1
+    assert [schema.name for schema in spark.catalog.listDatabases("real_*")] == ["real_gold", "real_silver"]
+
+
+def test_views_over_months_push_date_filters_down_and_keep_utc_dates_in_any_zone(spark, inputs, warehouse, set_conf):
+    filled = replace(warehouse, partition_unit="month")
+    setup.import_tables(inputs, filled)
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     set_conf("spark.sql.session.timeZone", "UTC")
     nightly.publish_warehouse(inputs, filled, SETTINGS)
