@@ -12,18 +12,20 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.forecasting import ili, pm25
-from hazeline.jobs import daily_model, nightly, pm25_loads, range_loads, repairs, setup
+from hazeline.jobs import compaction, daily_model, nightly, pm25_loads, range_loads, repairs, setup
 from hazeline.jobs.publish import model_sizes
 from hazeline.jobs.reporting import Reporter
+from hazeline.plans.audit import audit
 from hazeline.plans.feeds import FluFeed, WeatherFeed
 from hazeline.plans.models import Models
 from hazeline.plans.quality import assertion_report
+from hazeline.plans.screening import SPIKE_LIMIT
 from hazeline.queries import all_queries
 from hazeline.session import build_session
 from hazeline.settings import Settings
 from hazeline.sources.inputs import Inputs
 from hazeline.sources.layout import TIME_UNITS
-from hazeline.sources.table import TableNotReady
+from hazeline.sources.table import FILE_BYTES, TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 from hazeline.streaming.catalogue import STREAMS, run_streams
 from hazeline.streaming.runner import StreamRunner
@@ -86,6 +88,8 @@ _ARGUMENTS = {
     "--cutoff-week": {"required": True, "type": int, "help": "first week, as YYYYWW, that is held out from fitting"},
     "--cutoff-date": {"required": True, "type": date.fromisoformat, "help": "first day that is held out from fitting"},
     "--first-week": {"required": True, "type": int, "help": "first week, as YYYYWW, to forecast from"},
+    "--file-mb": {"type": int, "default": FILE_BYTES // 2**20, "help": "file size to aim at"},
+    "--spike-limit": {"type": float, "default": SPIKE_LIMIT, "help": "most that a reading may exceed its local median"},
     "--interval": {"help": 'keep running and look for new files this often, such as "5 minutes"'},
     "--output": {"help": "new folder to write the whole result to, instead of showing its first rows"},
     "tables": {"nargs": "+", "choices": list(STREAMS), "help": "the tables to keep current"},
@@ -206,12 +210,25 @@ def refresh_daily(run: Run) -> None:
     daily_model.load_and_refresh(run.inputs["pm25_staging"], run.warehouse, run.settings)
 
 
-@_command("--target")
+@_command("--target", "--file-mb")
 def compact_tables(run: Run) -> None:
-    """Join the small files in the raw tables' partitions from --start to --end."""
-    days = run.settings.days()
-    for spec in RAW_TABLES.values():
-        run.warehouse.table(spec).compact(days.start, days.end)
+    """Join the small files in the raw tables' partitions: all of them, unless --start or --end is given."""
+    days = {bound: vars(run.args).get(bound) for bound in ("start", "end")}
+    compaction.compact_raw_tables(run.warehouse, run.settings, file_bytes=run.args.file_mb * 2**20, **days)
+
+
+@_command("--inputs", "--target")
+def audit_tables(run: Run) -> int:
+    """Compare the raw tables with what has landed. Exits with 1 if a row is absent or differs."""
+    stored = {spec.name: run.warehouse.table(spec).read() for spec in RAW_TABLES.values()}
+    findings = Reporter("audit_tables", run.warehouse, run.settings).write("findings", audit(run.inputs, stored))
+    return 0 if findings.isEmpty() else EXIT_FINDINGS
+
+
+@_command("--target", "--spike-limit")
+def screen_pm25(run: Run) -> None:
+    """Write a copy of the raw readings in one unit, and quarantine incomplete, negative and spiking ones."""
+    repairs.screen_readings(run.warehouse.table(PM25).read(), run.warehouse, run.settings, run.args.spike_limit)
 
 
 @_command("--inputs", "--target")

@@ -40,6 +40,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
 def local_date(instant: Column | str, zone: str) -> Column:
     """The date of an instant in ``zone``, with daylight saving."""
     return utc_date(F.from_utc_timestamp(instant, zone))

@@ -1,4 +1,4 @@
-"""One-off jobs that put old data in order."""
+"""Jobs that put stored data in order."""
 
 from __future__ import annotations
 
@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline.functions.times import utc_midnight
 from hazeline.functions.weeks import week_monday
 from hazeline.jobs.reporting import LoadResult, Reporter
 from hazeline.operators.ranking import first_per_key
+from hazeline.plans.screening import SPIKE_LIMIT, screen
 from hazeline.session import side_by_side
 from hazeline.settings import Settings
+from hazeline.sources.air_quality import PM25_DEFAULT_UNIT
 from hazeline.sources.schemas import LONG, columns
+from hazeline.sources.scratch import checkpointed
 from hazeline.sources.warehouse import FLU, PM25, Warehouse
 
 PM25_REPAIRED = replace(PM25, name="pm25_repaired", schema=StructType([*PM25.schema, *columns(n_copies=LONG)]))
+PM25_SCREENED = replace(PM25, name="pm25_screened")
 
 # The order in which a legacy week's releases are compared.
 _LEGACY_ORDER = ("release_date", "inserted_at", "issue", "wili", "ili", "num_ili", "num_patients", "source_url")
@@ -34,7 +39,7 @@ def migrate_legacy(legacy: DataFrame, warehouse: Warehouse, settings: Settings)
     last_releases = first_per_key(
         dated.where(F.col("week_start").isNotNull()), FLU.key, [F.desc_nulls_first(name) for name in _LEGACY_ORDER]
     )
-    midnight = F.timestamp_seconds(F.unix_date("release_date").cast("long") * 86400)
+    midnight = utc_midnight("release_date")
     table = warehouse.table(FLU)
     table.ensure()
     batch = last_releases.withColumn("release_date", midnight).join(table.read(), list(FLU.key), "left_anti")
@@ -71,3 +76,21 @@ def remove_repeats(readings: DataFrame, warehouse: Warehouse, settings: Settings
         lambda: Reporter("dedupe_pm25", warehouse, settings).write("quarantine", incomplete),
     )
     return table.read()
+
+
+def screen_readings(
+    readings: DataFrame, warehouse: Warehouse, settings: Settings, spike_limit: float = SPIKE_LIMIT
+) -> DataFrame:
+    """Write the readings that pass ``screen`` as the table ``pm25_screened``, in µg/m³, and return all verdicts.
+
+    The others go to the report ``quarantine``, unchanged and with their ``status``.
+    """
+    screened = checkpointed(screen(readings, spike_limit))
+    passed = screened.where("status = 'ok'").withColumns({"value": screened.pm25, "unit": F.lit(PM25_DEFAULT_UNIT)})
+    others = screened.where("status != 'ok'").select(*readings.columns, "status")
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table(PM25_SCREENED).overwrite(passed),
+        lambda: Reporter("screen_pm25", warehouse, settings).write("quarantine", others),
+    )
+    return screened

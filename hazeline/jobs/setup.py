@@ -19,6 +19,8 @@ from hazeline.sources.warehouse import FLU, PM25, RAW_TABLES, WEATHER, Warehouse
 
 log = logging.getLogger(__name__)
 
+_CONTROL_MEASURES = {WEATHER.name: "temp_mean", FLU.name: "wili", PM25.name: "value"}
+
 
 def reconcile_raw_tables(warehouse: Warehouse) -> DataFrame:
     """Bring the three raw tables in line with their declarations, creating those that are absent.
@@ -56,12 +58,13 @@ def import_tables(exports: Relations, warehouse: Warehouse, specs: Iterable[Tabl
     side_by_side(warehouse.spark, *writes)
 
 
-def daily_census(warehouse: Warehouse) -> DataFrame:
-    """Each raw table's rows and distinct points, regions or sites per day, to verify an import."""
+def census(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Per day of a raw table's ``rows``: how many, their distinct points, regions or sites, and a control total."""
+    figures = F.count("*"), F.count_distinct(spec.cluster_by[0]), F.sum(_CONTROL_MEASURES[spec.name])
+    per_day = rows.groupBy(spec.partitioning.day(spec.schema)).agg(*figures)
+    return labelled(per_day.toDF("day", "row_count", "n_entities", "value_sum"), table_name=spec.name)
 
-    def census(spec: TableSpec) -> DataFrame:
-        per_day = warehouse.table(spec).read().groupBy(spec.partitioning.day(spec.schema).alias("day"))
-        counts = per_day.agg(F.count("*").alias("row_count"), F.count_distinct(spec.cluster_by[0]).alias("n_entities"))
-        return labelled(counts, table_name=spec.name)
 
-    return stack(map(census, RAW_TABLES.values()))
+def daily_census(warehouse: Warehouse) -> DataFrame:
+    """Each raw table's rows and distinct points, regions or sites per day, to verify an import."""
+    return stack(census(spec, warehouse.table(spec).read()) for spec in RAW_TABLES.values()).drop("value_sum")

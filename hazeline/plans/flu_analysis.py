@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import varies
 from hazeline.functions.weeks import monday_of, week_key, week_sunday
+from hazeline.operators.fixed_effects import two_way_slopes
 from hazeline.operators.frames import stack
 from hazeline.plans.batches import last_landed, last_released, winners
 from hazeline.sources.flu import listed_regions
+from hazeline.sources.scratch import checkpointed
 
 # A flu season starts in this ISO week.
 SEASON_START_WEEK = 40
@@ -133,3 +135,20 @@ def lag_correlations(flu: DataFrame, weather: DataFrame, max_lag_weeks: int = 8)
         .agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
         .where(F.col("n_pairs") >= 3)
     )
+
+
+def exposure_model(region_weeks: DataFrame) -> DataFrame:
+    """How the logarithm of wili follows the week before's temperature and PM2.5, over all regions together.
+
+    Each region and each week has its own constant, which takes out regional levels and shared seasons.
+    There is a row per ``term``; the ``coefficient`` is null unless the observations determine both.
+    """
+    terms = {"temp_lag1": "temp_mean_epiwk", "pm25_lag1": "pm25_avg"}
+    # A region has at most one row per week, so the calendar bounds this window.
+    week_before = Window.partitionBy("region").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    lags = (F.first(column).over(week_before).alias(term) for term, column in terms.items())
+    observed = checkpointed(region_weeks.select("region", "epiweek", F.log("wili").alias("log_wili"), *lags).dropna())
+    slopes = two_way_slopes(observed, "region", "epiweek", "log_wili", list(terms)) or [None] * len(terms)
+    sizes = observed.agg(F.count("*"), F.count_distinct("region"), F.count_distinct("epiweek"))
+    by_term = F.explode(F.map_from_arrays(F.lit(list(terms)), F.lit(slopes).cast("array<double>")))
+    return sizes.toDF("n_obs", "n_regions", "n_weeks").select(by_term.alias("term", "coefficient"), "*")

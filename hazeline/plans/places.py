@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import point_in_space
 from hazeline.functions.numbers import varies
-from hazeline.functions.times import local_date
+from hazeline.functions.times import local_date, utc_date
 from hazeline.functions.weeks import week_key
 from hazeline.operators.frames import look_up
 from hazeline.operators.proximity import cluster_by_distance, nearest_within
@@ -32,6 +32,28 @@ def site_positions(readings: DataFrame) -> DataFrame:
     return checkpointed(last.drop("last_seen").withColumn("point", point_in_space("latitude", "longitude")))
 
 
+def site_versions(readings: DataFrame) -> DataFrame:
+    """Each site's successive names and positions, numbered by ``version``, with ``valid_from`` and ``valid_to``.
+
+    Where the readings of one instant disagree, the greatest state counts. Changes are first found within
+    each month, so the window over a site's whole history sees only those and the months' first instants.
+    """
+
+    def changes(states: DataFrame, *within: Column | str) -> DataFrame:
+        before = F.lag("state").over(Window.partitionBy(*within).orderBy("valid_from"))
+        return states.withColumn("is_new", ~F.col("state").eqNullSafe(before)).where("is_new")
+
+    states = (
+        readings.dropna(subset=["location_id", "datetime_utc"])
+        .groupBy("location_id", F.col("datetime_utc").alias("valid_from"))
+        .agg(F.max(F.struct("location_name", "latitude", "longitude")).alias("state"))
+    )
+    versions = changes(changes(states, "location_id", F.trunc(utc_date("valid_from"), "month")), "location_id")
+    in_time = Window.partitionBy("location_id").orderBy("valid_from")
+    version, valid_to = F.row_number().over(in_time), F.lead("valid_from").over(in_time)
+    return versions.select("location_id", version.alias("version"), "state.*", "valid_from", valid_to.alias("valid_to"))
+
+
 def nearest_points(readings: DataFrame, points: DataFrame, km: float = 25.0) -> DataFrame:
     """Each site with its nearest weather point within ``km`` and that point's region, or nulls if none is."""
     sites, listed = site_positions(readings), listed_points(points)

@@ -117,9 +117,18 @@ def history(decoded: DataFrame) -> DataFrame:
 
 
 def unknown_sensors(decoded: DataFrame) -> DataFrame:
-    """The sensors whose readings ``history`` leaves out because no site lists them, with how many."""
-    counts = complete_readings(decoded).groupBy("sensor_id").agg(F.count("*").alias("n_readings"))
-    return counts.join(_pm25_listings(decoded).select("sensor_id").distinct(), "sensor_id", "left_anti")
+    """The sensors whose readings ``history`` leaves out, with their number and span.
+
+    The ``reason`` is "not_pm25" if a site lists the sensor for another pollutant, and else "unlisted".
+    Readings without a sensor make one row.
+    """
+    readings = reading_rows(decoded).where(F.col("kind") == SENSOR_READINGS).dropna(subset=["value", "datetime_utc"])
+    figures = {"n_readings": F.count("*"), "first_reading": F.min("datetime_utc"), "last_reading": F.max("datetime_utc")}
+    sensors = readings.groupBy("sensor_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+    listings = sensor_rows(decoded).dropna(subset=["sensor_id", "location_id"])
+    listed = listings.groupBy("sensor_id").agg(F.bool_or("is_pm25").alias("is_pm25"))
+    reason = F.when(F.col("is_pm25").isNull(), "unlisted").otherwise("not_pm25").alias("reason")
+    return sensors.join(listed, "sensor_id", "left").where("is_pm25 IS NOT TRUE").select("sensor_id", reason, *figures)
 
 
 def _newest_first() -> list[Column]:

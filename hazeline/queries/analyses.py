@@ -75,6 +75,16 @@ def region_week_panel(spark: SparkSession, data_dir: str, settings: Settings = S
     return places.region_weeks(models["flu_weather"], models["pm25_raw"], site_nearest_point(spark, data_dir))
 
 
+def flu_exposure_model(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
+    """How flu activity follows the previous week's temperature and PM2.5, net of regions and shared seasons."""
+    return flu_analysis.exposure_model(region_week_panel(spark, data_dir, settings))
+
+
+def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's successive names and positions, with the period in which each was current."""
+    return places.site_versions(Inputs(spark, data_dir)["pm25_raw"])
+
+
 def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sites that stand so close that they are probably one place under several ids."""
     return places.site_clusters(Inputs(spark, data_dir)["pm25_raw"])

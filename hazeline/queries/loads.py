@@ -121,3 +121,10 @@ def dedupe_pm25_raw(spark: SparkSession, data_dir: str, settings: Settings = SNA
     """The stored readings, repaired to one row per merge key, with each key's number of copies."""
     inputs = Inputs(spark, data_dir)
     return repairs.remove_repeats(inputs["pm25_raw"], working_copy(inputs), settings)
+
+
+def screen_pm25_readings(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
+    """Every stored reading in one unit, with the reason if it is quarantined as incomplete, negative or a spike."""
+    inputs = Inputs(spark, data_dir)
+    screened = repairs.screen_readings(inputs["pm25_raw"], working_copy(inputs), settings)
+    return screened.select(*PM25.key, "value", "unit", "pm25", "local_median", "status")

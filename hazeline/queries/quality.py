@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.operators.assertions import AcceptedValues, UniqueCombination, not_null, row_violations
 from hazeline.operators.frames import labelled, stack
 from hazeline.plans import quality
+from hazeline.plans.audit import audit
 from hazeline.plans.models import Models
 from hazeline.queries.snapshot import SNAPSHOT
 from hazeline.settings import Settings
@@ -50,6 +51,12 @@ def pm25_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.attribute_conflicts(Inputs(spark, data_dir)["pm25_raw"])
 
 
+def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows that were never stored, and those whose stored figures differ."""
+    inputs = Inputs(spark, data_dir)
+    return audit(inputs, stored=inputs)
+
+
 def feed_freshness(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Row counts and date coverage of the three raw tables, per entity and in total."""
     return quality.freshness(Inputs(spark, data_dir), settings.today)

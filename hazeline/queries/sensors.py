@@ -62,5 +62,10 @@ def resolve_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.history(_decoded(spark, data_dir))
 
 
+def unknown_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose landed readings the backfill leaves out, because no site lists them as PM2.5 sensors."""
+    return sensors.unknown_sensors(_decoded(spark, data_dir))
+
+
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_quality.decode(Inputs(spark, data_dir)["aq_payloads"])

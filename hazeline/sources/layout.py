@@ -53,7 +53,10 @@ class ByTime:
 
     def of_rows(self, schema: StructType) -> Column:
         """Each row's partition, null for a row without a time."""
-        day = self.day(schema)
+        return self.of_day(self.day(schema))
+
+    def of_day(self, day: Column) -> Column:
+        """The partition that holds a date."""
         return self._number(F.year(day).cast("long"), F.month(day), F.day(day))
 
     def of_days(self, start: date, end: date) -> range:

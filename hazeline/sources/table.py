@@ -74,10 +74,9 @@ class PartitionSize:
     n_bytes: int
     n_rows: int
 
-    def files_needed(self, file_bytes: int) -> int | None:
-        """How many files of that size would hold the partition, or None if it has no more than that."""
-        needed = math.ceil(max(self.n_bytes / file_bytes, self.n_rows / _ROWS_PER_FILE))
-        return needed if needed < self.n_files else None
+    def files_needed(self, file_bytes: int) -> int:
+        """How many files of that size would hold the partition."""
+        return math.ceil(max(self.n_bytes / file_bytes, self.n_rows / _ROWS_PER_FILE))
 
 
 class Table:
@@ -186,20 +185,26 @@ class Table:
         sizes = files.groupBy(self._partition_column).agg(F.count("*"), F.sum("file_size"), F.sum("count"))
         return {partition: PartitionSize(*size) for partition, *size in sizes.collect()}
 
-    def compact(self, start: date | None = None, end: date | None = None, file_bytes: int = FILE_BYTES) -> None:
+    def compact(
+        self, start: date | None = None, end: date | None = None, file_bytes: int = FILE_BYTES
+    ) -> tuple[dict[int | None, PartitionSize], dict[int | None, PartitionSize]]:
         """Rewrite the partitions that have more files than their size calls for, in all days or a range of them.
 
         Joined files are smaller than their parts were, so this goes on until nothing more is to be gained.
+
+        Returns:
+            The ``file_sizes`` before and after.
         """
         self.ensure()
-        tried: dict[int | None, int] = {}
+        before = sizes = self.file_sizes(start, end)
+        most = {partition: size.n_files for partition, size in sizes.items()}
         while True:
-            needed = {part: size.files_needed(file_bytes) for part, size in self.file_sizes(start, end).items()}
-            needed = {part: n for part, n in needed.items() if n and n < tried.get(part, n + 1)}
+            needed = {partition: size.files_needed(file_bytes) for partition, size in sizes.items()}
+            needed = {part: n for part, n in needed.items() if n < min(most[part], sizes[part].n_files)}
             if not needed:
-                return
+                return before, sizes
             self._replace(self.read_partitions(needed), "dynamic", partial(self._in_files, n_files=needed))
-            tried |= needed
+            most, sizes = most | needed, self.file_sizes(start, end)
 
     def merge(self, batch: DataFrame, is_stored: bool = False) -> MergeCounts:
         """Overwrite the stored rows that share a key with a row of ``batch``, and insert the rest.

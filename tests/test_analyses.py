@@ -5,9 +5,11 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators.fixed_effects import two_way_slopes
 from hazeline.operators.numbering import number_rows
 from hazeline.plans import flu_analysis, places, pm25_analysis, weather_analysis
 from tests.builders import day, flu_row, frame, point, reading, table, tuples, utc, weather_row
@@ -146,3 +148,42 @@ def test_seasons_turn_at_week_forty_and_peak_at_their_earliest_maximum():
         ("ca", 2022, 1, None, None, None),
         ("ca", 2023, 2, 202340, 2.0, 2.0),
     ]
+
+
+def test_the_exposure_model_equals_least_squares_with_a_column_for_every_region_and_week():
+    rng = random.Random(1)
+    # Two groups of regions that share no week.
+    panel = {
+        (f"r{region}", week): (rng.choice([0.0, *[rng.uniform(1, 9)] * 9]), rng.uniform(0, 30), rng.uniform(2, 40))
+        for region in range(12)
+        for week in range(30 * (region % 2), 30 * (region % 2) + 20)
+        if rng.random() < 0.8
+    }
+    rows = [(region, week, day("2024-01-01") + timedelta(weeks=week), *panel[region, week]) for region, week in panel]
+    columns = "region string, epiweek long, week_start date, wili double, temp_mean_epiwk double, pm25_avg double"
+
+    observed = [(region, week) for region, week in panel if panel[region, week][0] and (region, week - 1) in panel]
+    regions, weeks = ({key[part] for key in observed} for part in (0, 1))
+    design = [[*panel[r, w - 1][1:], *(level in (r, w) for level in regions | weeks)] for r, w in observed]
+    slopes = np.linalg.lstsq(np.array(design, float), np.log([panel[key][0] for key in observed]))[0]
+    sizes = (len(observed), len(regions), len(weeks))
+    assert tuples(flu_analysis.exposure_model(frame(columns, *rows))) == [
+        ("pm25_lag1", pytest.approx(slopes[1], abs=1e-10), *sizes),
+        ("temp_lag1", pytest.approx(slopes[0], abs=1e-10), *sizes),
+    ]
+
+
+@pytest.mark.parametrize("second_term", ["0.1 * x + 7", "0.3 * e + p / 7", "0.1D", "0D"])
+def test_a_term_that_the_others_explain_leaves_all_slopes_undetermined(spark, second_term):
+    panel = spark.range(60).selectExpr("id % 6 AS e", "id div 6 AS p", "sin(id * id) AS x", "cos(id) AS y")
+    assert two_way_slopes(panel.withColumn("z", F.expr(second_term)), "e", "p", "y", ["x", "z"]) is None
+
+
+def test_a_sites_version_outlasts_silence_and_a_state_that_returns_is_a_new_one():
+    names = {"2024-01-05": None, "2024-03-05": None, "2024-03-06": "b", "2024-04-01": "b", "2024-04-02": None}
+    rows = [reading(1, 1, at, location_name=name) for at, name in [*names.items(), ("2024-04-01", "a")]]
+    assert tuples(places.site_versions(table("pm25_raw", *rows)).drop("location_id", "latitude", "longitude")) == [
+        (1, None, utc("2024-01-05"), utc("2024-03-06")),
+        (2, "b", utc("2024-03-06"), utc("2024-04-02")),
+        (3, None, utc("2024-04-02"), None),
+    ]

@@ -37,6 +37,8 @@ def test_the_other_jobs_run_one_after_another(run, warehouse, tmp_path):
         "refresh-daily IN OUT",
         "upsert-pm25 IN OUT",
         "dedupe-pm25 OUT",
+        "screen-pm25 OUT",
+        "audit-tables IN OUT",
         "compact-tables OUT",
         "publish-models IN OUT",
         "stream fetch_health IN OUT",

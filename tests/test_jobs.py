@@ -295,3 +295,18 @@ def test_the_repair_keeps_one_whole_row_per_key_and_quarantines_incomplete_keys(
     rows = table("pm25_raw", *copies, reading(None, 1, "2024-01-01"), reading(1, 1, None))
     assert tuples(repairs.remove_repeats(rows, warehouse, SETTINGS), "value", "unit", "n_copies") == [(5.0, None, 3)]
     assert spark.read.parquet(warehouse.path("reports", "dedupe_pm25", "quarantine")).count() == 2
+
+
+def test_screening_converts_what_passes_and_quarantines_the_rest_unchanged(spark, warehouse):
+    series = [(10.0, None), (0.02, "mg/m³"), (225.0, "ug/m3"), (225.5, "µg/m³"), (25.0, None)]
+    series += [(-999.0, None), (1.0, "ppm")]
+    rows = [reading(1, 1, utc("2024-01-01") + timedelta(hours=n), v, unit=unit) for n, (v, unit) in enumerate(series)]
+    repairs.screen_readings(table("pm25_raw", *rows, reading(None, 1, "2024-01-01")), warehouse, SETTINGS)
+    passed = tuples(warehouse.table(repairs.PM25_SCREENED).read(), "value", "unit")
+    assert passed == [(value, "µg/m³") for value in (10.0, 20.0, 25.0, 225.0)]
+    assert tuples(spark.read.parquet(warehouse.path("reports", "screen_pm25", "quarantine")), "value", "status") == [
+        (-999.0, "negative"),
+        (1.0, "unknown_unit"),
+        (5.0, "incomplete"),
+        (225.5, "spike"),
+    ]

@@ -20,6 +20,7 @@ UNSCALABLE = re.compile(r"BatchEvalPython|CartesianProduct|NestedLoopJoin|window
 ROWS_WITHOUT_DATA = {
     "dq_suite": 16,
     "feed_freshness": 3,
+    "flu_exposure_model": 2,
     "ingest_summary": 2,
     "nightly_run": 11,
     "publish_models": 8,
