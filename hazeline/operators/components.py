@@ -27,19 +27,19 @@ def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> Da
     bounds what a task holds in memory.
     """
     # Written tables cut the lineage here: a checkpoint would carry over size estimates that compound per pass.
-    scratch = Scratch(edges.sparkSession)
-    edges = scratch.keep(edges.select("a", "b").where("a != b"))
-    passes = []
-    while not edges.isEmpty():
-        moves = scratch.keep(_moves(edges, len(passes), edges_at_once))
-        passes.append(moves)
-        edges = scratch.keep(_contracted(edges, moves))
-
-    labels = passes.pop() if passes else edges
-    for moves in reversed(passes):
-        onward = moves.join(labels.toDF("root", "final"), "root", "left")
-        labels = onward.select("node", F.coalesce("final", "root"))
-    return labels.toDF("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.keep(edges.select("a", "b").where("a != b"))
+        passes = []
+        while not edges.isEmpty():
+            moves = scratch.keep(_moves(edges, len(passes), edges_at_once))
+            passes.append(moves)
+            edges = scratch.keep(_contracted(edges, moves))
+
+        labels = passes.pop() if passes else edges
+        for moves in reversed(passes):
+            onward = moves.join(labels.toDF("root", "final"), "root", "left")
+            labels = onward.select("node", F.coalesce("final", "root"))
+        return checkpointed(labels.toDF("node", "component"))
 
 
 def _moves(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:

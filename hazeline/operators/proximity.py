@@ -142,15 +142,16 @@ def _box_tree(members: DataFrame, leaf_size: int) -> tuple[list[DataFrame], Data
     quarter = F.greatest(*(high[axis] - low[axis] for axis in AXES)) / 4
     child = F.xxhash64("box", *(F.least(F.floor((point[axis] - low[axis]) / quarter), F.lit(3)) for axis in AXES))
 
-    levels, scratch = [], Scratch(members.sparkSession)
-    boxes = _bounding_boxes(members, "box")
-    while not (crowded := boxes.where((F.col("size") > leaf_size) & (quarter > _SLACK_KM))).isEmpty():
-        marked = look_up(members, crowded.select("box", "low", "high"), ["box"], "left")
-        new_box = F.when(low.isNull(), F.col("box")).otherwise(child)
-        members = scratch.keep(marked.select(F.col("box").alias("parent"), new_box.alias("box"), *others))
-        boxes = checkpointed(_bounding_boxes(members, "parent", "box"))
-        levels.append(boxes)
-    return levels, members.select("box", *others)
+    levels, boxes = [], _bounding_boxes(members, "box")
+    with Scratch(members.sparkSession) as scratch:
+        while not (crowded := boxes.where((F.col("size") > leaf_size) & (quarter > _SLACK_KM))).isEmpty():
+            marked = look_up(members, crowded.select("box", "low", "high"), ["box"], "left")
+            new_box = F.when(low.isNull(), F.col("box")).otherwise(child)
+            members = scratch.keep(marked.select(F.col("box").alias("parent"), new_box.alias("box"), *others))
+            boxes = checkpointed(_bounding_boxes(members, "parent", "box"))
+            levels.append(boxes)
+        leaves = members.select("box", *others)
+        return levels, checkpointed(leaves) if levels else leaves
 
 
 def _bounding_boxes(members: DataFrame, *key: str) -> DataFrame:
