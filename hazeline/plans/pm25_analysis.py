@@ -86,6 +86,8 @@ def sensor_bias(readings: DataFrame) -> DataFrame:
         .where(F.col("sensor_id").isNotNull())
         .groupBy("location_id", utc_date("datetime_utc").alias("day"), "sensor_id")
         .agg(F.avg("value").alias("level"))
+        # The look-up puts this filter on the totals. With it on both sides, they share one scan and shuffle.
+        .dropna(subset=["location_id", "day"])
     )
     totals = levels.groupBy("location_id", "day").agg(F.sum("level").alias("total"), F.count("*").alias("sensors"))
     difference = F.col("level") - (F.col("total") - F.col("level")) / (F.col("sensors") - 1)

@@ -78,3 +78,9 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     gaps = plan_of("weather_gap_ranges")
     assert "GreaterThanOrEqual(date,2022-01-01)" in gaps
     assert "ReadSchema: struct<date:date,point_id:string>" in gaps
+
+
+def test_sensor_bias_scans_the_readings_once(spark, data_root, as_if_large):
+    result = all_queries()["colocated_sensor_bias"](spark, str(data_root / "sf0.001"))
+    result.collect()
+    assert executed_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
