@@ -27,7 +27,7 @@ from hazeline.llm.simhash import near_duplicates
 from hazeline.llm.tasks import batch_function
 from hazeline.llm.token_counts import count_tokens
 from hazeline.llm.token_files import read_token_files, write_token_files
-from hazeline.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sentences
+from hazeline.llm.toxicity import ToxicityModel, fit_toxicity
 from hazeline.sources.scratch import shared_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -55,7 +55,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model trained on four fifths of the labels. The rest are held out to measure it."""
-    return fit_toxicity(labelled_sentences(docs, labels.where(~_in_fold(0, of=5))))
+    return fit_toxicity(docs, labels.where(~_in_fold(0, of=5)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 An insult is one word among many, and a kernel between whole sentences would drown it. So a sentence is
 represented by its *witness*, the word to which the machine gives the highest value, and training alternates
-between fitting the machine and choosing witnesses (MI-SVM: Andrews, Tsochantaridis and Hofmann, 2002). A
-text is as toxic as its worst sentence.
+between fitting the machine and choosing witnesses (MI-SVM: Andrews, Tsochantaridis and Hofmann, 2002).
+
+A text's score pools the highest values of its words. The pooling is fitted to the labelled texts too, so
+the labels decide whether one insult makes a text toxic, or whether a long one may have a stray match.
 
 Disguises are met twice. Words are also read without the signs in them ("id.i-ot") and across the spaces
 between single letters ("i d i o t"), and the kernel tolerates inserted or missing letters ("idiiot").
@@ -12,6 +14,7 @@ between single letters ("i d i o t"), and the kernel tolerates inserted or missi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +33,22 @@ from hazeline.sources.scratch import checkpointed
 _WINDOW = 16
 # A sentence runs to a line break, or to a stop before white space. One that runs on is cut, between words if possible.
 _SENTENCE = r"\S[^\n]{0,298}?(?:[.!?](?=\s)|(?=\n|$))|\S[^\n]{0,299}(?=\s)|\S{1,300}"
-_CUE_LETTERS = 4
+_CUE_LETTERS = (4, 6)
+# An n-gram counts as seen this often in clean text besides, and must be this many times commoner in toxic text.
+_PRIOR_SIGHTINGS, _LEAST_ODDS = 4, 2.5
+# The places, in a text's words by falling value, that are pooled: each a fixed place plus a share of the words.
+_POOLED_PLACES = ((0, 0), (1, 0), (1, 1 / 300), (1, 1 / 100))
 _ROUNDS = 4
 _MINED_PER_ROUND = 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What ``fit_toxicity`` learned: the machine's decision function on words."""
+    """What ``fit_toxicity`` learned: the machine's ``decision`` on words, and the weights that pool it over a text."""
 
     decision: KernelExpansion
+    pooling: np.ndarray
+    bias: float
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """``docs`` with ``score``, from 0 to 1, where 0.5 is the machine's boundary.
@@ -57,69 +66,84 @@ class ToxicityModel:
         return docs.where(score(whole_text(text_column)) < threshold)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        words, bounds = _readings(texts)
-        coded = words.to_binary().dictionary_encode()
-        values = self.decision(Ragged.of_bytes(coded.dictionary))[coded.indices.to_numpy()]
-        worst = Ragged(values, bounds).reduce(np.maximum, np.float64(-np.inf))
-        return pa.array((1 + np.tanh(1.5 * worst)) / 2)
+        margins = _highest_values(texts, self.decision) @ self.pooling + self.bias
+        return pa.array(np.nan_to_num((1 + np.tanh(1.5 * margins)) / 2))
 
 
-def labelled_sentences(
+def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = 4000,
+    max_texts: int = 4000,
+    max_sentences: int = 100_000,
+    n_landmarks: int = 512,
+    decay: float = 0.7,
+    cost: float = 10.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-) -> DataFrame:
-    """Training sentences from labelled texts, which may be single sentences or whole documents.
-
-    Each row has a sentence's ``words``, whether it is ``toxic``, and for a toxic one the ``cue``, the word
-    that most points to that. All sentences of a clean text are clean. Of a toxic text, those sentences are
-    toxic whose cue is at least half as telling as its best one, and the others are left out. A word is as
-    telling as its four letters in a row that are most often in toxic texts, relative to clean ones.
-
-    At most ``max_documents`` ids of each label are used, chosen by hash. Null ids and labels are ignored,
-    an id with both labels is toxic, and a repeated sentence counts once.
+) -> ToxicityModel:
+    """Train on the ``docs`` that have ``labels``, which may be single sentences or whole documents.
+
+    Null ids and labels are ignored, an id with both labels is toxic, and a repeated sentence counts once.
+    Without toxic examples, no text is toxic.
+
+    Args:
+        max_texts: How many ids of each label are used, chosen by hash.
+        max_sentences: How many of their sentences of each label are collected, chosen by hash. A sentence
+            has at most 300 characters, so this bounds the memory that fitting takes.
+        n_landmarks: Up to half are the commonest toxic witnesses, the rest the hardest clean words.
+        decay: What a subsequence's weight is multiplied by for each letter that it skips.
+        cost: The weight of errors against the width of the margin.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
-    texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
+    texts = docs.select(id_column, text_column).toDF("id", "text")
     known = checkpointed(known.groupBy("id").agg(F.max("toxic").alias("toxic")).join(texts, "id", "left_semi"))
-    chosen = _sample_per_label(known, "id", max_documents, max_documents)
-    # The join comes before anything is done to a text, so that only the chosen ones are touched.
-    sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    chosen = texts.join(F.broadcast(_sample_per_label(known, "id", max_texts)), "id")
+    examples = checkpointed(chosen.select("id", "toxic", whole_text("text").alias("text")))
+
+    sentences = _sample_per_label(checkpointed(labelled_sentences(examples)), "words", max_sentences)
+    decision = _fit_machine(sentences.toArrow(), n_landmarks, decay, cost)
+
+    highest = batch_function(docs.sparkSession, partial(_highest_value_lists, decision=decision), "array<double>")
+    pooled = examples.groupBy("id", "toxic").agg(F.max(highest("text")).alias("values")).toArrow().sort_by("id")
+    values = pooled["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(_POOLED_PLACES))
+    signs = np.where(pooled["toxic"].to_numpy(), 1.0, -1.0)
+    # A toxic text without one suspect word says nothing about how many are enough.
+    telling = np.where(signs > 0, values[:, 0] > 1, np.isfinite(values[:, 0]))
+    return ToxicityModel(decision, *_fit_pooling(values[telling], signs[telling]))
+
 
-    split = sample.select("id", "toxic", F.explode(F.regexp_extract_all(whole_text("text"), F.lit(_SENTENCE), 0)))
-    distinct = split.groupBy("col").agg(F.min("toxic").alias("toxic"), F.min("id").alias("id"))
-    words = F.array_distinct(batch_function(docs.sparkSession, _word_lists, "array<string>")("col"))
-    sentences = checkpointed(distinct.select(F.xxhash64("col").alias("sentence"), "id", "toxic", words.alias("words")))
+def labelled_sentences(texts: DataFrame) -> DataFrame:
+    """The distinct sentences of labelled texts ``(id, toxic, text)``, each as its ``words`` and whether ``toxic``.
+
+    All sentences of a clean text are clean. One of a toxic text is toxic if it has a ``cue``: a word with a
+    few letters in a row that are far commoner in toxic texts than in clean ones. The others are left out.
+    """
+    split = texts.select("id", "toxic", F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("text"))
+    distinct = split.groupBy("text").agg(F.min("toxic").alias("toxic"), F.min("id").alias("id"))
+    words = F.array_distinct(batch_function(texts.sparkSession, _word_lists, "array<string>")("text")).alias("words")
+    sentences = checkpointed(distinct.select(F.xxhash64("text").alias("sentence"), "id", "toxic", words))
 
     suspects = sentences.where("toxic").select("sentence", "id", F.explode("words").alias("cue"))
-    cues = look_up(suspects, _how_telling(sentences), ["cue"]).groupBy("sentence", "id")
-    cues = cues.agg(F.max(F.struct("telling", "cue")).alias("best")).select("sentence", "id", "best.*")
-    cues = cues.withColumn("best", F.max("telling").over(Window.partitionBy("id"))).where("telling >= best / 2")
+    cues = look_up(suspects, _cues(sentences), ["cue"]).groupBy("sentence", "id")
+    cues = cues.agg(F.max(F.struct("odds", "cue")).alias("best")).select("sentence", "id", "best.*")
+    # Beside a plain insult, a far weaker cue in the same text is only a word that resembles one.
+    cues = cues.withColumn("best", F.max("odds").over(Window.partitionBy("id"))).where("odds >= best / 4")
     toxic = sentences.where("toxic").join(cues.select("sentence", "cue"), "sentence")
     return stack([toxic, sentences.where("NOT toxic AND size(words) > 0")]).select("words", "toxic", "cue")
 
 
-def fit_toxicity(
-    sentences: DataFrame,
-    n_landmarks: int = 768,
-    decay: float = 0.7,
-    cost: float = 10.0,
-    max_toxic: int = 20_000,
-    max_clean: int = 100_000,
-) -> ToxicityModel:
-    """Train on at most ``max_toxic`` and ``max_clean`` rows of ``labelled_sentences``, chosen by hash.
+def _fit_machine(sample: pa.Table, n_landmarks: int, decay: float, cost: float) -> KernelExpansion:
+    """Each round fits the current witnesses, then picks them anew and adds the clean ones it got most wrong."""
+    cues = set(sample["cue"].drop_null().to_pylist())
+    if not cues:
+        return constant_expansion(-1.0)
+    # The first or last few letters of an insult are none, though the kernel finds them close to it.
+    stubs = {stub for cue in cues for n in (2, 3) for stub in (cue[:n], cue[-n:])} - cues
+    stub_rows = pa.Table.from_pylist([{"words": [stub], "toxic": False} for stub in sorted(stubs)], sample.schema)
+    sample = pa.concat_tables([sample, stub_rows])
 
-    Sentences have at most 300 characters, so those two numbers bound what is collected. Up to half of the
-    landmarks are the commonest toxic witnesses, and the rest are the clean words that the machine finds
-    hardest. ``cost`` weighs errors against the margin. Without toxic sentences, no text is toxic.
-    """
-    sample = _sample_per_label(checkpointed(sentences), "words", max_toxic, max_clean).toArrow()
     is_toxic = sample["toxic"].to_numpy()
-    if not is_toxic.any():
-        return ToxicityModel(constant_expansion(-1.0))
     coded = sample["words"].combine_chunks().flatten().dictionary_encode()
     vocabulary = Ragged.of_bytes(coded.dictionary)
     bags = Ragged.of_lengths(coded.indices.to_numpy(), pc.list_value_length(sample["words"]).to_numpy())
@@ -132,7 +156,7 @@ def fit_toxicity(
         times_toxic = np.bincount(witnesses, minlength=len(vocabulary))
         positives = np.flatnonzero(times_toxic > times_clean)
         if not len(positives):
-            return ToxicityModel(constant_expansion(-1.0))
+            return constant_expansion(-1.0)
         negatives = np.setdiff1d(negatives, positives)
         landmarks = _highest(positives, times_toxic, n_landmarks // 2)
         landmarks = np.concatenate([landmarks, _highest(negatives, values, n_landmarks - len(landmarks))])
@@ -145,24 +169,55 @@ def fit_toxicity(
         witnesses = _witnesses(toxic, values)
         unseen = np.setdiff1d(_witnesses(clean, values), negatives)
         negatives = np.concatenate([negatives, _highest(unseen, values, _MINED_PER_ROUND)])
-    return ToxicityModel(decision)
+    return decision
+
 
+def _fit_pooling(values: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
+    """No weight may be negative, so that a further insult never lowers a score."""
+    used = np.ones(values.shape[1], bool)
+    while True:
+        weights, bias = _fit_svm(values * used, signs, np.ones(len(signs)))
+        if (weights[used] >= 0).all():
+            return weights, bias
+        used &= weights >= 0
 
-def _sample_per_label(rows: DataFrame, key: str, n_toxic: int, n_clean: int) -> DataFrame:
-    sizes = {"toxic": n_toxic, "NOT toxic": n_clean}
-    return stack(rows.where(label).orderBy(F.xxhash64(key)).limit(size) for label, size in sizes.items())
 
+def _sample_per_label(rows: DataFrame, key: str, size: int) -> DataFrame:
+    return stack(rows.where(label).orderBy(F.xxhash64(key)).limit(size) for label in ("toxic", "NOT toxic"))
 
-def _how_telling(sentences: DataFrame) -> DataFrame:
-    """``(cue, telling)`` for the words of toxic texts: the highest odds, smoothed, of any of their n-grams."""
+
+def _cues(sentences: DataFrame) -> DataFrame:
+    """``(cue, odds)``: the words of toxic texts with a telling n-gram, and the highest odds of any of theirs."""
     counts = F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")
+    n_toxic, n_clean = sentences.agg(*counts).first()
     words = sentences.select("toxic", F.explode("words").alias("cue")).groupBy("cue").agg(*counts)
-    marked = F.concat(F.lit("{"), "cue", F.lit("}"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - _CUE_LETTERS + 1, F.lit(1)))
-    grams = words.select("*", F.explode(starts).alias("start"))
-    grams = grams.withColumn("gram", F.substring(marked, F.col("start"), _CUE_LETTERS))
-    odds = grams.groupBy("gram").agg((F.sum("n_toxic") / (F.sum("n_clean") + 1)).alias("odds"))
-    return look_up(grams.where("n_toxic > 0"), odds, ["gram"]).groupBy("cue").agg(F.max("odds").alias("telling"))
+    grams = (
+        words.withColumns({"marked": F.concat(F.lit("{"), "cue", F.lit("}")), "n": F.explode(F.lit([*_CUE_LETTERS]))})
+        .withColumn("start", F.expr("explode(sequence(1, greatest(length(marked) - n + 1, 1)))"))
+        .withColumn("gram", F.expr("substring(marked, start, n)"))
+    )
+    expected = F.sum("n_clean") * n_toxic / max(n_clean, 1) + _PRIOR_SIGHTINGS
+    odds = checkpointed(grams.groupBy("gram").agg((F.sum("n_toxic") / expected).alias("odds")).where("odds > 0"))
+    # With very few examples, nothing can reach the usual odds.
+    telling = odds.where(F.col("odds") >= min(_LEAST_ODDS, (odds.agg(F.max("odds")).first()[0] or 0) / 2))
+    return look_up(grams.where("n_toxic > 0"), telling, ["gram"]).groupBy("cue").agg(F.max("odds").alias("odds"))
+
+
+def _highest_values(texts: pa.Array, decision: KernelExpansion) -> np.ndarray:
+    """Per text, the values at ``_POOLED_PLACES``, from 0 at the clean margin to 2 at the toxic one, or NaN."""
+    words, bounds = _readings(texts)
+    coded = words.to_binary().dictionary_encode()
+    values = np.minimum(decision(Ragged.of_bytes(coded.dictionary)) + 1, 2)[coded.indices.to_numpy()]
+    suspects, n_words = Ragged(values, bounds).where(values > 0), np.diff(bounds)[:, None]
+    falling = suspects.values[np.lexsort((-suspects.values, np.repeat(np.arange(len(texts)), suspects.lengths)))]
+    fixed, share = np.transpose(_POOLED_PLACES)
+    places = np.minimum(fixed + share * n_words, n_words - 1).astype(np.int64)
+    places = np.where(places < suspects.lengths[:, None], suspects.offsets[:-1, None] + places, -1)
+    return np.where(n_words > 0, np.append(falling, 0)[places], np.nan)
+
+
+def _highest_value_lists(texts: pa.Array, decision: KernelExpansion) -> pa.Array:
+    return pa.array(_highest_values(texts, decision).tolist(), pa.list_(pa.float64()))
 
 
 def _readings(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
