@@ -3,7 +3,7 @@
 One extra coordinate puts all vectors on a unit sphere, on which a larger inner product is a smaller
 distance (Neyshabur and Srebro, 2015). The triangle inequality then applies:
 
-1. Data and queries fall into the Voronoi cells of pivots sampled from the data.
+1. Data and queries fall into the Voronoi cells of pivots sampled from both.
 2. Each data cell is summarised by its size and the ``k + 1`` vectors nearest its pivot. A query's ``k``
    nearest can't be farther than the ``k`` nearest of those, which gives each query cell a *reach*: no
    answer lies farther from its pivot.
@@ -80,8 +80,9 @@ def top_k_inner_product(
         raise ValueError("the vectors are too large for exact 64-bit scores")
 
     sphere = _Sphere(max(of_queries["dimensions"], of_data["dimensions"]), of_data["norm"] or 1.0)
-    sample = data.orderBy(F.xxhash64("id", "vector")).limit(min(max_pivots, math.isqrt(of_data["rows"])))
-    pivots = _as_chain(np.unique(sphere.of_data(sample.toArrow()["vector"].combine_chunks()), axis=0))
+    per_side = max(1, min(max_pivots // 2, math.isqrt(of_data["rows"])))
+    pivots = np.vstack([sphere.of_data(_sample(data, per_side)), sphere.of_queries(_sample(queries, per_side))])
+    pivots = _as_chain(np.unique(pivots[pivots.any(axis=1)], axis=0))
     data = _in_cells(data, partial(_place_data, sphere=sphere, pivots=pivots))
     summaries = first_n_per_key(data, ["cell"], ["distance", "row"], k + 1, "place").select("id", "vector").toArrow()
     bound = _QueryBounds(sphere, pivots, summaries, k, skip_own_id)
@@ -117,6 +118,10 @@ def _measured(rows: DataFrame) -> dict:
     return sizes.toDF("rows", "dimensions", "norm").first().asDict()
 
 
+def _sample(rows: DataFrame, size: int) -> pa.Array:
+    return rows.orderBy(F.xxhash64("id", "vector")).limit(size).toArrow()["vector"].combine_chunks()
+
+
 def _in_cells(rows: DataFrame, place: Callable[[pa.Array, pa.Array], pa.Array]) -> DataFrame:
     """Each row with a number of its own, its ``cell`` and a ``distance`` from the cell's pivot."""
     placed = batch_function(rows.sparkSession, place, "struct<cell: long, distance: double>")("id", "vector")
