@@ -2,7 +2,7 @@
 
 The DOMs of a host's pages are merged by the paths of their nodes. That is a grouping with partial counts,
 so a host with a third of all pages is no larger a task than any other. Each node of the merged tree gets
-two importances from 0 to 1, both entropies in units of the logarithm of the site's pages:
+two importances from 0 to 1, both entropies relative to that of an even spread over the site:
 
 ``presentation``
     How much the arrangement of its child elements varies between pages.
@@ -37,6 +37,8 @@ MAX_BROADCAST_NODES = 2_000_000
 _MEASURES = ["presentation", "content", "usual_length"]
 _FEATURE = ["site", "node", "is_style", "feature"]
 _FEATURE_COLUMNS = "site long, node long, is_style boolean, feature long, length long, plain long, pages long"
+# Text on this many pages is wholly template however large the site, as is each of a few rotating adverts.
+_TEMPLATE_PAGES = 16
 # How far a varied presentation makes up for repeated content.
 _PRESENTATION_WEIGHT = 0.25
 
@@ -59,15 +61,15 @@ def style_trees(pages: DataFrame, url_column: str = "url", html_column: str = "h
             F.sum(F.when(is_style, n * F.log(n))).alias("style_repetition"),
             F.sum(weight * F.col("length")).alias("text"),
             F.sum(weight * F.col("plain")).alias("plain_text"),
-            F.sum(weight * F.col("plain") * F.log(n)).alias("text_entropy"),
+            F.sum(weight * F.col("plain") * _entropy_over(n)).alias("text_entropy"),
             F.sum(n * F.col("length")).alias("all_text"),
         )
         .where("pages > 1")
     )
-    sites = nodes.where("node = site").select("site", F.log("pages").alias("unit"))
+    sites = nodes.where("node = site").select("site", _entropy_over(F.col("pages")).alias("unit"))
     return look_up(nodes, sites, ["site"]).selectExpr(
         "node",
-        "float(round((ln(pages) - style_repetition / pages) / unit, 6)) AS presentation",
+        "float(round(least((ln(pages) - style_repetition / pages) / unit, 1), 6)) AS presentation",
         "float(round(zeroifnull(try_divide(plain_text - text_entropy / unit, text)), 6)) AS content",
         "float(all_text / pages) AS usual_length",
     )
@@ -110,6 +112,10 @@ def extract_main_text(
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _entropy_over(n_pages: Column) -> Column:
+    return F.log(F.least(n_pages, F.lit(_TEMPLATE_PAGES)))
+
+
 def _host(url_column: str) -> Column:
     return F.lower(F.regexp_extract(whole_text(url_column), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
