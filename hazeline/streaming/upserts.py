@@ -93,7 +93,7 @@ class _Upsert:
         key = list(self.table.spec.key)
         best = winners(candidates, key, self.precedence).withColumn("precedence", self.precedence)
         # The ledger's columns take their types from a batch.
-        entry = best.select(*dict.fromkeys([*key, self.table.partitioning.column]), "precedence").schema
+        entry = best.select(*dict.fromkeys([*key, self.table.partitioning.column]), "precedence").schema.toNullable()
         ledger = _ledger(self.runner, self.table, entry)
         ledger.ensure()
         if not ledger.is_empty():
