@@ -20,7 +20,9 @@ Batches = Iterator[pa.RecordBatch]
 _NEGLIGIBLE = 1e-11
 
 
-def two_way_slopes(panel: DataFrame, entity: str, period: str, outcome: str, terms: Sequence[str]) -> list[float] | None:
+def two_way_slopes(
+    panel: DataFrame, entity: str, period: str, outcome: str, terms: Sequence[str]
+) -> list[float] | None:
     """The slope of ``outcome`` on each term, or None unless the rows determine all of them.
 
     The panel has no nulls and at most one row per entity and period, which is an integer. It is read twice.

@@ -123,7 +123,8 @@ def unknown_sensors(decoded: DataFrame) -> DataFrame:
     Readings without a sensor make one row.
     """
     readings = reading_rows(decoded).where(F.col("kind") == SENSOR_READINGS).dropna(subset=["value", "datetime_utc"])
-    figures = {"n_readings": F.count("*"), "first_reading": F.min("datetime_utc"), "last_reading": F.max("datetime_utc")}
+    time = F.col("datetime_utc")
+    figures = {"n_readings": F.count("*"), "first_reading": F.min(time), "last_reading": F.max(time)}
     sensors = readings.groupBy("sensor_id").agg(*(figure.alias(name) for name, figure in figures.items()))
     listings = sensor_rows(decoded).dropna(subset=["sensor_id", "location_id"])
     listed = listings.groupBy("sensor_id").agg(F.bool_or("is_pm25").alias("is_pm25"))

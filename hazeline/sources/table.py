@@ -47,6 +47,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WORK_FOLDERS = ("_temporary", ".spark-staging-")
 _UNIT_KEY = b"hazeline.partition_unit"
 
+# Decides which task writes which rows.
+Dealer = Callable[[DataFrame], DataFrame]
+
 
 class TableNotReady(RuntimeError):
     """The table can't be read as asked until ``Table.ensure`` has put it in order."""
@@ -300,12 +303,14 @@ class Table:
 
     def _in_files(self, rows: DataFrame, n_files: dict[int | None, int]) -> DataFrame:
         """Rows dealt out so that each partition is written by at most its number of tasks."""
-        several = ", ".join(f"'{partition}', {n}" for partition, n in n_files.items() if n > 1) or "'', 1"
-        of_partition = F.try_element_at(F.expr(f"map({several})"), F.nvl(self._partition().cast("string"), F.lit("None")))
-        file = F.pmod(F.xxhash64(*self.spec.cluster_by, F.spark_partition_id()), F.nvl(of_partition, F.lit(1)))
-        n_tasks = min(sum(n_files.values()), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        tagged = rows.select("*", self._partition(), file.alias("_file"))
-        return tagged.repartition(max(n_tasks, *n_files.values()), self._partition_column, "_file").select(*rows.columns)
+        tagged = rows.select("*", self._partition(), F.spark_partition_id().alias("_origin"))
+        # A row per partition, so the calendar bounds it.
+        sizes = pa.table({"_partition": pa.array(list(n_files), pa.int64()), "_n_files": list(n_files.values())})
+        is_its_size = F.col(self._partition_column).eqNullSafe(F.col("_partition"))
+        sized = tagged.join(F.broadcast(self.spark.createDataFrame(sizes)), is_its_size)
+        file = F.pmod(F.xxhash64(*self.spec.cluster_by, "_origin"), F.col("_n_files"))
+        n_tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *n_files.values())
+        return sized.repartition(n_tasks, self._partition_column, file).select(*rows.columns)
 
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
         order = (self._partition_column, *self.spec.cluster_by)
@@ -325,7 +330,7 @@ class Table:
             raise ValueError(f"{self.path} can't be rewritten, as it also holds {', '.join(foreign)}")
         self._replace(rows, "static")
 
-    def _replace(self, rows: DataFrame, overwrite_mode: str, deal: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def _replace(self, rows: DataFrame, overwrite_mode: str, deal: Dealer | None = None) -> None:
         """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing."""
         pending = self._pending.new_folder("rows")
         rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(str(pending))

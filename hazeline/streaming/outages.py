@@ -80,9 +80,9 @@ def _silences(readings: DataFrame, tolerance: timedelta) -> DataFrame:
     in_time = Window.partitionBy("sensor_id").orderBy("slot")
     slots = readings.groupBy("sensor_id", slot.alias("slot")).agg(*bounds)
     slots = slots.withColumns({"before": F.lag("last").over(in_time), "is_last": F.lead("slot").over(in_time).isNull()})
-    around = F.expr("array(struct(before AS a, first AS b), if(is_last, struct(last AS a, timestamp(NULL) AS b), NULL))")
-    silences = slots.select("sensor_id", F.inline(F.array_compact(around))).toDF(*SENSOR_OUTAGES.schema.names)
-    return silences.where(_is_long(tolerance))
+    leading = F.expr("struct(before AS last_seen, first AS next_seen)")
+    endless = F.when(F.col("is_last"), F.expr("struct(last AS last_seen, timestamp(NULL) AS next_seen)"))
+    return slots.select("sensor_id", F.inline(F.array_compact(F.array(leading, endless)))).where(_is_long(tolerance))
 
 
 def _changes(stored: DataFrame, own: DataFrame, tolerance: timedelta) -> DataFrame:

@@ -34,7 +34,7 @@ STREAMED = {
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_shuffled_and_backdated_batches_with_a_stop_give_the_result_of_the_whole_input(spark, data_root, tmp_path, name):
+def test_shuffled_backdated_batches_with_a_stop_give_the_whole_inputs_result(spark, data_root, tmp_path, name):
     spec, streamed = STREAMED[name]
     source = data_root / "sf0.001"
     rows = {
@@ -128,7 +128,8 @@ def test_a_small_recent_batch_leaves_the_other_partitions_their_files(tmp_path,
 def test_another_number_of_buckets_keeps_one_row_per_sensor(tmp_path, warehouse):
     for buckets in (2, 5):
         inputs = land(tmp_path, pm25_raw=[reading(n, n, f"2024-01-0{buckets}", float(buckets)) for n in range(20)])
-        run_streams([CURRENT_CONDITIONS.name], inputs, StreamRunner(warehouse), replace(SETTINGS, sensor_buckets=buckets))
+        settings = replace(SETTINGS, sensor_buckets=buckets)
+        run_streams([CURRENT_CONDITIONS.name], inputs, StreamRunner(warehouse), settings)
     assert tuples(warehouse.table(CURRENT_CONDITIONS).read(), "value") == [(5.0,)] * 20
 
 
