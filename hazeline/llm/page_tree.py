@@ -136,8 +136,8 @@ class Page:
         self._n_siblings[parent.id, element.label] += 1
         node_id = stable_hash(f"{parent.id}/{element.label}/{self._n_siblings[parent.id, element.label]}")
         is_page_header = not parent.in_article and not {"header", "site-header"}.isdisjoint(element.label.split())
-        in_article = parent.in_article or element.is_article
-        self.nodes.append(Node(node_id, parent, tag, element.is_aside or is_page_header, element.is_article, in_article))
+        is_aside, in_article = element.is_aside or is_page_header, parent.in_article or element.is_article
+        self.nodes.append(Node(node_id, parent, tag, is_aside, element.is_article, in_article))
         return self.nodes[-1]
 
     def _end(self, tag: str) -> None:

@@ -22,8 +22,8 @@ INSULTS = ["idiot", "stupid", "scumbag"]
 
 
 def test_a_texts_ngrams_are_its_own_whatever_its_case_punctuation_or_neighbours():
-    hasher = NgramHasher(longest=3, bucket_bits=30)
-    together = [grams.to_lists().to_pylist() for grams in hasher.buckets(pa.array(["x", "", "ab ab", "(AB,  aB!)", "y"]))]
+    hasher, texts = NgramHasher(longest=3, bucket_bits=30), pa.array(["x", "", "ab ab", "(AB,  aB!)", "y"])
+    together = [grams.to_lists().to_pylist() for grams in hasher.buckets(texts)]
     alone = [grams.to_lists().to_pylist()[0] for grams in hasher.buckets(pa.array(["ab ab"]))]
     assert [rows[2] for rows in together] == [rows[3] for rows in together] == alone
     for length, buckets in enumerate(alone, 1):
@@ -66,14 +66,16 @@ def test_the_kernel_equals_its_definition_and_its_expansion_equals_the_coordinat
         norm = np.linalg.norm(list(weights.values()))
         return Counter({name: weight / norm for name, weight in weights.items()})
 
-    landmarks, words = ["idiot", "banana", "a", "aaaaaa"], ["idxiot", "idiot", "ananas", "zzz", "aa", "abcdefghijklmnop"]
+    landmarks = ["idiot", "banana", "a", "aaaaaa"]
+    words = ["idxiot", "idiot", "ananas", "zzz", "aa", "abcdefghijklmnop"]
     expected = [[sum(w * features(b)[name] for name, w in features(a).items()) for b in landmarks] for a in words]
     space, rows = Nystrom(Ragged.of_bytes(pa.array(landmarks)), 0.7), Ragged.of_bytes(pa.array(words))
     np.testing.assert_allclose(space.kernel(rows), expected, atol=1e-5)
     of_landmarks = space.coordinates(Ragged.of_bytes(pa.array(landmarks)))
     np.testing.assert_allclose(space.coordinates(rows) @ of_landmarks.T, expected, atol=1e-5)
     direction = np.array([1.0, -2.0, 0.5, 3.0])
-    np.testing.assert_allclose(space.expansion(direction, 4.0)(rows), space.coordinates(rows) @ direction + 4, atol=1e-4)
+    function = space.expansion(direction, 4.0)
+    np.testing.assert_allclose(function(rows), space.coordinates(rows) @ direction + 4, atol=1e-4)
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +91,8 @@ def insult_model(spark):
 
 def test_gapped_and_padded_insults_are_found_anywhere_in_a_text(insult_model):
     rng = random.Random(2)
-    disguised = ["IDIOT!", "i.d.i.o.t", "id-iot", "s t u p i d", "you,idiot", "idiiot", "stuxpid", "scuumbaag", "sc*mbag"]
+    disguised = ["IDIOT!", "i.d.i.o.t", "id-iot", "s t u p i d", "you,idiot"]
+    disguised += ["idiiot", "stuxpid", "scuumbaag", "sc*mbag"]
     toxic = [f"{prose(rng, 30)} {word} {prose(rng, 30)}" for word in disguised] + [prose(rng, 300_000) + " idiot"]
     clean = [prose(rng, 60) for _ in range(50)] + [prose(rng, 300_000), "id", "iot"]
     scores = [score for _, score in tuples(insult_model.score(numbered(toxic + clean)), "doc_id", "score")]

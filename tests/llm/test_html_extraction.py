@@ -25,14 +25,16 @@ def unmarked_site(host, first_id, n_pages):
     rng = random.Random(first_id)
     motto, legal, teasers = prose(rng, 30), prose(rng, 120), [prose(rng, 20) for _ in range(2)]
     for page_id in range(first_id, first_id + n_pages):
-        title, paragraphs = prose(rng, 5), [prose(rng, 40) for _ in range(rng.randint(1, 4))] + ["A line that all share."]
+        title = prose(rng, 5)
+        paragraphs = [prose(rng, 40) for _ in range(rng.randint(1, 4))] + ["A line that all share."]
         body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
         page = (
             f"<div><div>{motto}</div><div>No. {page_id}</div></div><ul><li><a href=/x>{prose(rng, 9)}</a></ul>"
             f"<div id=a{page_id}><h1>{title}</h1>{body}<div class=b>Tell a friend</div></div>"
             f"<div>{rng.choice(teasers)}</div><div>{legal}</div>"
         )
-        yield (page_id, f"https://{rng.choice([host, host.upper()])}:80/{page_id}", page), " ".join([title, *paragraphs])
+        url = f"https://{rng.choice([host, host.upper()])}:80/{page_id}"
+        yield (page_id, url, page), " ".join([title, *paragraphs])
 
 
 @pytest.mark.parametrize("max_broadcast_nodes", [MAX_BROADCAST_NODES, 0], ids=["broadcast trees", "joined trees"])

@@ -66,7 +66,8 @@ def test_blocks_meet_the_targets_and_repeat_no_word_before_its_epoch_is_over(mix
     texts = [text for (text,) in tuples(mixed, "text")]
     assert Counter(word for text in texts for word in text.split()) == times
     assert [text for text in texts if "tiny" in text] == [row[1] for row in rows if row[3] == "tiny"] * 3
-    expected = ((row[0], len(own), sum(map(times.__getitem__, own))) for row in rows for own in [(row[1] or "").split()])
+    split = [(doc_id, (text or "").split()) for doc_id, text, *_ in rows]
+    expected = ((doc_id, len(own), sum(times[word] for word in own)) for doc_id, own in split)
     assert bag(mix.usage().select("doc_id", "size", "taken")) == Counter(expected)
 
 
