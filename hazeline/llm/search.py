@@ -76,7 +76,7 @@ def top_k_inner_product(
     if not (of_queries["rows"] and of_data["rows"]):
         return spark.createDataFrame([], _RESULT)
     largest_score = of_queries["norm"] * of_data["norm"]
-    if largest_score >= 2**62:
+    if largest_score * (1 + _SLACK) >= 2**63:
         raise ValueError("the vectors are too large for exact 64-bit scores")
 
     sphere = _Sphere(max(of_queries["dimensions"], of_data["dimensions"]), of_data["norm"] or 1.0)
