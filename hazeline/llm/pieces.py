@@ -16,21 +16,23 @@ from tokenizers import Tokenizer
 from hazeline.llm.ragged import Ragged
 
 _BYTES_PER_ENTRY = 130
+# Beyond ASCII, white space begins with one of the bytes C2, E1, E2 and E3 in UTF-8.
+_STARTS_NO_SPACE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _PROBE = "It's  a Test,\n\n  of 12 345 caf\u00e9s:\tone \u00a0two.\r\n three-- 'll\nend \n"
 
 
 def cut_into_pieces(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """The pieces of UTF-8 texts, and the number of each text's first piece followed by the total.
 
-    Only ASCII decides where a piece starts, since another character might be white space. So pieces start
-    at white space after a visible character, and at a space before one.
+    Pieces start at white space after a visible ASCII character, and at a space before any character whose
+    first byte shows that it isn't white space.
     """
     data = texts.values
     is_visible, is_space = (data > 0x20) & (data < 0x7F), data == 0x20
     is_white = is_space | ((data >= 0x09) & (data <= 0x0D))
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = is_visible[:-1] & is_white[1:]
-    starts[:-2] |= is_space[:-1] & is_visible[1:]
+    starts[:-2] |= is_space[:-1] & _STARTS_NO_SPACE.take(data[1:])
     # A text's last space isn't before the next text's first character.
     last = texts.offsets[texts.offsets > 1] - 1
     starts[last] = is_visible[last - 1] & is_white[last]
