@@ -178,7 +178,8 @@ def test_a_gold_read_of_one_day_or_week_opens_only_its_partitions(spark, inputs,
     one_day = gold_between(spark, day("2023-12-21"), day("2023-12-21"), SETTINGS)["pm25_weather"]
     one_week = gold_between(spark, day("2023-12-19"), day("2024-01-01"), SETTINGS)["flu_weather"]
     for rows in (one_day, one_week):
-        assert len(re.findall(r"PartitionFilters: \[[^]]*part_day", executed_plan(rows))) == 2
+        raw_scans = re.findall(r"FileScan parquet \[[^]]*part_day.*", executed_plan(rows))
+        assert len(raw_scans) >= 2 and all(re.search(r"PartitionFilters: \[[^]]*make_date", scan) for scan in raw_scans)
     assert tuples(one_day, "measurement_date", "temp_mean") == [(day("2023-12-21"), 10.0)]
     assert tuples(one_week, "epiweek", "week_start", "temp_mean_epiwk") == [(202401, day("2024-01-01"), 5.0)]
 
