@@ -11,7 +11,8 @@ two importances from 0 to 1, both entropies relative to that of an even spread o
 
 Template repeats itself in both, while articles don't. Each page then loses the branches whose importance
 is low beside that of its main text. Entropy can't tell reader comments from an article, nor anything on a
-site of one page, so an element whose markup declares it a menu, advert or the like has no importance.
+site of one page. So an element whose markup declares it a menu, advert or the like has no importance,
+and what is left is narrowed to the branch of the article.
 """
 
 from __future__ import annotations
@@ -169,9 +170,12 @@ class _Pruner:
         own, composite, mass = _importances(nodes, length, measures_of)
         if not mass:
             return ""
-        main = max(mass, key=lambda node: (self.use_markup and node.in_article and node.has_title, mass[node]))
+        # Text that is declared the article comes first, unless it is untitled and slight, like a teaser.
+        declared = [node for node in mass if self.use_markup and node.in_article]
+        is_slight = 4 * sum(map(mass.get, declared)) <= sum(mass.values())
+        main = max([node for node in declared if node.has_title] or (mass if is_slight else declared), key=mass.get)
         bar = self.threshold * own[main]
-        important = [node for node in mass if own[node] >= bar or (self.use_markup and node.tag == "article")]
+        important = {node for node in mass if own[node] >= bar or (self.use_markup and node.tag == "article")}
 
         # A branch of low importance goes as a whole, unless something that matters by itself hangs on it.
         holding = set()
@@ -182,11 +186,26 @@ class _Pruner:
         for node in nodes:
             if node.parent in alive and (node in holding or composite[node] >= bar):
                 alive.add(node)
-        kept = alive.intersection(important)
+        kept = alive & important
+        return page.text_of(kept & _article_branches(nodes, kept, main) if self.use_markup else kept)
 
-        declared = {node for node in kept if self.use_markup and node.in_article}
-        is_the_article = main in declared or 4 * sum(map(length.get, declared)) >= sum(map(length.get, kept))
-        return page.text_of(declared if is_the_article else kept)
+
+def _article_branches(nodes: list[Node], kept: set[Node], main: Node) -> set[Node]:
+    """The nodes in the main text's article element, or else in the smallest branch that also has its title.
+
+    Siblings that look the same may continue an undeclared article. Without a title, any node may belong to it.
+    """
+    around_title = set()
+    titles = [node for node in nodes[: nodes.index(main) + 1] if node.has_title and node in kept]
+    _add_with_ancestors(around_title, titles[-1] if titles else nodes[0])
+    top = main
+    while not (top.is_article if main.in_article else top in around_title):
+        top = top.parent
+    branches = {top}
+    for node in nodes:
+        if node.parent in branches or (not top.is_article and (node.parent, node.label) == (top.parent, top.label)):
+            branches.add(node)
+    return branches
 
 
 def _importances(

@@ -56,6 +56,7 @@ class Node:
     """A layout element of one page.
 
     Attributes:
+        label: Its tag, id and classes.
         style: The labels of its child elements, in order. This is its presentation.
         texts: Its own runs of text, each with whether it is a link. This is its content.
         is_aside: Whether its markup says that it isn't the article, as for a menu or the comments.
@@ -65,6 +66,7 @@ class Node:
     id: int
     parent: Node | None
     tag: str = ""
+    label: str = ""
     is_aside: bool = False
     is_article: bool = False
     in_article: bool = False
@@ -137,7 +139,7 @@ class Page:
         node_id = stable_hash(f"{parent.id}/{element.label}/{self._n_siblings[parent.id, element.label]}")
         is_page_header = not parent.in_article and not {"header", "site-header"}.isdisjoint(element.label.split())
         is_aside, in_article = element.is_aside or is_page_header, parent.in_article or element.is_article
-        self.nodes.append(Node(node_id, parent, tag, is_aside, element.is_article, in_article))
+        self.nodes.append(Node(node_id, parent, tag, element.label, is_aside, element.is_article, in_article))
         return self.nodes[-1]
 
     def _end(self, tag: str) -> None:

@@ -80,6 +80,9 @@ def test_single_pages_copies_and_broken_html_are_read_as_documented():
         "<section id=comments><article><p>First!</article></section></main><aside>More</aside>"
         "<div>Unmarked</div><footer>Legal</footer>": "Title One link. a b c d",
         "<form><div class='has-sidebar'><h1>Wrapped</h1><p>in a form<p hidden>unseen</div></form>": "Wrapped in a form",
+        "<div class=x>Before</div><div class=y><h1>Title</h1>The longer part</div><div class=y>goes on</div>"
+        "<div class=z>A reader</div>": "Title The longer part goes on",
+        "<main><article><h1>Own</h1></article><div><article>A reader's long reply</article></div></main>": "Own",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + "<p>long text" * 50_000: " ".join(["long text"] * 50_000),
         "open" + '<a href="' * 50_000: "open",
