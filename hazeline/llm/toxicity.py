@@ -38,8 +38,8 @@ _CUE_LETTERS = (4, 6)
 _PRIOR_SIGHTINGS, _LEAST_ODDS = 4, 2.5
 # The places, in a text's words by falling value, that are pooled: each a fixed place plus a share of the words.
 _POOLED_PLACES = ((0, 0), (1, 0), (1, 1 / 300), (1, 1 / 100))
-_ROUNDS = 4
-_MINED_PER_ROUND = 1000
+_PASSES = 4
+_MINED_PER_PASS = 1000
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def labelled_sentences(texts: DataFrame) -> DataFrame:
 
 
 def _fit_machine(sample: pa.Table, n_landmarks: int, decay: float, cost: float) -> KernelExpansion:
-    """Each round fits the current witnesses, then picks them anew and adds the clean ones it got most wrong."""
+    """Each pass fits the current witnesses, then picks them anew and adds the clean ones it got most wrong."""
     cues = set(sample["cue"].drop_null().to_pylist())
     if not cues:
         return constant_expansion(-1.0)
@@ -151,8 +151,8 @@ def _fit_machine(sample: pa.Table, n_landmarks: int, decay: float, cost: float)
     witnesses = pc.index_in(sample["cue"].filter(is_toxic), coded.dictionary).to_numpy()
 
     times_clean = np.bincount(clean.values, minlength=len(vocabulary))
-    negatives, values = _highest(np.flatnonzero(times_clean), times_clean, _MINED_PER_ROUND), times_clean
-    for _ in range(_ROUNDS):
+    negatives, values = _highest(np.flatnonzero(times_clean), times_clean, _MINED_PER_PASS), times_clean
+    for _ in range(_PASSES):
         times_toxic = np.bincount(witnesses, minlength=len(vocabulary))
         positives = np.flatnonzero(times_toxic > times_clean)
         if not len(positives):
@@ -168,7 +168,7 @@ def _fit_machine(sample: pa.Table, n_landmarks: int, decay: float, cost: float)
         values = decision(vocabulary)
         witnesses = _witnesses(toxic, values)
         unseen = np.setdiff1d(_witnesses(clean, values), negatives)
-        negatives = np.concatenate([negatives, _highest(unseen, values, _MINED_PER_ROUND)])
+        negatives = np.concatenate([negatives, _highest(unseen, values, _MINED_PER_PASS)])
     return decision
 
 
