@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.jobs.pm25_loads import sweep_boxes
-from hazeline.jobs.publish import publish
+from hazeline.jobs.publish import Published, publish
 from hazeline.jobs.range_loads import fill_gaps
 from hazeline.jobs.reporting import LoadResult, Reporter
 from hazeline.operators.frames import labelled, stack
@@ -38,7 +38,7 @@ def ingest_pm25(inputs: Relations, warehouse: Warehouse, settings: Settings) ->
     return sweep_boxes(inputs["aq_payloads"], inputs["aq_boxes"], warehouse, settings)
 
 
-def publish_warehouse(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> dict[str, DataFrame]:
+def publish_warehouse(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> Published:
     """Publish the models over the warehouse's raw tables.
 
     Raises:
@@ -88,7 +88,7 @@ def run_night(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataF
     """
     loads = load_night(inputs, warehouse, settings)
     published = publish_warehouse(inputs, warehouse, settings)
-    models = _check_and_count(published, inputs["flu_regions"], Reporter("nightly", warehouse, settings))
+    models = _check_and_count(published.all(), inputs["flu_regions"], Reporter("nightly", warehouse, settings))
     return stack([loads.select("relation", F.lit("raw").alias("layer"), "row_count", "rows_added"), models])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -34,9 +35,29 @@ _DATED_BY_PARTITION = {
 }
 
 
+@dataclass(frozen=True)
+class Published:
+    """The published models by name. A view lists its files when it is looked up, so that is left until then."""
+
+    spark: SparkSession
+    settings: Settings
+
+    def name_of(self, model: str) -> str:
+        """A model's name in the catalog."""
+        schema = self.settings.silver_schema if MODELS[model].layer == SILVER else self.settings.gold_schema
+        return f"{sql_name(schema)}.{model}"
+
+    def __getitem__(self, model: str) -> DataFrame:
+        return self.spark.table(self.name_of(model))
+
+    def all(self) -> dict[str, DataFrame]:
+        """Every model."""
+        return dict(zip(MODELS, side_by_side(self.spark, *(partial(self.__getitem__, model) for model in MODELS))))
+
+
 def publish(
     source_paths: dict[str, str], warehouse: Warehouse, settings: Settings, by_day: Collection[str] = ()
-) -> dict[str, DataFrame]:
+) -> Published:
     """Create or replace every model as ``SCHEMA.MODEL``, silver before the gold that reads it.
 
     Views name their sources by path, so each query lists the files anew and sees later loads. Stored
@@ -61,20 +82,19 @@ def publish(
     terms |= {name: "parquet." + sql_name(str(Location(spark, source_paths[name]))) for name in MODEL_SOURCES}
     terms |= {name: _DATED_BY_PARTITION[name].format(terms[name]) for name in _DATED_BY_PARTITION if name in by_day}
     terms["reading_date"] = _PARTITION_DAY if "pm25_raw" in by_day else UTC_DATE.format(**terms)
-    terms |= {name: f"{sql_name(schemas[model.layer])}.{name}" for name, model in MODELS.items()}
+    published = Published(spark, settings)
+    terms |= {name: published.name_of(name) for name in MODELS}
 
-    def create(model: Model) -> tuple[str, DataFrame]:
+    def create(model: Model) -> None:
         name, query = terms[model.name], model.sql.format(**terms)
         if model.materialization == TABLE:
             spark.sql(query).write.saveAsTable(name, "parquet", "overwrite", path=str(homes[model.layer] / model.name))
         else:
             spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         log.info("published the %s %s", model.materialization, name)
-        return model.name, spark.table(name)
 
-    published = {}
     for layer in (SILVER, GOLD):
-        published.update(side_by_side(spark, *(partial(create, m) for m in MODELS.values() if m.layer == layer)))
+        side_by_side(spark, *(partial(create, model) for model in MODELS.values() if model.layer == layer))
     return published
 
 
@@ -90,14 +110,14 @@ def gold_between(spark: SparkSession, start: date, end: date, settings: Settings
 
     The weeks are named by their keys, because that filter reaches the weather side of the join.
     """
-    pm25, flu = (spark.table(f"{sql_name(settings.gold_schema)}.{name}") for name in ("pm25_weather", "flu_weather"))
+    pm25, flu = (Published(spark, settings)[name] for name in ("pm25_weather", "flu_weather"))
     weeks = flu.epiweek.between(week_key(F.date_add(F.lit(start), 6)), week_key(F.lit(end)))
     return {"pm25_weather": pm25.where(pm25.measurement_date.between(start, end)), "flu_weather": flu.where(weeks)}
 
 
-def model_sizes(published: dict[str, DataFrame]) -> DataFrame:
+def model_sizes(published: Published) -> DataFrame:
     """One row per published model, with its layer, materialization and row count."""
     return stack(
         labelled(row_count(rows), model=name, layer=MODELS[name].layer, materialization=MODELS[name].materialization)
-        for name, rows in published.items()
+        for name, rows in published.all().items()
     )

@@ -161,7 +161,7 @@ def test_published_views_equal_the_models_and_show_later_loads(spark, inputs, fi
     nightly.publish_warehouse(inputs, filled, settings)
     published = nightly.publish_warehouse(inputs, filled, settings)
     models = Models(spark, inputs, settings)
-    assert {name: bag(rows) for name, rows in published.items()} == {name: bag(models[name]) for name in MODELS}
+    assert {name: bag(published[name]) for name in MODELS} == {name: bag(models[name]) for name in MODELS}
     assert {t.name for t in spark.catalog.listTables("clean") if t.tableType != "VIEW"} == {"week_dimension"}
 
     filled.table(WEATHER).append(table("weather_raw", weather_row("z", "2023-12-20", 7.0, region_label="IT'S \\ {X}")))
