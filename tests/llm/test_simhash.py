@@ -33,11 +33,12 @@ def components(nodes, edges):
 
 def close_pairs(fingerprints, max_distance):
     bits = np.array([value % 2**64 for value in fingerprints], np.uint64)
-    return np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= max_distance).tolist()
+    distances = (np.bitwise_count(bits[:a] ^ bits[a]) for a in range(len(bits)))
+    return [(a, b) for a, to_earlier in enumerate(distances) for b in np.flatnonzero(to_earlier <= max_distance)]
 
 
 def test_the_sample_matches_brute_force(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+    data_dir = str(data_root / "sf0.1")
     ids, texts = zip(*tuples(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"))
     prints = [fingerprint(text) for text in texts]
     smallest = components(ids, ((ids[a], ids[b]) for a, b in close_pairs(prints, 3)))
