@@ -25,7 +25,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from hazeline.operators.merge import CHANGE, INSERTED, UPDATED, KeyedMerge
 from hazeline.operators.schema import conform, widen
@@ -297,19 +297,23 @@ class Table:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows in even shares by time and entity, so that a large partition or entity is written by many tasks.
 
-        The input partition comes last in that order, to split even a huge group of identical rows.
+        The salt comes last in that order, to split even a huge group of rows with one key.
         """
-        tagged = rows.select("*", self._partition(), F.spark_partition_id().alias("_origin"))
-        return tagged.repartitionByRange(self._partition_column, *self.spec.cluster_by, "_origin").select(*rows.columns)
+        order = (self._partition_column, *self.spec.cluster_by, "_salt")
+        return self._salted(rows).repartitionByRange(*order).select(*rows.columns)
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition and a ``_salt`` from their measures and, for identical rows, their input split."""
+        measures = [field.name for field in rows.schema if field.dataType == DoubleType()]
+        return rows.select("*", self._partition(), F.hash(*measures, F.spark_partition_id()).alias("_salt"))
 
     def _in_files(self, rows: DataFrame, n_files: dict[int | None, int]) -> DataFrame:
         """Rows dealt out so that each partition is written by at most its number of tasks."""
-        tagged = rows.select("*", self._partition(), F.spark_partition_id().alias("_origin"))
         # A row per partition, so the calendar bounds it.
         sizes = pa.table({"_partition": pa.array(list(n_files), pa.int64()), "_n_files": list(n_files.values())})
         is_its_size = F.col(self._partition_column).eqNullSafe(F.col("_partition"))
-        sized = tagged.join(F.broadcast(self.spark.createDataFrame(sizes)), is_its_size)
-        file = F.pmod(F.xxhash64(*self.spec.cluster_by, "_origin"), F.col("_n_files"))
+        sized = self._salted(rows).join(F.broadcast(self.spark.createDataFrame(sizes)), is_its_size)
+        file = F.pmod(F.xxhash64(*self.spec.cluster_by, "_salt"), F.col("_n_files"))
         n_tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *n_files.values())
         return sized.repartition(n_tasks, self._partition_column, file).select(*rows.columns)
 
