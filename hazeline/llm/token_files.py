@@ -46,7 +46,10 @@ _MAGIC = b"HZEF"
 _HEADER = struct.Struct("<4sBq")
 _SHARD_LIST = "shards.parquet"
 _SHARD_COLUMNS = "name string, n_documents long, n_tokens long, start long"
-_PIECES_AT_ONCE = 500
+# No piece can hold this, since a piece starts at each of its spaces.
+_PIECE_END = "< | >"
+_PIECES_AT_ONCE = 100
+_CACHE_BYTES = 200 * 2**20
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -80,12 +83,14 @@ def write_token_files(
     equip_executors(spark)
     tokenizer = load_tokenizer(tokenizer_path)
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
-    encoder = PieceEncoder(partial(_library_ids, tokenizer=tokenizer))
+    tokenizer.add_special_tokens([_PIECE_END])
+    encoder = PieceEncoder(partial(_library_ids, tokenizer=tokenizer), _CACHE_BYTES)
     writer = spark.sparkContext.broadcast(_ShardWriter(str(target), encoder, end_id, id_bytes, shard_tokens))
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-    in_order = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    shards = checkpointed(in_order.mapInArrow(lambda batches: writer.value.write(batches), _SHARD_COLUMNS + ", task long"))
+    # The start of the text spreads even a great many rows of one id over the tasks.
+    in_order = rows.repartitionByRange("id", F.left("text", F.lit(32))).sortWithinPartitions("id", "text")
+    shards = checkpointed(in_order.mapInArrow(lambda rows: writer.value.write(rows), _SHARD_COLUMNS + ", task long"))
 
     totals = dict(shards.groupBy("task").sum("n_tokens").collect())
     tasks = np.array(sorted(totals), np.int64)
@@ -208,13 +213,14 @@ def _bounded_runs(shard: TokenShard) -> Iterator[tuple[int, int]]:
 
 
 def _library_ids(pieces: list[str], tokenizer: Tokenizer) -> Ragged:
-    ids, lengths = [], np.zeros(len(pieces), np.int64)
+    """The library is faster on one text than on many, so pieces go in together, each followed by ``_PIECE_END``."""
+    ids = []
     for first in range(0, len(pieces), _PIECES_AT_ONCE):
-        chunk = pieces[first : first + _PIECES_AT_ONCE]
-        encoding = tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths[first : first + len(chunk)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunk))
-    return Ragged.of_lengths(np.array(ids, np.int32), lengths)
+        text = _PIECE_END.join([*pieces[first : first + _PIECES_AT_ONCE], ""])
+        ids += tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    ids = np.array(ids, np.int32)
+    is_end = ids == tokenizer.token_to_id(_PIECE_END)
+    return Ragged(ids, np.append(0, np.flatnonzero(is_end) + 1)).where(~is_end)
 
 
 def _file_system(folder: str) -> SubTreeFileSystem:
