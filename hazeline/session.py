@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     # Split an oversized join partition even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column operation costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A night compiles more plans than the default 100, and its three feeds share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

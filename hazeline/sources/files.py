@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+Kind = TypeVar("Kind", bound="Location")
+
 
 class Location:
     """A file or folder on a Hadoop file system. ``location / "name"`` is an entry inside it."""
@@ -22,7 +25,7 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self._entry(name, Location)
 
     @property
     def name(self) -> str:
@@ -69,7 +72,13 @@ class Location:
 
     def new_folder(self, prefix: str) -> OwnFolder:
         """A folder inside this one that nothing else uses."""
-        return OwnFolder(self._spark, f"{self}/{prefix}-{uuid4().hex}")
+        return self._entry(f"{prefix}-{uuid4().hex}", OwnFolder)
+
+    def _entry(self, name: str, kind: type[Kind]) -> Kind:
+        """An entry shares this folder's file system and settings, which are costly to look up again."""
+        entry = object.__new__(kind)
+        vars(entry).update(vars(self), _path=self._hadoop.Path(f"{self}/{name}"))
+        return entry
 
     def _listing(self) -> list:
         return list(self._fs.listStatus(self._path)) if self.exists() else []
