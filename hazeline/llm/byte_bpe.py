@@ -45,7 +45,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text") ->
     rows stay and no rows give no rows. An existing column ``ids`` is replaced; the others stay as they are.
     """
     encoder = PieceEncoder(_TreeEncoder(read_ranks(ranks_path)).encode)
-    encode = batch_function(docs.sparkSession, encoder.id_lists, "array<int>")
+    # Catalyst would copy a deterministic function into each later use of the ids, and so encode several times.
+    encode = batch_function(docs.sparkSession, encoder.id_lists, "array<int>").asNondeterministic()
     return docs.withColumn("ids", encode(whole_text(text_column)))
 
 
@@ -59,6 +60,19 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_column: str = "ids") -> Dat
     return rows.withColumn("decoded", batch_function(rows.sparkSession, decode, "binary")(ids_column))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, packed: bool = False, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two.
+
+    With ``packed``, ``ids`` is not an array but the ids' bytes as little-endian unsigned 32-bit integers.
+    """
+    ranks = read_ranks(ranks_path)
+    encoder = PieceEncoder(_TreeEncoder(ranks).encode)
+    there_and_back = partial(_there_and_back, encoder=encoder, vocabulary=_bytes_by_id(ranks), packed=packed)
+    result_type = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+    result = batch_function(docs.sparkSession, there_and_back, result_type)(whole_text(text_column))
+    return docs.withColumns({"ids": result.ids, "decoded": result.decoded})
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
@@ -101,6 +115,12 @@ def _decode(id_lists: pa.Array, vocabulary: Ragged) -> pa.Array:
     return _reduce_trees(ids, _LEAF_TOKENS, partial(_spelled, vocabulary=vocabulary), _concatenate).to_binary()
 
 
+def _there_and_back(texts: pa.Array, encoder: PieceEncoder, vocabulary: Ragged, packed: bool) -> pa.Array:
+    ids = encoder.ids(texts)
+    columns = [ids.to_binary("<u4") if packed else ids.to_lists(), _decode(ids.to_lists(), vocabulary)]
+    return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+
 class _TreeEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks

@@ -12,19 +12,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.byte_bpe import decode_ids, encode_texts
+from hazeline.llm.byte_bpe import encode_and_decode
 from hazeline.llm.exact_dedup import exact_duplicates
 from hazeline.llm.html_extraction import extract_main_text
 from hazeline.llm.language import fit_language_model
 from hazeline.llm.mixing import Mix, mix_sources, repeating_weights
-from hazeline.llm.ragged import Ragged
 from hazeline.llm.search import quantized, top_k_inner_product
 from hazeline.llm.simhash import near_duplicates
-from hazeline.llm.tasks import batch_function
 from hazeline.llm.token_counts import count_tokens
 from hazeline.llm.token_files import read_token_files, write_token_files
 from hazeline.llm.toxicity import ToxicityModel, fit_toxicity
@@ -132,11 +129,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that those decode to."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    rows = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    rows = encode_and_decode(read_table(spark, data_dir, "documents"), ranks, packed=True)
     return rows.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(batch_function(spark, _packed, "binary")("ids"), 256).alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -160,8 +157,3 @@ FROM digests
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _packed(id_lists: pa.Array) -> pa.Array:
-    ids = Ragged.of_lists(id_lists)
-    return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()

@@ -89,8 +89,8 @@ class Ragged:
         """The rows as an Arrow list array."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
-    def to_binary(self) -> pa.Array:
-        """The memory of each row as an Arrow binary value."""
-        offsets, data = self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    def to_binary(self, dtype: str | None = None) -> pa.Array:
+        """The memory of each row as an Arrow binary value, after converting the values to ``dtype`` if given."""
+        data = np.ascontiguousarray(self.values, dtype)
+        buffers = [None, pa.py_buffer(self.offsets * data.itemsize), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazeline.llm import queries
-from hazeline.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
+from hazeline.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_and_decode, encode_texts, read_ranks
 from hazeline.llm.elias_fano import EliasFano
 from hazeline.llm.merging import MergeRules
 from hazeline.llm.pieces import PieceEncoder
@@ -87,6 +87,7 @@ def test_byte_level_ids_equal_tiktokens_and_decode_to_the_text(name):
     rows = decode_ids(encode_texts(with_clashing_columns(numbered(TEXTS)), path), path)
     expected = [(n, ids, (TEXTS[n] or "").encode()) for n, ids in enumerate(tiktoken_ids(path, TEXTS))]
     assert tuples(rows, "doc_id", "ids", "decoded") == expected
+    assert tuples(encode_and_decode(rows, path), "doc_id", "ids", "decoded") == expected
 
 
 def test_a_token_that_no_merges_reach_is_used_only_for_a_whole_match(tmp_path):
