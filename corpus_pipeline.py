@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm import queries
-from hazeline.llm.byte_bpe import decode_ids, encode_texts
+from hazeline.llm.byte_bpe import encode_and_decode
 from hazeline.llm.exact_dedup import drop_exact_duplicates
 from hazeline.llm.simhash import drop_near_duplicates
 from hazeline.llm.tasks import whole_text
@@ -46,7 +46,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row with ``ids`` and ``n_tokens`` for its text, and ``round_trips``: whether the ids decode to it."""
     ranks = queries.tokenizer_file(queries.BYTE_RANKS)
-    rows = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    rows = encode_and_decode(docs, ranks)
     round_trips = (F.col("decoded") == whole_text("text").cast("binary")).alias("round_trips")
     return rows.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trips)
 
