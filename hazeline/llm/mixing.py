@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.ragged import ranges
 from hazeline.llm.tasks import Batches, equip_executors
 from hazeline.operators.frames import with_costly_columns
+from hazeline.operators.ranking import first_per_key
 from hazeline.sources.scratch import checkpointed
 
 Source = str | None
@@ -34,8 +35,8 @@ MAX_SOURCES = 100_000
 _WORD = r"\S+\s*"
 # Each source is packed in so many lanes, so that no task has to order all of a large one.
 _LANES = 4096
-# The shards of a round draw one after another, and together meet the targets' proportions exactly.
-_SHARDS_PER_ROUND = 32
+# The shards of a cycle draw one after another, and together meet the targets' proportions exactly.
+_SHARDS_PER_CYCLE = 32
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,11 @@ class Mix:
         """The mix under the input's columns: a row for each epoch in which a document is taken.
 
         A document that is taken whole is unchanged. Of any other, the text holds just the words taken.
+        Rows that are equal in id, source and text all appear as one of them.
         """
         parts = F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("parts")
         is_whole = (F.sum("n_words") == F.max("size")).alias("is_whole")
-        takes = self._rows.join(self.spans.groupBy("key", "copy", "epoch").agg(parts, is_whole), ["key", "copy"])
+        takes = self._rows.join(self.spans.groupBy("key", "copy", "epoch").agg(parts, is_whole), "key")
         takes = with_costly_columns(takes, words=F.when(~F.col("is_whole"), self._words()))
         excerpt = F.array_join(F.flatten(F.transform("parts", lambda part: _slice(part.first_word, part.n_words))), "")
         cut = F.col("row").withField(f"`{self._text_column}`", excerpt)
@@ -75,7 +77,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix as blocks: ``shard``, ``slot``, ``source``, ``n_words``, and ``parts``, the ids and texts in it."""
         places = F.collect_list(F.struct("shard", "slot", "position", "first_word", "n_words")).alias("places")
-        takes = self._rows.join(self.spans.groupBy("key", "copy").agg(places), ["key", "copy"])
+        takes = self._rows.join(self.spans.groupBy("key").agg(places), "key")
         with_texts = F.transform(
             "places", lambda place: place.withField("text", F.array_join(_slice(place.first_word, place.n_words), ""))
         )
@@ -119,8 +121,9 @@ def mix_sources(
         F.col(source_column).cast("string").alias("source"),
         F.zeroifnull(F.regexp_count(text_column, F.lit(_WORD))).cast("long").alias("size"),
         F.struct("*").alias("row"),
-    ).withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    sized = checkpointed(rows.drop("row"))
+    )
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    sized = checkpointed(rows.drop("row").withColumn("copy", copy))
 
     names = sorted(weights, key=_source_order)
     numbered = pa.table({"name": pa.array(names, pa.string()), "source_number": np.arange(len(names))})
@@ -132,9 +135,10 @@ def mix_sources(
     packed = _with_sources(_packed(sized, seed), numbered.append_column("target", pa.array(targets)), "left")
     packed = checkpointed(packed.fillna(0.0, ["target"]))
     draws = _Draws(sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
-    n_tasks = min(draws.n_rounds, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slots = spark.range(draws.n_rounds, numPartitions=n_tasks or 1).mapInArrow(draws.slots, _Draws.COLUMNS)
-    return Mix(_spans(packed, slots, block_words), packed, rows.drop("size"), id_column, text_column)
+    n_tasks = min(draws.n_cycles, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slots = spark.range(draws.n_cycles, numPartitions=n_tasks or 1).mapInArrow(draws.slots, _Draws.COLUMNS)
+    originals = first_per_key(rows.drop("size"), ["key"], ["key"])
+    return Mix(_spans(packed, slots, block_words), packed, originals, id_column, text_column)
 
 
 def source_targets(
@@ -142,7 +146,7 @@ def source_targets(
 ) -> dict[Source, float]:
     """Share ``total`` by weight. A target stops at ``max_epochs`` times its source, and the others share the rest."""
     targets = dict.fromkeys(weights, 0.0)
-    first_to_fill = sorted((name for name in weights if weights[name] > 0), key=lambda name: sizes[name] / weights[name])
+    first_to_fill = sorted(filter(weights.get, weights), key=lambda name: sizes[name] / weights[name])
     open_weights = np.cumsum([weights[name] for name in reversed(first_to_fill)])[::-1]
     level = None
     for name, open_weight in zip(first_to_fill, open_weights, strict=True):
@@ -201,13 +205,13 @@ class _Draws:
         whole_epochs, rest = np.divmod(quotas, np.maximum(sizes, 1))
         self.n_draws = whole_epochs * self.n_blocks - (-rest // block_words)
         self.n_shards = int(-(-self.n_draws.sum() // shard_blocks))
-        self.n_rounds = -(-self.n_shards // _SHARDS_PER_ROUND)
+        self.n_cycles = -(-self.n_shards // _SHARDS_PER_CYCLE)
         self.keys = np.random.default_rng(seed).integers(2**64, size=len(sizes), dtype=np.uint64)
 
-    def slots(self, rounds: Batches) -> Batches:
-        """A batch for each shard of the numbered rounds."""
-        for number in (number for batch in rounds for number in batch["id"].to_pylist()):
-            first, stop = number * _SHARDS_PER_ROUND, min((number + 1) * _SHARDS_PER_ROUND, self.n_shards)
+    def slots(self, cycles: Batches) -> Batches:
+        """A batch for each shard of the numbered cycles."""
+        for number in (number for batch in cycles for number in batch["id"].to_pylist()):
+            first, stop = number * _SHARDS_PER_CYCLE, min((number + 1) * _SHARDS_PER_CYCLE, self.n_shards)
             drawn, goal = self.n_draws * first // self.n_shards, self.n_draws * stop // self.n_shards
             for shard in range(first, stop):
                 random = np.random.default_rng([self.seed, 1, shard])
@@ -258,7 +262,8 @@ def _spans(packed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     block_start = F.col("block") * block_words
     begin = F.greatest("start", block_start)
     end = F.least(F.col("start") + F.col("size"), block_start + F.col("block_size"))
-    spans = touched.join(slots, ["source_number", "block"]).where(end > begin)
+    # Spark takes the slots for as few as the cycles that they come from, and would broadcast them.
+    spans = touched.join(slots.hint("merge"), ["source_number", "block"]).where(end > begin)
     measures = {"position": begin - block_start, "first_word": begin - F.col("start"), "n_words": end - begin}
     return spans.withColumns(measures).select("shard", "slot", "epoch", "key", "copy", "size", *measures)
 
