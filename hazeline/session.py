@@ -35,6 +35,12 @@ def build_session(name: str = "hazeline", conf: dict[str, str] | None = None) ->
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_CONF | (conf or {})).getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
+    """Replace Spark's default for a setting that changes no result. What the session sets itself stays."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that don't depend on each other at the same time, and return their results in order.
 

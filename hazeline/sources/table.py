@@ -29,6 +29,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from hazeline.operators.merge import CHANGE, INSERTED, UPDATED, KeyedMerge
 from hazeline.operators.schema import conform, widen
+from hazeline.session import set_unless_chosen
 from hazeline.sources.files import Location
 from hazeline.sources.layout import ByTime, TableSpec
 from hazeline.sources.scratch import Scratch
@@ -44,6 +45,7 @@ FILE_BYTES = 128 * 2**20
 # Spark sizes reading tasks by bytes, and repeated rows compress to almost nothing, so files are bounded in rows.
 _ROWS_PER_FILE = 10_000_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WORK_FOLDERS = ("_temporary", ".spark-staging-")
 _UNIT_KEY = b"hazeline.partition_unit"
@@ -91,6 +93,8 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, partition_unit: str | None = None):
+        # By default Spark lists each of thousands of day partitions in a task of its own.
+        set_unless_chosen(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
         self.spark = spark
         self.spec = spec
         self._folder = Location(spark, path)
@@ -171,7 +175,8 @@ class Table:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         rows = self._fitted(rows)
         if self.is_empty():
-            self._write(self._clustered(rows))
+            # Spark sizes tasks by bytes, but years of day partitions are many files however little they hold.
+            self._write(self._clustered(rows, in_all_tasks=self.partitioning.unit == "day"))
         else:
             self._replace_all(rows)
 
@@ -294,13 +299,17 @@ class Table:
         fields = [declared[field.name] if field.name in declared.names else field for field in self.ensure()]
         return conform(rows, StructType(fields))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, in_all_tasks: bool = False) -> DataFrame:
         """Rows in even shares by time and entity, so that a large partition or entity is written by many tasks.
 
         The salt comes last in that order, to split even a huge group of rows with one key.
         """
         order = (self._partition_column, *self.spec.cluster_by, "_salt")
-        return self._salted(rows).repartitionByRange(*order).select(*rows.columns)
+        n_tasks = [self._shuffle_tasks()] if in_all_tasks else []
+        return self._salted(rows).repartitionByRange(*n_tasks, *order).select(*rows.columns)
+
+    def _shuffle_tasks(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         """Rows with their partition and a ``_salt`` from their measures and, for identical rows, their input split."""
@@ -314,7 +323,7 @@ class Table:
         is_its_size = F.col(self._partition_column).eqNullSafe(F.col("_partition"))
         sized = self._salted(rows).join(F.broadcast(self.spark.createDataFrame(sizes)), is_its_size)
         file = F.pmod(F.xxhash64(*self.spec.cluster_by, "_salt"), F.col("_n_files"))
-        n_tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *n_files.values())
+        n_tasks = max(self._shuffle_tasks(), *n_files.values())
         return sized.repartition(n_tasks, self._partition_column, file).select(*rows.columns)
 
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
