@@ -14,6 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.session import set_unless_chosen
 from hazeline.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -26,8 +27,7 @@ _equipped: WeakSet[SparkContext] = WeakSet()
 
 def equip_executors(spark: SparkSession) -> None:
     """Send the library to the executors, once, and keep Arrow batches small unless the session sizes them."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    set_unless_chosen(spark, _BATCH_SETTING, _BATCH_SIZE)
     if spark.sparkContext not in _equipped:
         archive = shared_folder(spark) / f"hazeline-{uuid4().hex}.zip"
         archive.write_bytes(_zipped_library())
