@@ -302,9 +302,10 @@ class Table:
     def _clustered(self, rows: DataFrame, in_all_tasks: bool = False) -> DataFrame:
         """Rows in even shares by time and entity, so that a large partition or entity is written by many tasks.
 
-        The salt comes last in that order, to split even a huge group of rows with one key.
+        Partitions go in the order of their hashes, so that no task gets all the files of the sparse years.
+        The salt comes last, to split even a huge group of rows with one key.
         """
-        order = (self._partition_column, *self.spec.cluster_by, "_salt")
+        order = (F.xxhash64(self._partition_column), *self.spec.cluster_by, "_salt")
         n_tasks = [self._shuffle_tasks()] if in_all_tasks else []
         return self._salted(rows).repartitionByRange(*n_tasks, *order).select(*rows.columns)
 
