@@ -38,6 +38,8 @@ _CUE_LETTERS = (4, 6)
 _PRIOR_SIGHTINGS, _LEAST_ODDS = 4, 2.5
 # The places, in a text's words by falling value, that are pooled: each a fixed place plus a share of the words.
 _POOLED_PLACES = ((0, 0), (1, 0), (1, 1 / 300), (1, 1 / 100))
+# How readily each place gets weight. Favouring the first keeps a long text from hiding a few insults.
+_POOLING_PRIOR = (1, 0.5, 0.2, 0.2)
 _PASSES = 4
 _MINED_PER_PASS = 1000
 
@@ -174,12 +176,12 @@ def _fit_machine(sample: pa.Table, n_landmarks: int, decay: float, cost: float)
 
 def _fit_pooling(values: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
     """No weight may be negative, so that a further insult never lowers a score."""
-    used = np.ones(values.shape[1], bool)
+    scale = np.array(_POOLING_PRIOR)
     while True:
-        weights, bias = _fit_svm(values * used, signs, np.ones(len(signs)))
-        if (weights[used] >= 0).all():
-            return weights, bias
-        used &= weights >= 0
+        weights, bias = _fit_svm(values * scale, signs, np.ones(len(signs)))
+        if (weights * scale >= 0).all():
+            return weights * scale, bias
+        scale[weights < 0] = 0
 
 
 def _sample_per_label(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -25,6 +25,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(rng, 100), "en", ["a", "b", None][n % 3]) for n in range(90)] + [(90, prose(rng, 50_000))]
     # The insult is made up for the test.
     toxic = [(n, f"{prose(rng, 20)} idiot {prose(rng, 20)}", "en", "a") for n in range(100, 130)]
+    toxic.append((130, prose(rng, 50_000) + " idiot", "en", "b"))
     copies = [(200, clean[0][1].replace(" ", "", 1)), clean[1], (201, ""), (202, clean[90][1] + " more")]
     odd = [(150, None), (None, prose(rng, 30))]
     labels = [(row[0], int(row in toxic)) for row in clean[:70] + toxic[:20]]
