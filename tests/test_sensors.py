@@ -82,4 +82,4 @@ def test_history_keeps_the_newest_version_of_each_reading_at_the_current_site():
         ("measurements", 9, [measured(1, OLD), measured(1, RECENT)]),
     )
     assert tuples(sensors.history(feed), "location_id", "value", "unit") == [(20, 1.0, "own"), (20, 2.0, "hint")]
-    assert tuples(sensors.unknown_sensors(feed)) == [(9, 2)]
+    assert tuples(sensors.unknown_sensors(feed)) == [(9, "unlisted", 2, utc("2020-01-01"), utc("2024-01-09"))]
