@@ -1,7 +1,7 @@
 """Tokenizing each distinct word once instead of each time it occurs.
 
 A piece is a word with the white space before it. Tokenizers that split text by the usual patterns never
-join a word to the white space after it, so a text's tokens are those of its pieces, end to end.
+join a word to the white space or stop after it, so a text's tokens are those of its pieces, end to end.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def cut_into_pieces(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """The pieces of UTF-8 texts, and the number of each text's first piece followed by the total.
 
     Pieces start at white space after a visible ASCII character, and at a space before any character whose
-    first byte shows that it isn't white space.
+    first byte shows that it isn't white space. A comma or full stop after a letter starts one too.
     """
     data = texts.values
     is_visible, is_space = (data > 0x20) & (data < 0x7F), data == 0x20
@@ -36,6 +36,8 @@ def cut_into_pieces(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     # A text's last space isn't before the next text's first character.
     last = texts.offsets[texts.offsets > 1] - 1
     starts[last] = is_visible[last - 1] & is_white[last]
+    is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(",")) | (data == ord("."))
+    starts[1:-1] |= is_letter[:-1] & is_stop[1:]
     starts[texts.offsets] = True
     offsets = np.flatnonzero(starts)
     return Ragged(data, offsets), np.searchsorted(offsets, texts.offsets)
@@ -101,8 +103,9 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    pieces = cut_into_pieces(Ragged.of_bytes(pa.array([_PROBE])))[0].to_binary().cast(pa.string()).to_pylist()
+    trial = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    pieces = cut_into_pieces(Ragged.of_bytes(pa.array([trial])))[0].to_binary().cast(pa.string()).to_pylist()
     by_piece = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-    if by_piece.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    if by_piece.ids != tokenizer.encode(trial, add_special_tokens=False).ids:
         raise ValueError(f"{path} doesn't tokenize word by word")
     return tokenizer

@@ -87,5 +87,4 @@ def _is_supported(settings: dict) -> bool:
         and not any(model.get(option) for option in _UNSUPPORTED_MODEL_OPTIONS)
         and not any(token[option] for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS)
         and not any(token["normalized"] and settings["normalizer"] for token in added)
-        and not any(re.search(r"\s", token["content"]) for token in added)
     )
