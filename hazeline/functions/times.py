@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazeline.functions.weeks import week_monday
+
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _END = r"\z"
 
 # The one form of ISO-8601 time that Spark casts as it should: extended format, with seconds and a zone.
 _COMPLETE_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE}){_END}"
-# A calendar date in basic or extended format, alone or with a time that may end after any of its parts.
+# A calendar, week or ordinal date, basic or extended, alone or with a time that may end after any of its parts.
 _ANY_TIME = (
-    r"^(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"^(?!0000)\d{4}(?<dash>-?)(?:\d\d\k<dash>\d\d|W\d\d\k<dash>[1-7]|\d{3})"
     r"(?:[T ](?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
     rf"(?<zone>{_ZONE})?)?{_END}"
 )
@@ -25,13 +27,14 @@ def strict_date(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """An ISO-8601 calendar date or date-time, in UTC unless it has an offset; anything else gives null.
+    """An ISO-8601 date or date-time, in UTC unless it has an offset; anything else gives null.
 
     A plain cast would also accept a lone year or a time of day, and would read text without an
     offset in the session's zone. So each valid form is first completed to seconds and a zone.
     """
-    parts = F.regexp_replace(text, _ANY_TIME, "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}")
-    completed = F.regexp_replace(F.regexp_replace(parts, "(?<=[T:])(?=[:.])", "00"), r"\.\d+" + _END, "$0Z")
+    clock = F.regexp_replace(text, _ANY_TIME, "T${hour}:${minute}:${second}.${fraction}0${zone}")
+    clock = F.regexp_replace(F.regexp_replace(clock, "(?<=[T:])(?=[:.])", "00"), r"\.\d+" + _END, "$0Z")
+    completed = F.concat(_calendar_day(text), clock)
     return F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ANY_TIME), completed).try_cast("timestamp")
 
 
@@ -58,3 +61,18 @@ def hour_start(instant: Column | str) -> Column:
 def steps_in(start: Column | str, end: Column | str, step_days: int = 1) -> Column:
     """How many days, or weeks if ``step_days`` is 7, an inclusive range holds."""
     return F.floor(F.datediff(end, start) / step_days) + 1
+
+
+def _calendar_day(text: Column) -> Column:
+    """The date of a match of ``_ANY_TIME`` as ``yyyy-MM-dd``, or null if its year lacks that week or day number."""
+    year, in_week = F.substring(text, 1, 4), F.substring_index(F.replace(text, F.lit("-")), "W", -1)
+    monday = week_monday(F.concat(year, F.substring(in_week, 1, 2)).try_cast("int"))
+    by_week = F.date_add(monday, F.substring(in_week, 3, 1).try_cast("int") - 1)
+
+    new_year, day_number = year.try_cast("date"), F.regexp_extract(text, r"^\d{4}-?(\d{3})(?!\d)", 1)
+    by_number = F.date_add(new_year, day_number.try_cast("int") - 1)
+    return (
+        F.when(text.contains("W"), by_week.cast("string"))
+        .when(day_number != "", F.when(F.trunc(by_number, "year") == new_year, by_number.cast("string")))
+        .otherwise(F.regexp_replace(text, r"^(\d{4})-?(\d\d)-?(\d\d).*", "$1-$2-$3"))
+    )

@@ -81,6 +81,14 @@ def test_basic_format_lone_hours_and_comma_fractions_are_iso_times_too(either_sq
     check(times.iso_timestamp, "string", cases)
 
 
+def test_week_dates_and_ordinal_dates_are_iso_times_too(either_sql_mode):
+    noon = ["2024-W03-1T12:00:00Z", "2024W031T1730+0530", "2024-W03-1 04-08:00", "2024-015T12:00", "2024015T120000,0Z"]
+    days = {"2020-W53-7": "2021-01-03", "2025W011": "2024-12-30", "2024-366": "2024-12-31", "2023060": "2023-03-01"}
+    unreadable = ["2025-W53-1", "2024-W00-1", "2024-W03-8", "2024-W03", "2024-W031", "2023-366", "2024-000", "1704448"]
+    cases = dict.fromkeys(noon, utc("2024-01-15T12:00")) | {given: utc(meant) for given, meant in days.items()}
+    check(times.iso_timestamp, "string", cases | dict.fromkeys(unreadable))
+
+
 def test_days_and_hours_of_instants_before_and_after_the_epoch():
     late, old = utc("2024-03-10T23:59:59.999999"), utc("1969-12-31T23:59:59.5")
     check(times.utc_date, "timestamp", {late: day("2024-03-10"), old: day("1969-12-31")})
