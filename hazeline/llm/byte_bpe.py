@@ -33,6 +33,24 @@ from hazeline.llm.tasks import batch_function, whole_text
 # How GPT-2 and the vocabularies after it split a text: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. The regex module knows them; to tiktoken they are other signs.
+_NEWER = (
+    r"[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱"
+    r"꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f]"
+)
+_SPLITTER = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--{_NEWER}]+| ?[\p{{N}}--{_NEWER}]+| ?[[^\s\p{{L}}\p{{N}}]{_NEWER}]+"
+    r"|\s+(?!\S)|\s+",
+    regex.VERSION1,
+)
+
 _LEAF_BYTES = 8
 _LEAF_TOKENS = 16
 
@@ -131,7 +149,7 @@ class _TreeEncoder:
 
     def encode(self, pieces: list[str]) -> Ragged:
         """Each piece's token ids."""
-        found = list(map(regex.compile(SPLIT_PATTERN).findall, pieces))
+        found = list(map(_SPLITTER.findall, pieces))
         matches = list(map(str.encode, chain.from_iterable(found)))
         data = Ragged.of_bytes(pa.array(matches, pa.binary()))
         ids = _reduce_trees(data, _LEAF_BYTES, self._merge_bytes, self._join)

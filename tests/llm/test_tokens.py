@@ -2,6 +2,8 @@
 
 import io
 import random
+import sys
+import unicodedata
 import zlib
 from base64 import b64encode
 from hashlib import sha256
@@ -10,6 +12,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -90,6 +93,15 @@ def test_byte_level_ids_equal_tiktokens_and_decode_to_the_text(name):
     assert tuples(encode_and_decode(rows, path), "doc_id", "ids", "decoded") == expected
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_tiktoken():
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A contraction stays whole after a letter or digit, but any other sign takes its apostrophe.
+    texts = [" ".join(f"{character}'s" for character in known if unicodedata.category(character) == "Cn")]
+    path = queries.tokenizer_file(queries.BYTE_RANKS)
+    [(ids,)] = tuples(encode_texts(numbered(texts), path), "ids")
+    np.testing.assert_array_equal(ids, *tiktoken_ids(path, texts))
+
+
 def test_a_token_that_no_merges_reach_is_used_only_for_a_whole_match(tmp_path):
     tokens = [bytes([byte]) for byte in range(256)] + [b"ab", b"xyz", b"abab"]
     path = tmp_path / "tiny.tiktoken"
