@@ -37,6 +37,8 @@ _WORD = r"\S+\s*"
 _LANES = 4096
 # The shards of a cycle draw one after another, and together meet the targets' proportions exactly.
 _SHARDS_PER_CYCLE = 32
+# So many repeats of rows make one task's work.
+_COPIES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Mix:
         """
         parts = F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("parts")
         is_whole = (F.sum("n_words") == F.max("size")).alias("is_whole")
-        takes = self._rows.join(self.spans.groupBy("key", "copy", "epoch").agg(parts, is_whole), "key")
+        takes = self._with_rows(self.spans.groupBy("key", "copy", "epoch").agg(parts, is_whole))
         takes = with_costly_columns(takes, words=F.when(~F.col("is_whole"), self._words()))
         excerpt = F.array_join(F.flatten(F.transform("parts", lambda part: _slice(part.first_word, part.n_words))), "")
         cut = F.col("row").withField(f"`{self._text_column}`", excerpt)
@@ -77,7 +79,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix as blocks: ``shard``, ``slot``, ``source``, ``n_words``, and ``parts``, the ids and texts in it."""
         places = F.collect_list(F.struct("shard", "slot", "position", "first_word", "n_words")).alias("places")
-        takes = self._rows.join(self.spans.groupBy("key").agg(places), "key")
+        takes = self._with_rows(self.spans.groupBy("key", "copy").agg(places))
         with_texts = F.transform(
             "places", lambda place: place.withField("text", F.array_join(_slice(place.first_word, place.n_words), ""))
         )
@@ -85,6 +87,11 @@ class Mix:
         in_order = F.array_sort(F.collect_list(F.struct("position", "id", "text"))).alias("parts")
         return parts.groupBy("shard", "slot", "source").agg(F.sum("n_words").alias("n_words"), in_order)
 
+    def _with_rows(self, takes: DataFrame) -> DataFrame:
+        if "salt" not in self._rows.columns:
+            return self._rows.join(takes, "key")
+        return self._rows.join(takes.withColumn("salt", F.expr(f"copy div {_COPIES_AT_ONCE}")), ["key", "salt"])
+
     def _words(self) -> Column:
         return F.regexp_extract_all(F.col("row")[self._text_column], F.lit(_WORD), 0)
 
@@ -122,22 +129,28 @@ def mix_sources(
         F.zeroifnull(F.regexp_count(text_column, F.lit(_WORD))).cast("long").alias("size"),
         F.struct("*").alias("row"),
     )
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    sized = checkpointed(rows.drop("row").withColumn("copy", copy))
+    counted = checkpointed(rows.groupBy("key", "source", "size").agg(F.count("*").alias("copies")))
 
     names = sorted(weights, key=_source_order)
     numbered = pa.table({"name": pa.array(names, pa.string()), "source_number": np.arange(len(names))})
-    found = _with_sources(sized, numbered, "inner").groupBy("source").sum("size").collect()
-    sizes = dict.fromkeys(names, 0) | dict(found)
-    targets = source_targets(sizes, weights, budget * (sized.agg(F.sum("size")).first()[0] or 0), max_epochs)
+    sums = F.expr("sum(size * copies) AS words"), F.expr("sum(copies - 1) AS repeats"), F.expr("max(copies) AS most")
+    found = _with_sources(counted, numbered).groupBy("source_number").agg(*sums).collect()
+    words = {row.source_number: row.words for row in found}
+    sizes = {name: words.get(number, 0) for number, name in enumerate(names)}
+    targets = source_targets(sizes, weights, budget * sum(words.values()), max_epochs)
     sizes, targets = np.array([sizes[n] for n in names], np.int64), np.array([targets[n] for n in names], np.float64)
 
-    packed = _with_sources(_packed(sized, seed), numbered.append_column("target", pa.array(targets)), "left")
+    sized = _with_copies(counted, sum(row.repeats for row in found))
+    packed = _with_sources(_packed(sized, seed), numbered.append_column("target", pa.array(targets)))
     packed = checkpointed(packed.fillna(0.0, ["target"]))
     draws = _Draws(sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
     n_tasks = min(draws.n_cycles, int(spark.conf.get("spark.sql.shuffle.partitions")))
     slots = spark.range(draws.n_cycles, numPartitions=n_tasks or 1).mapInArrow(draws.slots, _Draws.COLUMNS)
     originals = first_per_key(rows.drop("size"), ["key"], ["key"])
+    if any(row.most > _COPIES_AT_ONCE for row in found):
+        # Equal rows compress so well that Spark wouldn't see the skew, so each run of copies gets its own original.
+        salts = counted.select("key", F.expr(f"explode(sequence(0, copies div {_COPIES_AT_ONCE})) AS salt"))
+        originals = originals.join(salts, "key")
     return Mix(_spans(packed, slots, block_words), packed, originals, id_column, text_column)
 
 
@@ -241,6 +254,16 @@ def _multinomial_within(random: np.random.Generator, n_slots: int, owed: np.ndar
     return counts
 
 
+def _with_copies(counted: DataFrame, n_repeats: int) -> DataFrame:
+    """Each row once for each of its ``copies``, numbered in ``copy``. A row's repeats are made in many tasks."""
+    originals = counted.withColumn("copy", F.lit(1).cast("long"))
+    if not n_repeats:
+        return originals
+    runs = counted.where("copies > 1").withColumn("first", F.expr(f"explode(sequence(2, copies, {_COPIES_AT_ONCE}))"))
+    copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE - 1}, copies)))")
+    return originals.union(runs.repartition(-(-n_repeats // _COPIES_AT_ONCE)).select(*counted.columns, copy))
+
+
 def _packed(sized: DataFrame, seed: int) -> DataFrame:
     """Each row with ``source_size`` and ``start``, the words of its source that are laid out before it."""
     laned = sized.withColumn("lane", F.pmod(F.xxhash64("key", "copy", F.lit(seed)), F.lit(_LANES)))
@@ -268,10 +291,10 @@ def _spans(packed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     return spans.withColumns(measures).select("shard", "slot", "epoch", "key", "copy", "size", *measures)
 
 
-def _with_sources(rows: DataFrame, sources: pa.Table, how: str) -> DataFrame:
-    """``sources`` has a row per given weight, so it can be broadcast."""
+def _with_sources(rows: DataFrame, sources: pa.Table) -> DataFrame:
+    """``sources`` has a row per given weight, so it can be broadcast. Rows of other sources get nulls."""
     table = rows.sparkSession.createDataFrame(sources)
-    return rows.join(F.broadcast(table), rows.source.eqNullSafe(table["name"]), how).drop("name")
+    return rows.join(F.broadcast(table), rows.source.eqNullSafe(table["name"]), "left").drop("name")
 
 
 def _slice(first_word: Column, n_words: Column) -> Column:

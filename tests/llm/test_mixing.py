@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.llm import queries
+from hazeline.llm import mixing, queries
 from hazeline.llm.mixing import mix_sources, permuted, repeating_weights, source_targets
 from tests.builders import bag, dicts, tuples
 from tests.llm.corpora import documents, with_clashing_columns
@@ -86,6 +86,18 @@ def test_repeated_rows_each_count():
     assert bag(mix.documents()) == bag(docs.union(docs))
 
 
+def test_the_copies_of_a_much_repeated_row_are_split_among_tasks(monkeypatch, set_conf):
+    monkeypatch.setattr(mixing, "_COPIES_AT_ONCE", 100)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = documents(*[(None, "a b c", None, "s")] * 3000, *[(1, "d", None, "s")] * 701, (2, "e f", None, "s"))
+    mix = mix_sources(docs, {"s": 1})
+    mixed = mix.documents()
+    assert bag(mixed) == bag(docs)
+    assert max(bag(mixed.select(F.spark_partition_id(), "doc_id")).values()) < 1000
+    assert tuples(mix.blocks().agg(F.sum("n_words"))) == [(9703,)]
+
+
 def test_no_rows_give_an_empty_mix():
     mix = queries.standard_mix(documents())
     assert mix.usage().count() == mix.documents().count() == mix.blocks().count() == 0
