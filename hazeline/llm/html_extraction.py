@@ -187,13 +187,14 @@ class _Pruner:
             if node.parent in alive and (node in holding or composite[node] >= bar):
                 alive.add(node)
         kept = alive & important
-        return page.text_of(kept & _article_branches(nodes, kept, main) if self.use_markup else kept)
+        return page.text_of(kept & _article_branches(nodes, kept, main, mass) if self.use_markup else kept)
 
 
-def _article_branches(nodes: list[Node], kept: set[Node], main: Node) -> set[Node]:
+def _article_branches(nodes: list[Node], kept: set[Node], main: Node, mass: dict[Node, float]) -> set[Node]:
     """The nodes in the main text's article element, or else in the smallest branch that also has its title.
 
-    Siblings that look the same may continue an undeclared article. Without a title, any node may belong to it.
+    Siblings that look the same may continue an undeclared article. Where they share no more than a tag, the
+    tree must show that they usually hold a fair share of important text. Without a title, any node may belong.
     """
     around_title = set()
     titles = [node for node in nodes[: nodes.index(main) + 1] if node.has_title and node in kept]
@@ -201,9 +202,13 @@ def _article_branches(nodes: list[Node], kept: set[Node], main: Node) -> set[Nod
     top = main
     while not (top.is_article if main.in_article else top in around_title):
         top = top.parent
-    branches = {top}
+    branches, weighty = {top}, set()
+    for node in kept:
+        if mass[node] >= mass[main] / 10:
+            _add_with_ancestors(weighty, node)
     for node in nodes:
-        if node.parent in branches or (not top.is_article and (node.parent, node.label) == (top.parent, top.label)):
+        is_alike = not top.is_article and (node.parent, node.label) == (top.parent, top.label)
+        if node.parent in branches or (is_alike and (node.label != node.tag or node in weighty)):
             branches.add(node)
     return branches
 

@@ -20,6 +20,10 @@ def texts_of(rows, **options):
     return [text for _, text in tuples(result, "page_id", "text")]
 
 
+def article_of(page):
+    return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+
+
 def unmarked_site(host, first_id, n_pages):
     """Pages whose markup gives nothing away, and their articles."""
     rng = random.Random(first_id)
@@ -56,7 +60,7 @@ def test_the_samples_articles_are_found_exactly_and_the_trees_alone_lose_none(sp
     data_dir = str(data_root / "sf0.01")
     pages, expected = queries.read_table(spark, data_dir, "pages"), []
     for page_id, url, page in tuples(pages):
-        text = " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+        text = article_of(page)
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_articles(spark, data_dir)) == expected
     by_trees = tuples(extract_main_text(pages, use_markup=False), "page_id", "url", "text")
@@ -64,6 +68,16 @@ def test_the_samples_articles_are_found_exactly_and_the_trees_alone_lose_none(sp
     assert all(wanted[2] in found[2] for found, wanted in zip(by_trees, expected, strict=True))
 
 
+def test_the_samples_articles_are_found_when_no_tag_or_class_tells_the_parts_apart(spark, data_root):
+    rows = tuples(queries.read_table(spark, str(data_root / "sf0.01"), "pages"))
+    layout_tag = re.compile(r"<(/?)(?:article|aside|div|footer|header|nav)\b.*?>")
+    plain = [(page_id, url, layout_tag.sub(r"<\1div>", page)) for page_id, url, page in rows]
+    outcomes = [(found, article_of(page)) for found, (_, _, page) in zip(texts_of(plain), rows, strict=True)]
+    assert all(wanted in found for found, wanted in outcomes)
+    # On a host with a few short articles, a footer that never repeats can't be told from one more paragraph.
+    assert sum(found == wanted for found, wanted in outcomes) > 0.9 * len(rows)
+
+
 def test_single_pages_copies_and_broken_html_are_read_as_documented():
     cases = {
         None: "",
@@ -82,6 +96,9 @@ def test_single_pages_copies_and_broken_html_are_read_as_documented():
         "<form><div class='has-sidebar'><h1>Wrapped</h1><p>in a form<p hidden>unseen</div></form>": "Wrapped in a form",
         "<div class=x>Before</div><div class=y><h1>Title</h1>The longer part</div><div class=y>goes on</div>"
         "<div class=z>A reader</div>": "Title The longer part goes on",
+        "<div>Ad</div><div><h1>Title</h1>The first and longer part</div><div>goes on</div>": (
+            "Title The first and longer part goes on"
+        ),
         "<main><article><h1>Own</h1></article><div><article>A reader's long reply</article></div></main>": "Own",
         "<div>" * 20_000 + "deep": "deep",
         "<article>" + "<p>long text" * 50_000: " ".join(["long text"] * 50_000),
