@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import utc_midnight
 from hazeline.operators.frames import labelled, stack
+from hazeline.operators.sieve import KeySieve
 from hazeline.plans.batches import last_staged, winners
 from hazeline.plans.feeds import FluFeed, WeatherFeed
 from hazeline.sources import staging
 from hazeline.sources.inputs import Relations
+from hazeline.sources.scratch import checkpointed
 from hazeline.sources.warehouse import PM25
 
 _FINDING = ("status", "n_stored", "changed")
@@ -23,12 +25,13 @@ def audit(inputs: Relations, stored: Relations) -> DataFrame:
     findings = []
     for feed in (WeatherFeed(inputs), FluFeed(inputs)):
         landed = feed.batch(feed.decode(inputs[f"{feed.name}_payloads"]))
+        landed = landed.select(*dict.fromkeys([*feed.spec.key, feed.spec.partitioning.column]), *feed.measures)
         found = discrepancies(landed, stored[feed.spec.name], feed.spec.key, feed.measures)
         names = {"entity": F.col(feed.entity), "observed_at": utc_midnight(feed.spec.partitioning.column)}
         findings.append(labelled(found.withColumns(names).select(*names, *_FINDING), feed=feed.name))
 
     staged = winners(staging.timed_readings(inputs["pm25_staging"]), PM25.key, last_staged())
-    found = discrepancies(staged, stored[PM25.name], PM25.key, ["value"])
+    found = discrepancies(staged.select(*PM25.key, "value"), stored[PM25.name], PM25.key, ["value"])
     named = found.selectExpr("string(sensor_id) AS entity", "location_id", "datetime_utc AS observed_at", *_FINDING)
     return stack([labelled(named, feed="pm25"), *findings])
 
@@ -37,7 +40,8 @@ def discrepancies(landed: DataFrame, stored: DataFrame, key: Sequence[str], meas
     """The ``landed`` rows, one per key, that are "absent" from ``stored`` or that a stored row "differs" from.
 
     They get that ``status``, the key's ``n_stored`` rows, and the names of the measures that ``changed``.
-    The stored copies of a key are reduced to the extremes of each measure before they are shuffled.
+    Stored rows are sieved by the landed keys, which must have the same types, and the copies of a key are
+    reduced to the extremes of each measure before they are shuffled.
     """
 
     def boxed(measure: str) -> Column:
@@ -45,7 +49,9 @@ def discrepancies(landed: DataFrame, stored: DataFrame, key: Sequence[str], meas
         return F.struct(measure)
 
     extremes = (F.array(F.min(boxed(name)), F.max(boxed(name))).alias(f"stored_{name}") for name in measures)
-    per_key = stored.groupBy(*key).agg(F.count("*").alias("n_stored"), *extremes)
+    landed = checkpointed(landed)
+    candidates = KeySieve(landed.select(*key), landed.count()).candidates(stored)
+    per_key = candidates.groupBy(*key).agg(F.count("*").alias("n_stored"), *extremes)
     differing = (F.when(F.col(f"stored_{name}") != F.array(boxed(name), boxed(name)), name) for name in measures)
     is_absent = F.col("n_stored").isNull()
     finding = {
@@ -53,5 +59,6 @@ def discrepancies(landed: DataFrame, stored: DataFrame, key: Sequence[str], meas
         "n_stored": F.zeroifnull("n_stored"),
         "changed": F.when(~is_absent, F.concat_ws(",", *differing)),
     }
-    compared = landed.join(per_key, list(key), "left").withColumns(finding)
+    # Both sides grow with the data, and are far larger than the files by which Spark would judge a broadcast.
+    compared = landed.join(per_key.hint("merge"), list(key), "left").withColumns(finding)
     return compared.where(~F.col("changed").eqNullSafe("")).select(*landed.columns, *finding)

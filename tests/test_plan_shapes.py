@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.frames import look_up
 from hazeline.operators.merge import KeyedMerge
 from hazeline.operators.ranking import first_per_key
+from hazeline.operators.sieve import KeySieve
 from hazeline.queries import all_queries
 from tests.builders import bag, executed_plan
 
@@ -84,3 +85,17 @@ def test_sensor_bias_scans_the_readings_once(spark, data_root, as_if_large):
     result = all_queries()["colocated_sensor_bias"](spark, str(data_root / "sf0.001"))
     result.collect()
     assert executed_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("n_keys, most", [(2000, 3000), (1, 20_000)], ids=["well sized", "overfull"])
+def test_a_sieve_passes_every_listed_key_and_loses_no_row(spark, n_keys, most):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS number", "string(id % 7) AS text")
+    sieve = KeySieve(rows.where("id % 10 = 0").drop("id"), n_keys)
+    candidates, others = bag(sieve.candidates(rows)), bag(sieve.others(rows))
+    assert bag(rows.where("id % 10 = 0")) <= candidates and candidates.total() <= most
+    assert candidates + others == bag(rows)
+
+
+def test_the_audit_broadcasts_nothing_but_its_sieves(plan_of):
+    joins = re.findall(r"BroadcastHashJoin .*", plan_of("audit_raw_tables"))
+    assert len(joins) == 3 and all("[_block#" in join for join in joins)
