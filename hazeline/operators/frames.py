@@ -28,9 +28,16 @@ def look_up(
     and the next step doesn't rely on it. It would gladly reuse the partitioning of a ``table`` that was
     grouped by the key, and then leave the hot key to one task. Joining on the key as a struct prevents
     that reuse. Null keys match nothing, as in a plain join, and a match must also meet ``condition``.
+
+    ``rows`` are never broadcast. Spark takes rows unpacked from JSON for a fraction of their file's size,
+    so in an inner join it would collect them on the driver. That join is run as a filtered left one.
     """
     keyed = table.dropna(subset=list(key)).withColumn("_key", F.struct(*key)).drop(*key)
-    return rows.join(keyed, (F.struct(*key) == F.col("_key")) & condition, how).drop("_key")
+    matches = (F.struct(*key) == F.col("_key")) & condition
+    if how != "inner":
+        return rows.join(keyed, matches, how).drop("_key")
+    # A plain test for null would let Spark make it an inner join again.
+    return rows.join(keyed, matches, "left").where(F.struct(*key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from hazeline.operators.merge import KeyedMerge
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.sieve import KeySieve
 from hazeline.queries import all_queries
-from tests.builders import bag, executed_plan
+from tests.builders import bag, executed_plan, land, mean_temperatures, point, weather_payload
 
 
 @pytest.fixture
@@ -99,3 +99,12 @@ def test_a_sieve_passes_every_listed_key_and_loses_no_row(spark, n_keys, most):
 def test_the_audit_broadcasts_nothing_but_its_sieves(plan_of):
     joins = re.findall(r"BroadcastHashJoin .*", plan_of("audit_raw_tables"))
     assert len(joins) == 3 and all("[_block#" in join for join in joins)
+
+
+def test_decoded_days_are_not_broadcast_to_a_long_list_of_points(spark, tmp_path):
+    body = mean_temperatures({"2024-01-01": 1.0, "2024-01-02": 2.0})
+    payloads = [weather_payload(1, "p7", body), weather_payload(2, "unlisted", body)]
+    inputs = land(tmp_path, weather_points=[point(n, f"p{n}") for n in range(5000)], weather_payloads=payloads)
+    days = all_queries()["weather_payload_rows"](spark, inputs.folder)
+    assert sorted((row.point_id, row.temp_mean) for row in days.collect()) == [("p7", 1.0), ("p7", 2.0)]
+    assert "BuildLeft" not in executed_plan(days)
