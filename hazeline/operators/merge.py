@@ -1,7 +1,8 @@
 """The row logic of a keyed merge, as two steps: find what a batch changes, then apply it.
 
 Both steps use inner and left joins, never a full outer join, so Spark can broadcast a small batch
-and split a key that very many stored rows share.
+and split a key that very many stored rows share. A large batch is shuffled, but with only those stored
+rows that pass a sieve of its keys.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.sieve import KeySieve
+
 CHANGE = "_change"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -32,6 +35,7 @@ class KeyedMerge:
     def find_changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The batch with a column ``CHANGE``: inserted, updated, or unchanged if every stored copy equals it."""
         old, new = (F.struct(*(f"{side}.{name}" for name in batch.columns)) for side in ("old", "new"))
+        stored = stored if self.broadcast_batch else self._sieve(stored, batch).candidates(stored)
         matched = (
             self._beside_stored(stored, batch, "inner")
             # Grouping by the plain key would rely on the join's partitions, which Spark then can't split.
@@ -40,7 +44,7 @@ class KeyedMerge:
             .select("_key.*", "_differs")
         )
         change = F.when(F.col("_differs"), UPDATED).when(~F.col("_differs"), UNCHANGED).otherwise(INSERTED)
-        with_matches = batch.alias("new").join(matched.alias("old"), self._same_key(), "left")
+        with_matches = batch.alias("new").join(self._hinted(matched).alias("old"), self._same_key(), "left")
         return with_matches.select("new.*", change.alias(CHANGE))
 
     def apply_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -49,6 +53,12 @@ class KeyedMerge:
         Every stored row with an updated key takes the batch's values, nulls included, so stored repeats
         stay repeated. Columns that only the table has keep their values. Nothing is deleted.
         """
+        if self.broadcast_batch:
+            return self._changed(stored, changes)
+        sieve = self._sieve(stored, changes.where(F.col(CHANGE) == UPDATED))
+        return sieve.others(stored).unionByName(self._changed(sieve.candidates(stored), changes))
+
+    def _changed(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         updates = changes.where(F.col(CHANGE) == UPDATED)
         inserts = changes.where(F.col(CHANGE) == INSERTED).drop(CHANGE)
         replaced = set(inserts.columns) - set(self.key)
@@ -63,8 +73,15 @@ class KeyedMerge:
         return updated.unionByName(inserts, allowMissingColumns=True)
 
     def _beside_stored(self, stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-        new = F.broadcast(batch) if self.broadcast_batch else batch
-        return stored.alias("old").join(new.alias("new"), self._same_key(), how)
+        return stored.alias("old").join(self._hinted(batch).alias("new"), self._same_key(), how)
+
+    def _hinted(self, batch: DataFrame) -> DataFrame:
+        """Left to itself, Spark would broadcast a large batch whose files happen to compress well."""
+        return batch.hint("broadcast" if self.broadcast_batch else "merge")
+
+    def _sieve(self, stored: DataFrame, batch: DataFrame) -> KeySieve:
+        keys = batch.select(*(F.col(name).try_cast(stored.schema[name].dataType).alias(name) for name in self.key))
+        return KeySieve(keys, keys.count())
 
     def _same_key(self) -> list[Column]:
         pairs = [(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in self.key]

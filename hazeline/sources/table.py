@@ -36,7 +36,7 @@ from hazeline.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# A batch up to this size in memory is broadcast to the stored rows; a larger one is shuffled with them.
+# A batch up to this size in memory is broadcast to the stored rows; a larger one is shuffled with its matches.
 BROADCAST_BYTES = 64 * 2**20
 
 # The size that compaction aims at.

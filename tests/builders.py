@@ -6,7 +6,8 @@ import json
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -81,6 +82,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled_rows() -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the number of rows that each of its stages shuffled."""
+    context = SparkSession.active().sparkContext
+
+    def per_stage() -> dict[int, int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last, counts = max(per_stage(), default=-1), []
+    yield counts
+    counts.extend(n_rows for stage, n_rows in per_stage().items() if stage > last)
+
+
 def local(location: str | Path) -> Path:
     return Path(str(location).removeprefix("file:"))
 

@@ -10,7 +10,7 @@ from hazeline.operators.merge import KeyedMerge
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.sieve import KeySieve
 from hazeline.queries import all_queries
-from tests.builders import bag, executed_plan, land, mean_temperatures, point, weather_payload
+from tests.builders import bag, executed_plan, land, mean_temperatures, point, shuffled_rows, weather_payload
 
 
 @pytest.fixture
@@ -108,3 +108,14 @@ def test_decoded_days_are_not_broadcast_to_a_long_list_of_points(spark, tmp_path
     days = all_queries()["weather_payload_rows"](spark, inputs.folder)
     assert sorted((row.point_id, row.temp_mean) for row in days.collect()) == [("p7", 1.0), ("p7", 2.0)]
     assert "BuildLeft" not in executed_plan(days)
+
+
+def test_a_large_batch_is_shuffled_with_few_stored_rows_besides_its_matches(spark):
+    stored = spark.range(50_000).selectExpr("id AS key", "0L AS value")
+    batch = spark.range(49_500, 50_500).selectExpr("id AS key", "1L AS value")
+    merge = KeyedMerge(["key"])
+    with shuffled_rows() as shuffled:
+        changes = spark.createDataFrame(merge.find_changes(stored, batch).toArrow())
+        merged = merge.apply_changes(stored, changes)
+        assert bag(merged) == {(key, int(key >= 49_500)): 1 for key in range(50_500)}
+    assert "SortMergeJoin" in executed_plan(merged) and max(shuffled) < 5000
