@@ -22,7 +22,8 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -45,6 +46,14 @@ FILE_BYTES = 128 * 2**20
 # Spark sizes reading tasks by bytes, and repeated rows compress to almost nothing, so files are bounded in rows.
 _ROWS_PER_FILE = 10_000_000
 
+# A stored row takes some 5 bytes, and 30 times that in a sort, so Spark's 128 MB would be gigabytes in a task.
+_SPLIT_BYTES = 16 * 2**20
+
+# A task that reads this many rows of a partition from one file writes them itself, unless it has too many to sort.
+MIN_ROWS_PER_FILE = 50_000
+MAX_ROWS_PER_SORT = 5_000_000
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WORK_FOLDERS = ("_temporary", ".spark-staging-")
@@ -95,6 +104,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, partition_unit: str | None = None):
         # By default Spark lists each of thousands of day partitions in a task of its own.
         set_unless_chosen(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+        set_unless_chosen(spark, _SPLIT_SIZE, str(_SPLIT_BYTES))
         self.spark = spark
         self.spec = spec
         self._folder = Location(spark, path)
@@ -309,6 +319,24 @@ class Table:
         n_tasks = [self._shuffle_tasks()] if in_all_tasks else []
         return self._salted(rows).repartitionByRange(*n_tasks, *order).select(*rows.columns)
 
+    def _gathered(self, stored: DataFrame, in_all_tasks: bool = False) -> DataFrame:
+        """Rows read from files, of which only those are ``_clustered`` that would make small files where they are."""
+        try:
+            file = stored.metadataColumn("_metadata")["file_path"]
+            pieces = stored.withColumn("_piece", F.xxhash64(file, self._partition()))
+        except AnalysisException:
+            return self._clustered(stored, in_all_tasks)
+        shares = pieces.select(F.spark_partition_id().alias("task"), "_piece").groupBy("task", "_piece").count()
+        shares = shares.withColumn("in_task", F.sum("count").over(Window.partitionBy("task")))
+        stays = (F.avg("count") >= MIN_ROWS_PER_FILE) & (F.max("in_task") <= MAX_ROWS_PER_SORT)
+        # At most one number for every MIN_ROWS_PER_FILE rows.
+        large = shares.groupBy("_piece").agg(stays.alias("stays")).where("stays").select("_piece").toArrow()
+        if not large.num_rows:
+            return self._clustered(stored, in_all_tasks)
+        listed = F.broadcast(self.spark.createDataFrame(large))
+        staying, moving = (pieces.join(listed, "_piece", how).select(*stored.columns) for how in ("semi", "anti"))
+        return staying.unionByName(self._clustered(moving, in_all_tasks))
+
     def _shuffle_tasks(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -351,7 +379,7 @@ class Table:
         rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(str(pending))
         (pending / "_READY").write_bytes(f"{overwrite_mode} {self.partitioning.unit}".encode())
         written = self.spark.read.schema(rows.schema).parquet(str(pending))
-        self._publish((deal or self._clustered)(written), overwrite_mode)
+        self._publish((deal or self._gathered)(written), overwrite_mode)
         # The marker goes first, so that a half-removed folder is never taken for a complete one.
         pending.remove("_READY")
         pending.remove()

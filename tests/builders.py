@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazeline.operators.schema import conform
 from hazeline.settings import Settings
 from hazeline.sources import schemas
 from hazeline.sources.inputs import Inputs
@@ -129,6 +130,13 @@ def reading(
     return {"sensor_id": sensor, "location_id": site, "datetime_utc": instant, "value": value} | other
 
 
+def many_readings(n_rows: int, first_day: str, n_days: int = 1) -> DataFrame:
+    """A reading of 5.0 for each of ``n_rows`` sensors at a site of its own, dealt in turn to the midnights of days."""
+    midnight = f"timestamp_seconds({int(utc(first_day).timestamp())} + id % {n_days} * 86400) AS datetime_utc"
+    ids = SparkSession.active().range(n_rows - 1, -1, -1, numPartitions=1)
+    return conform(ids.selectExpr("id AS sensor_id", "id AS location_id", "5.0 AS value", midnight), schemas.PM25_RAW)
+
+
 def staged(row_id: int, sensor: int, site: int, at: str | None, value: float = 5.0, **other) -> dict:
     return {"row_id": row_id, "sensorid": sensor, "locationid": site, "datetimeutc": at, "value": value} | other
 

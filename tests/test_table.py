@@ -13,7 +13,18 @@ from hazeline.operators.schema import SchemaConflict
 from hazeline.sources.scratch import shared_folder
 from hazeline.sources.table import BROADCAST_BYTES, MergeCounts, Table, TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, WEATHER, Warehouse
-from tests.builders import data_files, day, flu_row, local, reading, table, tuples, weather_row
+from tests.builders import (
+    data_files,
+    day,
+    flu_row,
+    local,
+    many_readings,
+    reading,
+    shuffled_rows,
+    table,
+    tuples,
+    weather_row,
+)
 from tests.faults import Stopped, stop_in_overwrite
 
 JANUARY, FEBRUARY, MARCH = "2024-01-31T23:30", "2024-02-01T00:30", "2024-03-15"
@@ -247,3 +258,17 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES], ids=["large batch", "small batch"])
+def test_a_large_partition_is_rewritten_without_a_shuffle(warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", broadcast_bytes)
+    stored = warehouse.table(PM25)
+    many_readings(300_000, MARCH).write.parquet(f"{stored.path}/part_day=20240315")
+    with shuffled_rows() as shuffled:
+        counts = stored.merge(table("pm25_raw", reading(1, 1, MARCH, 9.0), reading(1, 2, MARCH, 8.0)))
+    assert counts == MergeCounts(inserted=1, updated=1) and sum(shuffled) < 1000
+    assert tuples(stored.read().groupBy("value").count()) == [(5.0, 299_999), (8.0, 1), (9.0, 1)]
+    for file in data_files(stored.path):
+        sites = pq.read_table(local(stored.path) / file)["location_id"].to_pylist()
+        assert sites == sorted(sites)
