@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.frames import labelled, stack
+from hazeline.operators.runs import day_masks, each_day
 from hazeline.operators.schema import SchemaConflict, column_actions
 from hazeline.plans.quality import row_count
 from hazeline.session import side_by_side
@@ -54,15 +55,21 @@ def reconcile_raw_tables(warehouse: Warehouse) -> DataFrame:
 
 def import_tables(exports: Relations, warehouse: Warehouse, specs: Iterable[TableSpec] = (WEATHER, FLU, PM25)) -> None:
     """Make each table hold exactly the rows of the export with its name, in the declared layout."""
-    writes = (partial(warehouse.table(spec).overwrite, exports[spec.name]) for spec in specs)
+    writes = (partial(warehouse.table(spec).overwrite, exports[spec.name], is_stored=True) for spec in specs)
     side_by_side(warehouse.spark, *writes)
 
 
 def census(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Per day of a raw table's ``rows``: how many, their distinct points, regions or sites, and a control total."""
-    figures = F.count("*"), F.count_distinct(spec.cluster_by[0]), F.sum(_CONTROL_MEASURES[spec.name])
-    per_day = rows.groupBy(spec.partitioning.day(spec.schema)).agg(*figures)
-    return labelled(per_day.toDF("day", "row_count", "n_entities", "value_sum"), table_name=spec.name)
+    entity, day = spec.cluster_by[0], spec.partitioning.day(spec.schema)
+    # As a struct the null day joins like any other. Grouping by it lets Spark drop the join if its column is unused.
+    key = F.struct("day").alias("key")
+    figures = F.count("*").alias("row_count"), F.sum(_CONTROL_MEASURES[spec.name]).alias("value_sum")
+    totals = rows.groupBy(day.alias("day")).agg(*figures).select("*", key)
+    # A distinct count would shuffle a row per entity and day.
+    entities = each_day(day_masks(rows, [entity], day), "day").groupBy("day").agg(F.count(entity).alias("n"))
+    per_day = totals.join(entities.groupBy(key).agg(F.sum("n").alias("n_entities")), "key", "left")
+    return labelled(per_day.select("day", "row_count", "n_entities", "value_sum"), table_name=spec.name)
 
 
 def daily_census(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,8 @@ is ever joined to the entities. With ``step_days=7`` a step is an ISO week, give
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,13 +57,24 @@ def missing_runs(entities: DataFrame, rows: DataFrame, entity: str, day: str, pe
     )
 
 
+def day_masks(rows: DataFrame, key: Sequence[str], day: Column | str, step_days: int = 1) -> DataFrame:
+    """Per ``key`` and ``block`` of steps, the ``mask`` of those with rows. Rows without a date make a null block."""
+    return (
+        rows.select(*key, _step(day, step_days).alias("step"))
+        .groupBy(*key, F.expr(f"step - pmod(step, {_BLOCK})").alias("block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(ifnull(step, 0), {_BLOCK}))))").alias("mask"))
+    )
+
+
+def each_day(masks: DataFrame, name: str) -> DataFrame:
+    """A row of daily ``day_masks`` for each day in its mask, with that date in the column ``name``."""
+    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK - 1)))).where("getbit(mask, bit) = 1")
+    return bits.withColumn(name, _date(F.col("block") + F.col("bit"), 1)).drop("mask", "bit")
+
+
 def _pieces(rows: DataFrame, entity: str, day: Column | str, step_days: int) -> DataFrame:
     """``(entity, first, last)``: the runs as step numbers, still broken at block boundaries."""
-    masks = (
-        rows.select(entity, _step(day, step_days).alias("step"))
-        .groupBy(entity, F.expr(f"step - pmod(step, {_BLOCK})").alias("block"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(step, {_BLOCK}))))").alias("mask"))
-    )
+    masks = day_masks(rows, [entity], day, step_days).where(F.col("block").isNotNull())
     return (
         masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK - 1))))
         # A run starts at a set bit whose lower neighbour is clear, and spans the ones that follow.

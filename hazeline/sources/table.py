@@ -181,12 +181,16 @@ class Table:
         """Add rows under the declared schema, matching columns by name. No rows, no files."""
         self._write(self._clustered(self._fitted(rows)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. They may be derived from the table itself."""
+    def overwrite(self, rows: DataFrame, is_stored: bool = False) -> None:
+        """Make ``rows`` the table's whole content. They may be derived from the table itself.
+
+        If their source ``is_stored`` in files, and so cheap to read again, only rows out of time order are shuffled.
+        """
         rows = self._fitted(rows)
         if self.is_empty():
+            deal = self._gathered if is_stored else self._clustered
             # Spark sizes tasks by bytes, but years of day partitions are many files however little they hold.
-            self._write(self._clustered(rows, in_all_tasks=self.partitioning.unit == "day"))
+            self._write(deal(rows, in_all_tasks=self.partitioning.unit == "day"))
         else:
             self._replace_all(rows)
 

@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from hazeline.jobs.setup import census, import_tables
 from hazeline.operators.schema import SchemaConflict
 from hazeline.sources.scratch import shared_folder
 from hazeline.sources.table import BROADCAST_BYTES, MergeCounts, Table, TableNotReady
 from hazeline.sources.warehouse import FLU, PM25, WEATHER, Warehouse
 from tests.builders import (
+    bag,
     data_files,
     day,
     flu_row,
@@ -272,3 +274,29 @@ def test_a_large_partition_is_rewritten_without_a_shuffle(warehouse, monkeypatch
     for file in data_files(stored.path):
         sites = pq.read_table(local(stored.path) / file)["location_id"].to_pylist()
         assert sites == sorted(sites)
+
+
+@pytest.mark.parametrize(
+    "n_days, max_rows, n_moved",
+    [(1, 200_000, 500), (10, 200_000, 100_500), (1, 99_999, 100_500)],
+    ids=["in order", "scattered", "too many for a task"],
+)
+def test_an_import_shuffles_only_the_rows_that_it_must(spark, warehouse, monkeypatch, n_days, max_rows, n_moved):
+    monkeypatch.setattr("hazeline.sources.table.MAX_ROWS_PER_SORT", max_rows)
+    rows = many_readings(100_000, MARCH, n_days).unionByName(many_readings(500, "2023-01-01", n_days=2))
+    rows.coalesce(1).write.parquet(warehouse.path("export"))
+    with shuffled_rows() as shuffled:
+        import_tables({PM25.name: spark.read.parquet(warehouse.path("export"))}, warehouse, [PM25])
+    assert max(shuffled) == n_moved
+    assert bag(warehouse.table(PM25).read()) == bag(rows)
+
+
+def test_a_census_counts_entities_without_shuffling_each_of_their_days():
+    dated = many_readings(101 * 90, "1969-12-01", n_days=90)
+    undated = table("pm25_raw", reading(1, 1, None), reading(2, 1, None), reading(3, None, None))
+    rows = dated.withColumn("location_id", dated.location_id % 101).unionByName(undated)
+    with shuffled_rows() as shuffled:
+        days = tuples(census(PM25, rows), "day", "row_count", "n_entities", "value_sum")
+    assert days[:2] == [(None, 3, 1, 15.0), (day("1969-12-01"), 101, 101, 505.0)]
+    assert [figures for _, *figures in days[1:]] == [[101, 101, 505.0]] * 90
+    assert sum(shuffled) < 1000
