@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import utc_date
@@ -19,6 +21,7 @@ from hazeline.operators.assertions import (
     row_violations,
 )
 from hazeline.operators.frames import labelled, stack
+from hazeline.operators.runs import day_masks, each_day
 from hazeline.sources import air_quality, flu, weather
 from hazeline.sources.inputs import Relations
 
@@ -74,24 +77,39 @@ def negative_values(models: Relations, regions: DataFrame) -> DataFrame:
 
 
 def attribute_conflicts(readings: DataFrame) -> DataFrame:
-    """The site-days whose readings disagree on name, position or unit, with the number of variants of each."""
-    site_day = ["measurement_date", "location_id"]
+    """The site-days whose readings disagree on name, position or unit, with the number of variants of each.
+
+    Each variant's days are packed into bit masks, and only days that two variants share are unpacked again.
+    """
+    attributes = {"n_names": ["location_name"], "n_positions": ["latitude", "longitude"], "n_units": ["unit"]}
+    columns = [name for names in attributes.values() for name in names]
+
+    def variant(attribute: str) -> Column:
+        """The attribute's own columns and null for the others; null altogether if one of its own is."""
+        own = attributes[attribute]
+        values = (F.when(F.lit(name in own), F.col(name)).alias(name) for name in columns)
+        return F.when(reduce(and_, map(F.isnotnull, own)), F.struct(F.lit(attribute).alias("attribute"), *values))
+
+    placed = readings.dropna(subset=["location_id", "datetime_utc"])
     variants = (
-        readings.dropna(subset=["location_id", "datetime_utc"])
-        .withColumn("measurement_date", utc_date("datetime_utc"))
-        .select(*site_day, "location_name", "latitude", "longitude", "unit")
-        # Each distinct count copies its input, so the repeats are removed first.
-        .distinct()
+        day_masks(placed, ["location_id", *columns], utc_date("datetime_utc"))
+        .withColumn("variant", F.explode(F.array(*map(variant, attributes))))
+        .where(F.col("variant").isNotNull())
+        .groupBy("location_id", "block", "variant")
+        .agg(F.bit_or("mask").alias("mask"))
+        .select("location_id", "block", "variant.attribute", "mask")
+        .repartition("location_id", "block")
     )
-    return (
-        variants.groupBy(*site_day)
-        .agg(
-            F.count_distinct("location_name").alias("n_names"),
-            F.count_distinct("latitude", "longitude").alias("n_positions"),
-            F.count_distinct("unit").alias("n_units"),
-        )
-        .where(F.greatest("n_names", "n_positions", "n_units") > 1)
+    of_site = Window.partitionBy("location_id", "block")
+    of_attribute = Window.partitionBy("location_id", "block", "attribute").orderBy("mask")
+    taken = F.bit_or("mask").over(of_attribute.rowsBetween(Window.unboundedPreceding, -1))
+    disputed = (
+        variants.withColumn("shared", F.col("mask").bitwiseAND(taken))
+        .withColumn("mask", F.col("mask").bitwiseAND(F.bit_or("shared").over(of_site)))
+        .where(F.col("mask") != 0)
     )
+    counts = (F.count_if(F.col("attribute") == attribute).alias(attribute) for attribute in attributes)
+    return each_day(disputed, "measurement_date").groupBy("measurement_date", "location_id").agg(*counts)
 
 
 def response_statuses(weather_payloads: DataFrame, flu_payloads: DataFrame, aq_payloads: DataFrame) -> DataFrame:

@@ -9,8 +9,22 @@ from hazeline.operators.frames import look_up
 from hazeline.operators.merge import KeyedMerge
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.sieve import KeySieve
+from hazeline.plans.quality import attribute_conflicts
 from hazeline.queries import all_queries
-from tests.builders import bag, executed_plan, land, mean_temperatures, point, shuffled_rows, weather_payload
+from tests.builders import (
+    bag,
+    day,
+    executed_plan,
+    land,
+    many_readings,
+    mean_temperatures,
+    point,
+    reading,
+    shuffled_rows,
+    table,
+    tuples,
+    weather_payload,
+)
 
 
 @pytest.fixture
@@ -119,3 +133,16 @@ def test_a_large_batch_is_shuffled_with_few_stored_rows_besides_its_matches(spar
         merged = merge.apply_changes(stored, changes)
         assert bag(merged) == {(key, int(key >= 49_500)): 1 for key in range(50_500)}
     assert "SortMergeJoin" in executed_plan(merged) and max(shuffled) < 5000
+
+
+def test_conflicts_are_found_without_a_row_for_each_quiet_site_day():
+    quiet = many_readings(101 * 120, "2024-01-01", n_days=120)
+    quiet = quiet.withColumns({"location_id": quiet.location_id % 101, "location_name": F.lit("a"), "unit": F.lit("u")})
+    odd = table(
+        "pm25_raw",
+        reading(1, 7, "2024-02-01T23:59", location_name="", latitude=1.0),
+        reading(1, 8, "2023-12-31T23:59", location_name="renamed overnight"),
+    )
+    with shuffled_rows() as shuffled:
+        assert tuples(attribute_conflicts(quiet.unionByName(odd))) == [(day("2024-02-01"), 7, 2, 0, 1)]
+    assert max(shuffled) < 1000
