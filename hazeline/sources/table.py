@@ -319,9 +319,9 @@ class Table:
         Partitions go in the order of their hashes, so that no task gets all the files of the sparse years.
         The salt comes last, to split even a huge group of rows with one key.
         """
-        order = (F.xxhash64(self._partition_column), *self.spec.cluster_by, "_salt")
+        order = (F.xxhash64(self._partition_column), *self.spec.cluster_by, _salt(rows))
         n_tasks = [self._shuffle_tasks()] if in_all_tasks else []
-        return self._salted(rows).repartitionByRange(*n_tasks, *order).select(*rows.columns)
+        return self._placed(rows).repartitionByRange(*n_tasks, *order).select(*rows.columns)
 
     def _gathered(self, stored: DataFrame, in_all_tasks: bool = False) -> DataFrame:
         """Rows read from files, of which only those are ``_clustered`` that would make small files where they are."""
@@ -344,18 +344,17 @@ class Table:
     def _shuffle_tasks(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition and a ``_salt`` from their measures and, for identical rows, their input split."""
-        measures = [field.name for field in rows.schema if field.dataType == DoubleType()]
-        return rows.select("*", self._partition(), F.hash(*measures, F.spark_partition_id()).alias("_salt"))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition and their input ``_split``."""
+        return rows.select("*", self._partition(), F.spark_partition_id().alias("_split"))
 
     def _in_files(self, rows: DataFrame, n_files: dict[int | None, int]) -> DataFrame:
         """Rows dealt out so that each partition is written by at most its number of tasks."""
         # A row per partition, so the calendar bounds it.
         sizes = pa.table({"_partition": pa.array(list(n_files), pa.int64()), "_n_files": list(n_files.values())})
         is_its_size = F.col(self._partition_column).eqNullSafe(F.col("_partition"))
-        sized = self._salted(rows).join(F.broadcast(self.spark.createDataFrame(sizes)), is_its_size)
-        file = F.pmod(F.xxhash64(*self.spec.cluster_by, "_salt"), F.col("_n_files"))
+        sized = self._placed(rows).join(F.broadcast(self.spark.createDataFrame(sizes)), is_its_size)
+        file = F.pmod(F.xxhash64(*self.spec.cluster_by, _salt(rows)), F.col("_n_files"))
         n_tasks = max(self._shuffle_tasks(), *n_files.values())
         return sized.repartition(n_tasks, self._partition_column, file).select(*rows.columns)
 
@@ -419,6 +418,14 @@ class Table:
         return from_arrow_schema(schema, prefer_timestamp_ntz=True), unit or None
 
 
+def _salt(rows: DataFrame) -> Column:
+    """Tells rows apart by their measures and, if identical, their ``_split``.
+
+    It is never made a column, since a hash doesn't compress and would be shuffled with every row.
+    """
+    return F.hash(*(field.name for field in rows.schema if field.dataType == DoubleType()), "_split")
+
+
 def _value_of(folder_name: str) -> int | None:
     value = folder_name.partition("=")[2]
     return None if value == _NULL_PARTITION else int(value)

@@ -18,6 +18,7 @@ from tests.builders import (
     bag,
     data_files,
     day,
+    executed_plan,
     flu_row,
     local,
     many_readings,
@@ -300,3 +301,9 @@ def test_a_census_counts_entities_without_shuffling_each_of_their_days():
     assert days[:2] == [(None, 3, 1, 15.0), (day("1969-12-01"), 101, 101, 505.0)]
     assert [figures for _, *figures in days[1:]] == [[101, 101, 505.0]] * 90
     assert sum(shuffled) < 1000
+
+
+def test_rows_are_shuffled_without_their_salt(warehouse):
+    plan = executed_plan(warehouse.table(PM25)._clustered(many_readings(10, MARCH)))
+    exchange, _, shuffled = plan.partition("Exchange")[2].partition("\n")
+    assert " hash(" in exchange and "hash(" not in shuffled
