@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import timedelta
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.frames import look_up
+from hazeline.operators.frames import look_up, stack
 
 # Micrograms per cubic metre in each known spelling of a unit. The first two differ: a micro sign and a Greek mu.
 UNIT_FACTORS = {"\u00b5g/m³": 1, "\u03bcg/m³": 1, "ug/m3": 1, "mg/m³": 1000}
@@ -16,7 +16,11 @@ UNIT_FACTORS = {"\u00b5g/m³": 1, "\u03bcg/m³": 1, "ug/m3": 1, "mg/m³": 1000}
 SPIKE_LIMIT = 200.0
 NEIGHBOURHOOD = timedelta(hours=72)
 
-_READING = ["sensor_id", "location_id", "datetime_utc"]
+# The most readings in a stretch of one series that are sent to a task as they are.
+CROWDED_STRETCH = 20_000
+
+_SERIES = ["sensor_id", "location_id"]
+_READING = [*_SERIES, "datetime_utc"]
 
 
 def screen(readings: DataFrame, spike_limit: float = SPIKE_LIMIT, reach: timedelta = NEIGHBOURHOOD) -> DataFrame:
@@ -33,30 +37,42 @@ def screen(readings: DataFrame, spike_limit: float = SPIKE_LIMIT, reach: timedel
         .when(pm25.isNull(), "unknown_unit")
         .when(pm25 < 0, "negative")
     )
-    rows = readings.withColumns({"pm25": pm25, "status": defect})
-    medians = _local_medians(rows.where("status IS NULL"), reach // timedelta(microseconds=1))
-    is_spike = F.round(F.col("pm25") - F.col("local_median"), 6) > spike_limit
-    status = F.coalesce("status", F.when(is_spike, "spike").otherwise("ok")).alias("status")
-    screened = look_up(rows, medians, _READING, "left", F.isnull("status"))
-    return screened.select(*readings.columns, "pm25", "local_median", status)
+    micros = reach // timedelta(microseconds=1)
+    usable = readings.where(defect.isNull())
+    stretches = usable.groupBy(*_SERIES, _stretch(micros)).count()
+    # At most one row for every CROWDED_STRETCH readings.
+    crowded = F.broadcast(stretches.where(F.col("count") > CROWDED_STRETCH).select(*_SERIES))
+
+    ordinary = _with_medians(usable.join(crowded, _SERIES, "left_anti"), pm25, F.lit(1), micros)
+    # In a crowded series, repeats become one weighted row before the shuffle, and look their median up afterwards.
+    repeats = usable.join(crowded, _SERIES, "left_semi")
+    weighted = _with_medians(repeats.groupBy(*_READING, "value", "unit").count(), pm25, F.col("count"), micros)
+    medians = weighted.groupBy(*_READING).agg(F.first("local_median").alias("local_median"))
+    rows = stack([ordinary, look_up(repeats, medians, _READING, "left"), readings.where(defect.isNotNull())])
+
+    is_spike = F.round(pm25 - F.col("local_median"), 6) > spike_limit
+    status = F.coalesce(defect, F.when(is_spike, "spike").otherwise("ok"))
+    return rows.select(*readings.columns, pm25.alias("pm25"), "local_median", status.alias("status"))
 
 
-def _local_medians(usable: DataFrame, reach: int) -> DataFrame:
-    """The exact median around each instant of each sensor and site.
+def _with_medians(usable: DataFrame, pm25: Column, weight: Column, reach: int) -> DataFrame:
+    """The rows with the exact ``local_median`` of their sensor and site around their instant.
 
-    Repeats become one weighted row before the shuffle. A series is then cut into stretches, each with a
-    margin of its neighbours' rows, so that no task has to hold all of a long one.
+    A series is cut into stretches, each with a margin of its neighbours' rows, so that no task has to hold
+    all of a long one.
     """
-    time, stretch_length = F.unix_micros("datetime_utc"), 20 * max(reach, 1)
-    earliest, own, latest = (F.floor((time + shift) / stretch_length) for shift in (-reach, 0, reach))
-    around = Window.partitionBy("sensor_id", "location_id", "stretch").orderBy(time).rangeBetween(-reach, reach)
+    around = Window.partitionBy(*_SERIES, "stretch").orderBy(F.unix_micros("datetime_utc")).rangeBetween(-reach, reach)
     return (
-        usable.groupBy(*_READING, "pm25")
-        .count()
-        .withColumn("stretch", F.explode(F.sequence(earliest, latest)))
-        .withColumn("local_median", F.percentile("pm25", 0.5, F.col("count")).over(around))
-        .where(F.col("stretch") == own)
-        .groupBy(*_READING, "stretch")
-        .agg(F.first("local_median").alias("local_median"))
+        usable.withColumn("stretch", F.explode(F.sequence(_stretch(reach, -reach), _stretch(reach, reach))))
+        # The window's own shuffle would also carry the columns that are computed for it.
+        .repartition(*_SERIES, "stretch")
+        # Adding zero turns a negative zero into zero.
+        .withColumn("local_median", F.percentile(pm25 + 0.0, 0.5, weight).over(around))
+        .where(F.col("stretch") == _stretch(reach))
         .drop("stretch")
     )
+
+
+def _stretch(reach: int, shift: int = 0) -> Column:
+    """The stretch that holds the instant ``shift`` microseconds after a row's."""
+    return F.floor((F.unix_micros("datetime_utc") + shift) / (20 * max(reach, 1)))

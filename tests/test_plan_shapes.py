@@ -10,6 +10,7 @@ from hazeline.operators.merge import KeyedMerge
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.sieve import KeySieve
 from hazeline.plans.quality import attribute_conflicts
+from hazeline.plans.screening import screen
 from hazeline.queries import all_queries
 from tests.builders import (
     bag,
@@ -146,3 +147,20 @@ def test_conflicts_are_found_without_a_row_for_each_quiet_site_day():
     with shuffled_rows() as shuffled:
         assert tuples(attribute_conflicts(quiet.unionByName(odd))) == [(day("2024-02-01"), 7, 2, 0, 1)]
     assert max(shuffled) < 1000
+
+
+def test_screening_shuffles_the_readings_once():
+    readings = many_readings(101 * 120, "2024-01-01", n_days=120)
+    readings = readings.withColumns({name: F.col(name) % 101 for name in ("sensor_id", "location_id")})
+    with shuffled_rows() as shuffled:
+        assert bag(screen(readings).select("local_median", "status")) == {(5.0, "ok"): 101 * 120}
+    assert sum(shuffled) < 1.25 * 101 * 120
+
+
+def test_a_crowded_series_is_screened_like_any_other(monkeypatch):
+    series = [reading(1, 1, f"2024-0{1 + n % 3}-{1 + n % 28:02}", float(n * n % 500 - 9)) for n in range(200)]
+    repeats = [reading(1, 1, "2024-01-05", 0.4, unit="mg/m³")] * 30
+    readings = table("pm25_raw", *series, *repeats, reading(2, 1, "2024-01-05"), reading(1, 1, None))
+    expected = bag(screen(readings))
+    monkeypatch.setattr("hazeline.plans.screening.CROWDED_STRETCH", 10)
+    assert bag(screen(readings)) == expected and expected.total() == 232
