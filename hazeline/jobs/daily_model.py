@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.times import utc_date
 from hazeline.jobs.pm25_loads import merge_staged
+from hazeline.operators.sieve import KeySieve
 from hazeline.plans.models import Models
 from hazeline.settings import Settings
 from hazeline.sources import staging
 from hazeline.sources.layout import ByTime, TableSpec
 from hazeline.sources.schemas import DATE, DOUBLE, LONG, STRING, columns
+from hazeline.sources.scratch import checkpointed
 from hazeline.sources.warehouse import PM25, Warehouse
 
 PM25_DAILY = TableSpec(
@@ -55,10 +57,13 @@ def load_and_refresh(staged: DataFrame, warehouse: Warehouse, settings: Settings
     merge_staged(staged, warehouse, settings)
 
     loaded = staging.timed_readings(staged)
-    site_days = loaded.select(utc_date("datetime_utc").alias("measurement_date"), "location_id").distinct()
+    day = utc_date("datetime_utc").alias("measurement_date")
+    site_days = checkpointed(loaded.select(day, "location_id").distinct())
+    touched = raw.read_partitions(raw.partitions_of(loaded))
+    readings = KeySieve(site_days, site_days.count()).candidates(touched.select(*PM25.schema.names, day))
     # Aggregating first leaves even the busiest site one row per task and day to shuffle.
-    recomputed = _daily(raw.read_partitions(raw.partitions_of(loaded)), settings)
-    daily.merge(recomputed.join(site_days, list(PM25_DAILY.key), "left_semi"))
+    recomputed = _daily(readings.drop("measurement_date"), settings)
+    daily.merge(recomputed.join(site_days.hint("merge"), list(PM25_DAILY.key), "left_semi"))
     return site_days
 
 
