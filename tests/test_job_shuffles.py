@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 from hazeline.jobs import daily_model
+from hazeline.jobs.nightly import ingest_pm25
 from hazeline.sources.warehouse import PM25
-from tests.builders import SETTINGS, many_readings, shuffled_rows, staged, table, tuples
+from tests.builders import SETTINGS, many_readings, shuffled_rows, small_night, staged, table, tuples
 
 
 def test_a_refresh_aggregates_only_the_site_days_of_its_batch(warehouse):
@@ -17,3 +18,13 @@ def test_a_refresh_aggregates_only_the_site_days_of_its_batch(warehouse):
     daily = warehouse.table(daily_model.PM25_DAILY).read()
     assert tuples(daily.groupBy("pm25_avg").count()) == [(5.0, 20_000), (7.0, 1)]
     assert sum(shuffled) < 1000
+
+
+def test_a_night_corrects_a_large_partition_without_shuffling_it(tmp_path, warehouse):
+    inputs = small_night(tmp_path / "inputs")
+    stored = many_readings(120_000, "2023-12-20").unionByName(inputs[PM25.name].where("sensor_id = 2"))
+    stored.write.parquet(f"{warehouse.table(PM25).path}/part_day=20231220")
+    with shuffled_rows() as shuffled:
+        loaded = ingest_pm25(inputs, warehouse, SETTINGS)
+    assert tuples(loaded.rows.groupBy("value").count()) == [(5.0, 120_000), (6.0, 1), (8.0, 1)]
+    assert sum(shuffled) < 1000
