@@ -4,8 +4,23 @@ from dataclasses import replace
 
 from hazeline.jobs import daily_model
 from hazeline.jobs.nightly import ingest_pm25
-from hazeline.sources.warehouse import PM25
-from tests.builders import SETTINGS, many_readings, shuffled_rows, small_night, staged, table, tuples
+from hazeline.sources.warehouse import PM25, WEATHER
+from hazeline.streaming.catalogue import run_streams
+from hazeline.streaming.runner import StreamRunner
+from tests.builders import (
+    SETTINGS,
+    land,
+    many_readings,
+    mean_temperatures,
+    point,
+    shuffled_rows,
+    small_night,
+    staged,
+    table,
+    tuples,
+    weather_payload,
+    weather_row,
+)
 
 
 def test_a_refresh_aggregates_only_the_site_days_of_its_batch(warehouse):
@@ -28,3 +43,16 @@ def test_a_night_corrects_a_large_partition_without_shuffling_it(tmp_path, wareh
         loaded = ingest_pm25(inputs, warehouse, SETTINGS)
     assert tuples(loaded.rows.groupBy("value").count()) == [(5.0, 120_000), (6.0, 1), (8.0, 1)]
     assert sum(shuffled) < 1000
+
+
+def test_a_large_streamed_batch_leaves_the_other_stored_days_unshuffled(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", 0)
+    days = table("weather_raw", weather_row("", "2024-01-01")).drop("point_id")
+    days = days.crossJoin(spark.range(120_000, numPartitions=1).selectExpr("string(id) AS point_id"))
+    days.write.parquet(f"{warehouse.table(WEATHER).path}/part_day=20240101")
+    revision = weather_payload(1, "7", mean_temperatures({"2024-01-01": 1.0}))
+    inputs = land(tmp_path / "inputs", weather_points=[point(1, "7")], weather_payloads=[revision])
+    with shuffled_rows() as shuffled:
+        run_streams([WEATHER.name], inputs, StreamRunner(warehouse), SETTINGS)
+    assert tuples(warehouse.table(WEATHER).read().groupBy("temp_mean").count()) == [(1.0, 1), (10.0, 119_999)]
+    assert sum(shuffled) < 1000
