@@ -6,6 +6,7 @@ broadcast join applies it. It lets a few other keys through, so an exact join mu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,20 @@ _MAX_BLOCKS = 2**19
 
 
 class KeySieve:
-    """A sieve for the about ``n_keys`` rows of ``keys``. Sieved rows must have those columns, in the same types."""
+    """A sieve for the about ``n_keys`` rows of ``keys``. Sieved rows must have those columns, in the same types.
 
-    def __init__(self, keys: DataFrame, n_keys: int):
+    Args:
+        within: What all rows with one of the keys are known to meet, so that a scan can skip the rest.
+        keep: Stores the filter, for a sieve that serves several actions.
+    """
+
+    def __init__(
+        self,
+        keys: DataFrame,
+        n_keys: int,
+        within: Column | bool = True,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         digest = F.xxhash64(*keys.columns)
         n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
 
@@ -32,7 +44,9 @@ class KeySieve:
         self._word, self._block = part(18, _WORDS_PER_BLOCK).cast("int"), part(24, n_blocks)
         marks = keys.select(self._block.alias("_block"), self._word.alias("word"), self._bits.alias("bits"))
         words = (F.bit_or(F.when(marks.word == word, marks.bits).otherwise(0)) for word in range(_WORDS_PER_BLOCK))
-        self._blocks = F.broadcast(marks.groupBy("_block").agg(F.array(*words).alias("_words")))
+        blocks = marks.groupBy("_block").agg(F.array(*words).alias("_words"))
+        self._blocks = F.broadcast(keep(blocks) if keep else blocks)
+        self._within = within
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few percent of the others."""
@@ -44,4 +58,21 @@ class KeySieve:
 
     def _passes(self) -> Column:
         is_marked = F.get("_words", self._word).bitwiseAND(self._bits) == self._bits
-        return (self._block == F.col("_block")) & is_marked
+        return (self._block == F.col("_block")) & is_marked & self._within
+
+
+class KeyList:
+    """Divides rows like a ``KeySieve``, but exactly, for ``keys`` that are few enough to broadcast."""
+
+    def __init__(self, keys: DataFrame, within: Column | bool = True):
+        self._keys = F.broadcast(keys.toDF(*(f"_listed_{name}" for name in keys.columns)))
+        self._is_listed = [F.col(name).eqNullSafe(F.col(f"_listed_{name}")) for name in keys.columns]
+        self._within = F.lit(within)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Null counts as a value."""
+        return rows.where(self._within).join(self._keys, self._is_listed, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``candidates`` leaves out."""
+        return rows.join(self._keys, self._is_listed, "left_anti")

@@ -41,6 +41,15 @@ def set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that they reach no other work running at the same time."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.get(key, None) != value}
+    for key, value in (inherited | settings).items():
+        session.conf.set(key, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that don't depend on each other at the same time, and return their results in order.
 

@@ -70,6 +70,12 @@ class Location:
         options[0] = rename.OVERWRITE
         self._hadoop.FileUtil.rename(self._fs, draft, self._path, options)
 
+    def move_to(self, target: Location) -> None:
+        """Give a file another path on the same file system. Nothing may lie there yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
+
     def new_folder(self, prefix: str) -> OwnFolder:
         """A folder inside this one that nothing else uses."""
         return self._entry(f"{prefix}-{uuid4().hex}", OwnFolder)

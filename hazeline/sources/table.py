@@ -6,6 +6,9 @@ The table is an ordinary folder that ``spark.read.parquet`` reads. Its schema is
 Spark overwrites a partition by dropping it and then moving the new files in, and a stop between the two
 would lose its rows. So replacement rows are first written beside the table, under ``TABLE.pending``,
 and the next writer finishes any replacement it finds there. A table takes one writer at a time.
+
+Most rows of a merged partition don't change. Those in large, sorted files are written only once, as finished
+files under ``TABLE.pending``, which join the partition after Spark has overwritten it with the other rows.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from hazeline.operators.merge import CHANGE, INSERTED, UPDATED, KeyedMerge
 from hazeline.operators.schema import conform, widen
-from hazeline.session import set_unless_chosen
+from hazeline.operators.sieve import KeyList, KeySieve
+from hazeline.session import set_unless_chosen, with_settings
 from hazeline.sources.files import Location
 from hazeline.sources.layout import ByTime, TableSpec
 from hazeline.sources.scratch import Scratch
@@ -53,6 +57,16 @@ _SPLIT_BYTES = 16 * 2**20
 MIN_ROWS_PER_FILE = 50_000
 MAX_ROWS_PER_SORT = 5_000_000
 
+# A merge carries a sorted file of this size over in the order that it has. Smaller ones are joined.
+MIN_CARRIED_BYTES = 128 * 2**10
+
+# Begins the name of every file that the table has sorted. Other writers' files may be in any order.
+_SORTED = "part-sorted"
+
+# With a writer for each file that a task reads, Spark needn't sort the rows by their folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+_CARRIED = "_carried"
+
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -250,20 +264,34 @@ class Table:
                 return MergeCounts(inserted=n_rows)
 
             merge = KeyedMerge(self.spec.key, self.spec.null_keys_match, broadcast_batch=n_bytes <= BROADCAST_BYTES)
-            changes = scratch.keep(merge.find_changes(self.read_partitions(touched).where(in_span), batch))
+            keys = batch.select(*self.spec.key)
+            sieve = KeyList(keys, in_span) if merge.broadcast_batch else KeySieve(keys, n_rows, in_span, scratch.keep)
+            candidates = scratch.keep(sieve.candidates(self.read_partitions(touched)))
+            changes = scratch.keep(merge.find_changes(candidates, batch))
             counts, partitions = Counter(), defaultdict(set)
             for partition, change, count in changes.groupBy(self._partition(), CHANGE).count().collect():
                 counts[change] += count
                 partitions[change].add(partition)
 
             if rewritten := partitions[UPDATED]:
-                rows = merge.apply_changes(self.read_partitions(rewritten), changes.where(self._is_in(rewritten)))
-                self._replace(rows, "dynamic")
+                inside = self._is_in(rewritten)
+                self._rewrite(rewritten, merge.apply_changes(candidates.where(inside), changes.where(inside)), sieve)
             if extended := partitions[INSERTED] - rewritten:
                 inserts = changes.where((F.col(CHANGE) == INSERTED) & self._is_in(extended))
                 self._write(self._clustered(conform(inserts, schema)))
             return MergeCounts(**counts)
 
+    def _rewrite(self, partitions: set[int | None], merged: DataFrame, sieve: KeyList | KeySieve) -> None:
+        """Put ``merged``, which has rows in each of the partitions, in the place of the sieve's candidates there."""
+        stored, carried = self.read_partitions(partitions), None
+        file = F.col("_metadata.file_name")
+        is_carried = file.startswith(_SORTED) & (F.col("_metadata.file_size") >= MIN_CARRIED_BYTES)
+        if not stored.where(is_carried).isEmpty():
+            unsorting = Table(with_settings(self.spark, _UNSORTED_WRITES), self.path, self.spec, self._asked_unit)
+            large = unsorting.read_partitions(partitions).where(is_carried)
+            carried = sieve.others(large.withColumn("_file", F.xxhash64(file)))
+        self._replace(merged.unionByName(sieve.others(stored.where(~is_carried))), "dynamic", carried=carried)
+
     def _measure(self, batch: DataFrame) -> tuple[set[int | None], int, int, Column]:
         """A batch's partitions, rows, bytes in memory and span of time. Refuses a batch that repeats a key."""
         by_time = isinstance(self.partitioning, ByTime)
@@ -361,7 +389,7 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str | None = None) -> None:
         order = (self._partition_column, *self.spec.cluster_by)
         writer = rows.select("*", self._partition()).sortWithinPartitions(*order).write.partitionBy(order[0])
-        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE).option("mapreduce.output.basename", _SORTED)
         # Hadoop commits all task output under its attempt number, also what a killed write left there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         if overwrite_mode:
@@ -376,17 +404,35 @@ class Table:
             raise ValueError(f"{self.path} can't be rewritten, as it also holds {', '.join(foreign)}")
         self._replace(rows, "static")
 
-    def _replace(self, rows: DataFrame, overwrite_mode: str, deal: Dealer | None = None) -> None:
-        """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing."""
+    def _replace(
+        self, rows: DataFrame, overwrite_mode: str, deal: Dealer | None = None, carried: DataFrame | None = None
+    ) -> None:
+        """Overwrite the whole table ("static") or the rows' partitions ("dynamic") so that a stop loses nothing.
+
+        ``carried`` holds further rows of those partitions, which stay together and in order by their ``_file``.
+        """
         pending = self._pending.new_folder("rows")
         rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(str(pending))
+        if carried is not None:
+            writer = carried.select("*", self._partition()).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.partitionBy(self._partition_column, "_file").parquet(str(pending / _CARRIED))
         (pending / "_READY").write_bytes(f"{overwrite_mode} {self.partitioning.unit}".encode())
         written = self.spark.read.schema(rows.schema).parquet(str(pending))
         self._publish((deal or self._gathered)(written), overwrite_mode)
+        self._add_carried(pending)
         # The marker goes first, so that a half-removed folder is never taken for a complete one.
         pending.remove("_READY")
         pending.remove()
 
+    def _add_carried(self, pending: Location) -> None:
+        """Move a replacement's finished files into the table. Overwriting again would drop them, hence the marker."""
+        if not (marker := pending / "_OVERWRITTEN").exists():
+            marker.write_bytes(b"")
+        for path in pending.matches(f"{_CARRIED}/{self._partition_column}=*/_file=*/*.parquet"):
+            partition, source, name = path.split("/")[-3:]
+            target = self._folder / f"{partition}/{_SORTED}{source.removeprefix('_file=')}-{name}"
+            (pending / f"{_CARRIED}/{partition}/{source}/{name}").move_to(target)
+
     def _unfinished_replacements(self) -> list[Location]:
         folders = (self._pending / name for name in self._pending.entries())
         return [folder for folder in folders if (folder / "_READY").exists() and not (folder / "_DONE").exists()]
@@ -396,7 +442,9 @@ class Table:
             log.warning("%s: finishing an interrupted write; %s can be removed afterwards", self.spec.name, pending)
             overwrite_mode, unit = (pending / "_READY").read_bytes().decode().split()
             self._use_unit(unit)
-            self._publish(self._clustered(self.spark.read.parquet(str(pending))), overwrite_mode)
+            if not (pending / "_OVERWRITTEN").exists():
+                self._publish(self._clustered(self.spark.read.parquet(str(pending))), overwrite_mode)
+            self._add_carried(pending)
             (pending / "_DONE").write_bytes(b"")
             self._use_unit(self._asked_unit or unit)
 

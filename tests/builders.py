@@ -7,7 +7,7 @@ import os
 import time
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -83,16 +83,25 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def shuffled_rows() -> Iterator[list[int]]:
+def shuffled_rows() -> AbstractContextManager[list[int]]:
     """Gives a list that, after the block, holds the number of rows that each of its stages shuffled."""
+    return _stage_figures("shuffleWriteRecords")
+
+
+def written_rows() -> AbstractContextManager[list[int]]:
+    """Gives a list that, after the block, holds the number of rows that each of its stages wrote to files."""
+    return _stage_figures("outputRecords")
+
+
+@contextmanager
+def _stage_figures(figure: str) -> Iterator[list[int]]:
     context = SparkSession.active().sparkContext
 
     def per_stage() -> dict[int, int]:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         no_quantiles = context._gateway.new_array(context._jvm.double, 0)
         stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
-        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {stage.stageId(): getattr(stage, figure)() for stage in map(stages.apply, range(stages.size()))}
 
     last, counts = max(per_stage(), default=-1), []
     yield counts

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from hazeline.sources.files import Location
 from hazeline.sources.table import Table
 from tests.builders import data_files, local
 
@@ -30,6 +31,20 @@ def _stop_in_write(is_chosen):
         yield
 
 
+@contextmanager
+def stop_before_move(number):
+    """Stop ahead of the move of a file with the given number, counted from 1."""
+    move, numbers = Location.move_to, count(1)
+
+    def cut_short(file, target):
+        if next(numbers) == number:
+            raise Stopped
+        move(file, target)
+
+    with patch.object(Location, "move_to", cut_short):
+        yield
+
+
 def stop_in_overwrite():
     """Stop in the first write that replaces stored rows."""
     return _stop_in_write(lambda _, overwrite_mode: overwrite_mode is not None)

@@ -20,6 +20,7 @@ from tests.builders import (
     tuples,
     weather_payload,
     weather_row,
+    written_rows,
 )
 
 
@@ -45,6 +46,16 @@ def test_a_night_corrects_a_large_partition_without_shuffling_it(tmp_path, wareh
     assert sum(shuffled) < 1000
 
 
+def test_a_night_writes_the_unchanged_rows_of_a_corrected_partition_once(tmp_path, warehouse):
+    inputs = small_night(tmp_path / "inputs")
+    stored = many_readings(120_000, "2023-12-20").unionByName(inputs[PM25.name].where("sensor_id = 2"))
+    warehouse.table(PM25).append(stored)
+    with written_rows() as written:
+        loaded = ingest_pm25(inputs, warehouse, SETTINGS)
+    assert tuples(loaded.rows.groupBy("value").count()) == [(5.0, 120_000), (6.0, 1), (8.0, 1)]
+    assert sum(written) < 121_000
+
+
 def test_a_large_streamed_batch_leaves_the_other_stored_days_unshuffled(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", 0)
     days = table("weather_raw", weather_row("", "2024-01-01")).drop("point_id")

@@ -28,7 +28,7 @@ from tests.builders import (
     tuples,
     weather_row,
 )
-from tests.faults import Stopped, stop_in_overwrite
+from tests.faults import Stopped, stop_before_move, stop_in_overwrite
 
 JANUARY, FEBRUARY, MARCH = "2024-01-31T23:30", "2024-02-01T00:30", "2024-03-15"
 
@@ -233,6 +233,38 @@ def test_a_merge_stopped_between_dropping_and_replacing_a_partition_loses_nothin
     assert values(restarted) == [3.0, 4.0, 5.0, 8.0, 10.0, 10.0]
 
 
+@pytest.mark.parametrize("move", [None, 1, 2], ids=["in the overwrite", "after it", "between two files"])
+def test_a_merge_stopped_while_carrying_files_over_loses_and_repeats_nothing(warehouse, readings, monkeypatch, move):
+    monkeypatch.setattr("hazeline.sources.table.MIN_CARRIED_BYTES", 0)
+    readings.append(table("pm25_raw", reading(2, 2, JANUARY, 6.0), reading(2, 2, FEBRUARY, 7.0)))
+    batch = table("pm25_raw", reading(1, 1, JANUARY, 9.0), reading(1, 1, FEBRUARY, 8.0))
+    with stop_before_move(move) if move else stop_in_overwrite(), pytest.raises(Stopped):
+        readings.merge(batch)
+    with pytest.raises(TableNotReady, match="unfinished"):
+        readings.read()
+    restarted = warehouse.table(PM25)
+    assert restarted.merge(batch) == MergeCounts(unchanged=2)
+    assert values(restarted) == [3.0, 5.0, 6.0, 7.0, 8.0, 9.0, 9.0]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES], ids=["large batch", "small batch"])
+def test_carried_files_stay_whole_and_sorted_and_do_not_multiply(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", broadcast_bytes)
+    stored = Warehouse(spark, str(tmp_path / "a warehouse"), partition_unit="month").table(PM25)
+    rows = many_readings(60_000, MARCH, n_days=2)
+    for part in ("sensor_id % 3 = 0", "sensor_id % 3 > 0"):
+        stored.append(rows.where(part))
+    for value in (6.0, 7.0):
+        batch = table("pm25_raw", *(reading(n, n, MARCH, value) for n in range(0, 1000, 2)))
+        assert stored.merge(batch) == MergeCounts(updated=500)
+    assert tuples(stored.read().groupBy("value").count()) == [(5.0, 59_500), (7.0, 500)]
+    assert bag(stored.read().select("sensor_id")) == bag(rows.select("sensor_id"))
+    assert len(data_files(stored.path)) == 3 and not data_files(stored.path + ".pending")
+    for file in data_files(stored.path):
+        sites = pq.read_table(local(stored.path) / file)["location_id"].to_pylist()
+        assert sites == sorted(sites)
+
+
 def test_a_change_of_layout_stopped_halfway_loses_nothing(spark, warehouse, readings):
     with stop_in_overwrite(), pytest.raises(Stopped):
         Warehouse(spark, warehouse.root, partition_unit="year").table(PM25).ensure()
