@@ -47,6 +47,17 @@ class KeyedMerge:
         with_matches = batch.alias("new").join(self._hinted(matched).alias("old"), self._same_key(), "left")
         return with_matches.select("new.*", change.alias(CHANGE))
 
+    def find_changes_among(self, candidates: DataFrame, batch: DataFrame) -> DataFrame:
+        """``find_changes`` for stored rows that the batch has sieved already, and that are cheap to read again.
+
+        They are few enough to sieve a large batch in turn, so that its new keys needn't be shuffled.
+        """
+        if self.broadcast_batch:
+            return self.find_changes(candidates, batch)
+        sieve = self._sieve(batch, candidates)
+        new = sieve.others(batch).withColumn(CHANGE, F.lit(INSERTED))
+        return new.unionByName(self.find_changes(candidates, sieve.candidates(batch)))
+
     def apply_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The stored rows after the merge.
 
@@ -79,8 +90,8 @@ class KeyedMerge:
         """Left to itself, Spark would broadcast a large batch whose files happen to compress well."""
         return batch.hint("broadcast" if self.broadcast_batch else "merge")
 
-    def _sieve(self, stored: DataFrame, batch: DataFrame) -> KeySieve:
-        keys = batch.select(*(F.col(name).try_cast(stored.schema[name].dataType).alias(name) for name in self.key))
+    def _sieve(self, rows: DataFrame, wanted: DataFrame) -> KeySieve:
+        keys = wanted.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in self.key))
         return KeySieve(keys, keys.count())
 
     def _same_key(self) -> list[Column]:

@@ -6,13 +6,14 @@ order so that a stream can store it and compare rows that arrive days apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.ranking import first_per_key
+from hazeline.operators.sieve import KeySieve
 
 
 def last_landed() -> Column:
@@ -39,6 +40,21 @@ def winners(rows: DataFrame, key: Sequence[str], precedence: Column) -> DataFram
     return first_per_key(rows, key, [precedence.desc()])
 
 
+def sieved_winners(
+    rows: DataFrame, key: Sequence[str], precedence: Column, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``winners`` for rows that are cheap to read again. Of a row without a rival, only a hash is shuffled.
+
+    All rows of a key pass the sieve or none does, so a shared hash only has a row ranked needlessly.
+    ``keep`` stores the list of contested keys.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    contested = keep(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    sieve = KeySieve(contested, contested.count())
+    alone, rivals = (part(hashed).drop("_hash") for part in (sieve.others, sieve.candidates))
+    return alone.unionByName(winners(rivals, key, precedence))
+
+
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Rows with the time of their load in ``inserted_at``."""
     return rows.withColumn("inserted_at", F.lit(run_time))

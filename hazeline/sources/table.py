@@ -267,7 +267,7 @@ class Table:
             keys = batch.select(*self.spec.key)
             sieve = KeyList(keys, in_span) if merge.broadcast_batch else KeySieve(keys, n_rows, in_span, scratch.keep)
             candidates = scratch.keep(sieve.candidates(self.read_partitions(touched)))
-            changes = scratch.keep(merge.find_changes(candidates, batch))
+            changes = scratch.keep(merge.find_changes_among(candidates, batch))
             counts, partitions = Counter(), defaultdict(set)
             for partition, change, count in changes.groupBy(self._partition(), CHANGE).count().collect():
                 counts[change] += count

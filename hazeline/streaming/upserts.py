@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hazeline.plans.batches import last_staged, winners
+from hazeline.plans.batches import last_staged, sieved_winners, winners
 from hazeline.plans.feeds import RangeFeed
 from hazeline.session import side_by_side
 from hazeline.sources import staging
@@ -91,7 +91,7 @@ class _Upsert:
 
     def _load(self, candidates: DataFrame, scratch: Scratch) -> None:
         key = list(self.table.spec.key)
-        best = winners(candidates, key, self.precedence).withColumn("precedence", self.precedence)
+        best = sieved_winners(candidates, key, self.precedence, scratch.keep).withColumn("precedence", self.precedence)
         # The ledger's columns take their types from a batch.
         entry = best.select(*dict.fromkeys([*key, self.table.partitioning.column]), "precedence").schema.toNullable()
         ledger = _ledger(self.runner, self.table, entry)

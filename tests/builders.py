@@ -88,6 +88,11 @@ def shuffled_rows() -> AbstractContextManager[list[int]]:
     return _stage_figures("shuffleWriteRecords")
 
 
+def shuffled_bytes() -> AbstractContextManager[list[int]]:
+    """Gives a list that, after the block, holds the number of bytes that each of its stages shuffled."""
+    return _stage_figures("shuffleWriteBytes")
+
+
 def written_rows() -> AbstractContextManager[list[int]]:
     """Gives a list that, after the block, holds the number of rows that each of its stages wrote to files."""
     return _stage_figures("outputRecords")

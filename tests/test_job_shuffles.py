@@ -1,5 +1,6 @@
 """Jobs that change a little of a large table must not shuffle the rest of it."""
 
+import random
 from dataclasses import replace
 
 from hazeline.jobs import daily_model
@@ -13,6 +14,7 @@ from tests.builders import (
     many_readings,
     mean_temperatures,
     point,
+    shuffled_bytes,
     shuffled_rows,
     small_night,
     staged,
@@ -67,3 +69,19 @@ def test_a_large_streamed_batch_leaves_the_other_stored_days_unshuffled(spark, t
         run_streams([WEATHER.name], inputs, StreamRunner(warehouse), SETTINGS)
     assert tuples(warehouse.table(WEATHER).read().groupBy("temp_mean").count()) == [(1.0, 1), (10.0, 119_999)]
     assert sum(shuffled) < 1000
+
+
+def test_streamed_days_without_a_rival_are_shuffled_whole_only_to_be_written(tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("hazeline.sources.table.BROADCAST_BYTES", 0)
+    warehouse.table(WEATHER).append(table("weather_raw", weather_row("1", "2024-01-01")))
+    # Made-up addresses, long and random so that they outweigh everything else in a shuffle.
+    urls = [random.Random(n).randbytes(1000).hex() for n in range(1000)]
+    body = mean_temperatures({"2024-01-01": 1.0})
+    payloads = [weather_payload(n, str(n), body, source_url=url) for n, url in enumerate(urls)]
+    revision = weather_payload(1000, "7", mean_temperatures({"2024-01-01": 2.0}))
+    points = [point(n, str(n)) for n in range(1000)]
+    inputs = land(tmp_path / "inputs", weather_points=points, weather_payloads=[revision, *payloads])
+    with shuffled_bytes() as shuffled:
+        run_streams([WEATHER.name], inputs, StreamRunner(warehouse), SETTINGS)
+    assert tuples(warehouse.table(WEATHER).read().groupBy("temp_mean").count()) == [(1.0, 999), (2.0, 1)]
+    assert sum(shuffled) < 1.5 * sum(map(len, urls))
