gold_range_read: read only the weather of the weeks asked for

Symptom: Reading a few weeks of flu_weather opened every day partition of weather_raw and averaged its whole history.
Evidence: The plan had no range filter on the weekly weather scan, which read 474,671 rows in 461 tasks; Spark strips the week key's outer cast from the filter and then cannot carry it across the join.
Fix: The week key widens the year instead of casting the sum, so a filter on epiweek prunes both sides of the join. Its values and type are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1833 -> 1737 s, shuffle 6.31 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.30 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 218 MB; at 6 GB of input CPU 6424 -> 5980 s, shuffle 38.03 -> 33.52 GB, spill 0.00 -> 0.00 GB, read 21.93 -> 14.86 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1801 -> 1719 s, shuffle 6.09 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.37 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 134 -> 185 MB.

@@ -30,8 +30,12 @@ class Model:
 
 
 def week_key_sql(day: str) -> str:
-    """The key of the ISO week that holds a day."""
-    return f"bigint(extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day}))"
+    """The key of the ISO week that holds a day.
+
+    The year is widened, not the sum. Spark would strip an outer cast from a filter on the key, and then
+    no longer see that the filter also holds for the other side of a join on it.
+    """
+    return f"(bigint(extract(YEAROFWEEK FROM {day})) * 100 + weekofyear({day}))"
 
 
 _WEEK_KEY = week_key_sql("date")

@@ -93,6 +93,11 @@ def shuffled_bytes() -> AbstractContextManager[list[int]]:
     return _stage_figures("shuffleWriteBytes")
 
 
+def scanned_rows() -> AbstractContextManager[list[int]]:
+    """Gives a list that, after the block, holds the number of rows that each of its stages read from files."""
+    return _stage_figures("inputRecords")
+
+
 def written_rows() -> AbstractContextManager[list[int]]:
     """Gives a list that, after the block, holds the number of rows that each of its stages wrote to files."""
     return _stage_figures("outputRecords")

@@ -30,6 +30,7 @@ from tests.builders import (
     local,
     mean_temperatures,
     reading,
+    scanned_rows,
     small_night,
     staged,
     table,
@@ -184,6 +185,20 @@ def test_a_gold_read_of_one_day_or_week_opens_only_its_partitions(spark, inputs,
     assert tuples(one_week, "epiweek", "week_start", "temp_mean_epiwk") == [(202401, day("2024-01-01"), 5.0)]
 
 
+def test_a_gold_read_of_a_week_reads_its_seven_days_of_weather_and_no_others(spark, inputs, filled):
+    monday = day("2020-12-28")
+    days = [weather_row("a", monday + timedelta(n), float(n)) for n in range(-10, 20)]
+    filled.table(WEATHER).append(table("weather_raw", *days, weather_row("b", monday, None)))
+    weeks = [flu_row("ca", 202053), flu_row("ca", 202053), flu_row("ca", 202053, None), flu_row("ca", 202101)]
+    filled.table(FLU).append(table("flu_raw", *weeks))
+    nightly.publish_warehouse(inputs, filled, SETTINGS)
+
+    with scanned_rows() as scanned:
+        rows = bag(gold_between(spark, monday, monday, SETTINGS)["flu_weather"]["epiweek", "wili", "temp_mean_epiwk"])
+    assert rows == {(202053, 1.0, 3.0): 2, (202053, None, 3.0): 1}
+    assert max(scanned) == 8
+
+
 def test_publishing_is_refused_while_a_write_is_unfinished(inputs, filled):
     with stop_in_overwrite(), pytest.raises(Stopped):
         pm25_loads.merge_staged(inputs["pm25_staging"], filled, SETTINGS)
