@@ -66,7 +66,7 @@ def load_night(inputs: Relations, warehouse: Warehouse, settings: Settings) -> D
     def load(feed: str, job: Callable[[Relations, Warehouse, Settings], LoadResult]) -> DataFrame:
         table = warehouse.table(RAW_TABLES[feed])
         table.ensure()
-        rows_before = reporter.first_figure(f"{feed}_rows", lambda: table.read().count())
+        rows_before = reporter.first_figure(f"{feed}_rows", table.count)
         rows_after = F.lit(job(inputs, warehouse, settings).row_count).cast("long")
         responses = DecodedResponses(warehouse, feed).payload_ids(settings.run_name)
         figures = responses.agg(F.count("*"), rows_after, rows_after - rows_before)
@@ -96,13 +96,9 @@ def _check_and_count(models: dict[str, DataFrame], regions: DataFrame, reporter:
     """Each model's size and failures. The assertions count their models, which spares those a second scan."""
     assertions = reporter.write("assertions", assertion_report(models, regions))
     checked = declared_assertions(regions)
-
-    def describe(name: str) -> DataFrame:
-        if name in checked:
-            outcomes = assertions.where(F.col("model") == name)
-            figures = outcomes.agg(F.max("rows_checked").alias("row_count"), F.sum("failures").alias("failures"))
-        else:
-            figures = row_count(models[name])
-        return labelled(figures, relation=name, layer=MODELS[name].layer)
-
-    return reporter.write("models", stack(map(describe, models)))
+    outcomes = assertions.groupBy(F.col("model").alias("relation")).agg(
+        F.max("rows_checked").alias("row_count"), F.sum("failures").alias("failures")
+    )
+    others = (labelled(row_count(rows), relation=name) for name, rows in models.items() if name not in checked)
+    layer = F.coalesce(*(F.when(F.col("relation") == name, MODELS[name].layer) for name in models)).alias("layer")
+    return reporter.write("models", stack([outcomes, *others]).select("relation", layer, "row_count", "failures"))

@@ -24,13 +24,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The outcome of a load: what it changed, the table's rows and their number afterwards, and its reports."""
+    """The outcome of a load: what it changed, the table and its number of rows afterwards, and its reports."""
 
     counts: MergeCounts
-    rows: DataFrame
+    table: Table
     row_count: int
     reports: dict[str, DataFrame]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The table's rows. Reading them lists all its files, so that is left until they are asked for."""
+        return self.table.read()
+
 
 @dataclass(frozen=True)
 class Reporter:
@@ -60,15 +65,14 @@ class Reporter:
     def load(self, table: Table, write: Callable[[], MergeCounts], reports: dict[str, DataFrame]) -> LoadResult:
         """Run ``write``, which changes ``table``, beside the writing of ``reports``, and log the outcome."""
 
-        def write_and_count() -> tuple[MergeCounts, DataFrame, int]:
-            counts, rows = write(), table.read()
-            return counts, rows, rows.count()
+        def write_and_count() -> tuple[MergeCounts, int]:
+            return write(), table.count()
 
         writers = (partial(self.write, name, report) for name, report in reports.items())
-        (counts, rows, row_count), *written = side_by_side(self.warehouse.spark, write_and_count, *writers)
+        (counts, row_count), *written = side_by_side(self.warehouse.spark, write_and_count, *writers)
         log.info("%s: %d rows affected, of which %d are new", self.job, counts.affected, counts.inserted)
         log.info("%s: %s now has %d rows", self.job, table.spec.name, row_count)
-        return LoadResult(counts, rows, row_count, dict(zip(reports, written)))
+        return LoadResult(counts, table, row_count, dict(zip(reports, written)))
 
     def _folder(self, name: str) -> Location:
         path = self.warehouse.path("reports", self.job, name, f"run={self.settings.run_name}")

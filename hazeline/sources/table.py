@@ -18,12 +18,13 @@ import logging
 import math
 import secrets
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -67,6 +68,9 @@ _SORTED = "part-sorted"
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 _CARRIED = "_carried"
 
+# Only the second version of Spark's Parquet source answers a count from the files' footers.
+_FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -161,6 +165,10 @@ class Table:
         """The rows of some partitions. The files of the others are not even listed."""
         return self._scan([path for partition, path in self._partition_paths().items() if partition in partitions])
 
+    def count(self) -> int:
+        """The number of rows. Only file footers are read."""
+        return with_settings(self.spark, _FOOTER_COUNTS).read.schema(self.check_ready()).parquet(self.path).count()
+
     def partitions(self, start: date | None = None, end: date | None = None) -> set[int | None]:
         """The partitions that the table has: all of them, or those that an inclusive range of days touches."""
         present = set(self._partition_paths())
@@ -327,6 +335,10 @@ class Table:
     def _partition(self) -> Column:
         return self.partitioning.of_rows(self.spec.schema).alias(self._partition_column)
 
+    def _partition_hash(self) -> Column:
+        """Stands for a row's partition, and is never null."""
+        return F.xxhash64(self._partition()).alias("_hash")
+
     def _is_in(self, partitions: set[int | None]) -> Column:
         partition = self._partition()
         return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(partitions - {None}))
@@ -352,22 +364,46 @@ class Table:
         return self._placed(rows).repartitionByRange(*n_tasks, *order).select(*rows.columns)
 
     def _gathered(self, stored: DataFrame, in_all_tasks: bool = False) -> DataFrame:
-        """Rows read from files, of which only those are ``_clustered`` that would make small files where they are."""
+        """Rows read from files, of which only those are shuffled that would make small files where they are."""
         try:
             file = stored.metadataColumn("_metadata")["file_path"]
             pieces = stored.withColumn("_piece", F.xxhash64(file, self._partition()))
         except AnalysisException:
             return self._clustered(stored, in_all_tasks)
-        shares = pieces.select(F.spark_partition_id().alias("task"), "_piece").groupBy("task", "_piece").count()
+        shares = pieces.select(F.spark_partition_id().alias("task"), self._partition_hash(), "_piece")
+        shares = shares.groupBy(*shares.columns).count()
         shares = shares.withColumn("in_task", F.sum("count").over(Window.partitionBy("task")))
         stays = (F.avg("count") >= MIN_ROWS_PER_FILE) & (F.max("in_task") <= MAX_ROWS_PER_SORT)
-        # At most one number for every MIN_ROWS_PER_FILE rows.
-        large = shares.groupBy("_piece").agg(stays.alias("stays")).where("stays").select("_piece").toArrow()
+        per_piece = shares.groupBy("_hash", "_piece").agg(stays.alias("stays"), F.sum("count").alias("n_rows"))
+        # One row for a partition's small pieces together, and at most one more for every MIN_ROWS_PER_FILE rows.
+        piece = F.when(F.col("stays"), F.col("_piece")).otherwise(0).alias("_piece")
+        sizes = per_piece.groupBy("_hash", "stays", piece).agg(F.sum("n_rows").alias("n_rows")).toArrow()
+        large, small = sizes.filter(sizes["stays"]), sizes.filter(pc.invert(sizes["stays"]))
+        if not small.num_rows:
+            return stored
         if not large.num_rows:
-            return self._clustered(stored, in_all_tasks)
-        listed = F.broadcast(self.spark.createDataFrame(large))
+            return self._dealt(stored, small, in_all_tasks)
+        listed = F.broadcast(self.spark.createDataFrame(large.select(["_piece"])))
         staying, moving = (pieces.join(listed, "_piece", how).select(*stored.columns) for how in ("semi", "anti"))
-        return staying.unionByName(self._clustered(moving, in_all_tasks))
+        return staying.unionByName(self._dealt(moving, small, in_all_tasks))
+
+    def _dealt(self, rows: DataFrame, sizes: pa.Table, in_all_tasks: bool) -> DataFrame:
+        """Rows in even shares, planned from the ``n_rows`` of each partition's ``_hash`` in ``sizes``.
+
+        ``_clustered`` has to read the rows once more to sample them. As there, partitions go in the order of
+        their hashes. Only one that exceeds a share is split.
+        """
+        sizes = sizes.sort_by("_hash")
+        n_rows = sizes["n_rows"].to_pylist()
+        share = max(math.ceil(sum(n_rows) / self._shuffle_tasks()), 1 if in_all_tasks else MIN_ROWS_PER_FILE)
+        tasks = list(_task_ranges(n_rows, share))
+        plan = pa.table({"_hash": sizes["_hash"], "_first": [t.start for t in tasks], "_n": list(map(len, tasks))})
+        is_its_plan = self._partition_hash() == F.col("_hash")
+        planned = rows.join(F.broadcast(self.spark.createDataFrame(plan)), is_its_plan, "left")
+        # Identical rows differ only in their input split, and the splits take turns.
+        turn = F.hash(*self.spec.cluster_by, *_measures(rows)).cast("long") + F.spark_partition_id()
+        task = (F.col("_first") + F.pmod(turn, F.col("_n"))).cast("int").alias("_task")
+        return planned.select(*rows.columns, task).repartitionById(tasks[-1].stop, "_task").drop("_task")
 
     def _shuffle_tasks(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -471,7 +507,21 @@ def _salt(rows: DataFrame) -> Column:
 
     It is never made a column, since a hash doesn't compress and would be shuffled with every row.
     """
-    return F.hash(*(field.name for field in rows.schema if field.dataType == DoubleType()), "_split")
+    return F.hash(*_measures(rows), "_split")
+
+
+def _measures(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if field.dataType == DoubleType()]
+
+
+def _task_ranges(partition_rows: Iterable[int], share: int) -> Iterator[range]:
+    """The tasks that write each partition, if none is to get more than ``share`` rows. Small neighbours share one."""
+    tasks, room = range(0), 0
+    for n_rows in partition_rows:
+        if n_rows > room:
+            tasks, room = range(tasks.stop, tasks.stop + math.ceil(n_rows / share)), share
+        room -= n_rows
+        yield tasks
 
 
 def _value_of(folder_name: str) -> int | None:

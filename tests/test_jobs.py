@@ -28,6 +28,7 @@ from tests.builders import (
     flu_row,
     land,
     local,
+    many_readings,
     mean_temperatures,
     reading,
     scanned_rows,
@@ -134,6 +135,20 @@ def test_a_later_night_parses_only_new_bodies_loads_late_ones_and_keeps_its_coun
     assert tuples(summaries.where("entity IS NULL"), "attempt", "rows_loaded") == [(1, 3), (2, 0)]
 
 
+def test_a_night_reads_untouched_readings_only_for_its_assertions(inputs, filled):
+    odd = table("pm25_raw", reading(1, 1, None), reading(1, 1, None), reading(None, None, "2020-01-01", None))
+    filled.table(PM25).append(many_readings(10_000, "2020-01-01").unionByName(odd))
+    with scanned_rows() as scanned:
+        report = nightly.run_night(inputs, filled, SETTINGS)
+    assert tuples(report.where("relation LIKE 'pm25%'")) == [
+        ("pm25_daily", "silver", 10_004, None, 2),
+        ("pm25_measurements", "silver", 10_004, None, 2),
+        ("pm25_raw", "raw", 10_006, 1, None),
+        ("pm25_weather", "gold", 10_004, None, 1),
+    ]
+    assert sum(scanned) < 2.1 * 10_000
+
+
 def test_responses_whose_decoding_was_cut_short_are_decoded_again(inputs, filled):
     decoded = weather.decode(inputs["weather_payloads"])
     unfinished = local(filled.path("decoded", "weather", f"{SETTINGS.run_name}-stopped"))

@@ -23,6 +23,7 @@ from tests.builders import (
     local,
     many_readings,
     reading,
+    scanned_rows,
     shuffled_rows,
     table,
     tuples,
@@ -115,6 +116,22 @@ def test_reading_a_range_opens_only_its_partitions(readings):
     assert readings.read(start=day("2024-02-02")).count() == 0
 
 
+def test_a_count_covers_null_and_repeated_rows_without_reading_them(warehouse):
+    stored = warehouse.table(PM25)
+    stored.ensure()
+    assert stored.count() == 0
+    stored.append(table("pm25_raw", *[reading(None, None, None, None)] * 3))
+    assert stored.count() == 3
+    stored.append(many_readings(1000, MARCH, n_days=2))
+    with scanned_rows() as scanned:
+        assert stored.count() == 1003
+    assert sum(scanned) == len(data_files(stored.path))
+    with stop_in_overwrite(), pytest.raises(Stopped):
+        stored.merge(table("pm25_raw", reading(0, 0, MARCH, 9.0)))
+    with pytest.raises(TableNotReady, match="unfinished"):
+        stored.count()
+
+
 def test_files_are_sorted_by_entity(warehouse):
     stored = replace(warehouse, partition_unit="month").table(WEATHER)
     stored.append(table("weather_raw", *(weather_row(p, f"2024-01-0{n}") for n in (1, 2) for p in "cab")))
@@ -324,6 +341,46 @@ def test_an_import_shuffles_only_the_rows_that_it_must(spark, warehouse, monkeyp
     assert bag(warehouse.table(PM25).read()) == bag(rows)
 
 
+@pytest.mark.parametrize("unit", ["day", "month"])
+def test_an_import_reads_its_rows_once_to_count_and_once_to_write_them(spark, warehouse, unit):
+    odd = [reading(1, 1, None), reading(1, 1, None), reading(None, None, JANUARY, None), reading(None, None, None)]
+    rows = many_readings(10_000, MARCH, n_days=90).unionByName(table("pm25_raw", *odd))
+    rows.write.parquet(warehouse.path("export"))
+    stored = replace(warehouse, partition_unit=unit).table(PM25)
+    with scanned_rows() as scanned:
+        stored.overwrite(spark.read.parquet(warehouse.path("export")), is_stored=True)
+    assert bag(stored.read()) == bag(rows)
+    assert sum(scanned) == 2 * 10_004
+    assert len(data_files(stored.path)) == len(stored.partitions())
+
+
+def test_an_import_spreads_the_copies_of_one_row_over_several_tasks(spark, warehouse):
+    copies = table("pm25_raw", reading(1, 1, JANUARY)).crossJoin(spark.range(500, numPartitions=1)).drop("id")
+    for _ in range(8):
+        copies.coalesce(1).write.parquet(warehouse.path("export"), mode="append")
+    stored = warehouse.table(PM25)
+    stored.overwrite(spark.read.parquet(warehouse.path("export")), is_stored=True)
+    sizes = [pq.read_metadata(local(stored.path) / file).num_rows for file in data_files(stored.path)]
+    assert sum(sizes) == 4000 and max(sizes) <= 1000
+
+
+def test_importing_an_empty_export_gives_an_empty_table(spark, warehouse):
+    table("pm25_raw").write.parquet(warehouse.path("export"))
+    stored = warehouse.table(PM25)
+    stored.overwrite(spark.read.parquet(warehouse.path("export")), is_stored=True)
+    assert stored.is_empty() and values(stored) == []
+
+
+def test_a_merge_does_not_sample_the_rows_that_it_rewrites(warehouse):
+    stored = warehouse.table(PM25)
+    stored.append(many_readings(4000, MARCH, n_days=2))
+    batch = table("pm25_raw", reading(0, 0, MARCH, 9.0), reading(1, 1, "2024-03-16", 9.0))
+    with scanned_rows() as scanned:
+        assert stored.merge(batch) == MergeCounts(updated=2)
+    assert tuples(stored.read().groupBy("value").count()) == [(5.0, 3998), (9.0, 2)]
+    assert sum(scanned) < 4.1 * 4000
+
+
 def test_a_census_counts_entities_without_shuffling_each_of_their_days():
     dated = many_readings(101 * 90, "1969-12-01", n_days=90)
     undated = table("pm25_raw", reading(1, 1, None), reading(2, 1, None), reading(3, None, None))
