@@ -165,6 +165,16 @@ class Table:
         """The rows of some partitions. The files of the others are not even listed."""
         return self._scan([path for partition, path in self._partition_paths().items() if partition in partitions])
 
+    def files(self) -> dict[str, int | None]:
+        """The path of each data file, with its partition. A file never changes, and no path is used twice."""
+        partitions = {path.rpartition("/")[2]: partition for partition, path in self._partition_paths().items()}
+        paths = self._folder.matches(f"{self._partition_column}=*/[^_.]*")
+        return {path: partitions[path.split("/")[-2]] for path in paths}
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's ``files``."""
+        return self._scan(list(files))
+
     def count(self) -> int:
         """The number of rows. Only file footers are read."""
         return with_settings(self.spark, _FOOTER_COUNTS).read.schema(self.check_ready()).parquet(self.path).count()
