@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.frames import stack
 
+_BROKEN = "_broken"
+
 
 @dataclass(frozen=True)
 class RowAssertion:
@@ -44,12 +46,22 @@ class AcceptedValues:
     accepted: DataFrame | Sequence[object]
     name = "accepted_values"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """What rows are grouped by to be judged."""
+        return (self.column,)
+
+    def judged(self, groups: DataFrame) -> DataFrame:
+        """Rows that each stand for one value, with whether it breaks the assertion."""
+        value = F.col(self.column)
+        if not isinstance(self.accepted, DataFrame):
+            return groups.withColumn(_BROKEN, value.isNotNull() & ~value.isin(list(self.accepted)))
+        matched = groups.join(self.accepted.distinct().toDF("_accepted"), value == F.col("_accepted"), "left")
+        return matched.withColumn(_BROKEN, value.isNotNull() & F.isnull("_accepted")).drop("_accepted")
+
     def violations(self, rows: DataFrame) -> DataFrame:
         """Each value that isn't accepted, with its ``n_records``."""
-        values = _counted(rows.where(F.col(self.column).isNotNull()), [self.column])
-        if isinstance(self.accepted, DataFrame):
-            return values.join(self.accepted.toDF(self.column), self.column, "left_anti")
-        return values.where(~F.col(self.column).isin(list(self.accepted)))
+        return self.judged(_counted(rows, self.columns)).where(_BROKEN).drop(_BROKEN)
 
 
 class UniqueCombination:
@@ -61,9 +73,13 @@ class UniqueCombination:
         self.columns = columns
         self.column = ",".join(columns)
 
+    def judged(self, groups: DataFrame) -> DataFrame:
+        """Rows that each stand for a combination's ``n_records``, with whether it breaks the assertion."""
+        return groups.withColumn(_BROKEN, F.col("n_records") > 1)
+
     def violations(self, rows: DataFrame) -> DataFrame:
         """Each combination that occurs more than once, with its ``n_records``."""
-        return _counted(rows, self.columns).where(F.col("n_records") > 1)
+        return self.judged(_counted(rows, self.columns)).where(_BROKEN).drop(_BROKEN)
 
 
 Assertion = RowAssertion | AcceptedValues | UniqueCombination
@@ -79,23 +95,26 @@ def row_violations(rows: DataFrame, assertions: Sequence[RowAssertion]) -> DataF
 def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
     """``(column_name, check_name, failures)`` for each assertion.
 
-    The row assertions and the first uniqueness assertion share one pass, which also gives the number of
-    ``rows_checked``. Any other assertion takes a pass of its own and leaves that null.
+    The row assertions share one pass with the first uniqueness assertion, or else the first on accepted values.
+    Any other takes a pass of its own. ``rows_checked`` is given for the shared pass's row and uniqueness assertions.
     """
     by_row = [a for a in assertions if isinstance(a, RowAssertion)]
-    unique = next((a for a in assertions if isinstance(a, UniqueCombination)), None)
-    others = [a for a in assertions if a is not unique and not isinstance(a, RowAssertion)]
+    by_group = [a for kind in (UniqueCombination, AcceptedValues) for a in assertions if isinstance(a, kind)]
+    grouping, *others = by_group or [None]
 
     tallies = (F.count_if(a.broken).alias(f"broken{n}") for n, a in enumerate(by_row))
-    groups = rows.groupBy(*unique.columns if unique else ()).agg(F.count("*").alias("n_records"), *tallies)
+    groups = rows.groupBy(*grouping.columns if grouping else ()).agg(F.count("*").alias("n_records"), *tallies)
     shared = [_outcome(a, F.zeroifnull(F.sum(f"broken{n}"))) for n, a in enumerate(by_row)]
-    if unique:
-        shared.append(_outcome(unique, F.count_if(F.col("n_records") > 1)))
+    if grouping:
+        groups = grouping.judged(groups)
+        shared.append(_outcome(grouping, F.count_if(_BROKEN)))
 
     passes = [a.violations(rows).agg(F.array(_outcome(a, F.count("*"))).alias("outcomes")) for a in others]
     rows_checked = F.zeroifnull(F.sum("n_records")).alias("rows_checked")
     passes.append(groups.agg(F.array(*shared).alias("outcomes"), rows_checked))
-    return stack(passes).select(F.inline("outcomes"), "rows_checked")
+    outcomes = stack(passes).select(F.inline("outcomes"), "rows_checked")
+    is_about_rows = F.col("check_name") != AcceptedValues.name
+    return outcomes.withColumn("rows_checked", F.when(is_about_rows, F.col("rows_checked")))
 
 
 def _outcome(assertion: Assertion, failures: Column) -> Column:
